@@ -1,0 +1,51 @@
+"""An export of the shop's tables: a folder with one Parquet file or folder per stage.
+
+The named queries read such an export and never change it. Those that write work on copies in shared
+scratch space, which makes them rehearsals of the same jobs that the command line runs on live tables.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartlake import schema
+from cartlake.sources.topic import FolderTopic, stream_files
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables under `folder`. Their schemas are known, so opening one starts no Spark job."""
+
+    spark: SparkSession
+    folder: str
+
+    def outbox(self) -> DataFrame:
+        """Events that wait to be published."""
+        return self.spark.read.schema(schema.OUTBOX_EVENTS).parquet(self._path("outbox_events"))
+
+    def topic(self) -> FolderTopic:
+        """The messages that the topic still holds."""
+        return FolderTopic(self.spark, self._path("topic_messages"))
+
+    def lake(self) -> DataFrame:
+        """The raw lake."""
+        return self.spark.read.schema(schema.LAKE_EVENTS).parquet(self._path("lake_events"))
+
+    def lake_stream(self) -> DataFrame:
+        """The raw lake as a stream."""
+        return stream_files(self.spark, self._path("lake_events"), schema.LAKE_EVENTS)
+
+    def warehouse(self) -> DataFrame:
+        """The warehouse's events."""
+        return self.spark.read.schema(schema.WAREHOUSE_EVENTS).parquet(self._path("warehouse_events"))
+
+    def states(self) -> DataFrame:
+        """The warehouse's unmerged aggregate states."""
+        return self.spark.read.schema(schema.AGGREGATE_STATES).parquet(self._path("aggregate_states"))
+
+    def runs(self) -> DataFrame:
+        """The requested runs of the daily load."""
+        return self.spark.read.schema(schema.DAILY_RUNS).parquet(self._path("daily_runs"))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
