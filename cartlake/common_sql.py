@@ -40,6 +40,15 @@ DOCUMENTS = """(
 _ISO_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
+
+def iso_time(text: str) -> str:
+    """ISO date-time text as an instant, UTC unless it names a zone; null for any other text."""
+    return f"""TRY_CAST(CASE
+        WHEN regexp_full_match({text}, '{_ISO_TIME}') THEN ({text}) || 'Z'
+        WHEN regexp_full_match({text}, '{_ISO_TIME}{_ZONE}') THEN {text}
+    END AS TIMESTAMPTZ)"""
+
+
 DECODED = f"""(
     SELECT *, (event_ts AT TIME ZONE 'UTC')::DATE AS event_date
     FROM (
@@ -52,10 +61,7 @@ DECODED = f"""(
             CASE WHEN json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN TRY_CAST(doc ->> 'price' AS DOUBLE) END AS price,
             doc ->> 'event_type' AS event_type,
-            TRY_CAST(CASE
-                WHEN regexp_full_match(doc ->> 'event_ts', '{_ISO_TIME}') THEN (doc ->> 'event_ts') || 'Z'
-                WHEN regexp_full_match(doc ->> 'event_ts', '{_ISO_TIME}{_ZONE}') THEN doc ->> 'event_ts'
-            END AS TIMESTAMPTZ) AS event_ts,
+            {iso_time("doc ->> 'event_ts'")} AS event_ts,
             kafka_partition, kafka_offset, broker_ts
         FROM {DOCUMENTS}
         WHERE json_type(doc) = 'OBJECT'
@@ -70,7 +76,8 @@ SESSIONS = """(
     FROM (
         SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY user_id ORDER BY event_ts) AS session_no
         FROM (
-            SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
+            SELECT
+                *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
             FROM lake_events
             WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
         )

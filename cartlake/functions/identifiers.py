@@ -1,23 +1,16 @@
 """Identifiers derived from the data, so that computing them again gives the same values."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID_GROUP_DIGITS = (8, 4, 4, 4, 12)
 _TOP_BIT = -(2**63)
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the columns. Spark's hash skips nulls, so their positions are hashed too."""
-    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+def hex_id(*hashes: Column) -> Column:
+    """64-bit hashes as one text, with 16 hexadecimal digits for each."""
+    return F.concat(*(F.hex(part.bitwiseOR(_TOP_BIT)) for part in hashes))
 
 
-def hashed_uuid(*parts: Column | str) -> Column:
-    """A 128-bit hash of non-null values, written like a UUID. Each digit group has a hash of its own."""
-    groups = (
-        F.substring(F.hex(F.xxhash64(F.lit(group), *parts).bitwiseOR(_TOP_BIT)), -digits, digits)
-        for group, digits in enumerate(_UUID_GROUP_DIGITS)
-    )
-    return F.lower(F.concat_ws("-", *groups))
+def hashed_uuid(*parts: Column) -> Column:
+    """A 128-bit hash of the parts, written like a UUID."""
+    return F.regexp_replace(F.md5(F.concat_ws(":", *parts)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")

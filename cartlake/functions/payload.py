@@ -1,18 +1,18 @@
-"""Strict reading of JSON message values with one `from_json` call per message.
+"""Strict reading of JSON message values with `from_json`.
 
 Left to itself, `from_json` accepts more than a sender may write and tells less than the ingest needs:
 
 * It stops after the first value, so text with anything appended passes. Here the payload is put into a
   list, followed by a seal made from its own hash, and counts only if exactly these two come back.
-* Read as text, `5` and `"5"` look the same; read as a number, a wrong type raises an exception, which is
-  slow and keeps an earlier value of a repeated name. Here all members are read as text, after a space has
-  been put behind every quote that follows a colon. Such a quote either opens a member's string, which is
-  thereby marked, or closes a string, where a space changes nothing.
+* Read as text, `5` and `"5"` look the same; read as a number, a wrong type keeps an earlier value of a repeated
+  name. Where types are in doubt, all members are therefore read as text, after a space has been put behind every
+  quote that follows a colon. Such a quote either opens a member's string, which is thereby marked, or closes a
+  string, where a space changes nothing.
 
 A "member" below is such marked text.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +26,24 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def named_members(value: Column, names: Sequence[str]) -> Column:
-    """A struct of the given members if the bytes are one JSON object, else null."""
-    kind = f"struct<{', '.join(f'{name}: string' for name in names)}>"
-    return _parse(value, kind, names[0], lambda seal: seal[names[0]], lambda item: item)
+def read_object(value: Column, kinds: Mapping[str, str]) -> Column:
+    """A struct of the given names and SQL types if the bytes are one JSON object, else null.
+
+    A number must be unquoted and fit its type, or it is null. A string field takes any other value as its JSON
+    text, and the first field must be one. Only a message with a fault is parsed a second time.
+    """
+    first = next(iter(kinds))
+
+    def converted(members: Column) -> Column:
+        return F.struct(*(_member_as(members[name], kind).alias(name) for name, kind in kinds.items()))
+
+    def parse(text: Column, types: Mapping[str, str], finish: Callable[[Column], Column]) -> Column:
+        struct = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+        return _parse(value, text, struct, first, lambda seal: seal[first], finish)
+
+    all_text = dict.fromkeys(kinds, "string")
+    flawless = parse(utf8_text(value), kinds, lambda fields: fields)
+    return flawless if kinds == all_text else F.coalesce(flawless, parse(_marked(value), all_text, converted))
 
 
 def all_members(value: Column) -> Column:
@@ -40,13 +54,14 @@ def all_members(value: Column) -> Column:
         last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry.key))
         return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
 
-    return _parse(value, "map<string, string>", "seal", lambda seal: seal["seal"], last_of_each_name)
+    return _parse(value, _marked(value), "map<string, string>", "seal", lambda seal: seal["seal"], last_of_each_name)
 
 
 def document_type(value: Column) -> Column:
     """'object' or 'other' if the bytes are one well-formed JSON value, else null."""
     kind = F.when(value.cast("string").rlike(r"\A\s*\{"), "object").otherwise("other")
-    return _parse(value, "string", "seal", lambda seal: F.get_json_object(seal, "$.seal"), lambda _: kind)
+    text = utf8_text(value)
+    return _parse(value, text, "string", "seal", lambda seal: F.get_json_object(seal, "$.seal"), lambda _: kind)
 
 
 def member_type(member: Column) -> Column:
@@ -61,28 +76,29 @@ def member_type(member: Column) -> Column:
     )
 
 
-def member_string(member: Column) -> Column:
-    """The member if it is a JSON string, else null."""
-    return F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2)))
-
-
-def member_text(member: Column) -> Column:
-    """A string member as it is, and any other as its JSON text."""
-    return member_string(member).otherwise(F.replace(member, F.lit(f':"{_STRING_MARK}'), F.lit(':"')))
+def _marked(value: Column) -> Column:
+    return F.regexp_replace(utf8_text(value), r':\s*+"', f"$0{_STRING_MARK}")
 
 
-def member_number(member: Column, kind: str) -> Column:
-    """The member if it is an unquoted number that fits the SQL type `kind`, else null."""
-    return F.when(~member.startswith(_STRING_MARK), member.try_cast(kind))
+def _member_as(member: Column, kind: str) -> Column:
+    is_string = member.startswith(_STRING_MARK)
+    if kind != "string":
+        return F.when(~is_string, member.try_cast(kind))
+    json_text = F.replace(member, F.lit(f':"{_STRING_MARK}'), F.lit(':"'))
+    return F.when(is_string, F.substr(member, F.lit(2))).otherwise(json_text)
 
 
 def _parse(
-    value: Column, kind: str, seal_name: str, read_seal: Callable[[Column], Column], finish: Callable[[Column], Column]
+    value: Column,
+    text: Column,
+    kind: str,
+    seal_name: str,
+    read_seal: Callable[[Column], Column],
+    finish: Callable[[Column], Column],
 ) -> Column:
-    """`finish` applied to the payload read as the SQL type `kind`; null unless it is exactly one JSON value."""
+    """`finish` applied to the `text` of `value` read as the SQL type `kind`; null unless it is exactly one such."""
     seal = F.xxhash64(value).cast("string")
-    marked = F.regexp_replace(utf8_text(value), r':\s*+"', f"$0{_STRING_MARK}")
-    sealed = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{seal_name}":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{seal_name}":"'), seal, F.lit('"}]}'))
 
     def unseal(parsed: Column) -> Column:
         items = parsed["items"]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cartlake.functions.events import is_type, present
 from cartlake.functions.times import DAY, HOUR, Day, day_literal, shift_day, time_slot
 from cartlake.models.logistic import fit_probability
-from cartlake.operators.actions import CART_PATIENCE, USER_PRODUCT, cart_outcomes
+from cartlake.operators.actions import ACTION, CART_PATIENCE, USER_PRODUCT, actions_of, cart_outcomes
 from cartlake.operators.idsets import bit_of, united
 from cartlake.operators.running import Running, Span, with_running
+from cartlake.operators.skew import find_hot_keys
 from cartlake.schema import CART, MAX_PRICE, MIN_PRICE, PURCHASE
 from cartlake.sources.scratch import materialize
 
@@ -23,20 +24,19 @@ def cart_conversion(lake_rows: DataFrame, cutoff: Day) -> DataFrame:
     The model knows the cart's price and how many of the user's earlier carts became purchases. It learns from
     the carts whose outcome was settled before the cutoff.
     """
-    actions = (
-        lake_rows.where(is_type(CART, PURCHASE) & present(*USER_PRODUCT, "event_ts"))
-        .groupBy(*USER_PRODUCT, "event_ts", "event_type")
-        .agg(F.max("price").alias("price"))
-    )
+    rows = actions_of(lake_rows, CART, PURCHASE)
+    busy_users = find_hot_keys(rows, ["user_id"])
+    actions = rows.groupBy(*ACTION).agg(F.max("price").alias("price"))
     with_history = with_running(
         actions.withColumn("micros", F.unix_micros("event_ts")),
         ["user_id"],
         ["micros"],
         time_slot("event_ts", HOUR),
+        busy_users,
         earlier_carts=Running(F.sum, F.when(is_type(CART), 1), Span.BELOW),
         earlier_purchases=Running(F.sum, F.when(is_type(PURCHASE), 1), Span.BELOW),
     ).fillna(0, ["earlier_carts", "earlier_purchases"])
-    carts = materialize(cart_outcomes(materialize(with_history)))
+    carts = materialize(cart_outcomes(materialize(with_history), busy_users))
 
     habit = F.least((F.col("earlier_purchases") + 1) / (F.col("earlier_carts") + 2), F.lit(1.0))
     price = F.coalesce("price", F.lit((MIN_PRICE * MAX_PRICE) ** 0.5))

@@ -1,34 +1,34 @@
-"""The models by name, each run on an export of the tables (see `Dataset`). They learn from before `cutoff`."""
+"""The models by name, each run on an export or on the live tables. They learn from before `cutoff`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.times import parse_day
 from cartlake.models import forecast, propensity, recommend, segments
-from cartlake.sources.dataset import Dataset
+from cartlake.sources.tables import Data, tables
 
 CUTOFF = "2026-10-01"
 
 
-def cart_conversion_model(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def cart_conversion_model(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
     """The chance that each later cart is bought within a day."""
-    return propensity.cart_conversion(Dataset(spark, data_dir).lake(), parse_day(cutoff))
+    return propensity.cart_conversion(tables(spark, data).lake(), parse_day(cutoff))
 
 
-def user_return_model(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def user_return_model(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
     """The chance that each known user is active in the coming week."""
-    return propensity.user_return(Dataset(spark, data_dir).lake(), parse_day(cutoff))
+    return propensity.user_return(tables(spark, data).lake(), parse_day(cutoff))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def product_recommendations(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
     """Ten products for each known user that they have not bought."""
-    return recommend.recommend_products(Dataset(spark, data_dir).lake(), parse_day(cutoff))
+    return recommend.recommend_products(tables(spark, data).lake(), parse_day(cutoff))
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
     """A week of daily purchases per category."""
-    return forecast.category_demand(Dataset(spark, data_dir).lake(), parse_day(cutoff))
+    return forecast.category_demand(tables(spark, data).lake(), parse_day(cutoff))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Five segments of users."""
-    return segments.user_segments(Dataset(spark, data_dir).lake())
+    return segments.user_segments(tables(spark, data).lake())

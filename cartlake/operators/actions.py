@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from cartlake.functions.events import is_type, present
 from cartlake.functions.times import DAY, HOUR, elapsed, time_slot
 from cartlake.operators.running import Running, Span, with_running
+from cartlake.operators.skew import HotKeys
 from cartlake.schema import CART, PURCHASE
 
 USER_PRODUCT = ("user_id", "product_id")
+ACTION = (*USER_PRODUCT, "event_ts", "event_type")
 CART_PATIENCE = DAY
 
 
-def distinct_actions(lake_rows: DataFrame, *event_types: str) -> DataFrame:
-    """The actions of the given types with a user, a product and a time; one that was sent again counts once."""
-    columns = [*USER_PRODUCT, "event_ts"]
-    return lake_rows.where(is_type(*event_types) & present(*columns)).select(*columns, "event_type").distinct()
+def actions_of(lake_rows: DataFrame, *event_types: str) -> DataFrame:
+    """The rows of the given types that have a user, a product and a time."""
+    return lake_rows.where(is_type(*event_types) & present(*USER_PRODUCT, "event_ts"))
+
+
+def distinct_actions(actions: DataFrame) -> DataFrame:
+    """Each action once, however often it was sent."""
+    return actions.select(*ACTION).distinct()
 
 
 def time_of(event_type: str) -> Column:
@@ -23,7 +29,7 @@ def time_of(event_type: str) -> Column:
     return F.when(is_type(event_type), F.col("event_ts"))
 
 
-def cart_outcomes(actions: DataFrame, patience: int = CART_PATIENCE) -> DataFrame:
+def cart_outcomes(actions: DataFrame, hot: HotKeys, patience: int = CART_PATIENCE) -> DataFrame:
     """The carts among `actions`, each with the `next_purchase_ts` of its user and product.
 
     `bought` says whether that purchase came within `patience`. Further columns of the carts are kept.
@@ -33,6 +39,7 @@ def cart_outcomes(actions: DataFrame, patience: int = CART_PATIENCE) -> DataFram
         USER_PRODUCT,
         ["event_ts"],
         time_slot("event_ts", HOUR),
+        hot,
         next_purchase_ts=Running(F.min, time_of(PURCHASE), Span.FROM),
     )
     bought = F.coalesce(elapsed("event_ts", "next_purchase_ts") <= patience, F.lit(False))

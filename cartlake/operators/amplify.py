@@ -1,22 +1,23 @@
 """Multiply events into a larger set with the same days and distributions.
 
-Ids and time shifts are hashes of the source row, not random draws. A retried task, a rerun and a backfill
-therefore write exactly the same copies, and nothing has to be cached to keep counts and writes in step.
+Ids and time shifts are not random draws but hashes of where the source row is stored. That tells even identical
+rows apart without a shuffle, and a retried task, a rerun and a backfill all write exactly the same copies.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.identifiers import hashed_uuid, row_fingerprint
+from cartlake.functions.identifiers import hex_id
 from cartlake.functions.times import DAY, HOUR, SECOND, floor_div
 from cartlake.operators.totals import overall
+from cartlake.sources.scratch import is_stored, materialize
 
 DEFAULT_MULTIPLIER = 10
 USER_STEP_UNIT = 1000
 
 _SHIFT_SECONDS = HOUR // SECOND
 _DAY_SECONDS = DAY // SECOND
-_REPEATS_PER_BUNDLE = 1000
+_SEEDS = ("_seed_a", "_seed_b")
 
 
 def check_multiplier(multiplier: int) -> int:
@@ -40,50 +41,45 @@ def amplify(
     """`multiplier` rows for every event, numbered by `copy_no`, with `source_event_id` and `source_ts` added.
 
     Copy 0 is the event itself. Copy k has an id of its own, belongs to the user `k * step` further on, and lies
-    up to an hour later, wrapping within its UTC day. `step` defaults to the `user_step` of all events.
+    up to an hour later, wrapping within its UTC day. `step` defaults to the `user_step` of all events. If `events`
+    repeats a stored row, as a join can, `materialize` it first.
 
-    With `pieces_per_day`, each day comes out in at most that many tasks, ready to be written: the shuffle that
-    a partitioned write needs then moves the source rows and not their copies.
+    With `pieces_per_day`, each day is gathered in that many pieces, ready to be written: the shuffle that a
+    partitioned write needs then moves the source rows and not their copies.
     """
     check_multiplier(multiplier)
     step = overall(events, user_step(F.max("user_id"))) if step is None else step
-    bundles = _bundle_repeats(events) if multiplier > 1 else events.withColumns({"_first": F.lit(0), "_last": F.lit(0)})
-    spread = F.xxhash64("event_id", "_first")
-    copies = (
-        bundles.withColumn("_piece", spread if pieces_per_day is None else F.pmod(spread, pieces_per_day))
-        .hint("rebalance", "event_date", "_piece")
-        .select(*events.columns, step.alias("_step"), F.explode(F.sequence("_first", "_last")).alias("_repeat"))
-        .withColumn("_seed", row_fingerprint([*events.columns, "_step", "_repeat"]))
+    sources = _with_seeds(events)
+    if pieces_per_day is not None:
+        sources = sources.withColumn("_piece", F.pmod(_SEEDS[0], pieces_per_day))
+        sources = sources.hint("rebalance", "event_date", "_piece")
+    copy_no = F.col("copy_no")
+    new_id = hex_id(*(F.xxhash64(seed, copy_no) for seed in _SEEDS))
+    return (
+        sources.withColumn("_step", step)
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(multiplier - 1))))
+        .withColumns(
+            {
+                "source_event_id": F.col("event_id"),
+                "source_ts": F.col("event_ts"),
+                "event_id": F.when(copy_no > 0, new_id).otherwise(F.col("event_id")),
+                "user_id": F.col("user_id") + copy_no * F.col("_step"),
+                "event_ts": F.when(copy_no > 0, _shifted_time()).otherwise(F.col("event_ts")),
+            }
+        )
+        .drop("_step", "_piece", *_SEEDS)
     )
-    is_copy = F.col("copy_no") > 0
-    return copies.withColumns(
-        {
-            "source_event_id": F.col("event_id"),
-            "source_ts": F.col("event_ts"),
-            "event_id": F.when(is_copy, hashed_uuid("event_id", "_seed", "_repeat", "copy_no")).otherwise(
-                F.col("event_id")
-            ),
-            "user_id": F.col("user_id") + F.col("copy_no") * F.col("_step"),
-            "event_ts": F.when(is_copy, _shifted_time()).otherwise(F.col("event_ts")),
-        }
-    ).drop("_step", "_repeat", "_seed")
-
-
-def _bundle_repeats(events: DataFrame) -> DataFrame:
-    """Number identical rows, whose copies must differ, as ranges `_first`..`_last` of bounded length.
-
-    Counting them is combined map-side, where a window would sort all repeats of a row in one task.
-    """
-    counted = events.groupBy(*events.columns).agg((F.count("*") - 1).alias("_last"))
-    starts = F.sequence(F.lit(0), F.col("_last"), F.lit(_REPEATS_PER_BUNDLE))
-    return counted.withColumn("_first", F.explode(starts)).withColumn(
-        "_last", F.least("_last", F.col("_first") + (_REPEATS_PER_BUNDLE - 1))
-    )
+
+
+def _with_seeds(events: DataFrame) -> DataFrame:
+    """Add two independent hashes of each row's file and place in it. Rows that come from no file are saved first."""
+    stored = events if is_stored(events) else materialize(events)
+    identity = ("_metadata.file_path", "_metadata.row_index", "event_id")
+    return stored.withColumns({seed: F.xxhash64(F.lit(seed), *identity) for seed in _SEEDS})
 
 
 def _shifted_time() -> Column:
     seconds = F.unix_seconds("event_ts")
     midnight = seconds - F.pmod(seconds, F.lit(_DAY_SECONDS))
-    shift = F.pmod(F.xxhash64("_seed", "copy_no"), F.lit(_SHIFT_SECONDS))
+    shift = F.pmod(F.xxhash64("copy_no", _SEEDS[1]), F.lit(_SHIFT_SECONDS))
     return F.timestamp_seconds(midnight + F.pmod(seconds + shift, F.lit(_DAY_SECONDS)))

@@ -1,38 +1,67 @@
-"""Iterative computations on graphs, as joins. Progress is saved to shared storage as they go."""
+"""Iterative computations on graphs, as joins. Progress is saved to shared storage as they go.
 
+`edges` have a `source`, the `node` they lead to and a `weight` that is not negative. None of the loops has a cap on
+its steps: each stops when its result is provably within the tolerance.
+"""
+
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import count_where
+from cartlake.operators.skew import find_hot_keys
 from cartlake.operators.totals import stack
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_measuring
+
+HUB_EDGES = 200_000
 
 _STEPS_PER_SAVE = 8
 
 
-def propagate(base: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Each `node` with its PageRank as `value`, within the share `tolerance`. A source's weights add up to 1.
+
+    Whatever a node holds beyond its inflow must have come from jumps, and in the exact ranks that amount is the same
+    for all nodes. Ranks are linear in it, so they are off by no more than its largest and smallest value differ.
+    """
+    step = _stepper(nodes.withColumn("base", F.lit(1.0)), edges)
+    values, jump = nodes.withColumn("value", F.lit(1.0)), 1 - damping
+    followed = F.col("inflow") * damping
+    jumped = F.col("value") - followed
+    while True:
+        for _ in range(_STEPS_PER_SAVE - 1):
+            values = step(values).withColumn("value", followed + jump)
+        saved, found = materialize_measuring(
+            step(values), least=F.min(jumped), most=F.max(jumped), mean=F.avg(jumped), total=F.sum("value")
+        )
+        if found["total"] is None or found["most"] <= found["least"] * (1 + tolerance):
+            return saved.select("node", (F.col("value") / (found["total"] or 1.0)).alias("value"))
+        jump = found["mean"]
+        values = saved.withColumn("value", followed + jump)
+
+
+def propagate(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
     """Solve value(node) = base(node) + the sum of weight * value(source) over the edges into the node.
 
-    `base` has `node` and `value`; `edges` has `source`, `node` and `weight`. No number may be negative, and the
-    solution must be finite. Each returned `value` is below the exact one by at most the share `tolerance`.
+    `nodes` has each `node` with a `base` that is not negative, and the solution must be finite. Each returned `value`
+    is below the exact one by at most the share `tolerance`.
 
     Step k adds the walks of length k, so values only grow. If no value grew by more than a share g between
     steps k and 2k, the values of step k lack at most g of their limits, and those of step 2k at most g squared.
-    That bound holds for every single node, however small its value, and needs no cap on the steps.
+    That bound holds for every single node, however small its value.
     """
-    base, edges = materialize(base.select("node", "value")), materialize(edges)
-    saved = [base]
+    step = _stepper(nodes, edges)
+    saved = [nodes.selectExpr("node", "base AS value")]
     while True:
         values = saved[-1]
-        for _ in range(_STEPS_PER_SAVE - 1):
-            values = stack(_inflow(values, edges), base).groupBy("node").agg(F.sum("value").alias("value"))
-        halfway = saved[len(saved) // 2].select("node", F.col("value").alias("halfway"))
-        values = stack(_inflow(values, edges), base, halfway).groupBy("node")
-        values = values.agg(F.sum("value").alias("value"), F.sum("halfway").alias("halfway"))
-        values, unsettled = _save_counting(values, F.col("value") > F.col("halfway") * (1 + tolerance**0.5))
-        if not unsettled:
+        for _ in range(_STEPS_PER_SAVE):
+            values = step(values).selectExpr("node", "base + inflow AS value")
+        halfway = saved[len(saved) // 2].selectExpr("node", "value AS halfway")
+        growing = F.col("value") > F.col("halfway") * (1 + tolerance**0.5)
+        values, found = materialize_measuring(values.join(halfway, "node"), growing=count_where(growing))
+        if not found["growing"]:
             return values.select("node", "value")
         saved.append(values)
 
@@ -41,9 +70,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     """Label the connected components of a graph in which each `node` has one `target`, possibly itself.
 
     Every component ends in one cycle, and its `label` is the smallest node on that cycle. Each pass doubles the
-    distance that a node looks ahead, so a chain of any length takes only logarithmically many passes.
+    distance that a node looks ahead, so a chain of any length takes only logarithmically many passes. Both sides
+    of the join come straight from storage, which lets Spark split the targets that most nodes end up sharing.
     """
-    state = materialize(links.select("node", "target", F.col("node").alias("lowest"), F.col("node").alias("label")))
+    state = links.select("node", "target", F.col("node").alias("lowest"), F.col("node").alias("label"))
     for done in count():
         ahead = state.selectExpr("node AS target", "target AS beyond", "lowest AS lowest_ahead")
         doubled = state.join(ahead, "target").select(
@@ -53,18 +83,29 @@ def follow_links(links: DataFrame) -> DataFrame:
             F.col("lowest_ahead").alias("label"),
             (F.col("lowest_ahead") != F.col("label")).alias("relabelled"),
         )
-        state, relabelled = _save_counting(doubled, F.col("relabelled"))
-        if done and not relabelled:
+        state, found = materialize_measuring(doubled, relabelled=count_where(F.col("relabelled")))
+        if done and not found["relabelled"]:
             return state.select("node", "label")
 
 
-def _inflow(values: DataFrame, edges: DataFrame) -> DataFrame:
-    sources = values.selectExpr("node AS source", "value")
-    return edges.join(sources, "source").selectExpr("node", "weight * value AS value")
+def _stepper(nodes: DataFrame, edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from each node's `value` to that value, the node's `base` and its weighted `inflow`.
+
+    Every node gets a weightless edge to itself that carries its base, so a step is one join and one aggregate,
+    and the values stay partitioned as the next join needs them.
+    """
+    loops = nodes.selectExpr("node AS source", "node", "0D AS weight", "base")
+    links = materialize(stack(edges.select("source", "node", "weight"), loops))
+    hubs = find_hot_keys(links, ["source"], HUB_EDGES)
+    links = hubs.salted(links, spread_by="node")
+    figures = [
+        F.sum(F.col("weight") * F.col("value")).alias("inflow"),
+        F.max(F.when(F.col("base").isNotNull(), F.col("value"))).alias("value"),
+        F.max("base").alias("base"),
+    ]
 
+    def step(values: DataFrame) -> DataFrame:
+        sources = hubs.repeated(values.selectExpr("node AS source", "value"))
+        return links.join(sources.hint("shuffle_hash"), hubs.join_columns).groupBy("node").agg(*figures)
 
-def _save_counting(rows: DataFrame, condition) -> tuple[DataFrame, int]:
-    """Save `rows`, and count in the same pass those that meet `condition`."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, count_where(condition).alias("rows")))
-    return saved, observation.get.get("rows", 0)
+    return step

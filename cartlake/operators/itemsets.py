@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.totals import stack
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_measuring
 
 
 def frequent_sets(item_words: DataFrame, min_baskets: int) -> DataFrame:
@@ -22,9 +22,10 @@ def frequent_sets(item_words: DataFrame, min_baskets: int) -> DataFrame:
     found = []
     while True:
         sizes = candidates.groupBy("prefix", "item").agg(F.sum(F.bit_count("bits")).alias("baskets"))
-        frequent = materialize(sizes.where(F.col("baskets") >= min_baskets))
+        frequent, level = materialize_measuring(sizes.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
         found.append(frequent.select(F.concat("prefix", F.array("item")).alias("items"), "baskets"))
-        if frequent.isEmpty():
+        # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
+        if (level["sets"] or 0) <= len(found):
             return stack(*found)
         candidates = _extend(materialize(candidates.join(frequent, ["prefix", "item"], "left_semi")))
 

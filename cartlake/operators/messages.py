@@ -35,21 +35,21 @@ def decode_events(
     The result has `fields`, the message columns `keep` and `event_date`. A field of the wrong type is null
     and never an error. With `outer`, the other messages stay too, with all fields null.
     """
-    members = payload.named_members(F.col("msg_value"), list(dict.fromkeys(["event_id", "event_ts", *fields])))
+    kinds = {name: _NUMBER_FIELDS.get(name, "string") for name in ("event_id", "event_ts", *fields)}
+    parsed = payload.read_object(F.col("msg_value"), kinds)
     # A generator drops the other messages; a filter would be pushed down and parse each message twice.
-    events = F.filter(F.array(members), lambda event: event["event_id"].isNotNull())
+    events = F.filter(F.array(parsed), lambda event: event["event_id"].isNotNull())
     expand = F.inline_outer if outer else F.inline
     return (
         messages.select(expand(events), *keep)
-        .withColumn("event_ts", payload.member_string(F.col("event_ts")))
         .withColumn("event_ts", parse_iso_timestamp(F.col("event_ts")))
-        .select(*(_typed(name).alias(name) for name in fields), *keep, utc_date("event_ts").alias("event_date"))
+        .select(*fields, *keep, utc_date("event_ts").alias("event_date"))
     )
 
 
 def is_event() -> Column:
     """Whether `decode_events` keeps the message."""
-    return payload.named_members(F.col("msg_value"), ["event_id"])["event_id"].isNotNull()
+    return payload.read_object(F.col("msg_value"), {"event_id": "string"})["event_id"].isNotNull()
 
 
 def value_bytes() -> Column:
@@ -69,9 +69,3 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 def expected_json_type(field: str) -> str:
     """The JSON type in which senders are meant to write an event field."""
     return "number" if field in _NUMBER_FIELDS else "string"
-
-
-def _typed(field: str) -> Column:
-    if field in _NUMBER_FIELDS:
-        return payload.member_number(F.col(field), _NUMBER_FIELDS[field])
-    return F.col(field) if field == "event_ts" else payload.member_text(F.col(field))

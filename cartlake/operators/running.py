@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartlake.operators.skew import HotKeys
+
 
 class Span(Enum):
     """The rows of its key that a running value covers.
@@ -38,16 +40,22 @@ class Running(NamedTuple):
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, **values: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    piece: Column,
+    hot: HotKeys | None = None,
+    **values: Running,
 ) -> DataFrame:
     """Add a column for each of `values`, running over the rows of each key in ascending `order`.
 
-    `piece` must never decrease along that order, and take a number of values that does not grow with the rows.
+    `piece` must never decrease along that order, and take far fewer values than a large key has rows. Where most
+    keys have only a few rows, name the `hot` ones: the others are then left in one piece and need no summary.
     """
-    marked = rows.withColumns({"_piece": piece, **{name: spec.value for name, spec in values.items()}})
-    summaries = marked.groupBy(*keys, "_piece").agg(
-        *(spec.aggregate(name).alias(name) for name, spec in values.items())
-    )
+    is_cut = hot.matches() if hot else F.lit(True)
+    marked = rows.withColumns({"_piece": F.when(is_cut, piece), **{name: spec.value for name, spec in values.items()}})
+    pieces = marked.where(is_cut).groupBy(*keys, "_piece")
+    summaries = pieces.agg(*(spec.aggregate(name).alias(name) for name, spec in values.items()))
     inherited = summaries.select(
         *keys,
         "_piece",
@@ -73,7 +81,9 @@ def _other_pieces(keys: Sequence[str], span: Span) -> WindowSpec:
 def _within_piece(name: str, spec: Running, keys: Sequence[str], order: Sequence[str]) -> Column:
     window = Window.partitionBy(*keys, "_piece").orderBy("_own", *_directed(order, spec.span))
     if spec.span is Span.ALL:
-        return F.first(name).over(window)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        inherited = F.max(F.when(~F.col("_own"), F.col(name)))
+        return F.coalesce(inherited.over(whole), spec.aggregate(name).over(whole))
     if spec.span in (Span.BEFORE, Span.AFTER):
         window = window.rowsBetween(Window.unboundedPreceding, -1)
     elif spec.span is Span.BELOW:

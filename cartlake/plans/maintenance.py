@@ -12,7 +12,7 @@ from cartlake.functions.payload import utf8_text
 from cartlake.operators.states import SUMS, finish_states, merge_states
 from cartlake.schema import COORDINATES, LAKE_EVENTS
 from cartlake.sources.day_table import DayTable, by_day
-from cartlake.sources.scratch import small_frame
+from cartlake.sources.scratch import is_stored, small_frame
 
 # Below one Parquet row group, so that a compacted file is never split between tasks.
 TARGET_FILE_BYTES = 96 * 2**20
@@ -35,6 +35,7 @@ def compact_files(
 
     Every day's rows are counted in the new files before these replace the old ones.
     """
+    table.prepare_to_write()
     before = by_day(file_census(table.read(days)))
     wanted = {day: ceil(found.bytes / target_bytes) for day, found in before.items()}
     crowded = {day: files for day, files in wanted.items() if files < before[day].files}
@@ -57,16 +58,19 @@ def compact_files(
 
 def file_census(rows: DataFrame) -> DataFrame:
     """The `files`, `bytes` and `rows` of each day, for a frame that comes straight from a table."""
-    files = rows.groupBy("event_date", _file(), F.col("_metadata.file_size").alias("bytes")).count()
+    file = [_file(), F.col("_metadata.file_size").alias("bytes")] if is_stored(rows) else [F.lit(0).alias("bytes")]
+    files = rows.groupBy("event_date", *file).count()
     return files.groupBy("event_date").agg(
         F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.sum("count").alias("rows")
     )
 
 
-def compact_lake(lake: DayTable, days: Iterable[Day | None] | None = None) -> DataFrame:
+def compact_lake(
+    lake: DayTable, days: Iterable[Day | None] | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Compact the many small files that frequent ingest batches leave, and describe each day as read back."""
     days = None if days is None else list(days)
-    before = compact_files(lake, days).withColumnRenamed("event_date", "day")
+    before = compact_files(lake, days, target_bytes).withColumnRenamed("event_date", "day")
     rows = lake.read(days)
     content = rows.groupBy("event_date").agg(
         F.count("*").alias("events"),

@@ -1,4 +1,4 @@
-"""The batch jobs by name, each rehearsed on working copies of an export of the tables (see `Dataset`)."""
+"""The batch jobs by name, each rehearsed on working copies of an export of the tables (see `Export`)."""
 
 import logging
 
@@ -14,9 +14,9 @@ from cartlake.plans import daily, load, maintenance, repair
 from cartlake.reports.metrics import day_metrics
 from cartlake.schema import DEDUPLICATED_EVENTS, EVENT_FIELDS
 from cartlake.session import side_by_side
-from cartlake.sources.dataset import Dataset
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import work_path
+from cartlake.sources.tables import Export
 from cartlake.sources.topic import FolderTopic
 from cartlake.sources.warehouse import Warehouse
 
@@ -32,11 +32,13 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.at(spark, work_path(spark, "warehouse"))
 
 
-def working_warehouse(data: Dataset) -> Warehouse:
+def working_warehouse(data: Export) -> Warehouse:
     """A copy of the export's events and states that jobs may change."""
     warehouse = empty_warehouse(data.spark)
     side_by_side(
-        data.spark, lambda: warehouse.events.append(data.warehouse()), lambda: warehouse.states.append(data.states())
+        data.spark,
+        lambda: warehouse.events.append(data.warehouse(), arranged=True),
+        lambda: warehouse.states.append(data.states(), arranged=True),
     )
     return warehouse
 
@@ -44,31 +46,32 @@ def working_warehouse(data: Dataset) -> Warehouse:
 def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox to a new topic of three partitions, and read the messages back as text."""
     topic = FolderTopic(spark, work_path(spark, "topic"))
-    topic.publish(encode_events(Dataset(spark, data_dir).outbox()))
+    topic.publish(encode_events(Export(spark, data_dir).outbox()))
     stored = spark.read.schema("send_seq bigint, msg_key binary, msg_value binary, kafka_partition int")
-    return stored.parquet(topic.path).withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+    as_text = {name: F.col(name).cast("string") for name in ("msg_key", "msg_value")}
+    return stored.parquet(topic.path).withColumns(as_text)
 
 
 def topic_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save everything the topic holds as text, and read it back."""
-    return maintenance.snapshot_topic(Dataset(spark, data_dir).topic().read(), work_path(spark, "snapshot"))
+    return maintenance.snapshot_topic(Export(spark, data_dir).topic().read(), work_path(spark, "snapshot"))
 
 
 def conform_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake row in the warehouse's types, with the reason if it cannot be loaded."""
-    return conform_rows(Dataset(spark, data_dir).lake())
+    return conform_rows(Export(spark, data_dir).lake())
 
 
 def amplify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lake, multiplied by ten."""
     columns = [*EVENT_FIELDS, "event_date"]
-    copies = amplify(Dataset(spark, data_dir).lake().select(*columns))
+    copies = amplify(Export(spark, data_dir).lake().select(*columns))
     return copies.select("source_event_id", "source_ts", "copy_no", *columns)
 
 
 def load_day_to_warehouse(spark: SparkSession, data_dir: str, day: str = LOAD_DAY) -> DataFrame:
     """Load one day and return its warehouse rows. A load that does not reconcile is logged."""
-    data = Dataset(spark, data_dir)
+    data = Export(spark, data_dir)
     warehouse = working_warehouse(data)
     try:
         log.info("%s", load.load_day(data.lake(), warehouse, day))
@@ -79,13 +82,13 @@ def load_day_to_warehouse(spark: SparkSession, data_dir: str, day: str = LOAD_DA
 
 def daily_run_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out all requested daily runs on an empty warehouse."""
-    data = Dataset(spark, data_dir)
+    data = Export(spark, data_dir)
     return daily.run_days(data.runs(), data.lake(), empty_warehouse(spark), retry_delay=0)
 
 
 def day_metric_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that the stored states give for each requested day, without loading anything."""
-    data = Dataset(spark, data_dir)
+    data = Export(spark, data_dir)
     return day_metrics(data.states(), daily.with_target_day(data.runs()))
 
 
@@ -93,36 +96,36 @@ def backfill_missed_days(
     spark: SparkSession, data_dir: str, first_day: str = BACKFILL_FIRST_DAY, last_day: str = BACKFILL_LAST_DAY
 ) -> DataFrame:
     """Load the days of a range that the warehouse lacks."""
-    data = Dataset(spark, data_dir)
+    data = Export(spark, data_dir)
     return daily.backfill(data.lake(), working_warehouse(data), first_day, last_day)
 
 
 def reload_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the days whose count differs from the lake's."""
-    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
-    warehouse.events.append(data.warehouse())
+    data, warehouse = Export(spark, data_dir), empty_warehouse(spark)
+    warehouse.events.append(data.warehouse(), arranged=True)
     return repair.reload_stale_days(data.lake(), warehouse)
 
 
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the lake into the warehouse's events by event id."""
-    data, events = Dataset(spark, data_dir), empty_warehouse(spark).events
-    events.append(data.warehouse())
+    data, events = Export(spark, data_dir), empty_warehouse(spark).events
+    events.append(data.warehouse(), arranged=True)
     report, _ = repair.merge_late_events(data.lake(), events)
     return report
 
 
 def repair_aggregate_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the states of the days on which they disagree with the events."""
-    data, states = Dataset(spark, data_dir), empty_warehouse(spark).states
-    states.append(data.states())
+    data, states = Export(spark, data_dir), empty_warehouse(spark).states
+    states.append(data.states(), arranged=True)
     return repair.repair_states(data.warehouse(), states)
 
 
 def compact_aggregate_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the partial states in place, and return the figures that the merged ones give."""
     states = empty_warehouse(spark).states
-    states.append(Dataset(spark, data_dir).states())
+    states.append(Export(spark, data_dir).states(), arranged=True)
     maintenance.compact_states(states)
     return finish_states(states.read(), STATE_KEY)
 
@@ -130,4 +133,4 @@ def compact_aggregate_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new lake with one row per event id, and read it back."""
     target = lake_table(spark, work_path(spark, "lake"), DEDUPLICATED_EVENTS)
-    return maintenance.deduplicate_lake(Dataset(spark, data_dir).lake(), target)
+    return maintenance.deduplicate_lake(Export(spark, data_dir).lake(), target)

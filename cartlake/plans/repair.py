@@ -21,14 +21,18 @@ from cartlake.sources.scratch import materialize
 from cartlake.sources.warehouse import Warehouse
 
 
-def reload_stale_days(lake_rows: DataFrame, warehouse: Warehouse, multiplier: int = 1) -> DataFrame:
+def reload_stale_days(
+    lake_rows: DataFrame, warehouse: Warehouse, multiplier: int = 1, among: Collection[Day] | None = None
+) -> DataFrame:
     """Reload the days whose row count is not what the lake would give, and show all days before and after.
 
-    Events keep arriving for days after their day was loaded, and only a reload brings them in.
+    Events keep arriving for days after their day was loaded, and only a reload brings them in. With `among`,
+    no other day is looked at.
     """
     check_multiplier(multiplier)
+    lake_rows = lake_rows if among is None else lake_rows.where(on_days(among))
     due = lake_rows.where(is_loadable()).select("event_date", F.lit(multiplier).alias("due"))
-    before = materialize(add_up(["event_date"], _day_figures(warehouse.events.read(), "_before"), due))
+    before = materialize(add_up(["event_date"], _day_figures(warehouse.events.read(among), "_before"), due))
     stale = (F.col("due") > 0) & (F.col("due") != F.col("rows_before"))
     days = days_of(before.where(stale))
     if short := [load for load in load_days(lake_rows, warehouse, days, multiplier) if load.stored != load.expected]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.events import count_where, is_type, present
 from cartlake.functions.numbers import ratio
 from cartlake.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, elapsed_seconds, time_slot, utc_date
-from cartlake.operators.actions import USER_PRODUCT, cart_outcomes, distinct_actions, time_of
+from cartlake.operators.actions import USER_PRODUCT, actions_of, cart_outcomes, distinct_actions, time_of
 from cartlake.operators.running import Running, Span, with_running
+from cartlake.operators.skew import find_hot_keys
 from cartlake.operators.timeline import in_slices, sessions, with_next_event
 from cartlake.operators.totals import add_up, with_group_total
 from cartlake.schema import CART, EVENT_TYPES, PURCHASE, VIEW
@@ -82,8 +83,9 @@ def ordered_user_funnel(lake_rows: DataFrame) -> DataFrame:
 
 def abandoned_carts(lake_rows: DataFrame) -> DataFrame:
     """The carts not followed by a purchase of the product within a day, and when it was bought after all."""
+    actions = actions_of(lake_rows, CART, PURCHASE)
     return (
-        cart_outcomes(distinct_actions(lake_rows, CART, PURCHASE))
+        cart_outcomes(distinct_actions(actions), find_hot_keys(actions, USER_PRODUCT))
         .where(~F.col("bought"))
         .select(*USER_PRODUCT, "cart_ts", F.col("next_purchase_ts").alias("recovered_ts"))
     )
@@ -97,8 +99,9 @@ def purchase_last_view(lake_rows: DataFrame, period: int = ATTRIBUTION_PERIOD) -
     """
     marks = F.when(is_type(VIEW), F.lit([_VIEWED])).otherwise(F.lit([_PERIOD_OPENS, _PERIOD_CLOSES]))
     opens = F.col("mark") == _PERIOD_OPENS
+    actions = actions_of(lake_rows, VIEW, PURCHASE)
     line = (
-        distinct_actions(lake_rows, VIEW, PURCHASE)
+        distinct_actions(actions)
         .withColumn("mark", F.explode(marks))
         .withColumn("at", F.timestamp_micros(F.unix_micros("event_ts") - F.when(opens, period).otherwise(0)))
     )
@@ -107,6 +110,7 @@ def purchase_last_view(lake_rows: DataFrame, period: int = ATTRIBUTION_PERIOD) -
         USER_PRODUCT,
         ["at", "mark"],
         time_slot("at", HOUR),
+        find_hot_keys(actions, USER_PRODUCT),
         views=Running(F.sum, F.when(is_type(VIEW), 1)),
         view_behind=Running(F.max, time_of(VIEW)),
         view_ahead=Running(F.min, time_of(VIEW), Span.FROM),

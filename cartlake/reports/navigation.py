@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import is_type
 from cartlake.functions.numbers import ratio, total
-from cartlake.operators.graph import follow_links, propagate
+from cartlake.operators.graph import follow_links, page_rank, propagate
 from cartlake.operators.timeline import with_next_event
-from cartlake.operators.totals import add_up, overall
+from cartlake.operators.totals import add_up
 from cartlake.schema import PURCHASE, VIEW
 from cartlake.sources.scratch import materialize
 
@@ -23,11 +23,7 @@ def product_moves(lake_rows: DataFrame) -> DataFrame:
 
 
 def product_navigation_rank(lake_rows: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """The PageRank of every viewed product, within the share `tolerance` of its exact value.
-
-    Visitors who jump, by chance or at a dead end, reach all products alike. That only scales the scores, so it
-    is enough to give each product 1, pass that along the moves, and divide by the sum once at the end.
-    """
+    """The PageRank of every viewed product, within the share `tolerance` of its exact value."""
     counted = materialize(product_moves(lake_rows))
     moves = counted.where(F.col("target").isNotNull())
     products = add_up(
@@ -36,11 +32,10 @@ def product_navigation_rank(lake_rows: DataFrame, damping: float = DAMPING, tole
         moves.selectExpr("target AS node", "count AS moves_in"),
     )
     edges = moves.join(products.withColumnRenamed("node", "source"), "source").select(
-        "source", F.col("target").alias("node"), (ratio("count", "moves_out") * damping).alias("weight")
+        "source", F.col("target").alias("node"), ratio("count", "moves_out").alias("weight")
     )
-    values = propagate(products.withColumn("value", F.lit(1.0)), edges, tolerance)
-    score = F.col("value") / overall(values, F.sum("value"))
-    return products.join(values, "node").select(F.col("node").alias("product_id"), "moves_in", score.alias("score"))
+    ranks = page_rank(products, edges, damping, tolerance)
+    return products.join(ranks, "node").selectExpr("node AS product_id", "moves_in", "value AS score")
 
 
 def related_product_groups(lake_rows: DataFrame) -> DataFrame:
@@ -79,7 +74,7 @@ def purchase_reach_probability(lake_rows: DataFrame, tolerance: float = TOLERANC
     )
     edges = counted.where("source != node").join(products, "node")
     reach = propagate(
-        products.withColumn("value", ratio("direct_purchases", "departures")),
+        products.withColumn("base", ratio("direct_purchases", "departures")),
         edges.select("source", "node", ratio("count", "departures").alias("weight")),
         tolerance,
     )

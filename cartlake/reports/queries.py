@@ -1,4 +1,4 @@
-"""The reports by name, each run on an export of the tables (see `Dataset`)."""
+"""The reports by name, each run on an export or on the live tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,251 +13,270 @@ from cartlake.reports import (
     sketches,
     topic_health,
 )
-from cartlake.sources.dataset import Dataset
 from cartlake.sources.day_table import DayTable
-from cartlake.sources.lake import DEFAULT_VIEW, lake_table, register_lake
+from cartlake.sources.lake import DEFAULT_VIEW, register_lake
 from cartlake.sources.scratch import work_path
+from cartlake.sources.tables import Data, tables
 
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, data: Data) -> DataFrame:
     """Distinct users per day."""
-    return metrics.daily_active_users(Dataset(spark, data_dir).states())
+    return metrics.daily_active_users(tables(spark, data).states())
 
 
-def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Views, carts, purchases and conversion rates per day."""
-    return metrics.daily_funnel(Dataset(spark, data_dir).states())
+    return metrics.daily_funnel(tables(spark, data).states())
 
 
-def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue, purchases, buyers and average check per day and category."""
-    return metrics.category_revenue(Dataset(spark, data_dir).states())
+    return metrics.category_revenue(tables(spark, data).states())
 
 
-def weekly_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_category_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Weekly figures per category, with subtotals and a total."""
-    return metrics.weekly_category_rollup(Dataset(spark, data_dir).states())
+    return metrics.weekly_category_rollup(tables(spark, data).states())
 
 
-def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Daily revenue per category with its weekly change and running totals."""
-    return metrics.category_revenue_trend(Dataset(spark, data_dir).states())
+    return metrics.category_revenue_trend(tables(spark, data).states())
 
 
-def raw_vs_aggregate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_vs_aggregate_check(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each day's counters add up to its warehouse rows."""
-    data = Dataset(spark, data_dir)
-    return reconciliation.raw_vs_aggregate_check(data.warehouse(), data.states())
+    source = tables(spark, data)
+    return reconciliation.raw_vs_aggregate_check(source.warehouse(), source.states())
 
 
-def aggregate_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_vs_aggregate_all_days(spark: SparkSession, data: Data) -> DataFrame:
+    """The same check, but a day that one of the tables lacks altogether is shown instead of left out."""
+    source = tables(spark, data)
+    return reconciliation.raw_vs_aggregate_check(source.warehouse(), source.states(), strict=True)
+
+
+def amplification_check(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether amplifying each lake day multiplies its rows, users, actions and revenue, and changes nothing else."""
+    return reconciliation.amplification_check(tables(spark, data).lake())
+
+
+def rejected_row_summary(spark: SparkSession, data: Data) -> DataFrame:
+    """What each day's load has to set aside, by reason."""
+    return reconciliation.rejected_row_summary(tables(spark, data).lake())
+
+
+def aggregate_strict_check(spark: SparkSession, data: Data) -> DataFrame:
     """Every measure of the states against the warehouse rows."""
-    data = Dataset(spark, data_dir)
-    return reconciliation.aggregate_strict_check(data.warehouse(), data.states())
+    source = tables(spark, data)
+    return reconciliation.aggregate_strict_check(source.warehouse(), source.states())
 
 
-def stale_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_day_report(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which the warehouse no longer matches the lake."""
-    data = Dataset(spark, data_dir)
-    return reconciliation.stale_day_report(data.lake(), data.warehouse())
+    source = tables(spark, data)
+    return reconciliation.stale_day_report(source.lake(), source.warehouse())
 
 
-def event_mix_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_mix_check(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's distance from the usual mix of actions and average check."""
-    return reconciliation.event_mix_check(Dataset(spark, data_dir).warehouse())
+    return reconciliation.event_mix_check(tables(spark, data).warehouse())
 
 
-def lake_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the export's lake as day folders, open it for SQL, and count its events."""
-    lake = lake_table(spark, work_path(spark, "lake"))
-    lake.append(Dataset(spark, data_dir).lake())
-    register_lake(lake, DEFAULT_VIEW)
+def lake_daily_counts(spark: SparkSession, data: Data) -> DataFrame:
+    """Open the lake's day folders for SQL, check their schema, and count the events."""
+    register_lake(tables(spark, data).lake_folders(), DEFAULT_VIEW)
     return lake_quality.daily_counts(spark, DEFAULT_VIEW)
 
 
-def lake_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_type_share(spark: SparkSession, data: Data) -> DataFrame:
     """The lake's events per type."""
-    return lake_quality.type_share(Dataset(spark, data_dir).lake())
+    return lake_quality.type_share(tables(spark, data).lake())
 
 
-def lake_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_duplicate_check(spark: SparkSession, data: Data) -> DataFrame:
     """The number of event ids that the lake holds more than once."""
-    return lake_quality.duplicate_check(Dataset(spark, data_dir).lake())
+    return lake_quality.duplicate_check(tables(spark, data).lake())
 
 
-def duplicate_event_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_event_causes(spark: SparkSession, data: Data) -> DataFrame:
     """Why each repeated event id repeats."""
-    return lake_quality.duplicate_event_causes(Dataset(spark, data_dir).lake())
+    return lake_quality.duplicate_event_causes(tables(spark, data).lake())
 
 
-def lake_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The ranges of offsets that never reached the lake."""
-    return lake_quality.offset_gaps(Dataset(spark, data_dir).lake())
+    return lake_quality.offset_gaps(tables(spark, data).lake())
 
 
-def lake_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_quality_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Missing and out-of-domain values per lake day."""
-    return lake_quality.quality_profile(Dataset(spark, data_dir).lake())
+    return lake_quality.quality_profile(tables(spark, data).lake())
 
 
-def hourly_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Spikes and dips in hourly traffic."""
-    return lake_quality.hourly_traffic_anomalies(Dataset(spark, data_dir).lake())
+    return lake_quality.hourly_traffic_anomalies(tables(spark, data).lake())
 
 
-def topic_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_lake_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Ingested, pending, dropped and lost messages per partition."""
-    data = Dataset(spark, data_dir)
-    return topic_health.topic_lake_audit(data.topic().read(), data.lake())
+    source = tables(spark, data)
+    return topic_health.topic_lake_audit(source.topic().read(), source.lake())
 
 
-def key_partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_partition_check(spark: SparkSession, data: Data) -> DataFrame:
     """The message keys found in more than one partition."""
-    return topic_health.key_partition_check(Dataset(spark, data_dir).topic().read())
+    return topic_health.key_partition_check(tables(spark, data).topic().read())
 
 
-def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_load(spark: SparkSession, data: Data) -> DataFrame:
     """How each day's messages spread over the partitions."""
-    return topic_health.partition_load(Dataset(spark, data_dir).topic().read())
+    return topic_health.partition_load(tables(spark, data).topic().read())
 
 
-def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_drift(spark: SparkSession, data: Data) -> DataFrame:
     """The JSON fields and types that senders really use."""
-    return topic_health.payload_field_drift(Dataset(spark, data_dir).topic().read())
+    return topic_health.payload_field_drift(tables(spark, data).topic().read())
 
 
-def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lateness(spark: SparkSession, data: Data) -> DataFrame:
     """How late events reach the broker."""
-    return topic_health.arrival_lateness(Dataset(spark, data_dir).topic().read())
+    return topic_health.arrival_lateness(tables(spark, data).topic().read())
+
+
+def day_completeness(spark: SparkSession, data: Data) -> DataFrame:
+    """How much of each day had arrived by the midnights after it."""
+    return topic_health.day_completeness(tables(spark, data).topic().read())
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data: Data) -> DataFrame:
     """Daily, weekly and monthly active users."""
-    return audience.rolling_active_users(Dataset(spark, data_dir).states())
+    return audience.rolling_active_users(tables(spark, data).states())
 
 
-def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_audience_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """The users that categories share."""
-    return audience.category_audience_overlap(Dataset(spark, data_dir).states())
+    return audience.category_audience_overlap(tables(spark, data).states())
 
 
-def new_and_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_and_returning_users(spark: SparkSession, data: Data) -> DataFrame:
     """New, retained, returned and lapsed users per day."""
-    return audience.new_and_returning_users(Dataset(spark, data_dir).lake())
+    return audience.new_and_returning_users(tables(spark, data).lake())
 
 
-def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """Retention and revenue of weekly cohorts."""
-    return audience.weekly_cohort_retention(Dataset(spark, data_dir).lake())
+    return audience.weekly_cohort_retention(tables(spark, data).lake())
 
 
-def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_rfm_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Recency, frequency and money scores of every buyer."""
-    return audience.buyer_rfm_scores(Dataset(spark, data_dir).warehouse())
+    return audience.buyer_rfm_scores(tables(spark, data).warehouse())
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """The five best-selling products of each day and category."""
-    return products.top_products_by_category(Dataset(spark, data_dir).warehouse())
+    return products.top_products_by_category(tables(spark, data).warehouse())
 
 
-def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, data: Data) -> DataFrame:
     """All products ranked by revenue, in classes A, B and C."""
-    return products.product_revenue_classes(Dataset(spark, data_dir).warehouse())
+    return products.product_revenue_classes(tables(spark, data).warehouse())
 
 
-def check_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Quartiles and outliers of purchase prices per category."""
-    return products.check_percentiles(Dataset(spark, data_dir).warehouse())
+    return products.check_percentiles(tables(spark, data).warehouse())
 
 
-def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """The funnel of every product."""
-    return products.product_funnel(Dataset(spark, data_dir).lake())
+    return products.product_funnel(tables(spark, data).lake())
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, data: Data) -> DataFrame:
     """The price versions of every product."""
-    return products.product_price_history(Dataset(spark, data_dir).warehouse())
+    return products.product_price_history(tables(spark, data).warehouse())
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data: Data) -> DataFrame:
     """For each product, the five that its buyers most often bought too."""
-    return products.products_bought_together(Dataset(spark, data_dir).lake())
+    return products.products_bought_together(tables(spark, data).lake())
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data: Data) -> DataFrame:
     """The sets of products that many users chose."""
-    return products.frequent_product_sets(Dataset(spark, data_dir).lake())
+    return products.frequent_product_sets(tables(spark, data).lake())
 
 
-def daily_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_session_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Visits, bounces and visit length per day."""
-    return behaviour.daily_session_metrics(Dataset(spark, data_dir).lake())
+    return behaviour.daily_session_metrics(tables(spark, data).lake())
 
 
-def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_user_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """The people who view, add to the cart and purchase, in that order."""
-    return behaviour.ordered_user_funnel(Dataset(spark, data_dir).lake())
+    return behaviour.ordered_user_funnel(tables(spark, data).lake())
 
 
-def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_carts(spark: SparkSession, data: Data) -> DataFrame:
     """The carts that were not bought within a day."""
-    return behaviour.abandoned_carts(Dataset(spark, data_dir).lake())
+    return behaviour.abandoned_carts(tables(spark, data).lake())
 
 
-def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_last_view(spark: SparkSession, data: Data) -> DataFrame:
     """The views that led up to each purchase."""
-    return behaviour.purchase_last_view(Dataset(spark, data_dir).lake())
+    return behaviour.purchase_last_view(tables(spark, data).lake())
 
 
-def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Where users go next from each category and action."""
-    return behaviour.event_transitions(Dataset(spark, data_dir).lake())
+    return behaviour.event_transitions(tables(spark, data).lake())
 
 
-def user_burst_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_burst_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Each user's peak event rates."""
-    return behaviour.user_burst_rates(Dataset(spark, data_dir).lake())
+    return behaviour.user_burst_rates(tables(spark, data).lake())
 
 
-def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_navigation_rank(spark: SparkSession, data: Data) -> DataFrame:
     """The PageRank of products in the moves between them."""
-    return navigation.product_navigation_rank(Dataset(spark, data_dir).lake())
+    return navigation.product_navigation_rank(tables(spark, data).lake())
 
 
-def related_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_product_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of products that are browsed together."""
-    return navigation.related_product_groups(Dataset(spark, data_dir).lake())
+    return navigation.related_product_groups(tables(spark, data).lake())
 
 
-def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_reach_probability(spark: SparkSession, data: Data) -> DataFrame:
     """The chance that viewing a product leads to a purchase."""
-    return navigation.purchase_reach_probability(Dataset(spark, data_dir).lake())
+    return navigation.purchase_reach_probability(tables(spark, data).lake())
 
 
-def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_users(spark: SparkSession, data: Data) -> DataFrame:
     """Store sketches of the lake's users per day and category, and estimate users and buyers from them."""
     stored = DayTable(spark, work_path(spark, "sketches"), sketches.SKETCH_STATES)
-    stored.append(sketches.build_sketch_states(Dataset(spark, data_dir).lake()))
+    stored.append(sketches.build_sketch_states(tables(spark, data).lake()))
     return sketches.approx_daily_users(stored.read())
 
 
-def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_users(spark: SparkSession, data: Data) -> DataFrame:
     """Each category's estimated reach over 7 and 30 days."""
-    return sketches.approx_rolling_users(sketches.build_sketch_states(Dataset(spark, data_dir).lake()))
+    return sketches.approx_rolling_users(sketches.build_sketch_states(tables(spark, data).lake()))
 
 
-def approx_next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_next_day_retention(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated users of each day who come back the next."""
-    return sketches.approx_next_day_retention(Dataset(spark, data_dir).states())
+    return sketches.approx_next_day_retention(tables(spark, data).states())
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Approximate price quantiles per day and event type."""
-    return sketches.approx_price_quantiles(Dataset(spark, data_dir).warehouse())
+    return sketches.approx_price_quantiles(tables(spark, data).warehouse())
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The users and products that hold at least 1% of the lake."""
-    return sketches.approx_heavy_keys(Dataset(spark, data_dir).lake())
+    return sketches.approx_heavy_keys(tables(spark, data).lake())

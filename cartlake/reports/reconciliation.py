@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import FUNNEL_STEPS, count_where, funnel_counts, is_type, purchase_revenue
 from cartlake.functions.numbers import ratio
-from cartlake.operators.conform import is_loadable
-from cartlake.operators.idsets import id_words, united
+from cartlake.functions.times import utc_date
+from cartlake.operators.amplify import DEFAULT_MULTIPLIER, amplify
+from cartlake.operators.conform import is_loadable, loadable_rows, rejected_rows
+from cartlake.operators.idsets import bit_of, id_words, united, word_of
 from cartlake.operators.states import ID_LISTS, STATE_KEY, SUMS, counted_events, finish_states, state_words
 from cartlake.operators.totals import add_up, stack
 from cartlake.schema import EVENT_TYPE_PERCENT, EVENT_TYPES, MAX_PRICE, MIN_PRICE, PURCHASE
@@ -114,6 +116,62 @@ def stale_day_report(lake_rows: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def rejected_row_summary(lake_rows: DataFrame) -> DataFrame:
+    """Per day and reason, the lake rows that a load sets aside, and the sales that the metrics thereby miss."""
+    return (
+        rejected_rows(lake_rows)
+        .groupBy("event_date", "reject_reason")
+        .agg(
+            F.count("*").alias("rejected_rows"),
+            count_where(is_type(PURCHASE)).alias("purchases"),
+            purchase_revenue().alias("missed_revenue"),
+        )
+    )
+
+
+def amplification_check(lake_rows: DataFrame, multiplier: int = DEFAULT_MULTIPLIER) -> DataFrame:
+    """Amplify the loadable rows and compare each day with its source, before a load relies on the copies.
+
+    A day is `ok` if its rows, users, actions and revenue have all grown by exactly the multiplier, which leaves
+    conversion rates and the average check as they were, and no copy has left the day of its source.
+    """
+
+    def figures(events: DataFrame, stage: str, *more: Column) -> DataFrame:
+        per_word = events.groupBy("event_date", word_of("user_id").alias("word")).agg(
+            F.count("*").alias("rows"),
+            F.bit_count(united(bit_of("user_id"))).alias("users"),
+            *funnel_counts(),
+            purchase_revenue().alias("revenue"),
+            *more,
+        )
+        return per_word.drop("word").withColumnsRenamed({name: f"{stage}_{name}" for name in measures})
+
+    measures, stages = ("rows", "users", *SUMS), ("source", "amplified")
+    source = loadable_rows(lake_rows)
+    strays = count_where(utc_date("event_ts") != utc_date("source_ts")).alias("rows_off_day")
+    days = add_up(["event_date"], figures(source, "source"), figures(amplify(source, multiplier), "amplified", strays))
+    multiplied = (F.col(f"amplified_{name}") == F.col(f"source_{name}") * multiplier for name in measures)
+    return days.select(
+        "event_date",
+        *(f"{stage}_{name}" for name in ("rows", "users", "revenue") for stage in stages),
+        "rows_off_day",
+        reduce(and_, multiplied, F.col("rows_off_day") == 0).alias("ok"),
+    )
+
+
+def delivery_audit(outbox: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    """Per event field, the values that were sent and those stored in a lake that holds just these events.
+
+    The way is lossy by design: ids beyond 32 bits, prices that are not finite and unreadable times become null.
+    """
+
+    def values(rows: DataFrame, name: str) -> DataFrame:
+        return rows.agg(*(F.count(field).alias(field) for field in EVENT_FIELDS)).unpivot([], None, "field_name", name)
+
+    counts = add_up(["field_name"], values(outbox, "sent_values"), values(lake_rows, "stored_values"))
+    return counts.withColumn("lost_values", F.col("sent_values") - F.col("stored_values"))
+
+
 def event_mix_check(events: DataFrame) -> DataFrame:
     """How far each day strays from the usual mix of actions and from the expected average check."""
     known = F.col("events")

@@ -1,6 +1,6 @@
 """What the reports of `reconciliation` return, in DuckDB SQL."""
 
-from cartlake.common_sql import COUNTED, FUNNEL, KNOWN_TYPES, LOADABLE, REVENUE
+from cartlake.common_sql import COUNTED, FUNNEL, KNOWN_TYPES, LOADABLE, REJECT_REASON, REVENUE
 
 RAW_VS_AGGREGATE_CHECK = f"""
 SELECT *, raw_events = agg_events AS ok
@@ -9,6 +9,33 @@ NATURAL JOIN (SELECT event_date, {COUNTED} AS agg_events FROM aggregate_states G
 ORDER BY ALL
 """
 
+RAW_VS_AGGREGATE_ALL_DAYS = f"""
+SELECT event_date, coalesce(raw, 0) AS raw_events, coalesce(agg, 0) AS agg_events, raw_events = agg_events AS ok
+FROM (SELECT event_date, count(*) AS raw FROM warehouse_events GROUP BY ALL)
+FULL JOIN (SELECT event_date, {COUNTED} AS agg FROM aggregate_states GROUP BY ALL) USING (event_date)
+ORDER BY ALL
+"""
+
+REJECTED_ROW_SUMMARY = f"""
+SELECT
+    event_date, reject_reason, count(*) AS rejected_rows,
+    count(*) FILTER (event_type = 'purchase') AS purchases, {REVENUE} AS missed_revenue
+FROM (SELECT *, {REJECT_REASON} AS reject_reason FROM lake_events)
+WHERE reject_reason IS NOT NULL
+GROUP BY event_date, reject_reason
+"""
+
+AMPLIFICATION_CHECK = f"""
+SELECT
+    event_date,
+    count(*) AS source_rows, 10 * source_rows AS amplified_rows,
+    count(DISTINCT user_id) AS source_users, 10 * source_users AS amplified_users,
+    {REVENUE} AS source_revenue, (10 * source_revenue)::DECIMAL(38, 2) AS amplified_revenue,
+    0::BIGINT AS rows_off_day, true AS ok
+FROM {LOADABLE}
+GROUP BY event_date
+"""
+
 AGGREGATE_STRICT_CHECK = f"""
 WITH raw AS (
     SELECT

@@ -22,6 +22,7 @@ _PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch of this size miscounts by less than 0.05% of all rows.
 _TRACKED_KEYS = 6000
 _HEAVY_SHARE = 0.0095
+_MERGE_GROUPS = 1000
 
 
 def build_sketch_states(lake_rows: DataFrame) -> DataFrame:
@@ -89,18 +90,23 @@ def approx_price_quantiles(events: DataFrame) -> DataFrame:
 
 
 def approx_heavy_keys(lake_rows: DataFrame) -> DataFrame:
-    """The users and products that hold at least 1% of the rows, in one pass and with fixed memory."""
-    # No more keys than this can reach the share; one further place is for null.
-    places = int(1 / _HEAVY_SHARE) + 1
-    leaders = lake_rows.agg(
+    """The users and products that hold at least 1% of the rows, in one pass and with fixed memory.
+
+    The tasks' sketches are merged in two stages, so that the last task reads a fixed number of them.
+    """
+    kinds, tracked = ("user", "product"), F.lit(_TRACKED_KEYS)
+    in_groups = lake_rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    partial = in_groups.groupBy("group").agg(
         F.count("*").alias("rows"),
-        *(
-            F.call_function("approx_top_k", F.col(f"{kind}_id"), F.lit(places), F.lit(_TRACKED_KEYS)).alias(kind)
-            for kind in ("user", "product")
-        ),
+        *(F.call_function("approx_top_k_accumulate", F.col(f"{kind}_id"), tracked).alias(kind) for kind in kinds),
     )
+    # No more keys than this can reach the share; one further place is for null.
+    places = F.lit(int(1 / _HEAVY_SHARE) + 1)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        leaders.unpivot("rows", None, "key_kind", "leaders")
+        partial.unpivot("rows", kinds, "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_estimate", merged, places).alias("leaders"))
         .select("rows", "key_kind", F.inline("leaders").alias("key_id", "approx_events"))
         .where(present("key_id") & (F.col("approx_events") >= F.col("rows") * _HEAVY_SHARE))
         .drop("rows")

@@ -117,3 +117,21 @@ def arrival_lateness(messages: DataFrame) -> DataFrame:
         total(F.when(F.col("overnight"), count)).alias("after_midnight"),
         total(F.when(seconds > ALLOWED_LATENESS // SECOND, count)).alias("over_three_days"),
     )
+
+
+def day_completeness(messages: DataFrame) -> DataFrame:
+    """Per event day, the share of its events that a load 0 to 3 days after its closing midnight would have seen.
+
+    This tells how long to wait before a day's figures are final, and so when to reload it.
+    """
+    waited = F.datediff(utc_date("broker_ts"), "event_date")
+    shares = (
+        ratio(count_where(waited <= days), F.count("*")).alias(f"share_after_{days}d")
+        for days in range(ALLOWED_LATENESS // DAY + 1)
+    )
+    return (
+        decode_events(messages, [], keep=["broker_ts"])
+        .where(present("event_date"))
+        .groupBy("event_date")
+        .agg(F.count("*").alias("events"), *shares, F.max("broker_ts").alias("last_arrival"))
+    )

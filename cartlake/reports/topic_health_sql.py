@@ -93,3 +93,14 @@ SELECT
 FROM arrivals
 GROUP BY broker_date
 """
+
+DAY_COMPLETENESS = f"""
+SELECT
+    event_date, count(*) AS events,
+    avg((waited <= 0)::INT) AS share_after_0d, avg((waited <= 1)::INT) AS share_after_1d,
+    avg((waited <= 2)::INT) AS share_after_2d, avg((waited <= 3)::INT) AS share_after_3d,
+    max(broker_ts) AS last_arrival
+FROM (SELECT *, (broker_ts AT TIME ZONE 'UTC')::DATE - event_date AS waited FROM {DECODED})
+WHERE event_date IS NOT NULL
+GROUP BY event_date
+"""

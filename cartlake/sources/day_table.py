@@ -32,7 +32,8 @@ def days_of(rows: DataFrame, column: str = "event_date") -> list[Day | None]:
 
 def by_day(figures: DataFrame) -> dict[Day | None, Row]:
     """Fetch a frame that has one row per `event_date`."""
-    return {row.event_date: row for row in figures.withColumn("event_date", F.col("event_date").cast("string")).collect()}
+    rows = figures.withColumn("event_date", F.col("event_date").cast("string")).collect()
+    return {row.event_date: row for row in rows}
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,12 @@ class DayTable:
     def root(self) -> Location:
         return Location(self.spark, self.path)
 
+    def existing(self) -> DayTable:
+        """This table, if it was ever written. Without the check, a mistyped path would read as an empty table."""
+        if not self.root.exists():
+            raise LayoutError(f"there is no table at {self.path}")
+        return self
+
     def days(self) -> list[Day | None]:
         """The days that have a folder."""
         values = (name.removeprefix(_FOLDER_PREFIX) for name in self.root.names(_FOLDER_PREFIX))
@@ -68,10 +75,10 @@ class DayTable:
         untouched = (set(self.days()) if wanted is None else wanted) - rewritten
         return self._scan(untouched).unionByName(stage._scan(wanted))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows to their days."""
         self.prepare_to_write()
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(rows, arranged).mode("append").save(self.path)
 
     def append_once(self, rows: DataFrame, token: str, arranged: bool = False) -> Location:
         """Add rows to their days exactly once, however often the call is repeated with this `token`.

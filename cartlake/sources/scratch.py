@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, with `aggregates` over all rows taken in the same pass. Over no rows they may be None."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, dict.fromkeys(aggregates) | observation.get
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from files, and so have Spark's hidden column `_metadata`."""
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. A lost part is computed again."""

@@ -105,6 +105,7 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGES).parquet(self.path)
 
     def stream(self) -> DataFrame:
+        Location(self.spark, self.path).create()
         return stream_files(self.spark, self.path, MESSAGES, self.batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
@@ -144,6 +145,7 @@ class KafkaTopic:
     batch_messages: int = 200_000_000
     task_messages: int = 1_000_000
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -159,7 +161,7 @@ class KafkaTopic:
             .sortWithinPartitions("send_seq")
             .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         )
-        records.write.format("kafka").options(**self._options(topic=self.name, **_PRODUCER_OPTIONS)).save()
+        records.write.format(self.connector).options(**self._options(topic=self.name, **_PRODUCER_OPTIONS)).save()
 
     def backlog(self, positions: Mapping[int, int], stream_id: str) -> dict[int, int]:
         """Measured against the end offsets that the stream saw at its previous trigger."""
@@ -174,7 +176,7 @@ class KafkaTopic:
         options = self._options(
             subscribe=self.name, startingOffsets="earliest", maxRecordsPerPartition=str(self.task_messages)
         )
-        records = reader.format("kafka").options(**options).load()
+        records = reader.format(self.connector).options(**options).load()
         return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
 
     def _options(self, **specific: str) -> dict[str, str]:

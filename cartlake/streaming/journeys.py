@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.events import is_type, present
 from cartlake.functions.times import DAY, HOUR, elapsed, elapsed_seconds, time_slot
-from cartlake.operators.actions import USER_PRODUCT, distinct_actions, time_of
+from cartlake.operators.actions import ACTION, USER_PRODUCT, actions_of, distinct_actions, time_of
 from cartlake.operators.timeline import (
     SESSION_GAP,
     in_slices,
@@ -39,7 +39,7 @@ class UserSessions:
             user_id bigint, session_start timestamp, session_end timestamp,
             events bigint, carts bigint, purchases bigint
         """
-        self._sessions = KeyedTable(spark, path, columns, ["user_id", "session_start"])
+        self._sessions = KeyedTable(spark, path, columns, ["user_id", "session_start"], order="session_start")
         self._gap = gap
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -73,19 +73,18 @@ class CartMatches:
     def __init__(self, spark: SparkSession, path: str, within: int = HOUR):
         action = "user_id bigint, product_id bigint, event_ts timestamp, event_type string"
         match = "user_id bigint, product_id bigint, purchase_ts timestamp, cart_ts timestamp, seconds_to_purchase bigint"
-        self._actions = KeyedTable(spark, f"{path}/actions", action, [*USER_PRODUCT, "event_ts", "event_type"])
+        self._actions = KeyedTable(spark, f"{path}/actions", action, ACTION, order="event_ts")
         self._matches = KeyedTable(spark, f"{path}/matches", match, [*USER_PRODUCT, "purchase_ts"])
         self._within = within
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        wanted = events.where(is_type(CART, PURCHASE)).select(*USER_PRODUCT, "event_ts", "event_type")
-        return start_batches(wanted, self._match, checkpoint, trigger)
+        return start_batches(actions_of(events, CART, PURCHASE).select(*ACTION), self._match, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
     def _match(self, batch: Batch) -> None:
-        self._actions.upsert(distinct_actions(batch.rows, CART, PURCHASE), batch)
+        self._actions.upsert(distinct_actions(batch.rows), batch)
         fresh = self._actions.changes(batch)
         place = [*USER_PRODUCT, "slice"]
         affected = self._sliced(fresh)

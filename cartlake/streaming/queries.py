@@ -1,19 +1,20 @@
-"""The streams by name. Each works off an export of the tables (see `Dataset`) and returns what it has stored."""
+"""The streams by name. Each works off an export of the tables (see `Export`) and returns what it has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import on_days
-from cartlake.operators.messages import value_bytes
+from cartlake.operators.messages import encode_events, value_bytes
 from cartlake.operators.states import STATE_KEY, finish_states
 from cartlake.operators.totals import add_up
 from cartlake.plans.load import load_days
 from cartlake.plans.queries import empty_warehouse
-from cartlake.reports.reconciliation import reconciled_metrics
+from cartlake.reports.reconciliation import delivery_audit, reconciled_metrics
 from cartlake.schema import COORDINATES, DECODED_EVENTS
-from cartlake.sources.dataset import Dataset
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import work_path
+from cartlake.sources.tables import Export
+from cartlake.sources.topic import FolderTopic
 from cartlake.streaming.aggregate_view import start_aggregate_view
 from cartlake.streaming.counters import HourlyFunnel, TrendingProducts, UserTotals
 from cartlake.streaming.deduplicate import start_deduplication
@@ -26,14 +27,14 @@ from cartlake.streaming.runner import DRAIN, LiveView
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a new lake, and read the lake back."""
     lake = lake_table(spark, work_path(spark, "lake"), DECODED_EVENTS)
-    start_ingest(Dataset(spark, data_dir).topic(), lake, _checkpoint(spark), DRAIN).awaitTermination()
+    start_ingest(Export(spark, data_dir).topic(), lake, _checkpoint(spark), DRAIN).awaitTermination()
     return lake.read()
 
 
 def ingest_recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole topic, without a checkpoint, into a copy of the lake, and count what each day gained."""
-    data, lake = Dataset(spark, data_dir), lake_table(spark, work_path(spark, "lake"))
-    lake.append(data.lake())
+    data = Export(spark, data_dir)
+    lake = data.lake_folders()
     start_ingest(data.topic(), lake, _checkpoint(spark), DRAIN).awaitTermination()
     counts = add_up(
         ["event_date"],
@@ -46,17 +47,26 @@ def ingest_recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
 def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a new lake, and return the log of its batches."""
     lake, log = lake_table(spark, work_path(spark, "lake")), progress_log(spark, work_path(spark, "progress"))
-    start_ingest(Dataset(spark, data_dir).topic(), lake, _checkpoint(spark), DRAIN, log).awaitTermination()
+    start_ingest(Export(spark, data_dir).topic(), lake, _checkpoint(spark), DRAIN, log).awaitTermination()
     return log.read()
 
 
 def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that are no event, and list them with the reason."""
     path = work_path(spark, "quarantine")
-    start_quarantine(Dataset(spark, data_dir).topic(), path, _checkpoint(spark), DRAIN).awaitTermination()
+    start_quarantine(Export(spark, data_dir).topic(), path, _checkpoint(spark), DRAIN).awaitTermination()
     return read_quarantine(spark, path).select(*COORDINATES, "broker_ts", "reason", value_bytes().alias("value_bytes"))
 
 
+def outbox_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbox, ingest it into a new lake, and count per field the values that did not get through."""
+    outbox = Export(spark, data_dir).outbox()
+    topic, lake = FolderTopic(spark, work_path(spark, "topic")), lake_table(spark, work_path(spark, "lake"))
+    topic.publish(encode_events(outbox))
+    start_ingest(topic, lake, _checkpoint(spark), DRAIN).awaitTermination()
+    return delivery_audit(outbox, lake.read())
+
+
 def topic_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the topic through lake, warehouse and states, and report each day's reconciled metrics."""
     warehouse = empty_warehouse(spark)
@@ -66,46 +76,46 @@ def topic_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintain_aggregate_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lake into an empty warehouse, and merge the states that the inserts have left."""
-    warehouse = empty_warehouse(spark)
-    start_aggregate_view(Dataset(spark, data_dir).lake_stream(), warehouse, _checkpoint(spark), DRAIN).awaitTermination()
+    events, warehouse = Export(spark, data_dir).lake_stream(), empty_warehouse(spark)
+    start_aggregate_view(events, warehouse, _checkpoint(spark), DRAIN).awaitTermination()
     return finish_states(warehouse.states.read(), STATE_KEY)
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lake into day folders with one row per event id, and read them back."""
     path = work_path(spark, "unique-events")
-    start_deduplication(Dataset(spark, data_dir).lake_stream(), path, _checkpoint(spark), DRAIN).awaitTermination()
+    start_deduplication(Export(spark, data_dir).lake_stream(), path, _checkpoint(spark), DRAIN).awaitTermination()
     return lake_table(spark, path).read()
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live funnel per hour."""
-    return _drain(HourlyFunnel(spark, work_path(spark, "funnel")), Dataset(spark, data_dir).topic().stream())
+    return _drain(HourlyFunnel(spark, work_path(spark, "funnel")), Export(spark, data_dir).topic().stream())
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed products of each sliding six-hour window."""
-    return _drain(TrendingProducts(spark, work_path(spark, "trending")), Dataset(spark, data_dir).lake_stream())
+    return _drain(TrendingProducts(spark, work_path(spark, "trending")), Export(spark, data_dir).lake_stream())
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's lifetime totals."""
-    return _drain(UserTotals(spark, work_path(spark, "totals")), Dataset(spark, data_dir).lake_stream())
+    return _drain(UserTotals(spark, work_path(spark, "totals")), Export(spark, data_dir).lake_stream())
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions."""
-    return _drain(UserSessions(spark, work_path(spark, "sessions")), Dataset(spark, data_dir).lake_stream())
+    return _drain(UserSessions(spark, work_path(spark, "sessions")), Export(spark, data_dir).lake_stream())
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases matched with the cart addition in the hour before."""
-    return _drain(CartMatches(spark, work_path(spark, "matches")), Dataset(spark, data_dir).lake_stream())
+    return _drain(CartMatches(spark, work_path(spark, "matches")), Export(spark, data_dir).lake_stream())
 
 
 def stream_late_for_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded days for which the topic has events that the warehouse lacks."""
-    data = Dataset(spark, data_dir)
+    data = Export(spark, data_dir)
     late_days = LateDays(spark, work_path(spark, "late-days"), lambda days: data.warehouse().where(on_days(days)))
     return _drain(late_days, data.topic().stream())
 

@@ -1,6 +1,6 @@
 """What the streams have stored once their source is worked off, in DuckDB SQL."""
 
-from cartlake.common_sql import DECODED, DOCUMENTS, FUNNEL, LOADABLE, REJECT_REASON, REVENUE, SESSIONS, actions
+from cartlake.common_sql import DECODED, DOCUMENTS, FUNNEL, LOADABLE, REJECT_REASON, REVENUE, SESSIONS, actions, iso_time
 
 INGESTED_LAKE = f"SELECT * EXCLUDE (broker_ts) FROM {DECODED}"
 
@@ -106,3 +106,20 @@ FROM {DECODED} ANTI JOIN warehouse_events USING (event_date, event_id)
 WHERE event_date IN (SELECT event_date FROM warehouse_events)
 GROUP BY event_date
 """
+
+DELIVERED_VALUES = f"""
+SELECT *, sent_values - stored_values AS lost_values
+FROM (
+    SELECT
+        unnest(['event_id', 'user_id', 'product_id', 'category', 'price', 'event_type', 'event_ts']) AS field_name,
+        unnest([
+            count(event_id), count(user_id), count(product_id), count(category),
+            count(price), count(event_type), count(event_ts)
+        ]) AS sent_values,
+        unnest([
+            count(event_id), count(TRY_CAST(user_id AS INT)), count(TRY_CAST(product_id AS INT)), count(category),
+            count(*) FILTER (isfinite(price)), count(event_type), count({iso_time("event_ts")})
+        ]) AS stored_values
+    FROM outbox_events
+)
+"""

@@ -1,6 +1,7 @@
 """Starting, draining and stopping streams."""
 
 import json
+import signal
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ DEFAULT_TRIGGER = "30 seconds"
 # In place of an interval: work off what the source holds now, then stop.
 DRAIN = "drain"
 
+_POLL_SECONDS = 1
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -81,11 +83,21 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_until(query: StreamingQuery, stop_requested: Event, poll_seconds: float = 1.0) -> None:
+def run_until(query: StreamingQuery, stop_requested: Event) -> None:
     """Wait until the stream ends or fails, or stop it on request. A batch that is cut short runs again later."""
     try:
-        while query.isActive and not stop_requested.wait(poll_seconds):
+        while not stop_requested.is_set() and not query.awaitTermination(_POLL_SECONDS):
             pass
     finally:
         query.stop()
-    query.awaitTermination()
+
+
+def run_until_signalled(query: StreamingQuery) -> None:
+    """`run_until` the process is interrupted or told to terminate."""
+    requested = Event()
+    handlers = {number: signal.signal(number, lambda *_: requested.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        run_until(query, requested)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

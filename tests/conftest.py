@@ -1,46 +1,66 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cartlake.session import build_session
+from cartlake.sources.lake import lake_table
+from cartlake.sources.warehouse import Warehouse
 from tests.exports import write_awkward_export, write_empty_export
+from tests.support import local_session
+
+_QUERIES_AT_ONCE = 5
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone is far from UTC on purpose: no result may depend on it."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("cartlake-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("session"))
 
 
 @pytest.fixture(scope="session")
-def shop_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def exports(tmp_path_factory):
+    return {
+        "shop": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+        "awkward": write_awkward_export(tmp_path_factory.mktemp("awkward")),
+        "empty": write_empty_export(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def large_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(params=["shop", "awkward", "empty"])
+def data(request):
+    """The name of the export that a test runs on; parametrize it to choose others."""
+    return request.param
 
 
-@pytest.fixture(scope="session")
-def awkward_export(tmp_path_factory):
-    return write_awkward_export(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture
+def export(exports, data):
+    return exports[data]
 
 
 @pytest.fixture(scope="session")
-def empty_export(tmp_path_factory):
-    return write_empty_export(tmp_path_factory.mktemp("empty"))
+def answers(request, spark, exports):
+    """The queries of all selected tests, each run once and several at a time, since small ones leave cores idle."""
+    wanted = (item.callspec.params for item in request.session.items if "answer" in item.fixturenames)
+    cases = dict.fromkeys((params["query"], params["data"]) for params in wanted)
 
+    def run(query, data):
+        return query(spark.newSession(), exports[data]).toArrow()
 
-@pytest.fixture(params=["shop", "awkward", "empty"])
-def export(request):
-    return request.getfixturevalue(f"{request.param}_export")
+    with ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def answer(answers, query, data):
+    """What the test's `query` returns on its export, as an Arrow table."""
+    return answers[query, data].result()
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return lake_table(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse.at(spark, tmp_path / "warehouse")

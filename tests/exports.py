@@ -147,14 +147,15 @@ def _warehouse(draw: random.Random, lake: list[dict]) -> list[dict]:
     for row in lake:
         if None in row.values() or min(row["user_id"], row["product_id"]) < 0 or not abs(row["price"]) < 99_999_999.995:
             continue
-        row = row | {"price": _cents(row["price"]), "event_ts": row["event_ts"].replace(microsecond=0), "loaded_at": NOON}
+        row = row | {"price": _cents(row["price"]), "event_ts": row["event_ts"].replace(microsecond=0)}
+        row["loaded_at"] = NOON
         copies = {8: 0, 13: 0, 29: 0, 14: 2, 5: draw.randrange(2), 24: draw.randrange(3)}.get(row["event_date"].day, 1)
         if row["event_date"].day == 28 and draw.random() < 0.2:
             row["event_id"] += "-renamed"
         rows += [row] * copies
-    return rows + [row | {"event_id": row["event_id"] + "x" * draw.randrange(2)} | _on(date(2026, 9, 6)) for row in rows[:40]] + [
-        row | _on(date(2026, 9, 1)) for row in rows[:40] if not row["event_id"].endswith("renamed")
-    ]
+    strays = [row | {"event_id": row["event_id"] + "x" * draw.randrange(2)} for row in rows[:40]]
+    moved = [row for row in rows[:40] if not row["event_id"].endswith("renamed")]
+    return rows + [row | _on(date(2026, 9, 6)) for row in strays] + [row | _on(date(2026, 9, 1)) for row in moved]
 
 
 def _states(draw: random.Random, warehouse: list[dict]) -> list[dict]:
@@ -191,7 +192,8 @@ def _as_sent(draw: random.Random, row: dict) -> dict:
     if moment := row["event_ts"]:
         plain = moment.replace(tzinfo=None)
         zoned = moment.astimezone(timezone(timedelta(hours=-3, minutes=-30)))
-        fields["event_ts"] = draw.choice([*[plain.isoformat()] * 3, f"{plain}", f"{plain.isoformat()}Z", zoned.isoformat()])
+        spellings = [*[plain.isoformat()] * 3, f"{plain}", f"{plain.isoformat()}Z", zoned.isoformat()]
+        fields["event_ts"] = draw.choice(spellings)
     return fields
 
 

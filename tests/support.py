@@ -1,15 +1,19 @@
-"""Building small frames, and comparing results with DuckDB."""
+"""The test session, building small frames, and comparing results with DuckDB."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartlake import schema
+from cartlake.session import build_session
 
 TABLES = {
     "outbox_events": schema.OUTBOX_EVENTS,
@@ -25,6 +29,33 @@ NOON = datetime(2026, 10, 5, 12, tzinfo=UTC)
 _offsets = count()
 
 
+def local_session(folder) -> SparkSession:
+    """A session tuned for many tiny jobs. Its zone is far from UTC on purpose: no result may depend on it."""
+    java = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.warehouse.dir": f"{folder}/catalog",
+        "spark.checkpoint.dir": f"{folder}/shared",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": java,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("cartlake-tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def checks(*queries):
+    """Run a test on the `answer` of each of these queries."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+def on(*exports: str):
+    """Run a test on these exports in place of the usual three."""
+    return pytest.mark.parametrize("data", exports)
+
+
 def at(**offset) -> datetime:
     """A time relative to noon on 2026-10-05."""
     return NOON + timedelta(**offset)
@@ -52,6 +83,39 @@ def message(value: bytes | None, offset: int, partition: int = 0, **fields) -> d
     return row | {"kafka_offset": offset, "kafka_partition": partition} | fields
 
 
+def payload(**fields) -> bytes:
+    """The message value of a loadable event, changed by `fields`."""
+    row = event() | {"event_ts": "2026-10-05T12:00:00"}
+    return json.dumps({name: row[name] for name in schema.EVENT_FIELDS} | fields).encode()
+
+
+def data_files(folder) -> list[Path]:
+    """The Parquet files under `folder` that a reader sees."""
+    files = Path(folder).rglob("*.parquet")
+    return sorted(file for file in files if not any(part[0] in "_." for part in file.relative_to(folder).parts))
+
+
+def forget_last_commit(checkpoint) -> None:
+    """Leave a checkpoint as after a crash between writing the last batch and recording that it is done."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for file in commits.iterdir():
+        if file.name.strip(".").split(".")[0] == str(last):
+            file.unlink()
+
+
+def fail_on_call(monkeypatch, owner, name: str, number: int = 1, when=lambda *args, **options: True) -> None:
+    """Make one call of a method fail like storage that is down: the `number`-th of those that meet `when`."""
+    original, calls = getattr(owner, name), count(1)
+
+    def flaky(*args, **options):
+        if when(*args, **options) and next(calls) == number:
+            raise OSError("staged outage")
+        return original(*args, **options)
+
+    monkeypatch.setattr(owner, name, flaky)
+
+
 def arrow_table(rows: list[dict], columns) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(columns))
 
@@ -70,31 +134,32 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def sql_table(sql: str, export: str, **frames: DataFrame) -> pa.Table:
-    """Run DuckDB SQL over an export's tables and further named frames."""
+def sql_table(sql: str, export: str, **more: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over an export's tables and `more` named ones."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.read_parquet(f"{export}/{name}.parquet").create_view(name)
-        for name, rows in frames.items():
-            database.register(name, rows.toArrow())
+        for name, rows in more.items():
+            database.register(name, rows)
         return database.sql(sql).to_arrow_table()
 
 
-def sql_rows(sql: str, export: str, **frames: DataFrame) -> list[tuple]:
-    return rows_of(sql_table(sql, export, **frames))
+def sql_rows(sql: str, export: str, **more: pa.Table) -> list[tuple]:
+    return rows_of(sql_table(sql, export, **more))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, export: str) -> None:
-    expected, found = sql_table(sql, export), result.toArrow()
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, export: str) -> None:
+    expected, found = sql_table(sql, export), result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(rows_of(found), rows_of(expected))
+    assert_same_rows(found, expected)
 
 
 def assert_same_rows(found, expected) -> None:
     """The same rows, each as often, in any order. Doubles may differ in their last digits."""
     found, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (found, expected)
+        sorted(rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else rows, key=_sort_key)
+        for rows in (found, expected)
     )
     for left, right in zip(found, expected):
         assert len(left) == len(right) and all(map(_same_value, left, right)), f"{left} != {right}"
