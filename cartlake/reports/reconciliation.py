@@ -15,7 +15,7 @@ from cartlake.operators.conform import is_loadable, loadable_rows, rejected_rows
 from cartlake.operators.idsets import bit_of, id_words, united, word_of
 from cartlake.operators.states import ID_LISTS, STATE_KEY, SUMS, counted_events, finish_states, state_words
 from cartlake.operators.totals import add_up, stack
-from cartlake.schema import EVENT_TYPE_PERCENT, EVENT_TYPES, MAX_PRICE, MIN_PRICE, PURCHASE
+from cartlake.schema import EVENT_FIELDS, EVENT_TYPE_PERCENT, EVENT_TYPES, MAX_PRICE, MIN_PRICE, PURCHASE
 
 EXPECTED_CHECK = (MIN_PRICE + MAX_PRICE) / 2
 

@@ -161,7 +161,8 @@ class KafkaTopic:
             .sortWithinPartitions("send_seq")
             .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         )
-        records.write.format(self.connector).options(**self._options(topic=self.name, **_PRODUCER_OPTIONS)).save()
+        options = self._options(topic=self.name, **_PRODUCER_OPTIONS)
+        records.write.format(self.connector).mode("append").options(**options).save()
 
     def backlog(self, positions: Mapping[int, int], stream_id: str) -> dict[int, int]:
         """Measured against the end offsets that the stream saw at its previous trigger."""
