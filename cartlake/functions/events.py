@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import money_total, percent, to_price
+from cartlake.functions.numbers import percent, price_total, to_price
 from cartlake.schema import CART, PURCHASE, VIEW
 
 # The counter that each known action feeds.
@@ -31,8 +31,8 @@ def funnel_counts() -> list[Column]:
 
 
 def purchase_revenue() -> Column:
-    """The summed purchase prices in cents; a price that the warehouse cannot hold adds nothing."""
-    return money_total(F.when(is_type(PURCHASE), to_price("price")))
+    """The sum of the purchase prices, each rounded to cents; a price that the warehouse cannot hold adds nothing."""
+    return price_total(F.when(is_type(PURCHASE), to_price("price")))
 
 
 def conversion_rates() -> list[Column]:

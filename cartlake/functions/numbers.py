@@ -1,11 +1,15 @@
 """Money and ratios. A zero denominator gives null instead of an error."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlake.schema import PRICE, REVENUE
 
 _BANDS_PER_DOUBLING = 64
+# A price has at most 34 bits of cents. Cut in the middle, 2**46 of them add up without overflowing a long.
+_LOW_CENT_BITS = 17
 
 
 def as_column(value: Column | str) -> Column:
@@ -28,6 +32,16 @@ def money_total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value).cast(REVENUE), F.lit(0).cast(REVENUE))
 
 
+def price_total(price: Column) -> Column:
+    """`money_total` for prices of single events, summed as whole cents.
+
+    Spark sums a decimal of this size in `BigDecimal`, which costs more than the rest of an aggregate together.
+    """
+    cents, unit = (price * 100).cast("long"), 2**_LOW_CENT_BITS
+    high, low = total(F.shiftright(cents, _LOW_CENT_BITS)), total(cents.bitwiseAND(unit - 1))
+    return ((high.cast("decimal(20,0)") * unit + low) * F.lit(Decimal("0.01"))).cast(REVENUE)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient as a double."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

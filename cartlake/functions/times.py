@@ -73,17 +73,19 @@ def day_literal(day: Day) -> Column:
     return F.lit(day).cast("date")
 
 
-def on_days(days: Iterable[Day | None], column: str = "event_date") -> Column:
+def on_days(days: Iterable[Day | None]) -> Column:
     """Whether a row lies on one of `days`, in a form that prunes folders. None stands for undated rows."""
     days = list(days)
-    dated = F.col(column).isin([day_literal(day) for day in days if day is not None])
-    return dated | F.col(column).isNull() if None in days else dated
+    listed = ", ".join(f"DATE'{day}'" for day in days if day is not None)
+    dated = F.expr(f"event_date IN ({listed})") if listed else F.lit(False)
+    return dated | F.isnull("event_date") if None in days else dated
 
 
-def per_day(values: Mapping[Day, int]) -> Column:
-    """Look up the row's `event_date` in `values`; null if it has no entry."""
-    entries = ", ".join(f"DATE'{day}', {value:d}L" for day, value in values.items())
-    return F.expr(f"try_element_at(CAST(map({entries}) AS map<date, bigint>), event_date)")
+def per_day(values: Mapping[Day | None, int]) -> Column:
+    """Look up the row's `event_date` in `values`; null if it has no entry. None stands for undated rows."""
+    entries = ", ".join(f"DATE'{day}', {value:d}L" for day, value in values.items() if day is not None)
+    dated = F.expr(f"try_element_at(CAST(map({entries}) AS map<date, bigint>), event_date)")
+    return F.when(F.isnull("event_date"), values.get(None)).otherwise(dated)
 
 
 def parse_day(day: str | date) -> Day:

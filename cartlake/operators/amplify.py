@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.identifiers import hex_id
 from cartlake.functions.times import DAY, HOUR, SECOND, floor_div
+from cartlake.operators.layout import ROW_HASH, with_row_hash
 from cartlake.operators.totals import overall
-from cartlake.sources.scratch import is_stored, materialize
 
 DEFAULT_MULTIPLIER = 10
 USER_STEP_UNIT = 1000
 
 _SHIFT_SECONDS = HOUR // SECOND
 _DAY_SECONDS = DAY // SECOND
-_SEEDS = ("_seed_a", "_seed_b")
+_SECOND_HASH = "_second_hash"
 
 
 def check_multiplier(multiplier: int) -> int:
@@ -32,31 +32,27 @@ def user_step(largest_user_id: Column) -> Column:
     return (floor_div(F.greatest(largest_user_id.cast("long"), F.lit(0)), USER_STEP_UNIT) + 1) * USER_STEP_UNIT
 
 
-def amplify(
-    events: DataFrame,
-    multiplier: int = DEFAULT_MULTIPLIER,
-    step: Column | None = None,
-    pieces_per_day: Column | None = None,
-) -> DataFrame:
+def amplify(events: DataFrame, multiplier: int = DEFAULT_MULTIPLIER) -> DataFrame:
     """`multiplier` rows for every event, numbered by `copy_no`, with `source_event_id` and `source_ts` added.
 
-    Copy 0 is the event itself. Copy k has an id of its own, belongs to the user `k * step` further on, and lies
-    up to an hour later, wrapping within its UTC day. `step` defaults to the `user_step` of all events. If `events`
-    repeats a stored row, as a join can, `materialize` it first.
-
-    With `pieces_per_day`, each day is gathered in that many pieces, ready to be written: the shuffle that a
-    partitioned write needs then moves the source rows and not their copies.
+    Copy 0 is the event itself. Copy k has an id of its own, belongs to the user k times the `user_step` further on,
+    and lies up to an hour later, wrapping within its UTC day.
     """
     check_multiplier(multiplier)
-    step = overall(events, user_step(F.max("user_id"))) if step is None else step
-    sources = _with_seeds(events)
-    if pieces_per_day is not None:
-        sources = sources.withColumn("_piece", F.pmod(_SEEDS[0], pieces_per_day))
-        sources = sources.hint("rebalance", "event_date", "_piece")
+    return make_copies(with_seeds(events), multiplier, overall(events, user_step(F.max("user_id"))))
+
+
+def with_seeds(events: DataFrame) -> DataFrame:
+    """Add the two hashes from which a row's copies are made (see `with_row_hash`). Rows may be shuffled afterwards."""
+    return with_row_hash(events, _SECOND_HASH)
+
+
+def make_copies(seeded: DataFrame, multiplier: int, step: Column) -> DataFrame:
+    """The rows of `amplify` for events `with_seeds`, with the users of two copies `step` apart."""
     copy_no = F.col("copy_no")
-    new_id = hex_id(*(F.xxhash64(seed, copy_no) for seed in _SEEDS))
+    new_id = hex_id(*(F.xxhash64(seed, "event_id", copy_no) for seed in (ROW_HASH, _SECOND_HASH)))
     return (
-        sources.withColumn("_step", step)
+        seeded.withColumn("_step", step)
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(multiplier - 1))))
         .withColumns(
             {
@@ -67,19 +63,12 @@ def amplify(
                 "event_ts": F.when(copy_no > 0, _shifted_time()).otherwise(F.col("event_ts")),
             }
         )
-        .drop("_step", "_piece", *_SEEDS)
+        .drop("_step", ROW_HASH, _SECOND_HASH)
     )
 
 
-def _with_seeds(events: DataFrame) -> DataFrame:
-    """Add two independent hashes of each row's file and place in it. Rows that come from no file are saved first."""
-    stored = events if is_stored(events) else materialize(events)
-    identity = ("_metadata.file_path", "_metadata.row_index", "event_id")
-    return stored.withColumns({seed: F.xxhash64(F.lit(seed), *identity) for seed in _SEEDS})
-
-
 def _shifted_time() -> Column:
     seconds = F.unix_seconds("event_ts")
     midnight = seconds - F.pmod(seconds, F.lit(_DAY_SECONDS))
-    shift = F.pmod(F.xxhash64("copy_no", _SEEDS[1]), F.lit(_SHIFT_SECONDS))
+    shift = F.pmod(F.xxhash64("copy_no", _SECOND_HASH), F.lit(_SHIFT_SECONDS))
     return F.timestamp_seconds(midnight + F.pmod(seconds + shift, F.lit(_DAY_SECONDS)))

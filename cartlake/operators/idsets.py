@@ -52,3 +52,8 @@ def id_words(rows: DataFrame, keys: Sequence[str], member: str, **subsets: Colum
 def word_sizes(words: DataFrame, keys: Sequence[str], *sets: str) -> DataFrame:
     """The number of members in each word; summed per key, they are the sizes of the sets."""
     return words.select(*keys, *(F.bit_count(name).alias(name) for name in sets))
+
+
+def holds(bits: Column | str, member: Column | str) -> Column:
+    """Whether a word has the bit of this id; null for a null word."""
+    return as_column(bits).bitwiseAND(bit_of(member)) != 0

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.events import count_where, is_type, purchase_revenue
+from cartlake.functions.events import FUNNEL_STEPS, funnel_counts, is_type, purchase_revenue
 from cartlake.functions.numbers import money_total, total
-from cartlake.operators.idsets import id_words, word_sizes
+from cartlake.operators.idsets import WORD_BITS, bit_of, holds, id_words, united, word_of, word_sizes
 from cartlake.operators.totals import add_up, stack
-from cartlake.schema import AGGREGATE_STATES, CART, PURCHASE, VIEW
+from cartlake.schema import AGGREGATE_STATES, PURCHASE
 
 STATE_KEY = ("event_date", "category")
 
@@ -21,38 +21,31 @@ STATE_KEY = ("event_date", "category")
 ID_LISTS = {"users": "user_ids", "buyers": "buyer_ids"}
 SUMS = {"views": "view_count", "carts": "cart_count", "purchases": "purchase_count", "revenue": "revenue"}
 
-# A written row covers one block of 2**16 neighbouring ids. That bounds its lists, and a busy day
-# and category is built by as many tasks as its users have blocks.
-_BLOCK_BITS = 16
+# A written row covers one block of 2**10 words, or 65,536 neighbouring ids. That bounds its lists, and a busy
+# day and category is built by as many tasks as its users have blocks.
+_BLOCK_BITS = 10
 
 
 def build_states(events: DataFrame) -> DataFrame:
     """The states of the given warehouse events, and of nothing else."""
-    return (
-        events.groupBy(*STATE_KEY, _block(F.col("user_id")))
-        .agg(
-            F.collect_set("user_id").alias("user_ids"),
-            F.collect_set(F.when(is_type(PURCHASE), F.col("user_id"))).alias("buyer_ids"),
-            count_where(is_type(VIEW)).alias("view_count"),
-            count_where(is_type(CART)).alias("cart_count"),
-            count_where(is_type(PURCHASE)).alias("purchase_count"),
-            purchase_revenue().alias("revenue"),
-        )
-        .select(*AGGREGATE_STATES.names)
-    )
+    return _as_states(event_words(events, STATE_KEY))
 
 
 def merge_states(states: DataFrame) -> DataFrame:
     """The same states in as few rows as the id blocks allow. The result can be merged again."""
-    parts = stack(_listed_ids(states, STATE_KEY, ID_LISTS), states.select(*STATE_KEY, *SUMS.values()))
-    return (
-        parts.groupBy(*STATE_KEY, _block(F.coalesce("id", F.lit(0))))
-        .agg(
-            *(F.collect_set(F.when(F.col(name), F.col("id"))).alias(column) for name, column in ID_LISTS.items()),
-            *(total(column).alias(column) for column in ("view_count", "cart_count", "purchase_count")),
-            money_total("revenue").alias("revenue"),
-        )
-        .select(*AGGREGATE_STATES.names)
+    sums = add_up(STATE_KEY, state_sums(states, STATE_KEY)).withColumn("word", F.lit(0))
+    return _as_states(stack(state_words(states, STATE_KEY), sums))
+
+
+def event_words(events: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Per key and word of user ids: its `users` and `buyers`, the additive figures of their events, and `more`."""
+    user = bit_of("user_id")
+    return events.groupBy(*keys, word_of("user_id").alias("word")).agg(
+        united(user).alias("users"),
+        united(F.when(is_type(PURCHASE), user)).alias("buyers"),
+        *funnel_counts(),
+        purchase_revenue().alias("revenue"),
+        *more,
     )
 
 
@@ -86,5 +79,23 @@ def _listed_ids(states: DataFrame, keys: Sequence[str], sets: Sequence[str]) ->
     )
 
 
-def _block(user_id: Column) -> Column:
-    return F.shiftright(user_id, _BLOCK_BITS).alias("block")
+def _as_states(words: DataFrame) -> DataFrame:
+    """Spell words out as id lists. Lists are slow to aggregate and to shuffle, so this comes last."""
+    block, place = [*STATE_KEY, "block"], F.col("place")
+    ids = {column: F.when(holds(name, place), F.col("word") * WORD_BITS + place) for name, column in ID_LISTS.items()}
+    # A word's first place carries its sums, whether or not it has an id.
+    sums = {column: F.when(place == 0, F.col(name)) for name, column in SUMS.items()}
+    return (
+        words.withColumn("block", F.shiftright("word", _BLOCK_BITS))
+        .repartition(*block)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where((place == 0) | holds("users", place) | holds("buyers", place))
+        .withColumns(ids | sums)
+        .groupBy(*block)
+        .agg(
+            *(F.collect_list(column).alias(column) for column in ids),
+            *(total(SUMS[name]).alias(SUMS[name]) for name in FUNNEL_STEPS),
+            money_total("revenue").alias("revenue"),
+        )
+        .select(*AGGREGATE_STATES.names)
+    )

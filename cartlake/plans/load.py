@@ -9,7 +9,6 @@ import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from math import ceil
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,14 +18,15 @@ from pyspark.sql import functions as F
 from cartlake.errors import CountMismatch, EmptyDay
 from cartlake.functions.events import count_where, present
 from cartlake.functions.times import Day, on_days, parse_day, per_day
-from cartlake.operators.amplify import DEFAULT_MULTIPLIER, amplify, check_multiplier, user_step
+from cartlake.operators.amplify import DEFAULT_MULTIPLIER, check_multiplier, make_copies, user_step, with_seeds
 from cartlake.operators.conform import is_loadable, loadable_rows, rejected_rows, with_load_time
+from cartlake.operators.layout import spread_days
 from cartlake.operators.states import build_states
 from cartlake.reports.reconciliation import daily_totals
 from cartlake.schema import COORDINATES
 from cartlake.session import side_by_side
 from cartlake.sources.day_table import by_day
-from cartlake.sources.warehouse import Warehouse
+from cartlake.sources.warehouse import EVENT_ORDER, Warehouse
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
@@ -133,16 +133,24 @@ def _replace_days(
     """Write both tables and read their totals back. The states come from the stored rows, not from the plan."""
     if not profiles:
         return {}
-    file_rows = warehouse.events.rows_per_file
-    files = {day: ceil(_loadable_count(profile) * multiplier / file_rows) for day, profile in profiles.items()}
-    step = user_step(per_day({day: profile.largest_user for day, profile in profiles.items()}))
-    copies = amplify(loadable_rows(lake_rows).drop(*COORDINATES), multiplier, step, pieces_per_day=per_day(files))
-    warehouse.events.replace_days(with_load_time(copies), arranged=True)
+    warehouse.events.replace_days(with_load_time(_amplified(lake_rows, profiles, multiplier)), arranged=True)
     stored = warehouse.events.read(profiles)
     warehouse.states.replace_days(build_states(stored))
     return by_day(daily_totals(stored, warehouse.states.read(profiles)))
 
 
+def _amplified(lake_rows: DataFrame, profiles: Mapping[Day, Row], multiplier: int) -> DataFrame:
+    """The copies of the loadable rows, in tasks of equal size.
+
+    The source rows are shuffled and sorted before they are multiplied. The copies then never cross the network,
+    and reach the writer's sort in long runs.
+    """
+    sizes = {day: _loadable_count(profile) * multiplier for day, profile in sorted(profiles.items())}
+    sources = spread_days(with_seeds(loadable_rows(lake_rows).drop(*COORDINATES)), sizes)
+    step = user_step(per_day({day: profile.largest_user for day, profile in profiles.items()}))
+    return make_copies(sources.sortWithinPartitions("event_date", *EVENT_ORDER), multiplier, step)
+
+
 def _set_aside(lake_rows: DataFrame, warehouse: Warehouse, profiles: Mapping[Day, Row]) -> None:
     clean_days = [day for day, profile in profiles.items() if not profile.unloadable_rows]
     if clean_days:

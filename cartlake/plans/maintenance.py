@@ -3,12 +3,13 @@
 from collections.abc import Iterable
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartlake.errors import CountMismatch
-from cartlake.functions.times import Day
 from cartlake.functions.payload import utf8_text
+from cartlake.functions.times import Day
+from cartlake.operators.layout import ROW_HASH, spread_days, with_row_hash
 from cartlake.operators.states import SUMS, finish_states, merge_states
 from cartlake.schema import COORDINATES, LAKE_EVENTS
 from cartlake.sources.day_table import DayTable, by_day
@@ -41,11 +42,7 @@ def compact_files(
     crowded = {day: files for day, files in wanted.items() if files < before[day].files}
 
     def regroup(rows: DataFrame) -> DataFrame:
-        # A row's place in its old file spreads even identical rows, and is the same for a retried task.
-        placed = rows.withColumn("_place", F.xxhash64(_file(), "_metadata.row_index"))
-        plan = small_frame(table.spark, list(crowded.items()), _day="date", _files="bigint")
-        planned = placed.join(F.broadcast(plan), F.col("event_date").eqNullSafe(F.col("_day")))
-        return planned.repartition(sum(crowded.values()), "event_date", F.pmod("_place", "_files"))
+        return spread_days(with_row_hash(rows), crowded, tasks=sum(crowded.values()))
 
     def verify(staged: DataFrame) -> None:
         counts = {day: found.rows for day, found in by_day(file_census(staged)).items()}
@@ -58,10 +55,10 @@ def compact_files(
 
 def file_census(rows: DataFrame) -> DataFrame:
     """The `files`, `bytes` and `rows` of each day, for a frame that comes straight from a table."""
-    file = [_file(), F.col("_metadata.file_size").alias("bytes")] if is_stored(rows) else [F.lit(0).alias("bytes")]
+    file = ["_metadata.file_name", "_metadata.file_size"] if is_stored(rows) else [F.lit(0).alias("file_size")]
     files = rows.groupBy("event_date", *file).count()
     return files.groupBy("event_date").agg(
-        F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.sum("count").alias("rows")
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
     )
 
 
@@ -91,7 +88,9 @@ def deduplicate_lake(lake_rows: DataFrame, target: DayTable) -> DataFrame:
     firsts = lake_rows.groupBy("event_id").agg(
         F.min(F.struct(*COORDINATES, *content)).alias("first"), F.count("*").alias("copies")
     )
-    target.replace_days(firsts.select("event_id", "first.*", "copies"))
+    kept = firsts.select("event_id", "first.*", "copies", F.xxhash64("event_id").alias(ROW_HASH))
+    ids = by_day(lake_rows.groupBy("event_date").agg(F.approx_count_distinct("event_id").alias("ids")))
+    target.replace_days(spread_days(kept, {day: found.ids for day, found in ids.items()}), arranged=True)
     return target.read()
 
 
@@ -108,10 +107,6 @@ def snapshot_topic(messages: DataFrame, path: str) -> DataFrame:
     return saved
 
 
-def _file() -> Column:
-    return F.col("_metadata.file_name")
-
-
 def _expect(found: object, expected: object) -> None:
     if found != expected:
         raise CountMismatch(f"the written files hold {found}, expected {expected}")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.errors import CountMismatch
-from cartlake.functions.events import count_where, purchase_revenue
+from cartlake.functions.events import count_where
 from cartlake.functions.times import Day, on_days
 from cartlake.operators.amplify import check_multiplier
 from cartlake.operators.conform import is_loadable, loadable_rows, with_load_time
-from cartlake.operators.idsets import bit_of, united, word_of
-from cartlake.operators.states import build_states, finish_states
+from cartlake.operators.layout import spread_days, with_row_hash
+from cartlake.operators.states import build_states, event_words, finish_states
 from cartlake.operators.totals import add_up, stack
 from cartlake.plans.load import load_days
 from cartlake.reports.reconciliation import compare_sums, sums_agree
 from cartlake.schema import COORDINATES, EVENT_FIELDS
-from cartlake.sources.day_table import DayTable, days_of
+from cartlake.sources.day_table import DayTable, by_day, days_of
 from cartlake.sources.scratch import materialize
 from cartlake.sources.warehouse import Warehouse
 
@@ -60,11 +60,15 @@ def merge_late_events(lake_rows: DataFrame, events: DayTable) -> tuple[DataFrame
         .where(F.col("row").isNotNull())
         .select("event_id", *(f"row.{name}" for name in content), "stored_on")
     )
-    touched = days_of(winners.select(F.explode(F.array_append("stored_on", F.col("event_date"))).alias("event_date")))
-    events.rewrite_days(
-        touched,
-        lambda stored: stack(stored.join(winners, "event_id", "left_anti"), with_load_time(winners.drop("stored_on"))),
-    )
+    changes = winners.selectExpr("explode(array_union(stored_on, array(event_date))) AS event_date", "1 AS changes")
+    counts = add_up(["event_date"], changes, events.read().selectExpr("event_date", "1 AS stored"))
+    touched = {day: max(found.changes, found.stored) for day, found in by_day(counts).items() if found.changes}
+
+    def upsert(stored: DataFrame) -> DataFrame:
+        kept = with_row_hash(stored).join(winners, "event_id", "left_anti")
+        return spread_days(stack(kept, with_load_time(with_row_hash(winners))), touched)
+
+    events.rewrite_days(touched.keys(), upsert, arranged=True)
     is_new = F.size("stored_on") == 0
     outcomes = winners.groupBy("event_date").agg(
         count_where(is_new).alias("inserted"), count_where(~is_new).alias("replaced")
@@ -72,7 +76,7 @@ def merge_late_events(lake_rows: DataFrame, events: DayTable) -> tuple[DataFrame
     report = add_up(["event_date"], outcomes, _day_figures(events.read())).selectExpr(
         "event_date", "inserted", "replaced", "rows - inserted - replaced AS kept", "dau", "revenue"
     )
-    return report, touched
+    return report, list(touched)
 
 
 def repair_states(events: DataFrame, states: DayTable) -> DataFrame:
@@ -112,12 +116,6 @@ def rebuild_states(events: DataFrame, states: DayTable, days: Collection[Day]) -
 
 def _day_figures(events: DataFrame, suffix: str = "") -> DataFrame:
     """Parts of each day's rows, distinct users and revenue, to be added up."""
-    return (
-        events.groupBy("event_date", word_of("user_id").alias("word"))
-        .agg(
-            F.count("*").alias(f"rows{suffix}"),
-            F.bit_count(united(bit_of("user_id"))).alias(f"dau{suffix}"),
-            purchase_revenue().alias(f"revenue{suffix}"),
-        )
-        .drop("word")
+    return event_words(events, ["event_date"], F.count("*").alias("rows")).selectExpr(
+        "event_date", f"rows AS rows{suffix}", f"bit_count(users) AS dau{suffix}", f"revenue AS revenue{suffix}"
     )

@@ -1,20 +1,27 @@
-"""The Spark session that the command line runs with, and running independent jobs side by side."""
+"""Session settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings: the library computes in UTC on any session it is given.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
+# What the library's own tables are written and opened with, on any session that has not chosen otherwise.
+JOB_SETTINGS = {
+    # Unlike the default INT96, this type is quick to write and has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a quarter's day folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    # Equal stages, such as the steps of a loop, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# The command line's session. No result depends on these: the library computes in UTC on any session it is given.
+SETTINGS = JOB_SETTINGS | {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let streams and loops reuse generated code, and spare each column operation the recording of its call site.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -33,6 +40,19 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within this block, use `settings` wherever the session has no value of its own."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs at once and return their results. A failure is raised after all have ended."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -8,12 +8,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.errors import ConcurrentWrite, LayoutError
 from cartlake.functions.times import Day, on_days
+from cartlake.session import JOB_SETTINGS, preferring
 from cartlake.sources.files import Location
 from cartlake.sources.scratch import no_rows
 
@@ -24,6 +25,9 @@ _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
+# Event ids hardly repeat, so Parquet would build a dictionary for each file only to give it up.
+_PARQUET_OPTIONS = {"parquet.enable.dictionary#event_id": "false"}
+
 
 def days_of(rows: DataFrame, column: str = "event_date") -> list[Day | None]:
     """The distinct days among `rows`. The calendar bounds the list, not the number of rows."""
@@ -78,7 +82,7 @@ class DayTable:
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows to their days."""
         self.prepare_to_write()
-        self._writer(rows, arranged).mode("append").save(self.path)
+        self._write(rows, arranged)
 
     def append_once(self, rows: DataFrame, token: str, arranged: bool = False) -> Location:
         """Add rows to their days exactly once, however often the call is repeated with this `token`.
@@ -89,8 +93,7 @@ class DayTable:
         self.prepare_to_write()
         stage = self._stage(f"append-{token}")
         if not (stage.root.create() / _READY).exists():
-            writer = stage._writer(rows, arranged).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").save(stage.path)
+            stage._write(rows, arranged, overwrite="static")
             stage.root.write_text(_READY)
         for day in stage.days():
             source, target = stage._folder(day), self._folder(day)
@@ -131,7 +134,7 @@ class DayTable:
         stage = self._stage(f"rewrite-{uuid4().hex}")
         stage.root.create()
         try:
-            stage._writer(change(self._scan(set(days))), arranged).mode("append").save(stage.path)
+            stage._write(change(self._scan(set(days))), arranged)
             if verify:
                 verify(stage._scan(None))
             if files_read != [self._folder(day).data_files() for day in days]:
@@ -154,22 +157,28 @@ class DayTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
-        if days is None:
-            rows = reader.parquet(self.path)
-        elif (self.root / _FILE_SINK_LOG).exists():
-            rows = reader.parquet(self.path).where(on_days(days))
-        else:
-            rows = reader.option("basePath", self.path).parquet(*folders)
+        with preferring(self.spark, JOB_SETTINGS):
+            if days is None:
+                rows = reader.parquet(self.path)
+            elif (self.root / _FILE_SINK_LOG).exists():
+                rows = reader.parquet(self.path).where(on_days(days))
+            else:
+                rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, arranged: bool, overwrite: str | None = None) -> None:
+        """Append, or `overwrite` the whole table ("static") or the days among the rows ("dynamic")."""
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
         in_tasks = typed if arranged else typed.hint("rebalance", "event_date")
-        writer = in_tasks.sortWithinPartitions("event_date", *self.order).write
-        return writer.format("parquet").partitionBy("event_date").option("maxRecordsPerFile", self.rows_per_file)
+        writer = in_tasks.sortWithinPartitions("event_date", *self.order).write.partitionBy("event_date")
+        writer = writer.options(maxRecordsPerFile=self.rows_per_file, **_PARQUET_OPTIONS)
+        if overwrite:
+            writer = writer.option("partitionOverwriteMode", overwrite)
+        with preferring(rows.sparkSession, JOB_SETTINGS):
+            writer.parquet(self.path, mode="overwrite" if overwrite else "append")
 
     def _overwrite(self, rows: DataFrame, arranged: bool) -> None:
-        self._writer(rows, arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._write(rows, arranged, overwrite="dynamic")
 
     def _clear(self, days: Iterable[Day | None]) -> None:
         for day in set(days).intersection(self.days()):

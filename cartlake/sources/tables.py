@@ -15,7 +15,7 @@ from cartlake.functions.times import Day
 from cartlake.sources.day_table import DayTable
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import work_path
-from cartlake.sources.topic import FolderTopic, Topic, open_topic, stream_files
+from cartlake.sources.topic import DEFAULT_BATCH_BYTES, FolderTopic, Topic, open_topic, stream_files
 from cartlake.sources.warehouse import Warehouse
 
 
@@ -30,9 +30,9 @@ class Export:
         """Events that wait to be published."""
         return self._read("outbox_events", schema.OUTBOX_EVENTS)
 
-    def topic(self) -> Topic:
+    def topic(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> FolderTopic:
         """The messages that the topic still holds."""
-        return FolderTopic(self.spark, self._path("topic_messages"))
+        return FolderTopic(self.spark, self._path("topic_messages"), batch_bytes=batch_bytes)
 
     def lake(self) -> DataFrame:
         """The raw lake."""

@@ -10,6 +10,8 @@ from cartlake.schema import AGGREGATE_STATES, REJECTED_EVENTS, WAREHOUSE_EVENTS
 from cartlake.sources.day_table import DayTable
 
 ROWS_PER_FILE = 100_000
+# The order of the events within a file, by which filters skip row groups.
+EVENT_ORDER = ("event_type", "user_id")
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Warehouse:
     def at(cls, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> Warehouse:
         """The warehouse under `root`. Raise `rows_per_file` once days hold billions of events."""
         return cls(
-            events=DayTable(spark, f"{root}/events", WAREHOUSE_EVENTS, ("event_type", "user_id"), rows_per_file),
+            events=DayTable(spark, f"{root}/events", WAREHOUSE_EVENTS, EVENT_ORDER, rows_per_file),
             states=DayTable(spark, f"{root}/states", AGGREGATE_STATES, ("category",)),
             rejects=DayTable(spark, f"{root}/rejects", REJECTED_EVENTS),
         )

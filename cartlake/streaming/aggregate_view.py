@@ -7,6 +7,7 @@ from cartlake.operators.conform import loadable_rows, with_load_time
 from cartlake.operators.states import build_states
 from cartlake.schema import COORDINATES
 from cartlake.session import side_by_side
+from cartlake.sources.scratch import cached
 from cartlake.sources.warehouse import Warehouse
 from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, start_batches
 from cartlake.streaming.sinks import Appender
@@ -23,10 +24,11 @@ def start_aggregate_view(
     events, states = Appender(warehouse.events), Appender(warehouse.states)
 
     def insert(batch: Batch) -> None:
-        side_by_side(
-            warehouse.spark,
-            lambda: events.append(batch.rows, batch),
-            lambda: states.append(build_states(batch.rows), batch),
-        )
+        with cached(batch.rows) as rows:
+            side_by_side(
+                warehouse.spark,
+                lambda: events.append(rows, batch, arranged=True),
+                lambda: states.append(build_states(rows), batch),
+            )
 
     return start_batches(with_load_time(loadable_rows(lake_stream).drop(*COORDINATES)), insert, checkpoint, trigger)

@@ -2,8 +2,8 @@
 
 import json
 import signal
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
 from threading import Event
@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartlake.session import preferring
 from cartlake.sources.files import Location
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -19,9 +20,9 @@ DEFAULT_TRIGGER = "30 seconds"
 DRAIN = "drain"
 
 _POLL_SECONDS = 1
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -67,20 +68,12 @@ def start_batches(
     return writer(rows, checkpoint, trigger).outputMode(mode).foreachBatch(on_batch).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started in this block keep their state in RocksDB, unless the session has chosen otherwise.
 
     State that grows with the users or the events would not fit the executors' heaps.
     """
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return preferring(spark, _STATE_ON_DISK)
 
 
 def run_until(query: StreamingQuery, stop_requested: Event) -> None:
