@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import is_type, present
-from cartlake.functions.times import DAY, HOUR, Day, day_literal, shift_day, time_slot
+from cartlake.functions.times import DAY, MINUTE, Day, day_literal, shift_day, time_slot
 from cartlake.models.logistic import fit_probability
 from cartlake.operators.actions import ACTION, CART_PATIENCE, USER_PRODUCT, actions_of, cart_outcomes
 from cartlake.operators.idsets import bit_of, united
@@ -31,7 +31,7 @@ def cart_conversion(lake_rows: DataFrame, cutoff: Day) -> DataFrame:
         actions.withColumn("micros", F.unix_micros("event_ts")),
         ["user_id"],
         ["micros"],
-        time_slot("event_ts", HOUR),
+        time_slot("event_ts", MINUTE),
         busy_users,
         earlier_carts=Running(F.sum, F.when(is_type(CART), 1), Span.BELOW),
         earlier_purchases=Running(F.sum, F.when(is_type(PURCHASE), 1), Span.BELOW),
@@ -44,7 +44,8 @@ def cart_conversion(lake_rows: DataFrame, cutoff: Day) -> DataFrame:
     cutoff_micros = F.unix_date(day_literal(cutoff)).cast("long") * DAY
     learned = fit_probability(carts.where(F.col("micros") + CART_PATIENCE < cutoff_micros), features, "bought")
     score = habit if learned is None else learned
-    return carts.where(F.col("micros") >= cutoff_micros).select(*USER_PRODUCT, "cart_ts", "bought", score.alias("score"))
+    later_carts = carts.where(F.col("micros") >= cutoff_micros)
+    return later_carts.select(*USER_PRODUCT, "cart_ts", "bought", score.alias("score"))
 
 
 def user_return(lake_rows: DataFrame, cutoff: Day) -> DataFrame:

@@ -61,8 +61,11 @@ def _contacts(rows: DataFrame, trial_cutoff: Day) -> DataFrame:
 
 
 def _catalogue(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Each known product with its usual `category`, its `audience` of distinct users and its `rank` by that."""
-    mentions = rows.groupBy("product_id", F.coalesce("category", F.lit("")).alias("category")).count()
+    """Each known product with its usual `category`, its `audience` of distinct users and its `rank` by that.
+
+    A category only has to be told from the others, and as a number it spares the later aggregates a sort.
+    """
+    mentions = rows.groupBy("product_id", F.xxhash64("category").alias("category")).count()
     categories = mentions.groupBy("product_id").agg(F.max(F.struct("count", "category"))["category"].alias("category"))
     products = history.groupBy(*_PRODUCT).agg(F.count("*").alias("audience"), (-F.count("*")).alias("obscurity"))
     piece = F.struct("obscurity", F.shiftright("product_id", _TIED_PRODUCTS_BITS))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import is_type, present
-from cartlake.functions.times import DAY, HOUR, elapsed, time_slot
+from cartlake.functions.times import DAY, MINUTE, elapsed, time_slot
 from cartlake.operators.running import Running, Span, with_running
 from cartlake.operators.skew import HotKeys
 from cartlake.schema import CART, PURCHASE
@@ -19,18 +19,13 @@ def actions_of(lake_rows: DataFrame, *event_types: str) -> DataFrame:
     return lake_rows.where(is_type(*event_types) & present(*USER_PRODUCT, "event_ts"))
 
 
-def distinct_actions(actions: DataFrame) -> DataFrame:
-    """Each action once, however often it was sent."""
-    return actions.select(*ACTION).distinct()
-
-
 def time_of(event_type: str) -> Column:
     """The row's time if it has this type, else null."""
     return F.when(is_type(event_type), F.col("event_ts"))
 
 
 def cart_outcomes(actions: DataFrame, hot: HotKeys, patience: int = CART_PATIENCE) -> DataFrame:
-    """The carts among `actions`, each with the `next_purchase_ts` of its user and product.
+    """The distinct carts among `actions`, each with the `next_purchase_ts` of its user and product.
 
     `bought` says whether that purchase came within `patience`. Further columns of the carts are kept.
     """
@@ -38,8 +33,9 @@ def cart_outcomes(actions: DataFrame, hot: HotKeys, patience: int = CART_PATIENC
         actions,
         USER_PRODUCT,
         ["event_ts"],
-        time_slot("event_ts", HOUR),
+        time_slot("event_ts", MINUTE),
         hot,
+        distinct=True,
         next_purchase_ts=Running(F.min, time_of(PURCHASE), Span.FROM),
     )
     bought = F.coalesce(elapsed("event_ts", "next_purchase_ts") <= patience, F.lit(False))

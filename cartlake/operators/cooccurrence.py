@@ -3,7 +3,8 @@
 Counting walks from an item through its baskets to their other items, which costs the square of a basket's size.
 One shared account that bought the whole catalogue would outweigh everybody else, so the giant baskets are kept
 out of the walk and counted another way. Each item gets a mask with one bit per giant that holds it, and what the
-giants add to a pair is the number of bits that the two masks share.
+giants add to a pair is the number of bits that the two masks share. Should there be more giants than a mask has
+bits, the walk through each of the others is spread over many tasks.
 
 A partner that an item meets in giants only can be among its best k only if it is among the best k by that bit
 count. Items with equal masks tie on it, so the k + 1 smallest of each mask are all that have to be compared.
@@ -12,7 +13,8 @@ count. Items with equal masks tie on it, so the k + 1 smallest of each mask are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.idsets import WORD_BITS, bit_of, united
+from cartlake.operators.idsets import WORD_BITS, bit_of, holds, united
+from cartlake.operators.skew import HotKeys, find_hot_keys
 from cartlake.operators.totals import stack, top_rows
 from cartlake.sources.scratch import materialize
 
@@ -33,7 +35,9 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, giant_size: in
             F.count("*").alias("baskets"), united(F.when(giant_no >= 0, bit_of(giant_no))).alias("mask")
         )
     )
-    meetings = _meetings(members.where(giant_no < 0), items, min_shared)
+    ordinary = members.where(giant_no < 0)
+    wide = find_hot_keys(ordinary, ["basket"], giant_size) if len(giants) == WORD_BITS else HotKeys(("basket",), ())
+    meetings = _meetings(ordinary, items, min_shared, wide)
     if len(giants) >= min_shared:
         meetings = stack(meetings, _best_in_giants(items, limit, min_shared))
     pairs = (
@@ -54,10 +58,11 @@ def _giant_baskets(members: DataFrame, giant_size: int) -> list[int]:
     return [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(WORD_BITS)]
 
 
-def _meetings(members: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+def _meetings(members: DataFrame, items: DataFrame, min_shared: int, wide: HotKeys) -> DataFrame:
     """The paths from an item through an ordinary basket to another. They are counted before any shuffle."""
     usable = members.join(items.where(F.col("baskets") >= min_shared), "item", "left_semi")
-    return usable.join(usable.withColumnRenamed("item", "partner"), "basket").where("item != partner")
+    partners = wide.repeated(usable.withColumnRenamed("item", "partner"))
+    return wide.salted(usable, spread_by="item").join(partners, wide.join_columns).where("item != partner")
 
 
 def _best_in_giants(items: DataFrame, limit: int, min_shared: int) -> DataFrame:
@@ -77,7 +82,7 @@ def _best_in_giants(items: DataFrame, limit: int, min_shared: int) -> DataFrame:
 def _telling_giants(min_shared: int) -> Column:
     """A mask's giants without its `min_shared - 1` largest. Masks with enough in common still meet in the rest."""
     numbers = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
-    holders = F.filter(numbers, lambda giant: F.col("item_mask").bitwiseAND(bit_of(giant)) != 0)
+    holders = F.filter(numbers, lambda giant: holds("item_mask", giant))
     return F.slice(holders, min_shared, WORD_BITS)
 
 

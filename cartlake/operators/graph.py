@@ -53,7 +53,7 @@ def propagate(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame
     That bound holds for every single node, however small its value.
     """
     step = _stepper(nodes, edges)
-    saved = [nodes.selectExpr("node", "base AS value")]
+    saved = [nodes.selectExpr("node", "0D AS value")]
     while True:
         values = saved[-1]
         for _ in range(_STEPS_PER_SAVE):

@@ -6,7 +6,7 @@ aggregation, a window over those few summaries finds what each piece inherits fr
 put in front of the piece as one extra row. The window over the real rows then spans a single piece.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
@@ -45,30 +45,35 @@ def with_running(
     order: Sequence[str],
     piece: Column,
     hot: HotKeys | None = None,
+    distinct: bool = False,
     **values: Running,
 ) -> DataFrame:
     """Add a column for each of `values`, running over the rows of each key in ascending `order`.
 
     `piece` must never decrease along that order, and take far fewer values than a large key has rows. Where most
-    keys have only a few rows, name the `hot` ones: the others are then left in one piece and need no summary.
+    keys have only a few rows, name the `hot` ones: the others then go through a plain window. With `distinct`,
+    repeated rows count once, which costs those other keys no further shuffle.
     """
     is_cut = hot.matches() if hot else F.lit(True)
-    marked = rows.withColumns({"_piece": F.when(is_cut, piece), **{name: spec.value for name, spec in values.items()}})
-    pieces = marked.where(is_cut).groupBy(*keys, "_piece")
-    summaries = pieces.agg(*(spec.aggregate(name).alias(name) for name, spec in values.items()))
-    inherited = summaries.select(
-        *keys,
-        "_piece",
-        *(spec.aggregate(name).over(_other_pieces(keys, spec.span)).alias(name) for name, spec in values.items()),
-        F.lit(False).alias("_own"),
-    ).dropna(how="all", subset=list(values))
-    return (
-        marked.withColumn("_own", F.lit(True))
-        .unionByName(inherited, allowMissingColumns=True)
-        .withColumns({name: _within_piece(name, spec, keys, order) for name, spec in values.items()})
-        .where("_own")
-        .drop("_piece", "_own")
-    )
+    inputs = {name: spec.value for name, spec in values.items()}
+    marked = rows.withColumns({"_piece": F.when(is_cut, piece), "_own": F.lit(True), **inputs})
+    windows = {name: _within_piece(name, spec, keys, order) for name, spec in values.items()}
+
+    def once(part: DataFrame) -> DataFrame:
+        return part.distinct() if distinct else part
+
+    cut = once(marked.where(is_cut))
+    result = cut.unionByName(_inherited(cut, keys, values), allowMissingColumns=True).withColumns(windows)
+    if hot:
+        result = result.unionByName(once(marked.where(~is_cut).repartition(*keys)).withColumns(windows))
+    return result.where("_own").drop("_piece", "_own")
+
+
+def _inherited(cut: DataFrame, keys: Sequence[str], values: Mapping[str, Running]) -> DataFrame:
+    """For each piece, a row with what the other pieces of its key pass on to it."""
+    summaries = cut.groupBy(*keys, "_piece").agg(*(spec.aggregate(name).alias(name) for name, spec in values.items()))
+    passed_on = {name: spec.aggregate(name).over(_other_pieces(keys, spec.span)) for name, spec in values.items()}
+    return summaries.withColumns({**passed_on, "_own": F.lit(False)}).dropna(how="all", subset=list(values))
 
 
 def _other_pieces(keys: Sequence[str], span: Span) -> WindowSpec:

@@ -20,7 +20,7 @@ _SALTS = 256
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Values of the key `columns`, known by their hashes."""
+    """Values of the key `columns` (names or SQL expressions), known by their hashes."""
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
@@ -30,7 +30,7 @@ class HotKeys:
         if not self.hashes:
             return F.lit(False)
         listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({listed})")
+        return F.expr(f"{_hash_of(self.columns)} IN ({listed})")
 
     def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The large side of a join on `join_columns`, with the rows of each hot key spread over many salts."""
@@ -50,6 +50,10 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
     """The keys with about `min_rows` rows or more. The probe reads only the key columns and shuffles a sliver."""
     share = min(_PROBE_HITS / min_rows, 1.0)
-    hits = rows.select(*columns).sample(share, seed=0).groupBy(F.xxhash64(*columns).alias("key")).count()
+    hits = rows.sample(share, seed=0).groupBy(F.expr(_hash_of(columns)).alias("key")).count()
     largest = hits.where(F.col("count") >= min_rows * share).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
     return HotKeys(tuple(columns), tuple(row.key for row in largest))
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

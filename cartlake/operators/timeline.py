@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import count_where, is_type, present
 from cartlake.functions.times import HOUR, MINUTE, elapsed, floor_div, time_slot
+from cartlake.operators.skew import find_hot_keys
+from cartlake.operators.totals import stack
 from cartlake.schema import CART, COORDINATES, PURCHASE
 
 SESSION_GAP = 30 * MINUTE
 SESSION_COUNTS = ("events", "carts", "purchases")
+CROWDED_SLICE_ROWS = 100_000
+
+_EVENT_ORDER = ("event_ts", *COORDINATES)
+# A run has one user, instant and partition, and at most 2**14 neighbouring offsets.
+_RUN_BITS = 14
 
 # A slice is this many times as long as the reach into it, which keeps the borrowed rows at a quarter.
 _SLICE_PER_REACH = 4
@@ -36,21 +43,39 @@ def in_slices(rows: DataFrame, reach: int, lend: Column | None = None) -> DataFr
     return rows.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == home)
 
 
+def in_crowded_slice(events: DataFrame, reach: int) -> Column:
+    """Whether a burst or a flood of repeats has made the row's slice of its user too large for one task."""
+    slot = f"unix_micros(event_ts) DIV {slice_width(reach)}"
+    return find_hot_keys(events, ["user_id", slot], CROWDED_SLICE_ROWS).matches()
+
+
 def with_next_event(lake_rows: DataFrame, columns: Sequence[str], gap: int = SESSION_GAP) -> DataFrame:
     """Each message once, as `columns` and a struct `next` of those of the user's following event.
 
     Equal times are ordered by message coordinates. `next` is null unless it follows within `gap`.
     Rows that lack a user, a time or one of `columns` take no part.
+
+    Ordinary rows are shuffled once, to their slice. A crowded slice is linked up in short runs first, and only the
+    two ends of each run go on to the slice.
     """
-    order = ["event_ts", *COORDINATES]
-    events = lake_rows.where(present("user_id", "event_ts", *columns)).select("user_id", *order, *columns).distinct()
-    following = F.lead(F.struct("event_ts", *columns)).over(Window.partitionBy("user_id", "slice").orderBy(*order))
-    return (
-        in_slices(events, -gap)
-        .withColumn("next", following)
-        .where("own")
-        .select(*columns, F.when(elapsed("event_ts", "next.event_ts") <= gap, F.col("next")).alias("next"))
+    events = lake_rows.where(present("user_id", "event_ts", *columns)).select("user_id", *_EVENT_ORDER, *columns)
+    crowded = in_crowded_slice(events, gap)
+    following = F.lead(F.struct(*_EVENT_ORDER, *columns))
+
+    offsets = F.shiftright("kafka_offset", _RUN_BITS)
+    run = Window.partitionBy("user_id", "event_ts", "kafka_partition", offsets).orderBy("kafka_offset")
+    runs = events.where(crowded).distinct().withColumns({"next": following.over(run), "step": F.row_number().over(run)})
+    run_ends = runs.withColumn("linked", present("next")).where("step = 1 OR NOT linked").drop("next", "step")
+
+    in_order = Window.partitionBy("user_id", "slice").orderBy(*_EVENT_ORDER)
+    repeat_follows = F.struct(*COORDINATES).eqNullSafe(F.struct(*(f"next.{name}" for name in COORDINATES)))
+    rest = (
+        in_slices(stack(events.where(~crowded), run_ends), -gap)
+        .withColumn("next", following.over(in_order))
+        .where(F.col("own") & ~F.col("linked").eqNullSafe(True) & ~repeat_follows)
     )
+    soon = elapsed("event_ts", "next.event_ts") <= gap
+    return stack(rest, runs.where(present("next"))).select(*columns, F.when(soon, F.col("next")).alias("next"))
 
 
 def session_pieces(lake_rows: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

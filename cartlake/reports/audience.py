@@ -58,7 +58,7 @@ def category_audience_overlap(states: DataFrame) -> DataFrame:
 
     Audiences are intersected word by word, 64 users at a time, so no user's categories are gathered.
     """
-    words = state_words(states, ["category"], ["users"])
+    words = materialize(state_words(states, ["category"], ["users"]))
     sizes = words.groupBy("category").agg(F.sum(F.bit_count("users")))
     common = F.col("bits_a").bitwiseAND(F.col("bits_b"))
     union_size = F.col("users_a") + F.col("users_b") - F.col("shared_users")
@@ -128,7 +128,7 @@ def buyer_rfm_scores(events: DataFrame) -> DataFrame:
         .agg(
             F.unix_date(F.max("event_date")).alias("last_day"),
             F.count("*").alias("purchases"),
-            money_total("price").alias("revenue"),
+            purchase_revenue().alias("revenue"),
         )
     )
     measures = [F.col(name).cast(REVENUE).alias(name) for name in ("last_day", "purchases", "revenue")]

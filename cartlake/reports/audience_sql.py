@@ -56,7 +56,8 @@ WITH visits AS (
 SELECT
     cohort_week, ((event_date - cohort_week) // 7)::INT AS week_no, cohort_users,
     count(DISTINCT user_id) AS active_users, active_users / cohort_users AS retention, {REVENUE} AS revenue
-FROM visits JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM visits GROUP BY 1) USING (cohort_week)
+FROM visits
+JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM visits GROUP BY 1) USING (cohort_week)
 GROUP BY 1, 2, 3
 """
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from cartlake.functions.events import count_where, is_type, present
 from cartlake.functions.numbers import ratio
 from cartlake.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, elapsed_seconds, time_slot, utc_date
-from cartlake.operators.actions import USER_PRODUCT, actions_of, cart_outcomes, distinct_actions, time_of
+from cartlake.operators.actions import ACTION, USER_PRODUCT, actions_of, cart_outcomes, time_of
 from cartlake.operators.running import Running, Span, with_running
 from cartlake.operators.skew import find_hot_keys
-from cartlake.operators.timeline import in_slices, sessions, with_next_event
-from cartlake.operators.totals import add_up, with_group_total
+from cartlake.operators.timeline import in_crowded_slice, in_slices, sessions, with_next_event
+from cartlake.operators.totals import add_up, stack, with_group_total
 from cartlake.schema import CART, EVENT_TYPES, PURCHASE, VIEW
 
 ATTRIBUTION_PERIOD = 7 * DAY
@@ -43,7 +43,8 @@ def ordered_user_funnel(lake_rows: DataFrame) -> DataFrame:
     """Per day and category, the people who viewed, then added to the cart, then purchased.
 
     A viewer went on to the cart if their last cart is not before their first view, and on to buy if any cart
-    lies between that view and their last purchase. Carts are matched with that period hour by hour.
+    lies between that view and their last purchase. The first and the last cart nearly always settle that. Only
+    where they lie on either side of the period are the carts between them looked up, hour by hour.
     """
     group = ["event_date", "category"]
     person = [*group, "user_id"]
@@ -52,40 +53,40 @@ def ordered_user_funnel(lake_rows: DataFrame) -> DataFrame:
         rows.groupBy(*person)
         .agg(
             F.min(time_of(VIEW)).alias("first_view"),
+            F.min(time_of(CART)).alias("first_cart"),
             F.max(time_of(CART)).alias("last_cart"),
             F.max(time_of(PURCHASE)).alias("last_purchase"),
         )
         .where(present("first_view"))
     )
-    carted = F.col("last_cart") >= F.col("first_view")
+
+    def in_period(cart_ts: str) -> Column:
+        return F.col(cart_ts).between(F.col("first_view"), F.col("last_purchase"))
+
+    settled = viewers.select(
+        *group,
+        F.lit(1).alias("viewers"),
+        (F.col("last_cart") >= F.col("first_view")).cast("int").alias("carters"),
+        (in_period("first_cart") | in_period("last_cart")).cast("int").alias("buyers"),
+    )
     first_hour = time_slot("first_view", HOUR)
     hours = F.sequence(first_hour, F.least(time_slot("last_purchase", HOUR), first_hour + 23))
-    periods = (
-        viewers.where(carted & (F.col("last_purchase") >= F.col("first_view")))
+    in_doubt = (
+        viewers.where("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
         .withColumn("hour", F.explode(hours))
         .withColumn("hour", F.pmod("hour", F.lit(24)))
     )
-    carts = rows.where(is_type(CART)).select(
-        *person, "event_ts", F.pmod(time_slot("event_ts", HOUR), F.lit(24)).alias("hour")
-    )
-    buyers = (
-        carts.join(periods, [*person, "hour"])
-        .where(F.col("event_ts").between(F.col("first_view"), F.col("last_purchase")))
-        .select(*person)
-        .distinct()
-    )
-    return add_up(
-        group,
-        viewers.select(*group, F.lit(1).alias("viewers"), carted.cast("int").alias("carters")),
-        buyers.select(*group, F.lit(1).alias("buyers")),
-    ).withColumn("conversion", ratio("buyers", "viewers"))
+    carts = rows.where(is_type(CART)).withColumn("hour", F.pmod(time_slot("event_ts", HOUR), F.lit(24)))
+    looked_up = carts.join(in_doubt, [*person, "hour"]).where(in_period("event_ts")).select(*person).distinct()
+    funnel = add_up(group, settled, looked_up.select(*group, F.lit(1).alias("buyers")))
+    return funnel.withColumn("conversion", ratio("buyers", "viewers"))
 
 
 def abandoned_carts(lake_rows: DataFrame) -> DataFrame:
     """The carts not followed by a purchase of the product within a day, and when it was bought after all."""
-    actions = actions_of(lake_rows, CART, PURCHASE)
+    actions = actions_of(lake_rows, CART, PURCHASE).select(*ACTION)
     return (
-        cart_outcomes(distinct_actions(actions), find_hot_keys(actions, USER_PRODUCT))
+        cart_outcomes(actions, find_hot_keys(actions, USER_PRODUCT))
         .where(~F.col("bought"))
         .select(*USER_PRODUCT, "cart_ts", F.col("next_purchase_ts").alias("recovered_ts"))
     )
@@ -99,18 +100,15 @@ def purchase_last_view(lake_rows: DataFrame, period: int = ATTRIBUTION_PERIOD) -
     """
     marks = F.when(is_type(VIEW), F.lit([_VIEWED])).otherwise(F.lit([_PERIOD_OPENS, _PERIOD_CLOSES]))
     opens = F.col("mark") == _PERIOD_OPENS
-    actions = actions_of(lake_rows, VIEW, PURCHASE)
-    line = (
-        distinct_actions(actions)
-        .withColumn("mark", F.explode(marks))
-        .withColumn("at", F.timestamp_micros(F.unix_micros("event_ts") - F.when(opens, period).otherwise(0)))
-    )
+    mark_time = F.timestamp_micros(F.unix_micros("event_ts") - F.when(opens, period).otherwise(0))
+    actions = actions_of(lake_rows, VIEW, PURCHASE).select(*ACTION)
     counted = with_running(
-        line,
+        actions.withColumn("mark", F.explode(marks)).withColumn("at", mark_time),
         USER_PRODUCT,
         ["at", "mark"],
-        time_slot("at", HOUR),
+        time_slot("at", MINUTE),
         find_hot_keys(actions, USER_PRODUCT),
+        distinct=True,
         views=Running(F.sum, F.when(is_type(VIEW), 1)),
         view_behind=Running(F.max, time_of(VIEW)),
         view_ahead=Running(F.min, time_of(VIEW), Span.FROM),
@@ -143,11 +141,16 @@ def event_transitions(lake_rows: DataFrame) -> DataFrame:
 
 
 def user_burst_rates(lake_rows: DataFrame) -> DataFrame:
-    """Each user's highest number of events within a minute and within an hour, which exposes automated accounts."""
-    instants = (
-        lake_rows.where(present("user_id", "event_ts"))
-        .groupBy("user_id", "event_ts")
-        .agg(F.count_distinct("event_id").alias("events"))
+    """Each user's highest number of events within a minute and within an hour, which exposes automated accounts.
+
+    Ordinary rows lose their repeats after the shuffle to their slice. A crowded slice is first cut down to one row
+    per instant.
+    """
+    events = lake_rows.where(present("user_id", "event_ts")).select("user_id", "event_ts", "event_id")
+    crowded = in_crowded_slice(events, HOUR)
+    counted = stack(
+        events.where(~crowded).withColumn("events", F.lit(1)),
+        events.where(crowded).groupBy("user_id", "event_ts").agg(F.count_distinct("event_id").alias("events")),
     )
     in_order = Window.partitionBy("user_id", "slice").orderBy("micros")
 
@@ -159,7 +162,9 @@ def user_burst_rates(lake_rows: DataFrame) -> DataFrame:
 
     same_hour = time_slot("event_ts", HOUR).eqNullSafe(time_slot(F.lag("event_ts").over(in_order), HOUR))
     rates = (
-        in_slices(instants, HOUR)
+        in_slices(counted, HOUR)
+        .repartition("user_id", "slice")
+        .distinct()
         .withColumn("micros", F.unix_micros("event_ts"))
         .withColumns({"in_minute": within(MINUTE), "in_hour": within(HOUR), "opens_hour": ~same_hour})
         .where("own")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from cartlake.functions.events import count_where, is_type, present
 from cartlake.functions.numbers import percent, total
 from cartlake.functions.times import HOUR, floor_div, time_slot
-from cartlake.operators.idsets import WORD_BITS, bit_of, id_words, word_of
+from cartlake.operators.idsets import WORD_BITS, bit_of, holds, id_words, word_of
 from cartlake.operators.running import Running, with_running
 from cartlake.operators.totals import overall
 from cartlake.schema import CATEGORIES, COORDINATES, EVENT_FIELDS, EVENT_TYPES, MAX_PRICE, MIN_PRICE
+from cartlake.sources.scratch import materialize
 
 _OFFSET_PIECE_BITS = 24
 _BASELINE_DAYS = 7
@@ -47,12 +48,15 @@ def duplicate_check(lake_rows: DataFrame) -> DataFrame:
 
 
 def duplicate_event_causes(lake_rows: DataFrame) -> DataFrame:
-    """Why each repeated id repeats: one message ingested again, sent again, or reused for other content."""
+    """Why each repeated id repeats: one message ingested again, sent again, or reused for other content.
+
+    The suspects are found by counting hashes of the ids, and only their rows are compared in full.
+    """
     cause = F.when(F.col("versions") > 1, "conflict").when(F.col("messages") > 1, "resent").otherwise("replayed")
-    repeated = lake_rows.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
-    # Left in the partitions of their count, the ids would keep Spark from splitting a hot id in the join.
+    hashed = lake_rows.withColumn("id_hash", F.xxhash64("event_id"))
+    suspects = materialize(hashed.groupBy("id_hash").count().where(F.col("count") > 1).drop("count"))
     return (
-        lake_rows.join(repeated.hint("rebalance"), "event_id", "left_semi")
+        hashed.join(suspects, "id_hash", "left_semi")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
@@ -60,6 +64,7 @@ def duplicate_event_causes(lake_rows: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*EVENT_FIELDS[1:])).alias("versions"),
             F.count_distinct("event_date").alias("day_count"),
         )
+        .where(F.col("copies") > 1)
         .withColumn("cause", cause)
     )
 
@@ -88,8 +93,7 @@ def offset_gaps(lake_rows: DataFrame) -> DataFrame:
     or ends are put in order.
     """
     at = F.col("at")
-    here, before = (F.col("bits").bitwiseAND(bit_of(position)) != 0 for position in (at, at - 1))
-    here, before = here & (at < WORD_BITS), before & (at > 0)
+    here, before = holds("bits", at) & (at < WORD_BITS), holds("bits", at - 1) & (at > 0)
     edges = (
         id_words(lake_rows, ["kafka_partition"], "kafka_offset")
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS))))

@@ -6,8 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.events import conversion_rates, count_where, funnel_counts, is_type, present
-from cartlake.functions.numbers import magnitude_band, money_total, ratio, total
+from cartlake.functions.events import conversion_rates, count_where, funnel_counts, is_type, present, purchase_revenue
+from cartlake.functions.numbers import magnitude_band, ratio, total
 from cartlake.functions.times import HOUR, time_slot
 from cartlake.operators.cooccurrence import top_partners
 from cartlake.operators.idsets import id_words, united
@@ -29,7 +29,7 @@ def top_products_by_category(events: DataFrame, limit: int = 5) -> DataFrame:
         events.where(is_type(PURCHASE))
         .groupBy("event_date", "category", "product_id")
         .agg(
-            money_total("price").alias("revenue"),
+            purchase_revenue().alias("revenue"),
             F.count("*").alias("purchases"),
             F.count_distinct("user_id").alias("buyers"),
         )
@@ -43,7 +43,7 @@ def product_revenue_classes(events: DataFrame) -> DataFrame:
     earners = (
         events.where(is_type(PURCHASE))
         .groupBy("product_id")
-        .agg(money_total("price").alias("revenue"))
+        .agg(purchase_revenue().alias("revenue"))
         .where(F.col("revenue") > 0)
     )
     # Whole levels of equal revenue are ranked first, then the products within each: a level can be huge.
@@ -154,12 +154,13 @@ def products_bought_together(lake_rows: DataFrame, limit: int = 5, min_shared: i
         .distinct()
     )
     all_buyers = overall(bought, F.count_distinct("basket").cast("double"))
+    by_chance = F.col("item_baskets").cast("double") * F.col("partner_baskets")
     return top_partners(bought, limit, min_shared).select(
         F.col("item").alias("product_id"),
         "place",
         F.col("partner").alias("other_product_id"),
         F.col("shared").alias("shared_buyers"),
-        (F.col("shared") * all_buyers / (F.col("item_baskets").cast("double") * F.col("partner_baskets"))).alias("lift"),
+        (F.col("shared") * all_buyers / by_chance).alias("lift"),
     )
 
 

@@ -12,8 +12,8 @@ from cartlake.functions.numbers import ratio
 from cartlake.functions.times import utc_date
 from cartlake.operators.amplify import DEFAULT_MULTIPLIER, amplify
 from cartlake.operators.conform import is_loadable, loadable_rows, rejected_rows
-from cartlake.operators.idsets import bit_of, id_words, united, word_of
-from cartlake.operators.states import ID_LISTS, STATE_KEY, SUMS, counted_events, finish_states, state_words
+from cartlake.operators.idsets import united
+from cartlake.operators.states import ID_LISTS, STATE_KEY, SUMS, counted_events, event_words, finish_states, state_words
 from cartlake.operators.totals import add_up, stack
 from cartlake.schema import EVENT_FIELDS, EVENT_TYPE_PERCENT, EVENT_TYPES, MAX_PRICE, MIN_PRICE, PURCHASE
 
@@ -47,17 +47,10 @@ def reconciled_metrics(events: DataFrame, states: DataFrame) -> DataFrame:
     ).withColumn("ok", _sum_of(FUNNEL_STEPS) == F.col("raw_events"))
 
 
-def compare_sums(events: DataFrame, states: DataFrame, *more: DataFrame) -> DataFrame:
+def compare_sums(events: DataFrame, states: DataFrame) -> DataFrame:
     """Per day and category, each additive figure from the events beside its `stored_` value from the states."""
-    stored = [F.col(column).alias(f"stored_{name}") for name, column in SUMS.items()]
-    return add_up(
-        STATE_KEY,
-        events.groupBy(*STATE_KEY).agg(
-            F.count("*").alias("raw_events"), *funnel_counts(), purchase_revenue().alias("revenue")
-        ),
-        states.select(*STATE_KEY, F.lit(1).alias("state_rows"), counted_events().alias("agg_events"), *stored),
-        *more,
-    )
+    sums = [F.count("*").alias("raw_events"), *funnel_counts(), purchase_revenue().alias("revenue")]
+    return add_up(STATE_KEY, events.groupBy(*STATE_KEY).agg(*sums), _stored_sums(states))
 
 
 def sums_agree() -> Column:
@@ -67,16 +60,17 @@ def sums_agree() -> Column:
 
 def aggregate_strict_check(events: DataFrame, states: DataFrame) -> DataFrame:
     """Every measure of the states, the id sets too, against the events, also where one side is missing."""
-    event_words = id_words(events, STATE_KEY, "user_id", raw_users=F.lit(True), raw_buyers=is_type(PURCHASE))
-    differences = (
-        stack(event_words, state_words(states, STATE_KEY))
+    stored_words = state_words(states, STATE_KEY).withColumnsRenamed({name: f"stored_{name}" for name in ID_LISTS})
+    differences = (F.bit_count(united(name).bitwiseXOR(united(f"stored_{name}"))).alias(name) for name in ID_LISTS)
+    per_word = (
+        stack(event_words(events, STATE_KEY, F.count("*").alias("raw_events")), stored_words)
         .groupBy(*STATE_KEY, "word")
-        .agg(*(F.bit_count(united(name).bitwiseXOR(united(f"raw_{name}"))).alias(name) for name in ID_LISTS))
+        .agg(*differences, *(F.sum(name).alias(name) for name in ("raw_events", *SUMS)))
         .drop("word")
     )
     unknown = F.col("raw_events") - _sum_of(FUNNEL_STEPS)
     on_both_sides = (F.col("raw_events") > 0) & (F.col("state_rows") > 0)
-    return compare_sums(events, states, differences).select(
+    return add_up(STATE_KEY, per_word, _stored_sums(states)).select(
         *STATE_KEY,
         "raw_events",
         unknown.alias("unknown_events"),
@@ -137,14 +131,9 @@ def amplification_check(lake_rows: DataFrame, multiplier: int = DEFAULT_MULTIPLI
     """
 
     def figures(events: DataFrame, stage: str, *more: Column) -> DataFrame:
-        per_word = events.groupBy("event_date", word_of("user_id").alias("word")).agg(
-            F.count("*").alias("rows"),
-            F.bit_count(united(bit_of("user_id"))).alias("users"),
-            *funnel_counts(),
-            purchase_revenue().alias("revenue"),
-            *more,
-        )
-        return per_word.drop("word").withColumnsRenamed({name: f"{stage}_{name}" for name in measures})
+        words = event_words(events, ["event_date"], F.count("*").alias("rows"), *more)
+        counted = words.withColumn("users", F.bit_count("users")).drop("word", "buyers")
+        return counted.withColumnsRenamed({name: f"{stage}_{name}" for name in measures})
 
     measures, stages = ("rows", "users", *SUMS), ("source", "amplified")
     source = loadable_rows(lake_rows)
@@ -197,5 +186,10 @@ def event_mix_check(events: DataFrame) -> DataFrame:
     )
 
 
+def _stored_sums(states: DataFrame) -> DataFrame:
+    stored = [F.col(column).alias(f"stored_{name}") for name, column in SUMS.items()]
+    return states.select(*STATE_KEY, F.lit(1).alias("state_rows"), counted_events().alias("agg_events"), *stored)
+
+
 def _sum_of(columns: Sequence[str]) -> Column:
     return reduce(add, map(F.col, columns))

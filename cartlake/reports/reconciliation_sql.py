@@ -89,7 +89,8 @@ FROM (
 
 EVENT_MIX_CHECK = f"""
 SELECT
-    event_date, events, views / events AS view_share, carts / events AS cart_share, purchases / events AS purchase_share,
+    event_date, events, views / events AS view_share, carts / events AS cart_share,
+    purchases / events AS purchase_share,
     (views - 0.7 * events) ** 2 / (0.7 * events) + (carts - 0.2 * events) ** 2 / (0.2 * events)
         + (purchases - 0.1 * events) ** 2 / (0.1 * events) AS chi_square,
     mean_check / 2550 AS check_ratio

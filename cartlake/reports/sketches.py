@@ -70,8 +70,14 @@ def approx_next_day_retention(states: DataFrame) -> DataFrame:
         .groupBy("event_date")
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("users"))
     )
-    next_days = audiences.select(F.date_sub("event_date", 1).alias("event_date"), F.col("users").alias("next_users"))
-    return audiences.join(next_days, "event_date").select(
+    ahead = F.col("ahead")
+    today, tomorrow = (F.first(F.when(ahead == days, F.col("users")), ignorenulls=True) for days in (0, 1))
+    pairs = (
+        audiences.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_sub("event_date", ahead).alias("event_date"))
+        .agg(today.alias("users"), tomorrow.alias("next_users"))
+    )
+    return pairs.where(present("users", "next_users")).select(
         "event_date",
         F.theta_sketch_estimate("users").alias("approx_users"),
         F.theta_sketch_estimate(F.theta_intersection("users", "next_users")).alias("approx_retained"),

@@ -7,7 +7,7 @@ from cartlake.functions import payload
 from cartlake.functions.events import count_where, present
 from cartlake.functions.numbers import ratio, total
 from cartlake.functions.times import DAY, SECOND, elapsed_seconds, utc_date
-from cartlake.operators.idsets import bit_of, id_words, word_of
+from cartlake.operators.idsets import holds, id_words, word_of
 from cartlake.operators.messages import decode_events, expected_json_type, is_event, value_bytes
 from cartlake.operators.totals import exact_quantiles
 from cartlake.schema import COORDINATES, EVENT_FIELDS
@@ -26,7 +26,7 @@ def topic_lake_audit(messages: DataFrame, lake_rows: DataFrame) -> DataFrame:
     lake_offset = per_partition(last_offsets(lake_rows))
     passed = F.coalesce(F.col("kafka_offset") <= lake_offset, F.lit(False))
     fate = (
-        F.when(F.col("bits").bitwiseAND(bit_of("kafka_offset")) != 0, "ingested")
+        F.when(holds("bits", "kafka_offset"), "ingested")
         .when(~passed, "pending")
         .when(is_event(), "lost")
         .otherwise("dropped")

@@ -81,7 +81,9 @@ class TrendingProducts:
     """The most viewed products of each sliding window, revised whenever a view of that window arrives."""
 
     def __init__(self, spark: SparkSession, path: str, limit: int = 5, slide: int = 2 * HOUR, slides: int = 3):
-        columns = "window_start timestamp, leaders array<struct<product_id: bigint, views: bigint>>, window_views bigint"
+        columns = """
+            window_start timestamp, leaders array<struct<product_id: bigint, views: bigint>>, window_views bigint
+        """
         self._windows = KeyedTable(spark, path, columns, ["window_start"])
         self._limit, self._slide, self._slides = limit, slide, slides
 

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.streaming.runner import DEFAULT_TRIGGER, state_on_disk, writer
 
 
-def start_deduplication(events: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+def start_deduplication(
+    events: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
     """Append the first row of every event id to the day folders at `path`.
 
     A repeat can come at any time and with any `event_ts`, so no watermark can tell when to forget an id. The ids

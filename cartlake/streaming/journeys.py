@@ -5,6 +5,8 @@ history is a table instead. Each batch looks up only its own users near its own
 """
 
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.events import is_type, present
 from cartlake.functions.times import DAY, HOUR, elapsed, elapsed_seconds, time_slot
-from cartlake.operators.actions import ACTION, USER_PRODUCT, actions_of, distinct_actions, time_of
+from cartlake.operators.actions import ACTION, USER_PRODUCT, actions_of, time_of
 from cartlake.operators.timeline import (
     SESSION_GAP,
     in_slices,
@@ -71,8 +73,9 @@ class CartMatches:
     """Each purchase with the latest cart of that user and product shortly before, whichever arrives first."""
 
     def __init__(self, spark: SparkSession, path: str, within: int = HOUR):
-        action = "user_id bigint, product_id bigint, event_ts timestamp, event_type string"
-        match = "user_id bigint, product_id bigint, purchase_ts timestamp, cart_ts timestamp, seconds_to_purchase bigint"
+        pair = "user_id bigint, product_id bigint"
+        action = f"{pair}, event_ts timestamp, event_type string"
+        match = f"{pair}, purchase_ts timestamp, cart_ts timestamp, seconds_to_purchase bigint"
         self._actions = KeyedTable(spark, f"{path}/actions", action, ACTION, order="event_ts")
         self._matches = KeyedTable(spark, f"{path}/matches", match, [*USER_PRODUCT, "purchase_ts"])
         self._within = within
@@ -84,7 +87,7 @@ class CartMatches:
         return self._matches.read()
 
     def _match(self, batch: Batch) -> None:
-        self._actions.upsert(distinct_actions(batch.rows), batch)
+        self._actions.upsert(batch.rows.distinct(), batch)
         fresh = self._actions.changes(batch)
         place = [*USER_PRODUCT, "slice"]
         affected = self._sliced(fresh)
@@ -112,9 +115,10 @@ def _near(rows: DataFrame, time: str, margin: int, start: str, end: str) -> Colu
     days = sorted(row[0] for row in rows.select(time_slot(time, DAY)).distinct().collect())
     if not days:
         return F.lit(False)
-    gaps = sorted((at for at in range(1, len(days)) if days[at] - days[at - 1] > 1), key=lambda at: days[at - 1] - days[at])
-    cuts = [0, *sorted(gaps[: _MOST_PERIODS - 1]), len(days)]
-    periods = ((days[low] * DAY - margin, (days[high - 1] + 1) * DAY + margin) for low, high in zip(cuts, cuts[1:]))
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(nlargest(_MOST_PERIODS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts, lasts = [days[0], *(after for _, after in widest)], [*(before for before, _ in widest), days[-1]]
+    periods = ((first * DAY - margin, (last + 1) * DAY + margin) for first, last in zip(firsts, lasts, strict=True))
     return reduce(
         or_,
         (

@@ -1,12 +1,23 @@
 """What the streams have stored once their source is worked off, in DuckDB SQL."""
 
-from cartlake.common_sql import DECODED, DOCUMENTS, FUNNEL, LOADABLE, REJECT_REASON, REVENUE, SESSIONS, actions, iso_time
+from cartlake.common_sql import (
+    DECODED,
+    DOCUMENTS,
+    FUNNEL,
+    LOADABLE,
+    REJECT_REASON,
+    REVENUE,
+    SESSIONS,
+    actions,
+    iso_time,
+)
 
 INGESTED_LAKE = f"SELECT * EXCLUDE (broker_ts) FROM {DECODED}"
 
 RECOVERED_LAKE_DAYS = f"""
 SELECT
-    event_date, count(*) FILTER (NOT added) AS rows_before, count(*) FILTER (added) AS rows_added, count(*) AS rows_after
+    event_date, count(*) FILTER (NOT added) AS rows_before, count(*) FILTER (added) AS rows_added,
+    count(*) AS rows_after
 FROM (
     SELECT event_date, false AS added FROM lake_events
     UNION ALL
