@@ -11,6 +11,7 @@ from cartlake.operators.conform import conform_rows
 from cartlake.operators.messages import encode_events
 from cartlake.operators.states import STATE_KEY, finish_states
 from cartlake.plans import daily, load, maintenance, repair
+from cartlake.reports.load_history import run_coverage
 from cartlake.reports.metrics import day_metrics
 from cartlake.schema import DEDUPLICATED_EVENTS, EVENT_FIELDS
 from cartlake.session import side_by_side
@@ -92,6 +93,12 @@ def day_metric_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_metrics(data.states(), daily.with_target_day(data.runs()))
 
 
+def daily_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that aimed at each day, and why a day is absent from the warehouse."""
+    data = Export(spark, data_dir)
+    return run_coverage(daily.with_target_day(data.runs()), data.lake(), data.warehouse())
+
+
 def backfill_missed_days(
     spark: SparkSession, data_dir: str, first_day: str = BACKFILL_FIRST_DAY, last_day: str = BACKFILL_LAST_DAY
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from cartlake.reports import (
     audience,
     behaviour,
     lake_quality,
+    load_history,
     metrics,
     navigation,
     products,
@@ -83,6 +84,16 @@ def event_mix_check(spark: SparkSession, data: Data) -> DataFrame:
     return reconciliation.event_mix_check(tables(spark, data).warehouse())
 
 
+def warehouse_insert_history(spark: SparkSession, data: Data) -> DataFrame:
+    """When each warehouse day was inserted, and how many of its rows a retry brought a second time."""
+    return load_history.insert_history(tables(spark, data).warehouse())
+
+
+def repeated_event_impact(spark: SparkSession, data: Data) -> DataFrame:
+    """How far repeated event ids overstate each day's funnel and revenue."""
+    return load_history.repeated_event_impact(tables(spark, data).warehouse())
+
+
 def lake_daily_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Open the lake's day folders for SQL, check their schema, and count the events."""
     register_lake(tables(spark, data).lake_folders(), DEFAULT_VIEW)

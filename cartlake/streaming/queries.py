@@ -14,7 +14,7 @@ from cartlake.schema import COORDINATES, DECODED_EVENTS
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import work_path
 from cartlake.sources.tables import Export
-from cartlake.sources.topic import FolderTopic
+from cartlake.sources.topic import DEFAULT_BATCH_BYTES, FolderTopic
 from cartlake.streaming.aggregate_view import start_aggregate_view
 from cartlake.streaming.counters import HourlyFunnel, TrendingProducts, UserTotals
 from cartlake.streaming.deduplicate import start_deduplication
@@ -44,10 +44,10 @@ def ingest_recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
     return counts.selectExpr("event_date", "rows_before", "rows_after - rows_before AS rows_added", "rows_after")
 
 
-def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic into a new lake, and return the log of its batches."""
+def ingest_progress_log(spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Ingest the topic into a new lake, and return the log of its batches. A batch takes at least one file."""
     lake, log = lake_table(spark, work_path(spark, "lake")), progress_log(spark, work_path(spark, "progress"))
-    start_ingest(Export(spark, data_dir).topic(), lake, _checkpoint(spark), DRAIN, log).awaitTermination()
+    start_ingest(Export(spark, data_dir).topic(batch_bytes), lake, _checkpoint(spark), DRAIN, log).awaitTermination()
     return log.read()
 
 

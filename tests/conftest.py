@@ -10,6 +10,8 @@ from tests.support import local_session
 
 _QUERIES_AT_ONCE = 5
 
+_answers = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,7 +49,8 @@ def answers(request, spark, exports):
         return query(spark.newSession(), exports[data]).toArrow()
 
     with ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
-        return {case: pool.submit(run, *case) for case in cases}
+        _answers.update({case: pool.submit(run, *case) for case in cases if case not in _answers})
+    return _answers
 
 
 @pytest.fixture

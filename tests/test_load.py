@@ -60,7 +60,8 @@ def test_files_are_bounded_and_sorted(spark, tmp_path):
     warehouse = Warehouse.at(spark, tmp_path, rows_per_file=70)
     rows = [event(user_id=user * 37 % 50, event_type=("view", "purchase")[user % 2]) for user in range(50)]
     load_day(frame(spark, rows), warehouse, DAY)
-    files = [rows_of(pq.read_table(file, columns=["event_type", "user_id"])) for file in data_files(tmp_path / "events")]
+    written = data_files(warehouse.events.path)
+    files = [rows_of(pq.read_table(file, columns=["event_type", "user_id"])) for file in written]
     assert sum(map(len, files)) == 500
     assert all(len(keys) <= 70 and keys == sorted(keys) for keys in files)
 

@@ -153,7 +153,7 @@ def test_deduplication_refuses_a_target_that_holds_a_lake(crowded_lake):
 
 
 def test_a_snapshot_replaces_the_one_before(spark, tmp_path):
-    messages = frame(spark, [message(value, offset) for offset, value in enumerate([b"", None, b" a"])], schema.MESSAGES)
+    messages = frame(spark, [message(b"", 0), message(None, 1), message(b" a", 2)], schema.MESSAGES)
     for _ in range(2):
         saved = maintenance.snapshot_topic(messages, str(tmp_path / "snapshot"))
         assert_same_rows(saved, [(0, 0, ""), (0, 1, None), (0, 2, " a")])

@@ -85,7 +85,10 @@ def test_times_are_iso_date_times_and_days_are_utc(spark):
 def test_each_dropped_message_has_its_reason(spark):
     reasons = {
         "empty": [None, b""],
-        "not_json": [b" ", b"ping", b'{"event_id": "a"', b'{"event_id": "a"}x', b'{"event_id": "\xff"}', b"NaN", b"1,2"],
+        "not_json": [
+            *(b" ", b"ping", b"NaN", b"1,2"),
+            *(b'{"event_id": "a"', b'{"event_id": "a"}x', b'{"event_id": "\xff"}'),
+        ],
         "not_object": [b"null", b"17", b'"{"', b'[{"event_id": "a"}]'],
         "no_event_id": [b"{}", b'{"Event_ID": "a"}', b'{"event_id": "a", "event_id": null}'],
     }
@@ -96,12 +99,13 @@ def test_each_dropped_message_has_its_reason(spark):
 
 def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
     draw = random.Random(3)
+    splinters = [b"", b"\xc3", *(bytes([b]) for b in b'"{}[],:\\ 1')]
 
     def mangled() -> bytes:
         value = bytearray(payload(**draw.choice([{}, *MISTYPED])))
         for _ in range(draw.randrange(3)):
             place = draw.randrange(len(value) + 1)
-            value[place : place + draw.randrange(2)] = draw.choice([b"", b"\xc3", *(bytes([b]) for b in b'"{}[],:\\ 1')])
+            value[place : place + draw.randrange(2)] = draw.choice(splinters)
         return bytes(value)
 
     def parsed(value: bytes) -> dict | None:

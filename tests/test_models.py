@@ -44,6 +44,10 @@ WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_date {} DATE '{}'
 GROUP BY ALL
 """
 
+# The past as each model tells it: the cart model by time, with two days of carts to score, the others by day.
+EARLIER_TIMES = "event_ts < TIMESTAMP '2026-10-03 00:00:00Z'"
+EARLIER_DAYS = f"event_date < DATE '{CUTOFF}'"
+
 
 def area_under_curve(scores, outcomes) -> float:
     outcomes = np.array(outcomes)
@@ -161,17 +165,17 @@ def test_the_forecast_beats_the_daily_mean(answer):
 
 
 @pytest.mark.parametrize(
-    ("query", "model", "outcome", "known_until"),
+    ("query", "model", "outcome", "known"),
     [
-        pytest.param(queries.cart_conversion_model, propensity.cart_conversion, "bought", "2026-10-03", id="carts"),
-        pytest.param(queries.user_return_model, propensity.user_return, "returned", CUTOFF, id="returns"),
-        pytest.param(queries.product_recommendations, recommend.recommend_products, "place", CUTOFF, id="products"),
-        pytest.param(queries.category_demand_forecast, forecast.category_demand, "actual", CUTOFF, id="demand"),
+        pytest.param(queries.cart_conversion_model, propensity.cart_conversion, "bought", EARLIER_TIMES, id="carts"),
+        pytest.param(queries.user_return_model, propensity.user_return, "returned", EARLIER_DAYS, id="returns"),
+        pytest.param(queries.product_recommendations, recommend.recommend_products, "place", EARLIER_DAYS, id="picks"),
+        pytest.param(queries.category_demand_forecast, forecast.category_demand, "actual", EARLIER_DAYS, id="demand"),
     ],
 )
 @on("shop")
-def test_predictions_stay_the_same_without_the_future(spark, answer, export, model, outcome, known_until):
-    blind = model(Export(spark, export).lake().where(f"event_date < DATE '{known_until}'"), CUTOFF)
+def test_predictions_stay_the_same_without_the_future(spark, answer, export, model, outcome, known):
+    blind = model(Export(spark, export).lake().where(known), CUTOFF)
     informed = {row[:-1]: row[-1] for row in rows_of(answer.drop_columns(outcome))}
     predictions = {row[:-1]: row[-1] for row in rows_of(blind.drop(outcome))}
     assert predictions and predictions == pytest.approx({key: informed[key] for key in predictions}, rel=1e-6)

@@ -60,7 +60,8 @@ def test_groups_are_the_connected_components(answer, export):
     for source, target in links.items():
         joined = groups[source] | groups[target]
         groups |= dict.fromkeys(joined, joined)
-    assert_same_rows(answer, [(product, links.get(product), min(group), len(group)) for product, group in groups.items()])
+    expected = [(product, links.get(product), min(group), len(group)) for product, group in groups.items()]
+    assert_same_rows(answer, expected)
 
 
 @checks(queries.purchase_reach_probability)

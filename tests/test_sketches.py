@@ -64,7 +64,8 @@ def test_next_day_retention(answer, export):
 
 @checks(queries.approx_price_quantiles)
 def test_price_quantiles(answer, export):
-    expected = sql_rows("SELECT event_date, event_type, list(price ORDER BY price) FROM warehouse_events GROUP BY ALL", export)
+    all_prices = "SELECT event_date, event_type, list(price ORDER BY price) FROM warehouse_events GROUP BY ALL"
+    expected = sql_rows(all_prices, export)
     for (events, lowest, highest, *quantiles), (prices,) in side_by_side(answer, expected, keys=2):
         assert (events, lowest, highest) == (len(prices), prices[0], prices[-1])
         assert quantiles == sorted(quantiles)
@@ -101,8 +102,9 @@ def test_heavy_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark):
 
 def test_sketch_states_stay_small_and_merge_across_overlapping_loads(spark):
     def load(first: int, last: int):
-        columns = ["DATE'2026-10-05' AS event_date", "'books' AS category", "if(id % 2 = 0, 'purchase', '') AS event_type"]
-        return sketches.build_sketch_states(spark.range(first, last).selectExpr("id AS user_id", *columns))
+        key = ["DATE'2026-10-05' AS event_date", "'books' AS category"]
+        action = ["id AS user_id", "if(id % 2 = 0, 'purchase', '') AS event_type"]
+        return sketches.build_sketch_states(spark.range(first, last).selectExpr(*key, *action))
 
     states = load(0, 200_000).union(load(100_000, 300_000))
     assert rows_of(states.select(F.max(F.length("users")) < 20_000)) == [(True,)]

@@ -190,10 +190,14 @@ def test_deduplication_passes_on_one_whole_row_per_id(answer, export):
 
 
 def test_deduplication_remembers_ids_across_a_crash(events, awkward, lake):
-    parts = events.run_roughly(awkward, lambda: start_deduplication(events.stream(), lake.path, events.checkpoint, DRAIN))
+    def start():
+        return start_deduplication(events.stream(), lake.path, events.checkpoint, DRAIN)
+
+    parts = events.run_roughly(awkward, start)
     first_part = {row["event_id"]: number for number in (2, 1, 0) for row in parts[number]}
     firsts = [row for number, part in enumerate(parts) for row in part if first_part[row["event_id"]] == number]
-    assert_one_input_row_per_id(lake.read().toArrow(), "firsts", awkward, firsts=arrow_table(firsts, schema.LAKE_EVENTS))
+    passed = lake.read().toArrow()
+    assert_one_input_row_per_id(passed, "firsts", awkward, firsts=arrow_table(firsts, schema.LAKE_EVENTS))
 
 
 @pytest.mark.parametrize(
@@ -238,7 +242,8 @@ def test_a_keyed_table_folds_its_changes_without_changing_its_rows(spark, tmp_pa
         rows = small_frame(spark, changes, key="int", value="int", **{REMOVED: "boolean"})
         for _ in range(2 if number == 5 else 1):
             table.upsert(rows, Batch(rows, "stream", number))
-        expected = {key: value for key, value in (before | {row[0]: row[1] for row in changes}).items() if value is not None}
+        latest = before | {key: value for key, value, _ in changes}
+        expected = {key: value for key, value in latest.items() if value is not None}
         if number >= 5:
             assert_same_rows(table.read(), expected.items())
             assert_same_rows(table.read(before=number), before.items())
