@@ -10,7 +10,8 @@ from cartlake.functions.events import count_where
 from cartlake.functions.times import Day, on_days
 from cartlake.operators.amplify import check_multiplier
 from cartlake.operators.conform import is_loadable, loadable_rows, with_load_time
-from cartlake.operators.layout import spread_days, with_row_hash
+from cartlake.operators.layout import ROW_HASH, spread_days, with_row_hash
+from cartlake.operators.skew import find_hot_keys
 from cartlake.operators.states import build_states, event_words, finish_states
 from cartlake.operators.totals import add_up, stack
 from cartlake.plans.load import load_days
@@ -65,7 +66,9 @@ def merge_late_events(lake_rows: DataFrame, events: DayTable) -> tuple[DataFrame
     touched = {day: max(found.changes, found.stored) for day, found in by_day(counts).items() if found.changes}
 
     def upsert(stored: DataFrame) -> DataFrame:
-        kept = with_row_hash(stored).join(winners, "event_id", "left_anti")
+        floods = find_hot_keys(stored, ["event_id"])
+        salted = floods.salted(with_row_hash(stored), spread_by=ROW_HASH)
+        kept = salted.join(floods.repeated(winners), floods.join_columns, "left_anti")
         return spread_days(stack(kept, with_load_time(with_row_hash(winners))), touched)
 
     events.rewrite_days(touched.keys(), upsert, arranged=True)

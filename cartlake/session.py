@@ -7,8 +7,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the library's own tables are written and opened with, on any session that has not chosen otherwise.
+# What the library's own reads and writes run with, on any session that has not chosen otherwise.
 JOB_SETTINGS = {
+    # Split the hot keys of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type is quick to write and has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a quarter's day folders is quicker than starting a job for it.
@@ -21,7 +23,6 @@ JOB_SETTINGS = {
 SETTINGS = JOB_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let streams and loops reuse generated code, and spare each column operation the recording of its call site.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -40,6 +41,12 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in this machine's one JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within this block, use `settings` wherever the session has no value of its own."""

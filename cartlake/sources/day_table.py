@@ -84,17 +84,20 @@ class DayTable:
         self.prepare_to_write()
         self._write(rows, arranged)
 
-    def append_once(self, rows: DataFrame, token: str, arranged: bool = False) -> Location:
-        """Add rows to their days exactly once, however often the call is repeated with this `token`.
+    def stage_once(self, rows: DataFrame, token: str, arranged: bool = False) -> DayTable:
+        """Write rows to a hidden folder of this table, unless a call with the same `token` has done so in full.
 
-        The rows are written to a hidden folder first and their files then moved in. A repeat finds the folder
-        and moves only what is left. Returns the folder, which may go once no repeat can come.
+        Followed by `move_in`, this adds the rows exactly once, however often the two break off and are repeated.
         """
         self.prepare_to_write()
         stage = self._stage(f"append-{token}")
         if not (stage.root.create() / _READY).exists():
             stage._write(rows, arranged, overwrite="static")
             stage.root.write_text(_READY)
+        return stage
+
+    def move_in(self, stage: DayTable) -> None:
+        """Move the files that are still in `stage` to their days."""
         for day in stage.days():
             source, target = stage._folder(day), self._folder(day)
             if not target.exists():
@@ -102,7 +105,6 @@ class DayTable:
                 continue
             for name in source.data_files():
                 (source / name).move_to(target / name)
-        return stage.root
 
     def replace_days(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the days that occur in `rows`, which must come from elsewhere. No rows replace nothing."""

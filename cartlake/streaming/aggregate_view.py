@@ -6,8 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.operators.conform import loadable_rows, with_load_time
 from cartlake.operators.states import build_states
 from cartlake.schema import COORDINATES
-from cartlake.session import side_by_side
-from cartlake.sources.scratch import cached
 from cartlake.sources.warehouse import Warehouse
 from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, start_batches
 from cartlake.streaming.sinks import Appender
@@ -24,11 +22,10 @@ def start_aggregate_view(
     events, states = Appender(warehouse.events), Appender(warehouse.states)
 
     def insert(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            side_by_side(
-                warehouse.spark,
-                lambda: events.append(rows, batch, arranged=True),
-                lambda: states.append(build_states(rows), batch),
-            )
+        # Reading the written files back is cheaper than decoding or caching the batch for a second use.
+        # They are committed last, so a replay finds either all of them or states that are complete.
+        written = events.stage(batch.rows, batch, arranged=True)
+        states.append(build_states(written.read()), batch)
+        events.commit(written)
 
     return start_batches(with_load_time(loadable_rows(lake_stream).drop(*COORDINATES)), insert, checkpoint, trigger)

@@ -13,7 +13,7 @@ from cartlake.operators.messages import decode_events
 from cartlake.operators.totals import stack, top_rows
 from cartlake.reports.topic_health import ALLOWED_LATENESS
 from cartlake.schema import COORDINATES, EVENT_TYPES, VIEW
-from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, start_batches, state_on_disk
+from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, keeping_state, start_batches
 from cartlake.streaming.sinks import KeyedTable
 
 
@@ -39,7 +39,8 @@ class HourlyFunnel:
                 count_where(late).alias("late_events"),
             )
         )
-        return start_batches(hours, lambda batch: self._hours.upsert(batch.rows, batch), checkpoint, trigger, "update")
+        with keeping_state(messages.sparkSession, on_disk=False):
+            return _keep_current(self._hours, hours, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -68,10 +69,8 @@ class UserTotals:
                 latest["product_id"].alias("last_product_id"),
             )
         )
-        with state_on_disk(events.sparkSession):
-            return start_batches(
-                users, lambda batch: self._users.upsert(batch.rows, batch), checkpoint, trigger, "update"
-            )
+        with keeping_state(events.sparkSession):
+            return _keep_current(self._users, users, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         return self._users.read()
@@ -97,7 +96,7 @@ class TrendingProducts:
             .groupBy(F.timestamp_micros(F.col("slot") * self._slide).alias("window_start"), "product_id")
             .agg(F.count("*").alias("views"))
         )
-        with state_on_disk(events.sparkSession):
+        with keeping_state(events.sparkSession):
             return start_batches(counts, self._revise, checkpoint, trigger, "update")
 
     def read(self) -> DataFrame:
@@ -122,3 +121,7 @@ class TrendingProducts:
             .where(present("window_views"))
         )
         self._windows.upsert(revised, batch)
+
+
+def _keep_current(table: KeyedTable, aggregates: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
+    return start_batches(aggregates, lambda batch: table.upsert(batch.rows, batch), checkpoint, trigger, "update")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.streaming.runner import DEFAULT_TRIGGER, state_on_disk, writer
+from cartlake.streaming.runner import DEFAULT_TRIGGER, keeping_state, writer
 
 
 def start_deduplication(
@@ -15,7 +15,7 @@ def start_deduplication(
     are kept on disk, and the checkpoint carries them across restarts.
     """
     firsts = _thin_out_repeats(events).dropDuplicates(["event_id"])
-    with state_on_disk(events.sparkSession):
+    with keeping_state(events.sparkSession):
         return writer(firsts, checkpoint, trigger).format("parquet").partitionBy("event_date").start(str(path))
 
 

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartlake.session import preferring
+from cartlake.session import is_local, preferring
 from cartlake.sources.files import Location
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -20,6 +20,7 @@ DEFAULT_TRIGGER = "30 seconds"
 DRAIN = "drain"
 
 _POLL_SECONDS = 1
+_FEWEST_PARTITIONS = 200
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -68,12 +69,15 @@ def start_batches(
     return writer(rows, checkpoint, trigger).outputMode(mode).foreachBatch(on_batch).start()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session has chosen otherwise.
+def keeping_state(spark: SparkSession, on_disk: bool = True) -> AbstractContextManager[None]:
+    """The block in which to start a stateful stream. What the session has chosen itself stays as it is.
 
-    State that grows with the users or the events would not fit the executors' heaps.
+    State that grows with the users or the events would not fit the executors' heaps, and goes `on_disk` in RocksDB.
+    Spark never merges the partitions of a state, so a single machine gets one for each core in place of 200.
     """
-    return preferring(spark, _STATE_ON_DISK)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, _FEWEST_PARTITIONS))}
+    return preferring(spark, partitions | (_STATE_ON_DISK if on_disk else {}))
 
 
 def run_until(query: StreamingQuery, stop_requested: Event) -> None:

@@ -7,6 +7,7 @@ import pytest
 from cartlake.operators.messages import decode_events
 from cartlake.plans import queries as plans
 from cartlake.reports import queries as reports
+from cartlake.session import preferring
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Export
 from tests.support import at, event, frame
@@ -87,3 +88,15 @@ def test_reading_a_day_lists_no_other_folder(spark, lake):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+@pytest.mark.parametrize("query", [reports.abandoned_carts, reports.purchase_last_view])
+def test_ordinary_users_are_shuffled_once(spark, exports, plan, query):
+    assert len(re.findall(r"Arguments: \w+partitioning", plan(query(spark, exports["awkward"])))) == 1
+
+
+def test_a_preference_yields_to_the_session_and_leaves_it_as_it_was(spark):
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with preferring(spark, {chosen: "3", free: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
+    assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("8", None)

@@ -13,6 +13,7 @@ from cartlake.errors import LayoutError
 from cartlake.functions.times import on_days
 from cartlake.operators.messages import value_bytes
 from cartlake.operators.states import STATE_KEY, finish_states
+from cartlake.reports.reconciliation import raw_vs_aggregate_check
 from cartlake.sources.files import Location
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import small_frame
@@ -179,6 +180,17 @@ def test_the_aggregate_view_survives_a_crash(events, awkward, warehouse):
     assert_matches_sql(warehouse.events.read().select("event_id", "price", "event_date"), inserted, awkward)
 
 
+@pytest.mark.parametrize("table", ["states", "events"])
+def test_an_insert_that_breaks_off_in_either_table_is_completed(events, warehouse, monkeypatch, table):
+    events.add([event(event_ts=at(days=day)) for day in (0, 0, 1, 2)])
+    fail_on_call(monkeypatch, Location, "move_to", 2, when=lambda _, target: f"/{table}/event_date=" in target.path)
+    with pytest.raises(StreamingQueryException):
+        start_aggregate_view(events.stream(), warehouse, events.checkpoint, DRAIN).awaitTermination()
+    start_aggregate_view(events.stream(), warehouse, events.checkpoint, DRAIN).awaitTermination()
+    days = raw_vs_aggregate_check(warehouse.events.read(), warehouse.states.read(), strict=True)
+    assert [day[1:] for day in rows_of(days)] == [(2, 2, True), (1, 1, True), (1, 1, True)]
+
+
 def assert_one_input_row_per_id(passed, source: str, export: str, **more) -> None:
     assert sql_rows(f"FROM passed EXCEPT FROM {source}", export, passed=passed, **more) == []
     assert_same_rows(passed.select(["event_id"]), sql_rows("SELECT DISTINCT event_id FROM lake_events", export))
