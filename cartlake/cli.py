@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from cartlake import commands
@@ -21,9 +21,17 @@ def positive_number(text: str) -> int:
     return int(text)
 
 
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
+
+
+def _menu(choices: Mapping[str, object]) -> str:
+    return "\n".join(f"{name}: {_summary(choice)}" for name, choice in choices.items())
+
+
 # How each parameter of a command is given. Those before the `*` of a signature are positional.
 _OPTIONS = {
-    "topic": {"help": "kafka://host:port/name, or a folder that stands in for a topic"},
+    "topic": {"help": "kafka://host:port/name[?option=value], or a folder that stands in for a topic"},
     "lake": {"help": "folder of the raw lake"},
     "warehouse": {"help": "folder of the warehouse's tables"},
     "export": {"help": "folder with an export of the tables, in place of live ones"},
@@ -44,8 +52,8 @@ _OPTIONS = {
     "rate": {"type": positive_number, "help": "events per second"},
     "seed": {"type": int, "help": "varies the made-up events"},
     "show": {"type": positive_number, "help": "rows to print if there is no --out"},
-    "report_name": {"choices": commands.REPORTS, "metavar": "REPORT", "help": "one of %(choices)s"},
-    "view_name": {"choices": commands.LIVE_VIEWS, "metavar": "VIEW", "help": "one of %(choices)s"},
+    "report_name": {"choices": commands.REPORTS, "metavar": "REPORT", "help": _menu(commands.REPORTS)},
+    "view_name": {"choices": commands.LIVE_VIEWS, "metavar": "VIEW", "help": _menu(commands.LIVE_VIEWS)},
     "statement": {"help": "Spark SQL over raw_events, warehouse_events, aggregate_states and topic_messages"},
 }
 
@@ -55,9 +63,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cartlake", description="Web-shop event processing on Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:
-        description = inspect.getdoc(command)
-        name, summary = command.__name__.replace("_", "-"), description.splitlines()[0]
-        options = choices.add_parser(name, help=summary, description=description)
+        options = choices.add_parser(
+            command.__name__.replace("_", "-"),
+            help=_summary(command),
+            description=inspect.getdoc(command),
+            formatter_class=argparse.RawTextHelpFormatter,
+        )
         options.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:

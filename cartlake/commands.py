@@ -102,6 +102,11 @@ def ingest(
     run_until_signalled(start_ingest(open_topic(spark, topic), lake_table(spark, lake), checkpoint, trigger, log))
 
 
+def show_progress(spark: SparkSession, *, progress: str, show: int = _SHOWN_ROWS) -> None:
+    """Print the latest batches of the ingest's log, to see whether it keeps up with the topic."""
+    progress_log(spark, progress).read().orderBy(F.desc("batch_id"), "kafka_partition").show(show, truncate=False)
+
+
 def quarantine(spark: SparkSession, *, topic: str, out: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> None:
     """Keep the messages that the ingest drops, with their bytes and the reason."""
     run_until_signalled(start_quarantine(open_topic(spark, topic), out, checkpoint, trigger))
@@ -139,6 +144,13 @@ def daily_run(
         outcome.raise_unless_loaded()
 
 
+def show_metrics(spark: SparkSession, *, warehouse: str, day: Day) -> None:
+    """Print one day's metrics from the stored states, without loading anything."""
+    source = Warehouse.at(spark, warehouse)
+    source.states.existing()
+    _print_record(daily.stored_metrics(source, [day]).first().asDict())
+
+
 def backfill(
     spark: SparkSession,
     *,
@@ -297,9 +309,11 @@ COMMANDS = (
     publish,
     snapshot,
     ingest,
+    show_progress,
     quarantine,
     load,
     daily_run,
+    show_metrics,
     backfill,
     reload_stale,
     merge_late,

@@ -10,25 +10,40 @@ CUTOFF = "2026-10-01"
 
 
 def cart_conversion_model(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
-    """The chance that each later cart is bought within a day."""
+    """The chance that each later cart is bought within a day.
+
+    A reminder or a discount is wasted on a cart that will be bought anyway.
+    """
     return propensity.cart_conversion(tables(spark, data).lake(), parse_day(cutoff))
 
 
 def user_return_model(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
-    """The chance that each known user is active in the coming week."""
+    """The chance that each known user is active in the coming week.
+
+    Finds those who are about to leave while they can still be reached.
+    """
     return propensity.user_return(tables(spark, data).lake(), parse_day(cutoff))
 
 
 def product_recommendations(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
-    """Ten products for each known user that they have not bought."""
+    """Ten products for each known user that they have not bought.
+
+    Ranked by popularity, by the user's own interest and by their taste for the category.
+    """
     return recommend.recommend_products(tables(spark, data).lake(), parse_day(cutoff))
 
 
 def category_demand_forecast(spark: SparkSession, data: Data, cutoff: str = CUTOFF) -> DataFrame:
-    """A week of daily purchases per category."""
+    """A week of daily purchases per category.
+
+    For planning stock. What happened and the plain daily mean stand beside it, to show its worth.
+    """
     return forecast.category_demand(tables(spark, data).lake(), parse_day(cutoff))
 
 
 def user_segments(spark: SparkSession, data: Data) -> DataFrame:
-    """Five segments of users."""
+    """Five segments of users.
+
+    Sorts the audience by how much it browses, buys and returns, without thresholds set by hand.
+    """
     return segments.user_segments(tables(spark, data).lake())

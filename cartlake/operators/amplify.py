@@ -12,6 +12,7 @@ from cartlake.functions.times import DAY, HOUR, SECOND, floor_div
 from cartlake.operators.layout import ROW_HASH, with_row_hash
 from cartlake.operators.totals import overall
 
+# Warehouse rows per lake row unless a job says otherwise, and the unit in which the users of copies lie apart.
 DEFAULT_MULTIPLIER = 10
 USER_STEP_UNIT = 1000
 

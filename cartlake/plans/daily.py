@@ -15,8 +15,10 @@ from cartlake.sources.day_table import DayTable, days_of
 from cartlake.sources.scratch import small_frame
 from cartlake.sources.warehouse import Warehouse
 
+# A failed daily load is tried once more, after a minute.
 RETRIES = 1
 RETRY_DELAY_SECONDS = 60.0
+
 PRESENT = "present"
 
 _RUN_STATUS = {LOADED: "success", SKIPPED: SKIPPED, FAILED: FAILED}
@@ -46,7 +48,7 @@ def run_day(
     """
     day = target_day(moment)
     (report,) = load_each_day(lake.read([day]), warehouse, [day], multiplier, RETRIES, retry_delay)
-    return report, _stored_metrics(warehouse, [day]).first().asDict() if report.status == LOADED else None
+    return report, stored_metrics(warehouse, [day]).first().asDict() if report.status == LOADED else None
 
 
 def run_days(
@@ -63,7 +65,7 @@ def run_days(
     runs = with_target_day(runs).select("run_id", "target_day")
     reports = load_each_day(lake_rows, warehouse, days_of(runs, "target_day"), multiplier, RETRIES, retry_delay)
     outcomes = [(report.day, _RUN_STATUS[report.status]) for report in reports]
-    metrics = _stored_metrics(warehouse, [report.day for report in reports if report.status == LOADED])
+    metrics = stored_metrics(warehouse, [report.day for report in reports if report.status == LOADED])
     return (
         runs.join(small_frame(warehouse.spark, outcomes, target_day="date", status="string"), "target_day")
         .join(metrics, "target_day", "left")
@@ -97,6 +99,7 @@ def backfill(
     )
 
 
-def _stored_metrics(warehouse: Warehouse, days: list[Day]) -> DataFrame:
+def stored_metrics(warehouse: Warehouse, days: list[Day]) -> DataFrame:
+    """The metric record of each of `days`, from the stored states of just those days."""
     wanted = small_frame(warehouse.spark, [(day,) for day in days], target_day="date")
     return day_metrics(warehouse.states.read(days), wanted)

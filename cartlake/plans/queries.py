@@ -45,7 +45,10 @@ def working_warehouse(data: Export) -> Warehouse:
 
 
 def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox to a new topic of three partitions, and read the messages back as text."""
+    """Publish the outbox to a new topic of three partitions, and read the messages back as text.
+
+    The user is the key, so that one user's events share a partition and keep their order.
+    """
     topic = FolderTopic(spark, work_path(spark, "topic"))
     topic.publish(encode_events(Export(spark, data_dir).outbox()))
     stored = spark.read.schema("send_seq bigint, msg_key binary, msg_value binary, kafka_partition int")
@@ -54,24 +57,36 @@ def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save everything the topic holds as text, and read it back."""
+    """Save everything the topic holds as text, and read it back.
+
+    Proves that topic and storage can be reached, and keeps messages that the topic will expire.
+    """
     return maintenance.snapshot_topic(Export(spark, data_dir).topic().read(), work_path(spark, "snapshot"))
 
 
 def conform_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lake row in the warehouse's types, with the reason if it cannot be loaded."""
+    """Every lake row in the warehouse's types, with the reason if it cannot be loaded.
+
+    A dry run of a load's conversion, for finding out what it would set aside.
+    """
     return conform_rows(Export(spark, data_dir).lake())
 
 
 def amplify_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole lake, multiplied by ten."""
+    """The whole lake, multiplied by ten.
+
+    Gives a larger data set with the same days and distributions, for testing under load.
+    """
     columns = [*EVENT_FIELDS, "event_date"]
     copies = amplify(Export(spark, data_dir).lake().select(*columns))
     return copies.select("source_event_id", "source_ts", "copy_no", *columns)
 
 
 def load_day_to_warehouse(spark: SparkSession, data_dir: str, day: str = LOAD_DAY) -> DataFrame:
-    """Load one day and return its warehouse rows. A load that does not reconcile is logged."""
+    """Load one day and return its warehouse rows. A load that does not reconcile is logged.
+
+    The day is replaced as a whole, so the load can be repeated without doubling anything.
+    """
     data = Export(spark, data_dir)
     warehouse = working_warehouse(data)
     try:
@@ -82,19 +97,28 @@ def load_day_to_warehouse(spark: SparkSession, data_dir: str, day: str = LOAD_DA
 
 
 def daily_run_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out all requested daily runs on an empty warehouse."""
+    """Carry out all requested daily runs on an empty warehouse.
+
+    Each run loads the day before it, is tried once more if that fails, and reports the day's metrics.
+    """
     data = Export(spark, data_dir)
     return daily.run_days(data.runs(), data.lake(), empty_warehouse(spark), retry_delay=0)
 
 
 def day_metric_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics that the stored states give for each requested day, without loading anything."""
+    """The metrics that the stored states give for each requested day, without loading anything.
+
+    A day without states has zeros, so that a report on it is never simply absent.
+    """
     data = Export(spark, data_dir)
     return day_metrics(data.states(), daily.with_target_day(data.runs()))
 
 
 def daily_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that aimed at each day, and why a day is absent from the warehouse."""
+    """The runs that aimed at each day, and why a day is absent from the warehouse.
+
+    Tells the days for a backfill from those whose run failed or had nothing to load.
+    """
     data = Export(spark, data_dir)
     return run_coverage(daily.with_target_day(data.runs()), data.lake(), data.warehouse())
 
@@ -102,20 +126,29 @@ def daily_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missed_days(
     spark: SparkSession, data_dir: str, first_day: str = BACKFILL_FIRST_DAY, last_day: str = BACKFILL_LAST_DAY
 ) -> DataFrame:
-    """Load the days of a range that the warehouse lacks."""
+    """Load the days of a range that the warehouse lacks.
+
+    Catches up after an outage in one job, with the outcome of loading the days one by one.
+    """
     data = Export(spark, data_dir)
     return daily.backfill(data.lake(), working_warehouse(data), first_day, last_day)
 
 
 def reload_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the days whose count differs from the lake's."""
+    """Reload the days whose count differs from the lake's.
+
+    Events keep arriving after their day was loaded, and nothing else brings them in.
+    """
     data, warehouse = Export(spark, data_dir), empty_warehouse(spark)
     warehouse.events.append(data.warehouse(), arranged=True)
     return repair.reload_stale_days(data.lake(), warehouse)
 
 
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the lake into the warehouse's events by event id."""
+    """Upsert the lake into the warehouse's events by event id.
+
+    Unlike a reload, it also applies corrections that move an event to another day.
+    """
     data, events = Export(spark, data_dir), empty_warehouse(spark).events
     events.append(data.warehouse(), arranged=True)
     report, _ = repair.merge_late_events(data.lake(), events)
@@ -123,14 +156,20 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_aggregate_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the states of the days on which they disagree with the events."""
+    """Rebuild the states of the days on which they disagree with the events.
+
+    States are derived data, so whatever happened to them, the events can put it right.
+    """
     data, states = Export(spark, data_dir), empty_warehouse(spark).states
     states.append(data.states(), arranged=True)
     return repair.repair_states(data.warehouse(), states)
 
 
 def compact_aggregate_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the partial states in place, and return the figures that the merged ones give."""
+    """Merge the partial states in place, and return the figures that the merged ones give.
+
+    Every insert adds states, and every metric has to read them all.
+    """
     states = empty_warehouse(spark).states
     states.append(Export(spark, data_dir).states(), arranged=True)
     maintenance.compact_states(states)
@@ -138,6 +177,9 @@ def compact_aggregate_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new lake with one row per event id, and read it back."""
+    """Write a new lake with one row per event id, and read it back.
+
+    For analyses that must count a resent event once; the raw lake stays as it arrived.
+    """
     target = lake_table(spark, work_path(spark, "lake"), DEDUPLICATED_EVENTS)
     return maintenance.deduplicate_lake(Export(spark, data_dir).lake(), target)

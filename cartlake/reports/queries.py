@@ -21,273 +21,432 @@ from cartlake.sources.tables import Data, tables
 
 
 def daily_active_users(spark: SparkSession, data: Data) -> DataFrame:
-    """Distinct users per day."""
+    """Distinct users per day.
+
+    A person who visits several categories is in several states, so the ids are merged instead of added.
+    """
     return metrics.daily_active_users(tables(spark, data).states())
 
 
 def daily_funnel(spark: SparkSession, data: Data) -> DataFrame:
-    """Views, carts, purchases and conversion rates per day."""
+    """Views, carts, purchases and conversion rates per day.
+
+    A rate that leaves its usual level is the first sign of a broken page or of lost events.
+    """
     return metrics.daily_funnel(tables(spark, data).states())
 
 
 def category_revenue(spark: SparkSession, data: Data) -> DataFrame:
-    """Revenue, purchases, buyers and average check per day and category."""
+    """Revenue, purchases, buyers and average check per day and category.
+
+    Shows where the money comes from, and whether from more buyers or from dearer purchases.
+    """
     return metrics.category_revenue(tables(spark, data).states())
 
 
 def weekly_category_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Weekly figures per category, with subtotals and a total."""
+    """Weekly figures per category, with subtotals and a total.
+
+    Users and buyers in a subtotal are merged, so it can be smaller than the sum of its rows.
+    """
     return metrics.weekly_category_rollup(tables(spark, data).states())
 
 
 def category_revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
-    """Daily revenue per category with its weekly change and running totals."""
+    """Daily revenue per category with its weekly change and running totals.
+
+    Comparing with the same weekday keeps the weekly cycle from passing for growth.
+    """
     return metrics.category_revenue_trend(tables(spark, data).states())
 
 
 def raw_vs_aggregate_check(spark: SparkSession, data: Data) -> DataFrame:
-    """Whether each day's counters add up to its warehouse rows."""
+    """Whether each day's counters add up to its warehouse rows.
+
+    The cheapest proof that the metrics can be trusted: lost or doubled states and unknown types all show.
+    """
     source = tables(spark, data)
     return reconciliation.raw_vs_aggregate_check(source.warehouse(), source.states())
 
 
 def raw_vs_aggregate_all_days(spark: SparkSession, data: Data) -> DataFrame:
-    """The same check, but a day that one of the tables lacks altogether is shown instead of left out."""
+    """The same check, but a day that one of the tables lacks altogether is shown instead of left out.
+
+    A load that broke off between its two tables leaves just such a day.
+    """
     source = tables(spark, data)
     return reconciliation.raw_vs_aggregate_check(source.warehouse(), source.states(), strict=True)
 
 
 def amplification_check(spark: SparkSession, data: Data) -> DataFrame:
-    """Whether amplifying each lake day multiplies its rows, users, actions and revenue, and changes nothing else."""
+    """Whether amplifying each lake day multiplies its rows, users, actions and revenue, and changes nothing else.
+
+    If it does, rates and the average check in the warehouse are those of the lake.
+    """
     return reconciliation.amplification_check(tables(spark, data).lake())
 
 
 def rejected_row_summary(spark: SparkSession, data: Data) -> DataFrame:
-    """What each day's load has to set aside, by reason."""
+    """What each day's load has to set aside, by reason.
+
+    Puts a price on bad data: the purchases among these rows are missing from the revenue.
+    """
     return reconciliation.rejected_row_summary(tables(spark, data).lake())
 
 
 def aggregate_strict_check(spark: SparkSession, data: Data) -> DataFrame:
-    """Every measure of the states against the warehouse rows."""
+    """Every measure of the states against the warehouse rows.
+
+    Finds the faults that cancel out in a day's total, such as wrong revenue or missing users.
+    """
     source = tables(spark, data)
     return reconciliation.aggregate_strict_check(source.warehouse(), source.states())
 
 
 def stale_day_report(spark: SparkSession, data: Data) -> DataFrame:
-    """The days on which the warehouse no longer matches the lake."""
+    """The days on which the warehouse no longer matches the lake.
+
+    Tells a late event from a missed load or a doubled insert, and so which days to reload.
+    """
     source = tables(spark, data)
     return reconciliation.stale_day_report(source.lake(), source.warehouse())
 
 
 def event_mix_check(spark: SparkSession, data: Data) -> DataFrame:
-    """Each day's distance from the usual mix of actions and average check."""
+    """Each day's distance from the usual mix of actions and average check.
+
+    Counts can reconcile while a sender has stopped reporting one kind of action.
+    """
     return reconciliation.event_mix_check(tables(spark, data).warehouse())
 
 
 def warehouse_insert_history(spark: SparkSession, data: Data) -> DataFrame:
-    """When each warehouse day was inserted, and how many of its rows a retry brought a second time."""
+    """When each warehouse day was inserted, and how many of its rows a retry brought a second time.
+
+    Explains a day that holds more rows than the lake.
+    """
     return load_history.insert_history(tables(spark, data).warehouse())
 
 
 def repeated_event_impact(spark: SparkSession, data: Data) -> DataFrame:
-    """How far repeated event ids overstate each day's funnel and revenue."""
+    """How far repeated event ids overstate each day's funnel and revenue.
+
+    Loads count every row; this tells whether deduplicating first would change the picture.
+    """
     return load_history.repeated_event_impact(tables(spark, data).warehouse())
 
 
 def lake_daily_counts(spark: SparkSession, data: Data) -> DataFrame:
-    """Open the lake's day folders for SQL, check their schema, and count the events."""
+    """Open the lake's day folders for SQL, check their schema, and count the events.
+
+    The first look after an ingest: are the expected days there, and how many events have no date?
+    """
     register_lake(tables(spark, data).lake_folders(), DEFAULT_VIEW)
     return lake_quality.daily_counts(spark, DEFAULT_VIEW)
 
 
 def lake_type_share(spark: SparkSession, data: Data) -> DataFrame:
-    """The lake's events per type."""
+    """The lake's events per type.
+
+    A share far from 70/20/10, or a new spelling, shows here before it fails a load.
+    """
     return lake_quality.type_share(tables(spark, data).lake())
 
 
 def lake_duplicate_check(spark: SparkSession, data: Data) -> DataFrame:
-    """The number of event ids that the lake holds more than once."""
+    """The number of event ids that the lake holds more than once.
+
+    A restart of the ingest must not raise it.
+    """
     return lake_quality.duplicate_check(tables(spark, data).lake())
 
 
 def duplicate_event_causes(spark: SparkSession, data: Data) -> DataFrame:
-    """Why each repeated event id repeats."""
+    """Why each repeated event id repeats.
+
+    A replay is the ingest's fault, a resend or a conflict the sender's.
+    """
     return lake_quality.duplicate_event_causes(tables(spark, data).lake())
 
 
 def lake_offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
-    """The ranges of offsets that never reached the lake."""
+    """The ranges of offsets that never reached the lake.
+
+    Short gaps are dropped messages; a long one is an outage, to be replayed while the topic still has it.
+    """
     return lake_quality.offset_gaps(tables(spark, data).lake())
 
 
 def lake_quality_profile(spark: SparkSession, data: Data) -> DataFrame:
-    """Missing and out-of-domain values per lake day."""
+    """Missing and out-of-domain values per lake day.
+
+    Shows on which day a sender began to write nulls or unknown values.
+    """
     return lake_quality.quality_profile(tables(spark, data).lake())
 
 
 def hourly_traffic_anomalies(spark: SparkSession, data: Data) -> DataFrame:
-    """Spikes and dips in hourly traffic."""
+    """Spikes and dips in hourly traffic.
+
+    A dip is usually an outage and a spike a campaign or a bot; either distorts its day.
+    """
     return lake_quality.hourly_traffic_anomalies(tables(spark, data).lake())
 
 
 def topic_lake_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Ingested, pending, dropped and lost messages per partition."""
+    """Ingested, pending, dropped and lost messages per partition.
+
+    Only the lost ones need action, and only until the topic expires them.
+    """
     source = tables(spark, data)
     return topic_health.topic_lake_audit(source.topic().read(), source.lake())
 
 
 def key_partition_check(spark: SparkSession, data: Data) -> DataFrame:
-    """The message keys found in more than one partition."""
+    """The message keys found in more than one partition.
+
+    Order is guaranteed within a partition only, so these users' events may be read out of order.
+    """
     return topic_health.key_partition_check(tables(spark, data).topic().read())
 
 
 def topic_partition_load(spark: SparkSession, data: Data) -> DataFrame:
-    """How each day's messages spread over the partitions."""
+    """How each day's messages spread over the partitions.
+
+    Tells whether more partitions would help, or one heavy key would crowd any of them.
+    """
     return topic_health.partition_load(tables(spark, data).topic().read())
 
 
 def payload_field_drift(spark: SparkSession, data: Data) -> DataFrame:
-    """The JSON fields and types that senders really use."""
+    """The JSON fields and types that senders really use.
+
+    The ingest ignores a new field and nulls a mistyped one without a word; here both show.
+    """
     return topic_health.payload_field_drift(tables(spark, data).topic().read())
 
 
 def arrival_lateness(spark: SparkSession, data: Data) -> DataFrame:
-    """How late events reach the broker."""
+    """How late events reach the broker.
+
+    Counts the events that a load just after midnight cannot have seen.
+    """
     return topic_health.arrival_lateness(tables(spark, data).topic().read())
 
 
 def day_completeness(spark: SparkSession, data: Data) -> DataFrame:
-    """How much of each day had arrived by the midnights after it."""
+    """How much of each day had arrived by the midnights after it.
+
+    Tells how long a day's figures keep changing, and so how far back to reload.
+    """
     return topic_health.day_completeness(tables(spark, data).topic().read())
 
 
 def rolling_active_users(spark: SparkSession, data: Data) -> DataFrame:
-    """Daily, weekly and monthly active users."""
+    """Daily, weekly and monthly active users.
+
+    Their ratio tells a small loyal audience from a large passing one.
+    """
     return audience.rolling_active_users(tables(spark, data).states())
 
 
 def category_audience_overlap(spark: SparkSession, data: Data) -> DataFrame:
-    """The users that categories share."""
+    """The users that categories share.
+
+    Shows where promoting one category would reach the visitors of another.
+    """
     return audience.category_audience_overlap(tables(spark, data).states())
 
 
 def new_and_returning_users(spark: SparkSession, data: Data) -> DataFrame:
-    """New, retained, returned and lapsed users per day."""
+    """New, retained, returned and lapsed users per day.
+
+    A steady number of daily users can hide that they are never the same people.
+    """
     return audience.new_and_returning_users(tables(spark, data).lake())
 
 
 def weekly_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
-    """Retention and revenue of weekly cohorts."""
+    """Retention and revenue of weekly cohorts.
+
+    Shows whether newer visitors stay longer and spend more than earlier ones did.
+    """
     return audience.weekly_cohort_retention(tables(spark, data).lake())
 
 
 def buyer_rfm_scores(spark: SparkSession, data: Data) -> DataFrame:
-    """Recency, frequency and money scores of every buyer."""
+    """Recency, frequency and money scores of every buyer.
+
+    Picks out the best customers, and the good ones who have stopped coming.
+    """
     return audience.buyer_rfm_scores(tables(spark, data).warehouse())
 
 
 def top_products_by_category(spark: SparkSession, data: Data) -> DataFrame:
-    """The five best-selling products of each day and category."""
+    """The five best-selling products of each day and category.
+
+    These are the products to feature and to keep in stock.
+    """
     return products.top_products_by_category(tables(spark, data).warehouse())
 
 
 def product_revenue_classes(spark: SparkSession, data: Data) -> DataFrame:
-    """All products ranked by revenue, in classes A, B and C."""
+    """All products ranked by revenue, in classes A, B and C.
+
+    Class A is the part of the range that earns four fifths of the revenue.
+    """
     return products.product_revenue_classes(tables(spark, data).warehouse())
 
 
 def check_percentiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Quartiles and outliers of purchase prices per category."""
+    """Quartiles and outliers of purchase prices per category.
+
+    A single mistyped price can move the average check; the trimmed one shows by how much.
+    """
     return products.check_percentiles(tables(spark, data).warehouse())
 
 
 def product_funnel(spark: SparkSession, data: Data) -> DataFrame:
-    """The funnel of every product."""
+    """The funnel of every product.
+
+    Finds the products that draw views but do not sell.
+    """
     return products.product_funnel(tables(spark, data).lake())
 
 
 def product_price_history(spark: SparkSession, data: Data) -> DataFrame:
-    """The price versions of every product."""
+    """The price versions of every product.
+
+    The shop keeps no price list, so the prices that events carry are the only record of it.
+    """
     return products.product_price_history(tables(spark, data).warehouse())
 
 
 def products_bought_together(spark: SparkSession, data: Data) -> DataFrame:
-    """For each product, the five that its buyers most often bought too."""
+    """For each product, the five that its buyers most often bought too.
+
+    The lift tells a real companion from a product that everybody buys.
+    """
     return products.products_bought_together(tables(spark, data).lake())
 
 
 def frequent_product_sets(spark: SparkSession, data: Data) -> DataFrame:
-    """The sets of products that many users chose."""
+    """The sets of products that many users chose.
+
+    They are the candidates for bundles.
+    """
     return products.frequent_product_sets(tables(spark, data).lake())
 
 
 def daily_session_metrics(spark: SparkSession, data: Data) -> DataFrame:
-    """Visits, bounces and visit length per day."""
+    """Visits, bounces and visit length per day.
+
+    Event counts alone cannot tell many short visits from a few long ones.
+    """
     return behaviour.daily_session_metrics(tables(spark, data).lake())
 
 
 def ordered_user_funnel(spark: SparkSession, data: Data) -> DataFrame:
-    """The people who view, add to the cart and purchase, in that order."""
+    """The people who view, add to the cart and purchase, in that order.
+
+    Unlike the funnel of events, it is not swayed by one busy account.
+    """
     return behaviour.ordered_user_funnel(tables(spark, data).lake())
 
 
 def abandoned_carts(spark: SparkSession, data: Data) -> DataFrame:
-    """The carts that were not bought within a day."""
+    """The carts that were not bought within a day.
+
+    The list for reminders, with the purchases that came later by themselves.
+    """
     return behaviour.abandoned_carts(tables(spark, data).lake())
 
 
 def purchase_last_view(spark: SparkSession, data: Data) -> DataFrame:
-    """The views that led up to each purchase."""
+    """The views that led up to each purchase.
+
+    Shows how often and how long people look before they buy.
+    """
     return behaviour.purchase_last_view(tables(spark, data).lake())
 
 
 def event_transitions(spark: SparkSession, data: Data) -> DataFrame:
-    """Where users go next from each category and action."""
+    """Where users go next from each category and action.
+
+    The exits show at which step the shop loses its visitors.
+    """
     return behaviour.event_transitions(tables(spark, data).lake())
 
 
 def user_burst_rates(spark: SparkSession, data: Data) -> DataFrame:
-    """Each user's peak event rates."""
+    """Each user's peak event rates.
+
+    Rates that no person reaches mark automated or shared accounts, which distort the metrics.
+    """
     return behaviour.user_burst_rates(tables(spark, data).lake())
 
 
 def product_navigation_rank(spark: SparkSession, data: Data) -> DataFrame:
-    """The PageRank of products in the moves between them."""
+    """The PageRank of products in the moves between them.
+
+    A central product leads visitors on, even if it sells little itself.
+    """
     return navigation.product_navigation_rank(tables(spark, data).lake())
 
 
 def related_product_groups(spark: SparkSession, data: Data) -> DataFrame:
-    """Groups of products that are browsed together."""
+    """Groups of products that are browsed together.
+
+    They show the shelves that visitors have in mind, whatever the categories say.
+    """
     return navigation.related_product_groups(tables(spark, data).lake())
 
 
 def purchase_reach_probability(spark: SparkSession, data: Data) -> DataFrame:
-    """The chance that viewing a product leads to a purchase."""
+    """The chance that viewing a product leads to a purchase.
+
+    Gives a product credit for the sales of those that visitors go on to.
+    """
     return navigation.purchase_reach_probability(tables(spark, data).lake())
 
 
 def approx_daily_users(spark: SparkSession, data: Data) -> DataFrame:
-    """Store sketches of the lake's users per day and category, and estimate users and buyers from them."""
+    """Store sketches of the lake's users per day and category, and estimate users and buyers from them.
+
+    A sketch has a fixed size however many users there are, and still merges across loads.
+    """
     stored = DayTable(spark, work_path(spark, "sketches"), sketches.SKETCH_STATES)
     stored.append(sketches.build_sketch_states(tables(spark, data).lake()))
     return sketches.approx_daily_users(stored.read())
 
 
 def approx_rolling_users(spark: SparkSession, data: Data) -> DataFrame:
-    """Each category's estimated reach over 7 and 30 days."""
+    """Each category's estimated reach over 7 and 30 days.
+
+    Merging thirty small sketches is far cheaper than counting a month's users for every day.
+    """
     return sketches.approx_rolling_users(sketches.build_sketch_states(tables(spark, data).lake()))
 
 
 def approx_next_day_retention(spark: SparkSession, data: Data) -> DataFrame:
-    """The estimated users of each day who come back the next."""
+    """The estimated users of each day who come back the next.
+
+    Needs two small sketches per day instead of a join of their users.
+    """
     return sketches.approx_next_day_retention(tables(spark, data).states())
 
 
 def approx_price_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Approximate price quantiles per day and event type."""
+    """Approximate price quantiles per day and event type.
+
+    A shift between days or types points to prices that were distorted on the way.
+    """
     return sketches.approx_price_quantiles(tables(spark, data).warehouse())
 
 
 def approx_heavy_keys(spark: SparkSession, data: Data) -> DataFrame:
-    """The users and products that hold at least 1% of the lake."""
+    """The users and products that hold at least 1% of the lake.
+
+    These are the keys that would skew a join or a window.
+    """
     return sketches.approx_heavy_keys(tables(spark, data).lake())

@@ -9,6 +9,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from cartlake.schema import COORDINATES, MESSAGES
 from cartlake.sources.files import Location
 from cartlake.sources.scratch import no_rows
 
+# The shop's topic: its name and its number of partitions.
 DEFAULT_TOPIC = "events"
 DEFAULT_PARTITIONS = 3
+
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 _SEQUENCE_PIECE_BITS = 20
@@ -185,8 +188,9 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or the folder at any other address."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or the folder at any other address."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    place, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = place.partition("/")
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options=dict(parse_qsl(options)))

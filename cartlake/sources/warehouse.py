@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 from cartlake.schema import AGGREGATE_STATES, REJECTED_EVENTS, WAREHOUSE_EVENTS
 from cartlake.sources.day_table import DayTable
 
+# The most events in one file, and their order within it, by which filters skip row groups.
 ROWS_PER_FILE = 100_000
-# The order of the events within a file, by which filters skip row groups.
 EVENT_ORDER = ("event_type", "user_id")
 
 

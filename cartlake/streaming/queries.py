@@ -25,14 +25,20 @@ from cartlake.streaming.runner import DRAIN, LiveView
 
 
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic into a new lake, and read the lake back."""
+    """Ingest the topic into a new lake, and read the lake back.
+
+    Every message that is an event is stored exactly once, however late; no other can stop the stream.
+    """
     lake = lake_table(spark, work_path(spark, "lake"), DECODED_EVENTS)
     start_ingest(Export(spark, data_dir).topic(), lake, _checkpoint(spark), DRAIN).awaitTermination()
     return lake.read()
 
 
 def ingest_recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the whole topic, without a checkpoint, into a copy of the lake, and count what each day gained."""
+    """Ingest the whole topic, without a checkpoint, into a copy of the lake, and count what each day gained.
+
+    The lake's own offsets stand in for the lost checkpoint, so no message is written twice.
+    """
     data = Export(spark, data_dir)
     lake = data.lake_folders()
     start_ingest(data.topic(), lake, _checkpoint(spark), DRAIN).awaitTermination()
@@ -45,21 +51,30 @@ def ingest_recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def ingest_progress_log(spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Ingest the topic into a new lake, and return the log of its batches. A batch takes at least one file."""
+    """Ingest the topic into a new lake, and return the log of its batches. A batch takes at least one file.
+
+    A growing backlog or a rising share of dropped messages is what to raise an alarm on.
+    """
     lake, log = lake_table(spark, work_path(spark, "lake")), progress_log(spark, work_path(spark, "progress"))
     start_ingest(Export(spark, data_dir).topic(batch_bytes), lake, _checkpoint(spark), DRAIN, log).awaitTermination()
     return log.read()
 
 
 def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that are no event, and list them with the reason."""
+    """Quarantine the messages that are no event, and list them with the reason.
+
+    Their bytes are kept, so they can be shown to the sender and replayed.
+    """
     path = work_path(spark, "quarantine")
     start_quarantine(Export(spark, data_dir).topic(), path, _checkpoint(spark), DRAIN).awaitTermination()
     return read_quarantine(spark, path).select(*COORDINATES, "broker_ts", "reason", value_bytes().alias("value_bytes"))
 
 
 def outbox_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox, ingest it into a new lake, and count per field the values that did not get through."""
+    """Publish the outbox, ingest it into a new lake, and count per field the values that did not get through.
+
+    The one check that covers sender, topic and ingest together.
+    """
     outbox = Export(spark, data_dir).outbox()
     topic, lake = FolderTopic(spark, work_path(spark, "topic")), lake_table(spark, work_path(spark, "lake"))
     topic.publish(encode_events(outbox))
@@ -68,53 +83,80 @@ def outbox_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the topic through lake, warehouse and states, and report each day's reconciled metrics."""
+    """Carry the topic through lake, warehouse and states, and report each day's reconciled metrics.
+
+    The rehearsal of the whole way, without amplification.
+    """
     warehouse = empty_warehouse(spark)
     load_days(ingest_topic_to_lake(spark, data_dir), warehouse, days=None, multiplier=1)
     return reconciled_metrics(warehouse.events.read(), warehouse.states.read())
 
 
 def maintain_aggregate_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the lake into an empty warehouse, and merge the states that the inserts have left."""
+    """Stream the lake into an empty warehouse, and merge the states that the inserts have left.
+
+    Each insert adds the states of its own rows only, so metrics stay current without rereading a day.
+    """
     events, warehouse = Export(spark, data_dir).lake_stream(), empty_warehouse(spark)
     start_aggregate_view(events, warehouse, _checkpoint(spark), DRAIN).awaitTermination()
     return finish_states(warehouse.states.read(), STATE_KEY)
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the lake into day folders with one row per event id, and read them back."""
+    """Stream the lake into day folders with one row per event id, and read them back.
+
+    For consumers that must see an event only once, however much later it is sent again.
+    """
     path = work_path(spark, "unique-events")
     start_deduplication(Export(spark, data_dir).lake_stream(), path, _checkpoint(spark), DRAIN).awaitTermination()
     return lake_table(spark, path).read()
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live funnel per hour."""
+    """The live funnel per hour.
+
+    Shows today's conversion without waiting for the daily load.
+    """
     return _drain(HourlyFunnel(spark, work_path(spark, "funnel")), Export(spark, data_dir).topic().stream())
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most viewed products of each sliding six-hour window."""
+    """The five most viewed products of each sliding six-hour window.
+
+    What to feature right now. A late view revises the windows that it belongs to.
+    """
     return _drain(TrendingProducts(spark, work_path(spark, "trending")), Export(spark, data_dir).lake_stream())
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's lifetime totals."""
+    """Every user's lifetime totals.
+
+    A profile that is current without a scan of the user's history.
+    """
     return _drain(UserTotals(spark, work_path(spark, "totals")), Export(spark, data_dir).lake_stream())
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's sessions."""
+    """Every user's sessions.
+
+    A late event extends a stored session or joins two, so the result is that of a batch job.
+    """
     return _drain(UserSessions(spark, work_path(spark, "sessions")), Export(spark, data_dir).lake_stream())
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases matched with the cart addition in the hour before."""
+    """Purchases matched with the cart addition in the hour before.
+
+    Measures how long a checkout takes, whichever of its two events arrives first.
+    """
     return _drain(CartMatches(spark, work_path(spark, "matches")), Export(spark, data_dir).lake_stream())
 
 
 def stream_late_for_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded days for which the topic has events that the warehouse lacks."""
+    """The loaded days for which the topic has events that the warehouse lacks.
+
+    Tells which days need a reload as soon as they do.
+    """
     data = Export(spark, data_dir)
     late_days = LateDays(spark, work_path(spark, "late-days"), lambda days: data.warehouse().where(on_days(days)))
     return _drain(late_days, data.topic().stream())

@@ -2,11 +2,12 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake import cli, schema
+from cartlake import cli, commands, schema
 from tests.support import arrow_table, event
 
 
@@ -39,10 +40,12 @@ def test_made_up_traffic_keeps_its_mix_on_the_way_to_the_metrics(run):
     run("generate --topic @topic --count 20000")
     assert json.loads(run("snapshot --topic @topic --out @snapshot")) == {"messages": 20_000}
     run("ingest --topic @topic --lake @lake --checkpoint @ingest --trigger drain --progress @progress")
+    assert "|backlog|" in run("show-progress --progress @progress")
     outcome = json.loads(run(f"daily-run --lake @lake --warehouse @warehouse --moment {now.isoformat()}"))
     assert outcome["status"] == "loaded" and outcome["stored"] == 10 * outcome["lake_rows"]
     rates = [outcome["metrics"][name] for name in ("view_to_cart_pct", "cart_to_purchase_pct", "avg_check")]
     assert rates == pytest.approx([28.6, 50, 2550], rel=0.25)
+    assert json.loads(run(f"show-metrics --warehouse @warehouse --day {outcome['day']}")) == outcome["metrics"]
     run(f"backfill --lake @lake --warehouse @warehouse --first-day {first} --last-day {last}")
     assert "200000" in run("sql --warehouse @warehouse", "SELECT count(DISTINCT event_id) FROM warehouse_events")
     checked = run("report raw_vs_aggregate_check --warehouse @warehouse")
@@ -95,3 +98,12 @@ def test_the_exit_status_tells_a_failure_from_a_skip(run, send):
 def test_wrong_usage_is_refused_before_spark_starts(options):
     with pytest.raises(SystemExit, match="2"):
         cli.build_parser().parse_args(f"load --lake a --warehouse b {options}".split())
+
+
+def test_help_and_documents_name_every_command_and_report(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.build_parser().parse_args(["report", "--help"])
+    shown, root = capsys.readouterr().out, Path(__file__).parents[1]
+    readme, catalogue = (root.joinpath(name).read_text() for name in ("README.md", "docs/queries.md"))
+    assert all(f"{name}: " in shown and f"`{name}`" in catalogue for name in commands.REPORTS)
+    assert all(f"`{command.__name__.replace('_', '-')}`" in readme for command in commands.COMMANDS)

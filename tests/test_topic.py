@@ -43,6 +43,7 @@ def test_a_folder_topic_numbers_messages_in_order_and_goes_on_where_it_ended(spa
 def test_an_address_names_a_broker_or_a_folder(spark):
     assert open_topic(spark, "kafka://a:1,b:2/clicks") == KafkaTopic(spark, "a:1,b:2", "clicks")
     assert open_topic(spark, "kafka://a:1").name == "events"
+    assert open_topic(spark, "kafka://a:1/x?kafka.security.protocol=SSL").options == {"kafka.security.protocol": "SSL"}
     assert open_topic(spark, "s3a://bucket/topic") == FolderTopic(spark, "s3a://bucket/topic")
 
 
