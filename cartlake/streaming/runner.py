@@ -2,6 +2,7 @@
 
 import json
 import signal
+import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -18,8 +19,10 @@ from cartlake.sources.files import Location
 DEFAULT_TRIGGER = "30 seconds"
 # In place of an interval: work off what the source holds now, then stop.
 DRAIN = "drain"
+# A little less than process managers usually wait before they kill.
+STOP_GRACE_SECONDS = 25
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.2
 _FEWEST_PARTITIONS = 200
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
@@ -80,11 +83,19 @@ def keeping_state(spark: SparkSession, on_disk: bool = True) -> AbstractContextM
     return preferring(spark, partitions | (_STATE_ON_DISK if on_disk else {}))
 
 
-def run_until(query: StreamingQuery, stop_requested: Event) -> None:
-    """Wait until the stream ends or fails, or stop it on request. A batch that is cut short runs again later."""
+def run_until(query: StreamingQuery, stop_requested: Event, grace_seconds: float = STOP_GRACE_SECONDS) -> None:
+    """Wait until the stream ends or fails, or stop it on request.
+
+    A running batch has `grace_seconds` to finish. If it is cut short after all, it runs again at the next start.
+    """
     try:
-        while not stop_requested.is_set() and not query.awaitTermination(_POLL_SECONDS):
-            pass
+        while not stop_requested.is_set():
+            if query.awaitTermination(_POLL_SECONDS):
+                return
+        deadline, done_before = time.monotonic() + grace_seconds, _last_batch(query)
+        while query.status["isTriggerActive"] and _last_batch(query) == done_before and time.monotonic() < deadline:
+            if query.awaitTermination(_POLL_SECONDS):
+                return
     finally:
         query.stop()
 
@@ -98,3 +109,9 @@ def run_until_signalled(query: StreamingQuery) -> None:
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
+
+
+def _last_batch(query: StreamingQuery) -> str | None:
+    """When the last finished batch began. Its number would not do, as an idle stream reports that of the next."""
+    progress = query.lastProgress
+    return progress.timestamp if progress else None

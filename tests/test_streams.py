@@ -11,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 from cartlake import schema
 from cartlake.errors import LayoutError
 from cartlake.functions.times import on_days
-from cartlake.operators.messages import value_bytes
+from cartlake.operators.messages import decode_events, encode_events, value_bytes
 from cartlake.operators.states import STATE_KEY, finish_states
+from cartlake.plans.load import load_days
 from cartlake.reports.reconciliation import raw_vs_aggregate_check
 from cartlake.sources.files import Location
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import small_frame
+from cartlake.sources.synthetic import stream_events
 from cartlake.sources.tables import Export
 from cartlake.sources.topic import FolderTopic, stream_files
 from cartlake.streaming import queries, queries_sql
@@ -26,7 +28,7 @@ from cartlake.streaming.deduplicate import start_deduplication
 from cartlake.streaming.ingest import progress_log, read_quarantine, start_ingest, start_quarantine
 from cartlake.streaming.journeys import CartMatches, UserSessions
 from cartlake.streaming.late_days import LateDays
-from cartlake.streaming.runner import DRAIN, Batch, run_until
+from cartlake.streaming.runner import DRAIN, Batch, run_until, start_batches
 from cartlake.streaming.sinks import REMOVED, KeyedTable
 from tests.support import (
     TABLES,
@@ -126,6 +128,13 @@ def test_after_a_lost_checkpoint_only_missing_messages_are_added(messages, lake,
         assert offsets_in(lake) == [0, 1, 2, 64, 65, 70, 71]
 
 
+def test_times_at_the_ends_of_the_calendar_stop_neither_the_ingest_nor_a_load(messages, lake, warehouse):
+    times = ["0000-01-01T00:00:00+14:00", "1582-10-10T12:00:00", "9999-12-31T23:59:59-14:00"]
+    messages.add([message(payload(event_ts=time), offset) for offset, time in enumerate(times)])
+    start_ingest(messages.topic, lake, messages.checkpoint, DRAIN).awaitTermination()
+    assert [(load.status, load.stored) for load in load_days(lake.read(), warehouse, None)] == [("loaded", 10)] * 3
+
+
 def test_a_running_ingest_stops_on_request_and_resumes(messages, lake):
     messages.add(sent(0, 1))
     running, stop = start_ingest(messages.topic, lake, messages.checkpoint, "1 second"), Event()
@@ -140,6 +149,20 @@ def test_a_running_ingest_stops_on_request_and_resumes(messages, lake):
     assert offsets_in(lake) == [0, 1, 2]
 
 
+def test_a_stop_request_lets_the_running_batch_finish(spark, tmp_path):
+    topic, stop = FolderTopic(spark, str(tmp_path / "topic")), Event()
+
+    def publish(batch):
+        if not batch.rows.isEmpty():
+            stop.set()
+            topic.publish(batch.rows)
+
+    running = start_batches(encode_events(stream_events(spark)), publish, str(tmp_path / "checkpoint"), "1 second")
+    run_until(running, stop, grace_seconds=120)
+    assert not running.isActive and running.exception() is None
+    assert decode_events(topic.read()).count() == topic.read().count() > 0
+
+
 def test_the_progress_log_has_offsets_counts_and_backlog(spark, messages, lake, tmp_path):
     log = progress_log(spark, str(tmp_path / "log"))
     messages.add([*sent(5, 6), message(b"ping", 7)])
