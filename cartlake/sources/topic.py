@@ -6,8 +6,9 @@ Both give rows of `schema.MESSAGES`, so no job needs to know which one it reads.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Protocol
 from urllib.parse import parse_qsl
 
@@ -157,15 +158,16 @@ class KafkaTopic:
         return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", self.batch_messages))
 
     def publish(self, messages: DataFrame) -> None:
-        """Send each key from one task, because Kafka keeps order only per producer. A retried task resends."""
-        keyless = F.when(F.col("msg_key").isNull(), F.col("send_seq"))
-        records = (
-            messages.repartition("msg_key", keyless)
-            .sortWithinPartitions("send_seq")
-            .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        )
+        """Send in consecutive batches, and within one each key from a single task. A retried task resends.
+
+        Kafka keeps order only per producer, so a busy key can be split in time but not over parallel tasks.
+        """
         options = self._options(topic=self.name, **_PRODUCER_OPTIONS)
-        records.write.format(self.connector).mode("append").options(**options).save()
+        keyless = F.when(F.col("msg_key").isNull(), F.col("send_seq"))
+        for batch in _in_sequence(messages, self.batch_messages):
+            in_order = batch.repartition("msg_key", keyless).sortWithinPartitions("send_seq")
+            records = in_order.selectExpr("msg_key AS key", "msg_value AS value")
+            records.write.format(self.connector).mode("append").options(**options).save()
 
     def backlog(self, positions: Mapping[int, int], stream_id: str) -> dict[int, int]:
         """Measured against the end offsets that the stream saw at its previous trigger."""
@@ -194,3 +196,15 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     place, _, options = address.removeprefix("kafka://").partition("?")
     servers, _, name = place.partition("/")
     return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options=dict(parse_qsl(options)))
+
+
+def _in_sequence(messages: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All messages, in ascending ranges of `send_seq` that hold about `size` of them."""
+    batches, sequence = ceil(messages.count() / size), F.col("send_seq")
+    shares = [number / batches for number in range(1, batches)]
+    cuts = messages.agg(F.percentile_approx(sequence, shares)).first()[0] if shares else []
+    unsent = messages
+    for cut in cuts:
+        yield unsent.where(sequence <= cut)
+        unsent = messages.where(sequence > cut)
+    yield unsent

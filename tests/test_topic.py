@@ -1,7 +1,9 @@
 """Topics and the made-up traffic that can be sent to them."""
 
 import json
+import time
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import UUID, uuid4
@@ -50,9 +52,13 @@ def test_an_address_names_a_broker_or_a_folder(spark):
 @pytest.fixture
 def kafka(spark, tmp_path):
     """A topic whose connector is a stand-in: reading gives back the options, and each writing task leaves a file."""
-    folder = str(tmp_path)
+    folder, connector = str(tmp_path), f"connector_{uuid4().hex}"
 
     class Connector(DataSource, DataSourceReader, DataSourceWriter):
+        @classmethod
+        def name(cls):
+            return connector
+
         def schema(self):
             return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 
@@ -67,12 +73,13 @@ def kafka(spark, tmp_path):
 
         def write(self, rows):
             sent = [(row.key and row.key.decode(), row.value.decode()) for row in rows]
-            Path(folder, f"{uuid4()}.json").write_text(json.dumps({"options": dict(self.options), "sent": sent}))
+            file = Path(folder, f"{time.time_ns()}-{uuid4()}.json")
+            file.write_text(json.dumps({"options": dict(self.options), "sent": sent}))
             return WriterCommitMessage()
 
     session = spark.newSession()
     session.dataSource.register(Connector)
-    return KafkaTopic(session, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"}, connector="Connector")
+    return KafkaTopic(session, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"}, connector=connector)
 
 
 def test_kafka_is_read_from_the_earliest_message(kafka):
@@ -93,6 +100,13 @@ def test_kafka_gets_each_key_from_one_task_in_order(kafka, tmp_path):
         assert_each_key_is_in_order(task["sent"])
 
 
+def test_a_large_outbox_goes_to_kafka_in_bounded_batches_that_keep_the_order(kafka, tmp_path):
+    replace(kafka, batch_messages=40).publish(outbox(kafka.spark, range(100)))
+    tasks = [json.loads(file.read_text())["sent"] for file in sorted(tmp_path.glob("*.json"))]
+    assert sum(map(len, tasks)) == 100 and max(map(len, tasks)) <= 40
+    assert_each_key_is_in_order(message for sent in tasks for message in sent)
+
+
 def test_made_up_events_follow_the_shop_model(spark):
     events = records(generate_events(spark, 20_000, NOON))
     columns = {name: [row[name] for row in events] for name in schema.EVENT_FIELDS}
