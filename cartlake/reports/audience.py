@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import is_type, present, purchase_revenue
-from cartlake.functions.numbers import money_total, ratio
+from cartlake.functions.numbers import money_total, ratio, total
 from cartlake.functions.times import week_start
 from cartlake.operators.idsets import id_words, without
 from cartlake.operators.states import state_words
@@ -84,17 +84,24 @@ def new_and_returning_users(lake_rows: DataFrame) -> DataFrame:
     day_before = F.when(follows_on, F.lag("bits").over(same_word))
     counts = words.select(
         "event_date",
-        F.bit_count("bits").alias("dau"),
-        F.bit_count(without("bits", ever_before)).alias("new_users"),
-        F.bit_count(F.col("bits").bitwiseAND(day_before)).alias("retained_users"),
+        F.bit_count("bits").alias("active"),
+        F.bit_count(without("bits", ever_before)).alias("new"),
+        F.bit_count(F.col("bits").bitwiseAND(day_before)).alias("retained"),
     )
-    # One row per day is left, so one window can span the calendar.
-    dau_before = F.sum("dau").over(Window.orderBy(F.unix_date("event_date")).rangeBetween(-1, -1))
-    return add_up(["event_date"], counts).withColumns(
-        {
-            "returned_users": F.col("dau") - F.col("new_users") - F.col("retained_users"),
-            "lapsed_users": F.coalesce(dau_before, F.lit(0)) - F.col("retained_users"),
-        }
+    # Each row also counts towards the next day, whose lapsed users are those of today that it does not retain.
+    own_day = F.col("ahead") == 0
+    dau, new, retained = (total(F.when(own_day, F.col(name))) for name in ("active", "new", "retained"))
+    return (
+        counts.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("event_date", "ahead").alias("event_date"))
+        .agg(
+            dau.alias("dau"),
+            new.alias("new_users"),
+            retained.alias("retained_users"),
+            (dau - new - retained).alias("returned_users"),
+            (total(F.when(~own_day, F.col("active"))) - retained).alias("lapsed_users"),
+        )
+        .where(F.col("dau") > 0)
     )
 
 

@@ -15,7 +15,7 @@ from cartlake.reports import (
     topic_health,
 )
 from cartlake.sources.day_table import DayTable
-from cartlake.sources.lake import DEFAULT_VIEW, register_lake
+from cartlake.sources.lake import DEFAULT_VIEW
 from cartlake.sources.scratch import work_path
 from cartlake.sources.tables import Data, tables
 
@@ -141,7 +141,7 @@ def lake_daily_counts(spark: SparkSession, data: Data) -> DataFrame:
 
     The first look after an ingest: are the expected days there, and how many events have no date?
     """
-    register_lake(tables(spark, data).lake_folders(), DEFAULT_VIEW)
+    tables(spark, data).register_lake(DEFAULT_VIEW)
     return lake_quality.daily_counts(spark, DEFAULT_VIEW)
 
 

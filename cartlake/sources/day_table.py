@@ -27,6 +27,8 @@ _PUBLISHED = "_PUBLISHED"
 
 # Event ids hardly repeat, so Parquet would build a dictionary for each file only to give it up.
 _PARQUET_OPTIONS = {"parquet.enable.dictionary#event_id": "false"}
+# A few rows can be many files, so even a small write is left several tasks.
+_WRITE_SETTINGS = JOB_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 def days_of(rows: DataFrame, column: str = "event_date") -> list[Day | None]:
@@ -176,7 +178,7 @@ class DayTable:
         writer = writer.options(maxRecordsPerFile=self.rows_per_file, **_PARQUET_OPTIONS)
         if overwrite:
             writer = writer.option("partitionOverwriteMode", overwrite)
-        with preferring(rows.sparkSession, JOB_SETTINGS):
+        with preferring(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.path, mode="overwrite" if overwrite else "append")
 
     def _overwrite(self, rows: DataFrame, arranged: bool) -> None:

@@ -1,9 +1,12 @@
 """The raw lake: every event as it arrived, with the coordinates of its message."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from cartlake.errors import LayoutError
+from cartlake.functions.times import Day
 from cartlake.schema import COORDINATES, DEDUPLICATED_EVENTS, LAKE_EVENTS
 from cartlake.sources.day_table import DayTable
 
@@ -15,14 +18,14 @@ def lake_table(spark: SparkSession, path: str, schema: StructType = LAKE_EVENTS)
     return DayTable(spark, str(path), schema, order=COORDINATES)
 
 
-def register_lake(lake: DayTable, view: str = DEFAULT_VIEW) -> DataFrame:
-    """Check that the stored files have the lake's ten columns, and make them available to SQL as `view`."""
+def register_lake(lake: DayTable, view: str = DEFAULT_VIEW, days: Iterable[Day] | None = None) -> DataFrame:
+    """Check that the stored files have the lake's ten columns, and offer `days`, or all days, to SQL as `view`."""
     if lake.days():
         stored = lake.spark.read.parquet(lake.path).schema
         if set(stored.names) not in (set(LAKE_EVENTS.names), set(DEDUPLICATED_EVENTS.names)):
             raise LayoutError(f"{lake.path} has the columns {stored.names}, expected {LAKE_EVENTS.names}")
         if stored["event_ts"].dataType != TimestampType():
             raise LayoutError(f"{lake.path} stores event_ts as {stored['event_ts'].dataType.simpleString()}")
-    rows = lake.read()
+    rows = lake.read(days)
     rows.createOrReplaceTempView(view)
     return rows

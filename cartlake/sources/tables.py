@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cartlake import schema
 from cartlake.functions.times import Day
 from cartlake.sources.day_table import DayTable
-from cartlake.sources.lake import lake_table
+from cartlake.sources.lake import lake_table, register_lake
 from cartlake.sources.scratch import work_path
 from cartlake.sources.topic import DEFAULT_BATCH_BYTES, FolderTopic, Topic, open_topic, stream_files
 from cartlake.sources.warehouse import Warehouse
@@ -48,6 +48,10 @@ class Export:
         copy.append(self.lake(), arranged=True)
         return copy
 
+    def register_lake(self, view: str) -> None:
+        """Offer the lake's day folders to SQL."""
+        register_lake(self.lake_folders(), view)
+
     def warehouse(self) -> DataFrame:
         """The warehouse's events."""
         return self._read("warehouse_events", schema.WAREHOUSE_EVENTS)
@@ -89,6 +93,9 @@ class LiveTables:
     def lake_folders(self) -> DayTable:
         return lake_table(self.spark, _named(self.lake_path, "lake")).existing()
 
+    def register_lake(self, view: str) -> None:
+        register_lake(self.lake_folders(), view, self.days)
+
     def warehouse(self) -> DataFrame:
         return self._warehouse().events.existing().read(self.days)
 

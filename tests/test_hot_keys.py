@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import MINUTE, time_slot
 from cartlake.operators import timeline
 from cartlake.operators.layout import spread_days, with_row_hash
+from cartlake.operators.running import Running, with_running
 from cartlake.operators.skew import find_hot_keys
 from cartlake.operators.states import STATE_KEY, build_states, finish_states, merge_states
 from cartlake.reports import behaviour, behaviour_sql
@@ -55,6 +57,44 @@ def test_splitting_hot_keys_changes_no_row(spark, flooded, monkeypatch, report,
     assert_matches_sql(report(Export(spark, flooded).lake()), expected, flooded)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """A session that keeps all its shuffle partitions apart, as it would for large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def a_third_from_one_user(spark, second: str):
+    """600,000 events, of which a third belong to one user and lie at the given `second`."""
+    return spark.range(600_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS user_id",
+        f"timestamp_seconds(if(id % 3 = 0, {second}, id)) AS event_ts",
+        "0 AS kafka_partition",
+        "id AS kafka_offset",
+        "1 AS product_id",
+    )
+
+
+def largest_task(rows) -> int:
+    """All columns are fetched, or Spark would leave out the windows whose tasks are to be measured."""
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
+@pytest.mark.parametrize("second", ["id", "id % 600", "0"], ids=["all along", "in a burst", "at one instant"])
+def test_no_task_links_up_all_events_of_a_busy_user(many_tasks, second):
+    events = a_third_from_one_user(many_tasks, second)
+    assert largest_task(timeline.with_next_event(events, ["product_id"])) < 75_000
+
+
+def test_no_task_adds_up_all_events_of_a_busy_user(many_tasks):
+    events = a_third_from_one_user(many_tasks, "id % 3600")
+    hot, minute = find_hot_keys(events, ["user_id"]), time_slot("event_ts", MINUTE)
+    counted = with_running(events, ["user_id"], ["event_ts"], minute, hot, so_far=Running(F.sum, F.lit(1)))
+    assert largest_task(counted) < 75_000
+
+
 def test_a_busy_day_is_spread_evenly_and_a_quiet_one_stays_together(spark):
     day = "CASE WHEN id < 9000 THEN DATE'2026-10-05' WHEN id < 9100 THEN DATE'2026-10-06' END AS event_date"
     sizes = {"2026-10-05": 9000, "2026-10-06": 100, None: 900}

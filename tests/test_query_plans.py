@@ -9,8 +9,8 @@ from cartlake.plans import queries as plans
 from cartlake.reports import queries as reports
 from cartlake.session import preferring
 from cartlake.sources.scratch import materialize
-from cartlake.sources.tables import Export
-from tests.support import at, event, frame
+from cartlake.sources.tables import Export, LiveTables
+from tests.support import at, event, frame, rows_of
 
 
 @pytest.fixture
@@ -85,6 +85,12 @@ def test_reading_a_day_lists_no_other_folder(spark, lake):
     assert [file.split("/")[-2] for file in lake.read(["2026-10-05"]).inputFiles()] == ["event_date=2026-10-05"]
 
 
+def test_a_report_on_chosen_days_counts_no_others(spark, lake):
+    lake.append(frame(spark, [event(), event(event_ts=at(days=1)), event(event_ts=None)]))
+    chosen = LiveTables(spark, lake_path=lake.path, days=["2026-10-05"])
+    assert rows_of(reports.lake_daily_counts(spark, chosen)) == [(at().date(), 1, 1)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
