@@ -189,7 +189,10 @@ def reload_stale(
 def merge_late(
     spark: SparkSession, *, lake: str, warehouse: str, first_day: Day | None = None, last_day: Day | None = None
 ) -> None:
-    """Upsert lake rows into an unamplified warehouse by event id, and rebuild the states of the days touched."""
+    """Upsert lake rows into an unamplified warehouse by event id, and rebuild the states of the days touched.
+
+    If it breaks off, run it again and then repair-states, which finds a day that an event had already left.
+    """
     target = Warehouse.at(spark, warehouse)
     rows = LiveTables(spark, lake_path=lake, days=_days(first_day, last_day)).lake()
     outcome, touched = repair.merge_late_events(rows, target.events)

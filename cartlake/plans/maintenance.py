@@ -12,6 +12,7 @@ from cartlake.functions.times import Day
 from cartlake.operators.layout import ROW_HASH, spread_days, with_row_hash
 from cartlake.operators.states import SUMS, finish_states, merge_states
 from cartlake.schema import COORDINATES, LAKE_EVENTS
+from cartlake.session import side_by_side
 from cartlake.sources.day_table import DayTable, by_day
 from cartlake.sources.scratch import is_stored, small_frame
 
@@ -26,7 +27,10 @@ def compact_states(states: DayTable, days: Iterable[Day] | None = None) -> None:
     def sums(rows: DataFrame) -> dict:
         return by_day(finish_states(rows, ["event_date"], tuple(SUMS)))
 
-    states.rewrite_days(days, merge_states, lambda staged: _expect(sums(staged), sums(states.read(days))))
+    def verify(staged: DataFrame) -> None:
+        _expect(*side_by_side(states.spark, lambda: sums(staged), lambda: sums(states.read(days))))
+
+    states.rewrite_days(days, merge_states, verify)
 
 
 def compact_files(

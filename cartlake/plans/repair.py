@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.errors import CountMismatch
-from cartlake.functions.events import count_where
+from cartlake.functions.events import count_where, present
 from cartlake.functions.times import Day, on_days
 from cartlake.operators.amplify import check_multiplier
 from cartlake.operators.conform import is_loadable, loadable_rows, with_load_time
@@ -47,31 +47,26 @@ def reload_stale_days(
 
 
 def merge_late_events(lake_rows: DataFrame, events: DayTable) -> tuple[DataFrame, list[Day]]:
-    """Upsert lake rows into an unamplified event table by event id, and rewrite only the days that this touches.
+    """Upsert lake rows into an unamplified event table by event id, and rewrite only the days that this changes.
 
-    An id's latest message replaces all its stored rows, whatever their day. Returns a report per day, and the
-    rewritten days, whose states are now due for `rebuild_states`.
+    An id's latest message replaces all its stored rows, whatever their day. Returns a report per day, and the days
+    that are due for `rebuild_states`. Those include the unchanged ones, which a merge that broke off may have changed.
     """
-    content = [*EVENT_FIELDS[1:], "event_date"]
-    offered = loadable_rows(lake_rows).select("event_id", F.struct(*COORDINATES, *content).alias("row"))
-    winners = materialize(
-        stack(offered, events.read().selectExpr("event_id", "event_date AS stored_on"))
-        .groupBy("event_id")
-        .agg(F.max("row").alias("row"), F.collect_set("stored_on").alias("stored_on"))
-        .where(F.col("row").isNotNull())
-        .select("event_id", *(f"row.{name}" for name in content), "stored_on")
+    winners = materialize(_winners(lake_rows, events.read()))
+    changed = winners.where("changed")
+    concerned = winners.selectExpr(
+        "explode(array_union(stored_on, array(event_date))) AS event_date", "1 AS winners", "int(changed) AS changes"
     )
-    changes = winners.selectExpr("explode(array_union(stored_on, array(event_date))) AS event_date", "1 AS changes")
-    counts = add_up(["event_date"], changes, events.read().selectExpr("event_date", "1 AS stored"))
-    touched = {day: max(found.changes, found.stored) for day, found in by_day(counts).items() if found.changes}
+    days = by_day(add_up(["event_date"], concerned, events.read().selectExpr("event_date", "1 AS stored")))
+    sizes = {day: max(found.winners, found.stored) for day, found in days.items() if found.changes}
 
     def upsert(stored: DataFrame) -> DataFrame:
         floods = find_hot_keys(stored, ["event_id"])
         salted = floods.salted(with_row_hash(stored), spread_by=ROW_HASH)
-        kept = salted.join(floods.repeated(winners), floods.join_columns, "left_anti")
-        return spread_days(stack(kept, with_load_time(with_row_hash(winners))), touched)
+        kept = salted.join(floods.repeated(changed), floods.join_columns, "left_anti")
+        return spread_days(stack(kept, with_load_time(with_row_hash(changed))), sizes)
 
-    events.rewrite_days(touched.keys(), upsert, arranged=True)
+    events.rewrite_days(sizes.keys(), upsert, arranged=True)
     is_new = F.size("stored_on") == 0
     outcomes = winners.groupBy("event_date").agg(
         count_where(is_new).alias("inserted"), count_where(~is_new).alias("replaced")
@@ -79,7 +74,7 @@ def merge_late_events(lake_rows: DataFrame, events: DayTable) -> tuple[DataFrame
     report = add_up(["event_date"], outcomes, _day_figures(events.read())).selectExpr(
         "event_date", "inserted", "replaced", "rows - inserted - replaced AS kept", "dau", "revenue"
     )
-    return report, list(touched)
+    return report, [day for day, found in days.items() if found.winners]
 
 
 def repair_states(events: DataFrame, states: DayTable) -> DataFrame:
@@ -117,6 +112,24 @@ def rebuild_states(events: DataFrame, states: DayTable, days: Collection[Day]) -
         states.clear_days(set(days).difference(days_of(source)))
 
 
+def _winners(lake_rows: DataFrame, stored_events: DataFrame) -> DataFrame:
+    """Each id's latest loadable message, the days that the id is `stored_on`, and whether anything has `changed`."""
+    content = F.struct(*EVENT_FIELDS[1:], "event_date")
+    offers = loadable_rows(lake_rows).select("event_id", F.struct(*COORDINATES, content.alias("event")).alias("offer"))
+    latest = F.max("offer")["event"]
+    return (
+        stack(offers, stored_events.select("event_id", content.alias("stored")))
+        .groupBy("event_id")
+        .agg(
+            latest.alias("event"),
+            F.collect_set("stored.event_date").alias("stored_on"),
+            ((F.count("stored") != 1) | (F.max("stored") != latest)).alias("changed"),
+        )
+        .where(present("event"))
+        .select("event_id", "event.*", "stored_on", "changed")
+    )
+
+
 def _day_figures(events: DataFrame, suffix: str = "") -> DataFrame:
     """Parts of each day's rows, distinct users and revenue, to be added up."""
     return event_words(events, ["event_date"], F.count("*").alias("rows")).selectExpr(

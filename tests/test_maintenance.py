@@ -147,6 +147,15 @@ def test_a_merge_moves_a_corrected_event_and_can_be_run_again(spark, warehouse,
     )
 
 
+def test_a_merge_rewrites_only_the_days_that_it_changes(spark, warehouse):
+    known = [event(), event(event_ts=at(days=1))]
+    repair.merge_late_events(frame(spark, known), warehouse.events)
+    quiet_day, late_day = data_files(warehouse.events.path)
+    report, _ = repair.merge_late_events(frame(spark, [*known, event(event_ts=at(days=1))]), warehouse.events)
+    assert_same_rows(report.select("inserted", "replaced", "kept"), [(0, 1, 0), (1, 1, 0)])
+    assert quiet_day.exists() and not late_day.exists()
+
+
 def test_deduplication_refuses_a_target_that_holds_a_lake(crowded_lake):
     with pytest.raises(ValueError):
         maintenance.deduplicate_lake(crowded_lake.read(), crowded_lake)
