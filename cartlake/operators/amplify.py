@@ -19,6 +19,7 @@ USER_STEP_UNIT = 1000
 _SHIFT_SECONDS = HOUR // SECOND
 _DAY_SECONDS = DAY // SECOND
 _SECOND_HASH = "_second_hash"
+_SEEDS = (ROW_HASH, _SECOND_HASH)
 
 
 def check_multiplier(multiplier: int) -> int:
@@ -45,13 +46,13 @@ def amplify(events: DataFrame, multiplier: int = DEFAULT_MULTIPLIER) -> DataFram
 
 def with_seeds(events: DataFrame) -> DataFrame:
     """Add the two hashes from which a row's copies are made (see `with_row_hash`). Rows may be shuffled afterwards."""
-    return with_row_hash(events, _SECOND_HASH)
+    return with_row_hash(events, _SECOND_HASH).withColumns({seed: F.xxhash64(seed, "event_id") for seed in _SEEDS})
 
 
 def make_copies(seeded: DataFrame, multiplier: int, step: Column) -> DataFrame:
     """The rows of `amplify` for events `with_seeds`, with the users of two copies `step` apart."""
     copy_no = F.col("copy_no")
-    new_id = hex_id(*(F.xxhash64(seed, "event_id", copy_no) for seed in (ROW_HASH, _SECOND_HASH)))
+    new_id = hex_id(*(F.xxhash64(seed, copy_no) for seed in _SEEDS))
     return (
         seeded.withColumn("_step", step)
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(multiplier - 1))))
@@ -64,7 +65,7 @@ def make_copies(seeded: DataFrame, multiplier: int, step: Column) -> DataFrame:
                 "event_ts": F.when(copy_no > 0, _shifted_time()).otherwise(F.col("event_ts")),
             }
         )
-        .drop("_step", ROW_HASH, _SECOND_HASH)
+        .drop("_step", *_SEEDS)
     )
 
 
