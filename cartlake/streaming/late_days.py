@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.functions.events import present
 from cartlake.functions.times import Day, on_days
 from cartlake.operators.messages import decode_events
-from cartlake.sources.day_table import days_of
+from cartlake.sources.day_table import by_day, days_of
 from cartlake.sources.scratch import cached
 from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, start_batches
 from cartlake.streaming.sinks import KeyedTable
 
+# Up to this many ids of a batch are broadcast, as hashes of 8 bytes.
+MOST_BROADCAST_IDS = 1_000_000
+
 _EVENT = ["event_date", "event_id"]
 
 
@@ -21,6 +24,7 @@ class LateDays:
     """The list of loaded days that need a reload, with the messages that each has missed.
 
     `stored_events` gives the warehouse's events of some days; each batch asks only for the days it touches.
+    A day stays listed after its reload; it needs another if its `last_arrival` is later than that.
     """
 
     def __init__(self, spark: SparkSession, path: str, stored_events: Callable[[list[Day]], DataFrame]):
@@ -45,12 +49,11 @@ class LateDays:
             F.max("broker_ts").alias("last_arrival"),
         )
         with cached(arrived):
-            stored = self._stored_events(days_of(arrived))
-            loaded = on_days(days_of(stored))
-            suspects = arrived.where(loaded)
-            # Narrowing the stored ids first lets a small batch be broadcast, so the warehouse is only scanned.
-            found = stored.join(suspects, _EVENT, "left_semi").select(*_EVENT).distinct()
-            missed = suspects.join(found, _EVENT, "left_anti")
+            counts = by_day(arrived.groupBy("event_date").agg(F.count("*").alias("ids")))
+            stored = self._stored_events(list(counts))
+            loaded_days = days_of(stored)
+            loaded = on_days(loaded_days)
+            missed = _not_stored(arrived.where(loaded), sum(counts[day].ids for day in loaded_days), stored)
             self._missed.upsert(missed.withColumn("batch_id", F.lit(batch.number)), batch)
         days = (
             self._missed.read(where=loaded)
@@ -63,3 +66,15 @@ class LateDays:
             )
         )
         self._days.upsert(days, batch)
+
+
+def _not_stored(suspects: DataFrame, count: int, stored: DataFrame) -> DataFrame:
+    """Those of the `count` suspects that are not among the stored events.
+
+    For few suspects the warehouse is only scanned. Either way its ids lose their repeats before they are shuffled.
+    """
+    ids, id_hash = stored.select(*_EVENT), F.xxhash64(*_EVENT)
+    if count <= MOST_BROADCAST_IDS:
+        wanted = F.broadcast(suspects.select(id_hash.alias("wanted")))
+        ids = ids.join(wanted, id_hash == F.col("wanted"), "left_semi")
+    return suspects.join(ids.distinct(), _EVENT, "left_anti")

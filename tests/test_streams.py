@@ -260,6 +260,11 @@ def test_the_list_of_late_days_survives_a_crash(spark, messages, awkward, tmp_pa
     assert_matches_sql(view().read(), queries_sql.LATE_DAYS, awkward)
 
 
+def test_a_batch_too_large_to_broadcast_finds_the_same_late_days(spark, awkward, monkeypatch):
+    monkeypatch.setattr("cartlake.streaming.late_days.MOST_BROADCAST_IDS", 0)
+    assert_matches_sql(queries.stream_late_for_loaded_days(spark, awkward), queries_sql.LATE_DAYS, awkward)
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, events, tmp_path):
     sessions = UserSessions(spark, str(tmp_path / "view"))
     events.add([event(event_ts=at(minutes=minutes)) for minutes in (690, 750, 781)])
