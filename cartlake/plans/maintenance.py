@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartlake.errors import CountMismatch
+from cartlake.errors import CountMismatch, LayoutError
 from cartlake.functions.payload import utf8_text
 from cartlake.functions.times import Day
 from cartlake.operators.layout import ROW_HASH, spread_days, with_row_hash
@@ -14,6 +14,7 @@ from cartlake.operators.states import SUMS, finish_states, merge_states
 from cartlake.schema import COORDINATES, LAKE_EVENTS
 from cartlake.session import side_by_side
 from cartlake.sources.day_table import DayTable, by_day
+from cartlake.sources.files import Location
 from cartlake.sources.scratch import is_stored, small_frame
 
 # Below one Parquet row group, so that a compacted file is never split between tasks.
@@ -101,12 +102,17 @@ def deduplicate_lake(lake_rows: DataFrame, target: DayTable) -> DataFrame:
 def snapshot_topic(messages: DataFrame, path: str) -> DataFrame:
     """Save all messages as text with their coordinates, in place of the snapshot at `path`, and read them back.
 
-    They are counted as they are written, because a second read of a live topic would find more.
+    They are counted as they are written, because a second read of a live topic would find more. A folder that holds
+    anything but a snapshot is refused, so that a mistyped path cannot wipe a table.
     """
+    spark = messages.sparkSession
     payloads = messages.select(*COORDINATES, utf8_text(F.col("msg_value")).alias("payload"))
+    if files := Location(spark, path).data_files():
+        if not all(name.endswith(".parquet") for name in files) or spark.read.parquet(path).columns != payloads.columns:
+            raise LayoutError(f"{path} holds something other than a snapshot")
     read = Observation()
     payloads.observe(read, F.count("*").alias("messages")).write.mode("overwrite").parquet(path)
-    saved = messages.sparkSession.read.schema(payloads.schema).parquet(path)
+    saved = spark.read.schema(payloads.schema).parquet(path)
     _expect(saved.count(), read.get.get("messages", 0))
     return saved
 

@@ -166,3 +166,10 @@ def test_a_snapshot_replaces_the_one_before(spark, tmp_path):
     for _ in range(2):
         saved = maintenance.snapshot_topic(messages, str(tmp_path / "snapshot"))
         assert_same_rows(saved, [(0, 0, ""), (0, 1, None), (0, 2, " a")])
+
+
+def test_a_snapshot_replaces_nothing_but_a_snapshot(spark, crowded_lake):
+    for path in (crowded_lake.path, f"{crowded_lake.path}/event_date={DAY}"):
+        with pytest.raises(LayoutError):
+            maintenance.snapshot_topic(frame(spark, [message(b"", 0)], schema.MESSAGES), path)
+    assert crowded_lake.read().count() == 12
