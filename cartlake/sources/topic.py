@@ -27,7 +27,7 @@ DEFAULT_PARTITIONS = 3
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-_SEQUENCE_PIECE_BITS = 20
+_SEQUENCE_PIECE_BITS = 16
 _LAST_OFFSET = 2**63 - 1
 
 # Producer settings: wait for all replicas, let the broker drop resent messages, batch for up to 50 ms.
