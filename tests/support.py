@@ -31,7 +31,7 @@ _offsets = count()
 
 def local_session(folder) -> SparkSession:
     """A session tuned for many tiny jobs. Its zone is far from UTC on purpose: no result may depend on it."""
-    java = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    java = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
