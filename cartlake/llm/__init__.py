@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The array code travels with its tasks, so executors need numpy and pyarrow but no copy of this library.
+# The array code travels with its tasks, so executors need numpy, pandas and pyarrow but no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

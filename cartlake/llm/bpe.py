@@ -4,9 +4,7 @@ A block of texts is cut into pieces by array operations. Only its distinct piece
 the task has not met before are merged.
 """
 
-from array import array
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +13,10 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import from_lists, offsets_of, sums, to_lists
 from cartlake.llm.columns import named, with_fields
+from cartlake.llm.pair_merging import PairMerger
 from cartlake.llm.pretokenize import PreTokenizer
 from cartlake.llm.texts import BLOCK_BYTES, Texts, block_function
 
-# Together these bound a task's cache at about 100 MB.
-_CACHED_PIECES = 400_000
-_LONGEST_CACHED = 32
-
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text") -> DataFrame:
     """Every row of `docs` with its `token_ids`, and as `token_offsets` the UTF-8 byte at which each token starts.
@@ -32,7 +27,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must have a token for every single byte")
-    encoder = block_function(_Encoder(ranks), "token_ids array<int>, token_offsets array<int>", 2 * BLOCK_BYTES)
+    encoder = block_function(_Encoder(ranks), "token_ids array<int>, token_offsets array<int>", 3 * BLOCK_BYTES)
     return with_fields(docs, encoder(F.make_valid_utf8(named(text_column))))
 
 
@@ -44,62 +39,18 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
     return with_fields(rows, block_function(_Decoder(ranks), "decoded binary")(named(ids_column).cast("array<int>")))
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: join the neighbours that form the token of lowest rank, leftmost first, until none do.
-
-    The candidates wait in a heap, so that a piece of n bytes costs n log n.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    waiting = [
-        (rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None
-    ]
-    heapify(waiting)
-    while waiting:
-        _, start, middle, end = heappop(waiting)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        before, beyond = start_before[start], end_of[end]
-        if start > 0 and (rank := rank_of(piece[before:end])) is not None:
-            heappush(waiting, (rank, before, start, end))
-        if end < size and (rank := rank_of(piece[start:beyond])) is not None:
-            heappush(waiting, (rank, start, end, beyond))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]
-
-
-class _MergeCache(dict):
-    """From a piece to its ids, packed as 32-bit integers. When it is full it starts afresh."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self._ranks = dict(ranks)
-
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = array("i", merge_pairs(piece, self._ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED:
-            self[piece] = packed
-        return packed
-
-
 class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._splitter = PreTokenizer()
-        self._merged = _MergeCache(ranks)
+        self._merger = PairMerger(ranks)
         self._token_bytes = np.diff(Texts.of(_tokens_by_id(ranks)).offsets)
 
     def __call__(self, column: pa.Array) -> dict:
         texts = Texts.of(column)
         bounds = self._splitter.boundaries(texts)
         pieces = texts.cut_at(bounds).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = Texts.of(pa.array([self._merged[piece] for piece in distinct], pa.large_binary()).take(pieces.indices))
-        ids = packed.data.view(np.int32)
-        firsts = packed.offsets[np.searchsorted(bounds, texts.offsets)] // ids.itemsize
+        ids, piece_firsts = from_lists(self._merger.ids_of(pieces.dictionary).take(pieces.indices))
+        ids, firsts = ids.to_numpy(), piece_firsts[np.searchsorted(bounds, texts.offsets)]
         offsets = offsets_of(self._token_bytes.take(ids))[:-1] - np.repeat(texts.offsets[:-1], np.diff(firsts))
         return {"token_ids": to_lists(ids, firsts), "token_offsets": to_lists(offsets.astype(np.int32), firsts)}
 
