@@ -26,6 +26,8 @@ BAND_BITS = 32
 
 _BITS = 64
 _COINS_AT_ONCE = 4096
+# Few enough for the places being read to stay in the processor's cache.
+_TEXTS_AT_ONCE = 384
 
 
 def with_fingerprints(docs: DataFrame, walks: int = WALKS, seed: int = 0, text_column: str = "text") -> DataFrame:
@@ -78,7 +80,7 @@ def _fingerprints(walks: int, seed: int, column: pa.Array) -> dict:
     done = 0
     for step in sorted(sampled):
         texts = np.count_nonzero(steps > step)
-        at = np.ascontiguousarray(at[:, :texts])
+        at = at[:, :texts]
         _advance(symbols, at, range(done, step), seed)
         done = step
         for walk, bit in sampled[step]:
@@ -98,14 +100,18 @@ def _symbols(column: pa.Array, lengths: np.ndarray) -> np.ndarray:
 
 def _advance(symbols: np.ndarray, at: np.ndarray, steps: range, seed: int) -> None:
     """Move the positions `at` through these steps. A coin is the top bit of the symbol times a random number."""
-    coin, top_bit = np.empty(at.shape, np.uint16), np.array(15, np.uint16)
+    top_bit = np.array(15, np.uint16)
     for start in steps[::_COINS_AT_ONCE]:
         numbers = np.arange(start * len(at), min(start + _COINS_AT_ONCE, steps.stop) * len(at))
-        for factors in mix(numbers, seed).astype(np.uint16).reshape(-1, len(at), 1):
-            symbols.take(at, None, coin, "clip")
-            coin *= factors
-            coin >>= top_bit
-            at += coin
+        random = mix(numbers, seed).astype(np.uint16).reshape(-1, len(at), 1)
+        for first in range(0, at.shape[1], _TEXTS_AT_ONCE):
+            some = at[:, first : first + _TEXTS_AT_ONCE].copy()
+            for factors in random:
+                coin = symbols.take(some)
+                coin *= factors
+                coin >>= top_bit
+                some += coin
+            at[:, first : first + _TEXTS_AT_ONCE] = some
 
 
 def _sampled_steps(walks: int, seed: int, steps: int) -> dict[int, list[tuple[int, int]]]:
