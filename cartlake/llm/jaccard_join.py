@@ -22,6 +22,8 @@ from cartlake.llm.tiles import meetings, search_tiles
 from cartlake.sources.scratch import materialize
 
 _BLOCK_TOKENS = 500_000
+# Up to this many ids of dropped documents are sent to the texts. Beyond that, the texts are shuffled.
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,8 @@ class JaccardJoin:
         """The one row of each component that has its smallest id, and the rows with a null id, with all columns."""
         docs, dropped = self._one_row_per_id(docs), working_name()
         later = self._join(docs)[1].where("id != component").select(F.col("id").alias(dropped))
+        if later.count() <= _MOST_BROADCAST_IDS:
+            later = F.broadcast(later)
         return docs.join(later, named(self.id_column).cast("long") == F.col(dropped), "left_anti")
 
     def _one_row_per_id(self, docs: DataFrame) -> DataFrame:
