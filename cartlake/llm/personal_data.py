@@ -69,10 +69,9 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(_IDENTIFIER), F.when(F.size(names) > 0, own_names).otherwise(""))
 
 
-def mentions_in(text: Column, names: Column) -> Column:
-    """The matches of `mention_pattern` in order. Texts that cannot have any are spared the search."""
-    possible = (F.size(names) > 0) | text.rlike("[0-9@:]")
-    return F.when(possible, find_all(text, mention_pattern(names))).otherwise(F.array())
+def has_mention(text: Column) -> Column:
+    """Whether `mention_pattern` finds anything in a text. A quick look spares most texts the search for identifiers."""
+    return F.coalesce((text.rlike("[0-9@:]") & text.rlike(_IDENTIFIER)) | text.rlike(_PERSON), F.lit(False))
 
 
 def kind_of(mention: Column) -> Column:

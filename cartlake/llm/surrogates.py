@@ -2,7 +2,7 @@
 
 The mentions of all documents are reduced to distinct entities. Each entity draws a surrogate from a keyed hash, and
 draws again while that is a real value of the corpus or belongs to another entity. The surrogates are then written
-back in the layout of each mention.
+back in the layout of each mention. Documents without personal data are never shuffled.
 """
 
 import hashlib
@@ -13,8 +13,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import characters, let, named, running_sums, with_fields, working_name
-from cartlake.llm.personal_data import GIVEN_NAMES, kind_of, luhn_digit, mention_pattern, mentions_in, name_words
+from cartlake.llm.columns import characters, find_all, let, named, running_sums, with_fields, working_name
+from cartlake.llm.personal_data import GIVEN_NAMES, has_mention, kind_of, luhn_digit, mention_pattern, name_words
 from cartlake.sources.scratch import materialize, materialize_measuring
 
 # A character that fits a pattern is replaced by one of the characters beside it, so script and cadence stay.
@@ -61,7 +61,8 @@ def replace_personal_data(
     """
     text = named(text_column).cast("string")
     row = F.struct(F.xxhash64(named(id_column)).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    mentions = materialize(_mentions(docs.select(row.alias("row"), text.alias("text"))))
+    affected = materialize(docs.where(has_mention(text)))
+    mentions = materialize(_mentions(affected.select(row.alias("row"), text.alias("text"))))
     surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
     replacement = F.concat("prefix", F.coalesce(_in_layout(F.col("surrogate"), F.col("body")), "body"))
     in_order = F.sort_array(F.collect_set(F.struct("place", "kind", replacement.alias("replacement"))))
@@ -71,11 +72,9 @@ def replace_personal_data(
     own = F.col(holder)
     between = F.split(text, mention_pattern(own.names))
     rewritten = F.array_join(F.zip_with(between, own.edits.replacement, lambda gap, new: F.concat_ws("", gap, new)), "")
-    changes = {
-        text_column: F.when(own.isNull(), text).otherwise(rewritten),
-        kinds_column: F.coalesce(F.array_compact(own.edits.kind), F.array()),
-    }
-    return docs.join(materialize(edits), row == own.row, "left").withColumns(changes).drop(holder)
+    changes = {text_column: F.coalesce(rewritten, text), kinds_column: F.array_compact(own.edits.kind)}
+    changed = affected.join(materialize(edits), row == own.row, "left").withColumns(changes).drop(holder)
+    return changed.union(docs.where(~has_mention(text)).withColumn(kinds_column, F.array()))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -104,7 +103,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
     """One row per mention: its `place` in the text, the `prefix` that stays, the `body` that goes and its entity."""
     text, mention, kind = F.col("text"), F.col("mention"), F.col("kind")
     texts = with_fields(texts, F.struct(name_words(text).alias("names")))
-    found = texts.select("row", "names", F.posexplode(mentions_in(text, F.col("names"))).alias("place", "mention"))
+    found = texts.select(
+        "row", "names", F.posexplode(find_all(text, mention_pattern(F.col("names")))).alias("place", "mention")
+    )
     prefix = F.when(kind == "phone", F.regexp_extract(mention, _COUNTRY_CODE, 0)).otherwise("")
     body = F.substr(mention, F.length(prefix) + 1)
     value = F.lower(F.when(kind.isin("iban", "card", "ssn", "phone"), _alphanumeric(body)).otherwise(body))
