@@ -12,30 +12,38 @@ from cartlake.operators.totals import add_up
 from cartlake.schema import CATEGORIES, PURCHASE
 from cartlake.sources.scratch import small_frame
 
+# A trading day has at least this share of the sales of the day on which the average sale is made.
+_TRADING_SHARE = 0.1
+
 
 def category_demand(
     lake_rows: DataFrame,
     cutoff: Day,
-    history_days: int = 24,
+    baseline_days: int = 24,
     horizon_days: int = 7,
     categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """Forecast the days from `cutoff` on from the days before it, beside what happened and the plain daily mean.
 
-    The forecast is the shop's usual total on that weekday, times the category's share of the history. "Usual"
-    is the median over the days with any sale, so that neither an outage nor a single rush shapes a weekday.
+    The forecast is the shop's usual total on that weekday, times the category's share of all earlier sales. "Usual"
+    is the median over all earlier trading days, so that neither an outage, a wrong clock nor a single rush shapes
+    a weekday. Only the plain mean is limited to the last `baseline_days`.
     After one pruned scan, everything works on a row per category and day.
     """
-    days = day_range(shift_day(cutoff, -history_days), shift_day(cutoff, horizon_days - 1))
+    days = day_range(shift_day(cutoff, -baseline_days), shift_day(cutoff, horizon_days - 1))
     grid = [(category, day) for category in categories for day in days]
     purchases = lake_rows.where(
         is_type(PURCHASE)
         & F.col("category").isin(*categories)
-        & F.col("event_date").between(day_literal(days[0]), day_literal(days[-1]))
+        & (F.col("event_date") <= day_literal(days[-1]))
+    )
+    counts = (
+        F.struct(F.lit(name).alias("category"), F.count_if(F.col("category") == name).alias("actual"))
+        for name in categories
     )
     daily = add_up(
         ["category", "event_date"],
-        purchases.select("category", "event_date", F.lit(1).alias("actual")),
+        purchases.groupBy("event_date").agg(F.array(*counts).alias("counts")).select("event_date", F.inline("counts")),
         small_frame(lake_rows.sparkSession, grid, category="string", event_date="date"),
     )
     past = F.col("event_date") < day_literal(cutoff)
@@ -44,12 +52,16 @@ def category_demand(
     known = daily.withColumn("sold", F.when(past, F.col("actual"))).withColumn(
         "shop_sold", F.nullif(F.sum("sold").over(Window.partitionBy("event_date")), F.lit(0))
     )
-    usual = F.coalesce(F.median("shop_sold").over(weekday), F.median("shop_sold").over(category))
+    shop_sold = F.col("shop_sold").cast("double")
+    typical = ratio(F.sum(shop_sold * shop_sold).over(category), F.sum(shop_sold).over(category))
+    known = known.withColumn("traded", F.when(shop_sold >= _TRADING_SHARE * typical, shop_sold))
+    usual = F.coalesce(F.median("traded").over(weekday), F.median("traded").over(category))
+    recent = F.when(F.col("event_date") >= day_literal(days[0]), F.col("sold"))
     share = ratio(F.sum("sold").over(category), F.sum("shop_sold").over(category))
     return known.select(
         "category",
         "event_date",
         "actual",
-        (F.sum("sold").over(category) / history_days).alias("baseline"),
+        (F.sum(recent).over(category) / baseline_days).alias("baseline"),
         F.coalesce(usual * share, F.lit(0.0)).alias("forecast"),
     ).where(~past)

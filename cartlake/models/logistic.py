@@ -1,5 +1,6 @@
 """Logistic regression whose result is a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,9 +13,11 @@ from cartlake.sources.scratch import cached
 _PENALTY = 1e-4
 _FEATURE_DECIMALS = 2
 
+log = logging.getLogger(__name__)
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: str) -> Column | None:
-    """Learn the chance that `label` is true. Returns None unless the examples show both outcomes.
+    """Learn the chance that `label` is true. Warns and returns None unless the examples show both outcomes.
 
     Examples with the same features, to two decimals, are counted together first. All of them still weigh in,
     but the optimiser passes over a table that hardly grows with the data.
@@ -23,6 +26,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str)
     weighted = examples.groupBy(point.alias("point"), F.col(label).cast("double").alias("label")).count()
     with cached(weighted.hint("rebalance")) as training:
         if training.select("label").distinct().count() < 2:
+            log.warning("the examples do not show both outcomes of %r, so a fixed formula scores instead", label)
             return None
         regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4, family="binomial")
         model = regression.fit(training.withColumn("features", array_to_vector("point")))

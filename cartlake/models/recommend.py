@@ -1,10 +1,12 @@
-"""Product recommendations: gather a few candidates per user, then rank them with a learned model.
+"""Product recommendations: each user's best products under a learned model, without scoring the whole catalogue.
 
-The candidates are what the user has looked at and the most popular products, so no user is compared with the whole
-catalogue. The model weighs a product's popularity, the user's interest in it and their taste for its category. It
-is trained by recommending from an older history and checking against the week that followed.
+The model weighs a product's popularity, the user's interest in it and their taste for its category. It is trained by
+recommending from an older history and checking against the week that followed. The column `trial` tells the two
+histories apart.
 
-Both histories go through one plan, told apart by the column `trial`.
+Among the products of one category that a user has not met, only popularity differs, and the same holds across all
+the categories that the user has never touched. So scoring the user's own products and a few leaders of each of those
+groups gives exactly the list that scoring every product would, whatever the signs of the weights.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from cartlake.schema import PURCHASE
 from cartlake.sources.scratch import materialize
 
 TRIAL_DAYS = 7
+TRAINING_PRODUCTS = 20
 
 _USER = ["trial", "user_id"]
 _PRODUCT = ["trial", "product_id"]
@@ -27,20 +30,46 @@ _HEAD_RANKS = 1024
 _TIED_PRODUCTS_BITS = 16
 
 
-def recommend_products(lake_rows: DataFrame, cutoff: Day, limit: int = 10) -> DataFrame:
-    """For each user known before `cutoff`, the best `limit` known products that they have not bought."""
+def recommend_products(
+    lake_rows: DataFrame, cutoff: Day, limit: int = 10, training_products: int = TRAINING_PRODUCTS
+) -> DataFrame:
+    """For each user known before `cutoff`, the best `limit` known products that they have not bought.
+
+    The model is fitted on a bounded sample per user: the products they have met, and the most popular ones down to
+    `training_products` more than they have bought.
+    """
     rows = lake_rows.where(present("user_id", "product_id") & (F.col("event_date") < day_literal(cutoff)))
     contacts = materialize(_contacts(rows, shift_day(cutoff, -TRIAL_DAYS)))
     history = contacts.where(F.col("interest") > 0)
     catalogue = materialize(_catalogue(rows, history))
-    candidates = materialize(_candidates(contacts, history, catalogue, limit))
+    known = history.join(catalogue, _PRODUCT)
+    tastes = known.groupBy(*_USER, "category").agg(
+        F.count("*").alias("in_category"), F.count_if("bought").alias("buys")
+    )
+    tastes = materialize(tastes)
+    users = tastes.groupBy(*_USER).agg(
+        F.sum("in_category").alias("breadth"), F.count("*").alias("categories"), F.sum("buys").alias("purchases")
+    )
+
+    def described(trial: bool, *offers: DataFrame) -> DataFrame:
+        return _described(stack(known, *offers).where(F.col("trial") == trial), users, tastes)
 
+    popular = _ranked(catalogue.where("trial"), ["trial"], F.col("audience"))
+    examples = _leaders(users, F.col("purchases") + training_products, popular, ["trial"])
     popularity, interest = F.log("audience"), F.log1p("interest")
     features = [popularity, interest, F.col("taste"), F.log("breadth")]
-    learned = fit_probability(candidates.where("trial"), features, "wanted")
+    learned = fit_probability(described(True, examples, contacts.where("wanted")), features, "wanted")
     score = popularity + interest if learned is None else learned
-    scored = candidates.where(~F.col("trial")).withColumn("score", score)
-    best = top_rows(scored, ["user_id"], [F.desc("score"), "product_id"], limit)
+
+    unmet = catalogue.where("NOT trial").withColumns({"interest": F.lit(0), "taste": F.lit(0.0), "breadth": F.lit(1)})
+    in_category = _ranked(unmet, ["trial", "category"], score)
+    across = _ranked(in_category.where(F.col("rank") <= limit).drop("rank"), ["trial"], score)
+    candidates = described(
+        False,
+        _leaders(tastes, F.col("in_category") + limit, in_category, ["trial", "category"]),
+        _leaders(users, (F.col("categories") + 1) * limit, across, ["trial"]),
+    )
+    best = top_rows(candidates.withColumn("score", score), ["user_id"], [F.desc("score"), "product_id"], limit)
     return best.select("user_id", "place", "product_id", "score")
 
 
@@ -61,27 +90,43 @@ def _contacts(rows: DataFrame, trial_cutoff: Day) -> DataFrame:
 
 
 def _catalogue(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Each known product with its usual `category`, its `audience` of distinct users and its `rank` by that.
+    """Each known product with its usual `category` and its `audience` of distinct users.
 
     A category only has to be told from the others, and as a number it spares the later aggregates a sort.
     """
     mentions = rows.groupBy("product_id", F.xxhash64("category").alias("category")).count()
     categories = mentions.groupBy("product_id").agg(F.max(F.struct("count", "category"))["category"].alias("category"))
-    products = history.groupBy(*_PRODUCT).agg(F.count("*").alias("audience"), (-F.count("*")).alias("obscurity"))
+    return history.groupBy(*_PRODUCT).agg(F.count("*").alias("audience")).join(categories, "product_id")
+
+
+def _ranked(products: DataFrame, keys: list[str], appeal: Column) -> DataFrame:
+    """The products with their `rank` by falling `appeal` among those with the same `keys`."""
     piece = F.struct("obscurity", F.shiftright("product_id", _TIED_PRODUCTS_BITS))
-    ranked = with_running(products, ["trial"], ["obscurity", "product_id"], piece, rank=Running(F.sum, F.lit(1)))
-    return ranked.drop("obscurity").join(categories, "product_id")
+    ordered = products.withColumn("obscurity", -appeal)
+    return materialize(with_running(ordered, keys, ["obscurity", "product_id"], piece, rank=Running(F.sum, F.lit(1))))
 
 
-def _candidates(contacts: DataFrame, history: DataFrame, catalogue: DataFrame, limit: int) -> DataFrame:
-    known = history.join(catalogue, _PRODUCT)
-    users = history.groupBy(*_USER).agg(
-        F.count("*").alias("breadth"), (count_where(F.col("bought")) + 2 * limit).alias("depth")
+def _leaders(askers: DataFrame, depth: Column, ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """For each asking user, the first `depth` ranked products with the same `keys`.
+
+    Everybody asks for the first ranks, so those are stored apart, where Spark can see if they are few enough to
+    broadcast. The few users who reach further down go through an ordinary join.
+    """
+    rank, block = F.col("rank"), F.col("block")
+    asked = askers.withColumn("block", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_HEAD_RANKS)))).select(
+        "user_id", *keys, F.explode(F.sequence(block + 1, F.least(depth, block + _HEAD_RANKS))).alias("rank")
     )
-    tastes = known.groupBy(*_USER, "category").agg(F.count("*").alias("in_category"))
+    head, tail = rank <= _HEAD_RANKS, rank > _HEAD_RANKS
+    return stack(
+        asked.where(head).join(materialize(ranked.where(head)), [*keys, "rank"]),
+        asked.where(tail).join(ranked.where(tail), [*keys, "rank"]),
+    )
+
+
+def _described(offers: DataFrame, users: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The model's inputs for each distinct user and known product among `offers` that the user has not bought."""
     return (
-        stack(known, _popular(users, catalogue), contacts.where("wanted"))
-        .groupBy(*_USER, "product_id")
+        offers.groupBy(*_USER, "product_id")
         .agg(*(F.max(name).alias(name) for name in ("interest", "bought", "wanted", "audience", "category")))
         .fillna({"interest": 0, "bought": False, "wanted": False})
         .where(present("audience") & ~F.col("bought"))
@@ -90,20 +135,3 @@ def _candidates(contacts: DataFrame, history: DataFrame, catalogue: DataFrame, l
         .withColumn("taste", F.coalesce(ratio("in_category", "breadth"), F.lit(0.0)))
         .select(*_USER, "product_id", "audience", "interest", "taste", "breadth", "wanted")
     )
-
-
-def _popular(users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each user's `depth` most popular products: enough to leave a choice after those they bought.
-
-    Everybody asks for the first ranks, so that fixed number of products is broadcast. The few users who bought
-    even more reach further down through an ordinary join.
-    """
-    rank, block = F.col("rank"), F.col("block")
-    asked = users.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_HEAD_RANKS)))).select(
-        *_USER, F.explode(F.sequence(block + 1, F.least("depth", block + _HEAD_RANKS))).alias("rank")
-    )
-    head, tail = rank <= _HEAD_RANKS, rank > _HEAD_RANKS
-    return stack(
-        asked.where(head).join(F.broadcast(catalogue.where(head)), ["trial", "rank"]),
-        asked.where(tail).join(catalogue.where(tail), ["trial", "rank"]),
-    )

@@ -1,5 +1,6 @@
 """Segments of users by how much they browse, buy and return."""
 
+import logging
 from functools import reduce
 from operator import add
 
@@ -15,6 +16,8 @@ from cartlake.sources.scratch import materialize
 
 MEASURES = (*FUNNEL_STEPS, "active_days")
 
+log = logging.getLogger(__name__)
+
 
 def user_segments(lake_rows: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Cluster the users by k-means on the standardised logarithms of their `MEASURES`.
@@ -34,7 +37,10 @@ def user_segments(lake_rows: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         return users.withColumn("segment", F.lit(0))
     axes = _standardised(users)
     clustering = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=5e-3)
-    centres = clustering.fit(points.select(array_to_vector(F.array(*axes)).alias("features"), "count")).clusterCenters()
+    model = clustering.fit(points.select(array_to_vector(F.array(*axes)).alias("features"), "count"))
+    if model.summary.numIter >= clustering.getMaxIter():
+        log.warning("k-means stopped after %d passes; its centres may not have settled", model.summary.numIter)
+    centres = model.clusterCenters()
     distances = F.array(
         *(reduce(add, (F.pow(axis - float(value), 2) for axis, value in zip(axes, centre))) for centre in centres)
     )

@@ -1,19 +1,21 @@
 """The models score the right rows, know nothing of the future, and hold up against simple rules on held-out days."""
 
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.common_sql import FUNNEL, actions
 from cartlake.models import forecast, propensity, queries, recommend
 from cartlake.models.queries import CUTOFF
 from cartlake.schema import CATEGORIES
 from cartlake.sources.tables import Export
-from tests.support import assert_matches_sql, assert_same_rows, checks, on, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, checks, event, frame, on, rows_of, sql_rows
 
 LATER_CARTS = f"""
 SELECT
@@ -179,3 +181,35 @@ def test_predictions_stay_the_same_without_the_future(spark, answer, export, mod
     informed = {row[:-1]: row[-1] for row in rows_of(answer.drop_columns(outcome))}
     predictions = {row[:-1]: row[-1] for row in rows_of(blind.drop(outcome))}
     assert predictions and predictions == pytest.approx({key: informed[key] for key in predictions}, rel=1e-6)
+
+
+@pytest.mark.parametrize("weights", [(1, 1, 9, 1), (-1, -1, -9, 0)])
+def test_recommendations_equal_scoring_every_product(spark, monkeypatch, weights):
+    def fixed_model(examples, features, label):
+        return F.round(sum(feature * weight for feature, weight in zip(features, weights)), 9)
+
+    monkeypatch.setattr(recommend, "fit_probability", fixed_model)
+    draw = random.Random(8)
+    visits = [(draw.randrange(60), int(120 * draw.random() ** 2), draw.random() < 0.3) for _ in range(400)]
+    kinds = {True: "purchase", False: "view"}
+    rows = [event(user_id=u, product_id=p, category=str(p // 20), event_type=kinds[buys]) for u, p, buys in visits]
+    interest = Counter(visit[:2] for visit in visits)
+    audience, expected = Counter(product for _, product in interest), []
+    for user in {user for user, _ in interest}:
+        met = [product // 20 for visitor, product in interest if visitor == user]
+        features = {
+            p: (math.log(size), math.log1p(interest[user, p]), met.count(p // 20) / len(met), math.log(len(met)))
+            for p, size in audience.items()
+            if (user, p, True) not in visits
+        }
+        best = sorted(features, key=lambda product: (-round(np.dot(features[product], weights), 9), product))
+        expected += [(user, place, product) for place, product in enumerate(best[:10], 1)]
+    assert_same_rows(recommend.recommend_products(frame(spark, rows), "2026-10-06").drop("score"), expected)
+
+
+def test_the_forecast_learns_from_weeks_before_those_of_the_plain_mean(spark):
+    sales = [
+        event(event_type="purchase", event_ts=at(days=-age)) for age in range(1, 71) for _ in range(2 + (age > 24))
+    ]
+    found = forecast.category_demand(frame(spark, sales), "2026-10-05", categories=["books"])
+    assert rows_of(found.select("baseline", "forecast")) == [(2.0, 3.0)] * 7
