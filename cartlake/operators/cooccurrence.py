@@ -10,16 +10,22 @@ A partner that an item meets in giants only can be among its best k only if it i
 count. Items with equal masks tie on it, so the k + 1 smallest of each mask are all that have to be compared.
 """
 
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.idsets import WORD_BITS, bit_of, holds, united
+from cartlake.operators.idsets import WORD_BITS, bit_of, united
 from cartlake.operators.skew import HotKeys, find_hot_keys
 from cartlake.operators.totals import stack, top_rows
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_measuring
 
 GIANT_BASKET = 128
 
+_BLOCK_ITEMS = 2048
+
 
 def top_partners(members: DataFrame, limit: int, min_shared: int, giant_size: int = GIANT_BASKET) -> DataFrame:
     """The `limit` best partners of each item among those that share at least `min_shared` baskets with it.
@@ -66,29 +72,32 @@ def _meetings(members: DataFrame, items: DataFrame, min_shared: int, wide: HotKe
 
 
 def _best_in_giants(items: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """Each item with its best partners by the giants alone."""
-    held = items.where(F.bit_count("mask") >= min_shared).select("item", F.col("mask").alias("item_mask"))
-    smallest = top_rows(held, ["item_mask"], ["item"], limit + 1)
-    masks = smallest.where("place = 1").select("item_mask", F.explode(_telling_giants(min_shared)).alias("giant"))
-    overlapping = masks.join(masks.toDF("partner_mask", "giant"), "giant").where(
-        (F.call_function("shiftrightunsigned", _common_mask(), F.col("giant")) == 1)
-        & (_giants_in_common() >= min_shared)
-    )
-    rivals = overlapping.join(smallest.selectExpr("item AS partner", "item_mask AS partner_mask"), "partner_mask")
-    best = top_rows(rivals, ["item_mask"], [_giants_in_common().desc(), "partner"], limit + 1)
-    return held.join(best, "item_mask").where("item != partner").select("item", "partner")
-
+    """Each item with its best partners by the giants alone.
 
-def _telling_giants(min_shared: int) -> Column:
-    """A mask's giants without its `min_shared - 1` largest. Masks with enough in common still meet in the rest."""
-    numbers = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
-    holders = F.filter(numbers, lambda giant: holds("item_mask", giant))
-    return F.slice(holders, min_shared, WORD_BITS)
-
-
-def _common_mask() -> Column:
-    return F.col("item_mask").bitwiseAND(F.col("partner_mask"))
+    The distinct masks are cut into blocks. A task compares two blocks with array operations, and hands on only the
+    best few of each mask, so pairs of masks never become rows.
+    """
+    held = items.where(F.bit_count("mask") >= min_shared).select("item", "mask")
+    smallest, found = materialize_measuring(top_rows(held, ["mask"], ["item"], limit + 1), items=F.count("*"))
+    blocks = max(ceil((found["items"] or 0) / _BLOCK_ITEMS), 1)
+    blocked = smallest.withColumn("own", F.pmod(F.xxhash64("mask"), F.lit(blocks)))
+    tiled = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asking = tiled.where("place = 1").selectExpr("own AS left", "other AS right", "true AS asks", "item", "mask")
+    offered = tiled.selectExpr("other AS left", "own AS right", "false AS asks", "item", "mask")
+
+    def best_of_tile(tile: pa.Table) -> pa.Table:
+        asks, item, mask = (tile.sort_by("item")[name].to_numpy() for name in ("asks", "item", "mask"))
+        shared = np.bitwise_count((mask[asks, None] & mask[~asks]).view(np.uint64))
+        best = np.argsort(~shared, axis=1, kind="stable")[:, : limit + 1]
+        counts = np.take_along_axis(shared, best, axis=1).ravel().astype(np.int32)
+        columns = {"mask": np.repeat(mask[asks], best.shape[1]), "partner": item[~asks][best].ravel(), "shared": counts}
+        return pa.table(columns).filter(counts >= min_shared)
+
+    tiles = stack(asking, offered).repartition(2 * blocks, "left", "right").groupBy("left", "right")
+    rivals = tiles.applyInArrow(best_of_tile, "mask bigint, partner bigint, shared int")
+    best = top_rows(rivals, ["mask"], [F.desc("shared"), "partner"], limit + 1)
+    return held.join(best, "mask").where("item != partner").select("item", "partner")
 
 
 def _giants_in_common() -> Column:
-    return F.bit_count(_common_mask())
+    return F.bit_count(F.col("item_mask").bitwiseAND(F.col("partner_mask")))

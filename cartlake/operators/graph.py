@@ -18,6 +18,9 @@ from cartlake.sources.scratch import materialize, materialize_measuring
 HUB_EDGES = 200_000
 
 _STEPS_PER_SAVE = 8
+_PATIENCE_STEPS = 48
+# A node is caught if it draws nearly all its value through a few strong edges.
+_STRONG_WEIGHT, _CAUGHT_WEIGHT = 1 / 16, 0.8
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -42,7 +45,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
         values = saved.withColumn("value", followed + jump)
 
 
-def propagate(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+def propagate(
+    nodes: DataFrame, edges: DataFrame, tolerance: float, patience: int | None = _PATIENCE_STEPS
+) -> DataFrame:
     """Solve value(node) = base(node) + the sum of weight * value(source) over the edges into the node.
 
     `nodes` has each `node` with a `base` that is not negative, and the solution must be finite. Each returned `value`
@@ -51,6 +56,9 @@ def propagate(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame
     Step k adds the walks of length k, so values only grow. If no value grew by more than a share g between
     steps k and 2k, the values of step k lack at most g of their limits, and those of step 2k at most g squared.
     That bound holds for every single node, however small its value.
+
+    A loop that keeps most of what enters it would need as many steps as it is walked. If `patience` steps do not
+    suffice, such loops are solved by substitution, and the steps start again on the equivalent equations.
     """
     step = _stepper(nodes, edges)
     saved = [nodes.selectExpr("node", "0D AS value")]
@@ -63,6 +71,8 @@ def propagate(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame
         values, found = materialize_measuring(values.join(halfway, "node"), growing=count_where(growing))
         if not found["growing"]:
             return values.select("node", "value")
+        if patience is not None and len(saved) * _STEPS_PER_SAVE >= patience:
+            return propagate(*_without_tight_loops(nodes, edges), tolerance, patience=None)
         saved.append(values)
 
 
@@ -88,6 +98,34 @@ def follow_links(links: DataFrame) -> DataFrame:
             return state.select("node", "label")
 
 
+def _without_tight_loops(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges with the same solution, in which no loop of strong edges runs through caught nodes only.
+
+    Each pass replaces about half of the edges on such loops by the equations of their sources, and solves for a node
+    wherever it then depends on itself. A cycle of any length is gone after logarithmically many passes. Nothing is
+    subtracted but a node's own share from 1, so no weight turns negative and zeros stay exact.
+    """
+    terms = materialize(stack(edges.select("source", "node", "weight"), nodes.selectExpr("node", "base AS weight")))
+    for seed in count():
+        strong = terms.where(F.col("source").isNotNull() & (F.col("weight") >= _STRONG_WEIGHT))
+        caught = strong.groupBy("node").agg(F.sum("weight").alias("kept")).where(F.col("kept") >= _CAUGHT_WEIGHT)
+        inner = strong.join(caught, "node", "left_semi").join(
+            caught.selectExpr("node AS source"), "source", "left_semi"
+        )
+        looping = inner.join(inner.selectExpr("source AS node"), "node", "left_semi")
+        looping, found = materialize_measuring(looping, edges=F.count("*"))
+        if not found["edges"]:
+            return terms.where("source IS NULL").selectExpr("node", "weight AS base"), terms.where("source IS NOT NULL")
+        chosen = looping.where(F.xxhash64("source", F.lit(seed)) <= F.xxhash64("node", F.lit(seed)))
+        behind = terms.selectExpr("node AS source", "source AS further", "weight AS factor")
+        inserted = chosen.join(behind, "source").selectExpr("node", "further AS source", "weight * factor AS weight")
+        terms = stack(terms.join(chosen, ["source", "node"], "left_anti"), inserted)
+        terms = materialize(terms.groupBy("node", "source").agg(F.sum("weight").alias("weight")))
+        own = terms.where("source = node").selectExpr("node", "weight AS own")
+        others = terms.where("NOT source <=> node").join(own, "node", "left")
+        terms = materialize(others.selectExpr("source", "node", "weight / (1 - coalesce(own, 0)) AS weight"))
+
+
 def _stepper(nodes: DataFrame, edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function from each node's `value` to that value, the node's `base` and its weighted `inflow`.
 

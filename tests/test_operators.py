@@ -98,3 +98,35 @@ def test_salting_a_hub_does_not_change_the_solution(spark, monkeypatch):
     )
     exact = np.linalg.solve(np.eye(30) - weights, np.arange(30))
     assert dict(rows_of(found)) == pytest.approx(dict(enumerate(exact)), rel=1e-6)
+
+
+@pytest.mark.parametrize("buyers", [64, 200])
+def test_top_partners_with_many_large_baskets_equal_a_matrix_product(spark, buyers, monkeypatch):
+    monkeypatch.setattr("cartlake.operators.cooccurrence._BLOCK_ITEMS", 50)
+    holds = np.random.default_rng(buyers).random((buyers, 160)) < 0.25
+    shared = holds.T.astype(int) @ holds
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    expected = [(item, at + 1, other, shared[item, other]) for (item, at), other in np.ndenumerate(best)]
+    found = top_partners(small_frame(spark, np.argwhere(holds).tolist(), basket="bigint", item="bigint"), 5, 2, 10)
+    assert_same_rows(found.select("item", "place", "partner", "shared"), expected)
+
+
+def test_loops_that_are_walked_ten_thousand_times_take_few_steps(spark, monkeypatch):
+    stepper, steps = graph._stepper, []
+
+    def counting_stepper(*equations):
+        step = stepper(*equations)
+        return lambda values: steps.append(1) or step(values)
+
+    monkeypatch.setattr(graph, "_stepper", counting_stepper)
+    cycles = {(0, 1): 1e-4, (2, 3, 4, 5, 6, 7): 0.5e-4, (8, 9): 0.0}
+    nodes = [(node, base * (node == cycle[0])) for cycle, base in cycles.items() for node in cycle]
+    edges = [(cycle[at - 1], node, 1.0 if at else 0.9999) for cycle in cycles for at, node in enumerate(cycle)]
+    found = graph.propagate(
+        small_frame(spark, nodes, node="bigint", base="double"),
+        small_frame(spark, edges, source="bigint", node="bigint", weight="double"),
+        1e-4,
+    )
+    assert [value for _, value in sorted(rows_of(found))] == pytest.approx([1] * 2 + [0.5] * 6 + [0] * 2, 1e-4, 0)
+    assert len(steps) <= 80
