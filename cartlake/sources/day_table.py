@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 from uuid import uuid4
@@ -22,8 +23,12 @@ _FOLDER_PREFIX = "event_date="
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SINK_LOG = "_spark_metadata"
 _STAGING = "_staging"
+_CLAIM = "_CLAIM"
+_REVOKED = "_REVOKED"
 _READY = "_READY"
+_CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
+_FILE_THREADS = 16
 
 # Event ids hardly repeat, so Parquet would build a dictionary for each file only to give it up.
 _PARQUET_OPTIONS = {"parquet.enable.dictionary#event_id": "false"}
@@ -78,8 +83,9 @@ class DayTable:
         if unfinished is None:
             return self._scan(wanted)
         stage, rewritten = unfinished
-        untouched = (set(self.days()) if wanted is None else wanted) - rewritten
-        return self._scan(untouched).unionByName(stage._scan(wanted))
+        outdated = set() if (stage.root / _CLEARED).exists() else rewritten
+        current = (set(self.days()) if wanted is None else wanted) - outdated
+        return self._scan(current).unionByName(stage._scan(wanted))
 
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows to their days."""
@@ -91,7 +97,7 @@ class DayTable:
 
         Followed by `move_in`, this adds the rows exactly once, however often the two break off and are repeated.
         """
-        self.prepare_to_write()
+        self._create()
         stage = self._stage(f"append-{token}")
         if not (stage.root.create() / _READY).exists():
             stage._write(rows, arranged, overwrite="static")
@@ -99,19 +105,24 @@ class DayTable:
         return stage
 
     def move_in(self, stage: DayTable) -> None:
-        """Move the files that are still in `stage` to their days."""
-        for day in stage.days():
-            source, target = stage._folder(day), self._folder(day)
-            if not target.exists():
-                source.move_to(target)
-                continue
-            for name in source.data_files():
-                (source / name).move_to(target / name)
+        """Move the files that are still in `stage` to their days.
+
+        A rewrite of those days that is still being prepared loses its claim and replaces nothing. If it is already
+        being published, the batch is refused and stays staged.
+        """
+        days = set(stage.days())
+        for name in (self.root / _STAGING).names("rewrite-"):
+            claim, ready, revoked = (self.root / _STAGING / name / marker for marker in (_CLAIM, _READY, _REVOKED))
+            if claim.exists() and days.intersection(json.loads(claim.read_text())):
+                claim.move_to(revoked)
+            elif ready.exists() and days.intersection(json.loads(ready.read_text())):
+                raise ConcurrentWrite(f"days of {self.path} are being rewritten; let that job finish, or run it again")
+        self._move_files(stage)
 
     def replace_days(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the days that occur in `rows`, which must come from elsewhere. No rows replace nothing."""
         self.prepare_to_write()
-        self._overwrite(rows, arranged)
+        self._write(rows, arranged, overwrite="dynamic")
 
     def clear_days(self, days: Iterable[Day | None]) -> None:
         """Leave the given days without rows."""
@@ -127,32 +138,33 @@ class DayTable:
     ) -> None:
         """Replace the rows of `days` with `change` of those same rows, which must stay within `days`.
 
-        The old rows are the only source of the new, so an overwrite that broke off could lose them. The new
-        rows are therefore staged, checked by `verify` and marked as ready. From then on readers take these
-        days from the stage, and whichever write comes next finishes an interrupted overwrite.
+        The old rows are the only source of the new, so an overwrite that broke off could lose them. The days are
+        therefore claimed, and the new rows staged and checked by `verify`. If the claim still stands, it becomes the
+        mark that they are ready. From then on readers take these days from the stage, the staged files themselves
+        move in, and the next batch job that writes finishes an interrupted move.
         """
         self.prepare_to_write()
         if not days:
             return
-        files_read = [self._folder(day).data_files() for day in days]
         stage = self._stage(f"rewrite-{uuid4().hex}")
-        stage.root.create()
+        stage.root.create().write_text(_CLAIM, json.dumps(list(days)))
         try:
+            files_read = [self._folder(day).data_files() for day in days]
             stage._write(change(self._scan(set(days))), arranged)
             if verify:
                 verify(stage._scan(None))
-            if files_read != [self._folder(day).data_files() for day in days]:
+            disturbed = (stage.root / _REVOKED).exists() or self._is_receiving(days)
+            if disturbed or files_read != [self._folder(day).data_files() for day in days]:
                 raise ConcurrentWrite(f"{self.path} was written to during the rewrite; nothing was replaced")
+            (stage.root / _CLAIM).move_to(stage.root / _READY)
         except Exception:
             stage.root.discard()
             raise
-        stage.root.write_text(_READY, json.dumps(list(days)))
         self._publish(stage, set(days))
 
     def prepare_to_write(self) -> None:
         """Create the table if it is absent, and finish a rewrite that broke off."""
-        if (self.root.create() / _FILE_SINK_LOG).exists():
-            raise LayoutError(f"{self.path} belongs to a Spark file sink and is read-only; copy it to a new table")
+        self._create()
         if unfinished := self._unfinished_rewrite():
             self._publish(*unfinished)
 
@@ -181,16 +193,41 @@ class DayTable:
         with preferring(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.path, mode="overwrite" if overwrite else "append")
 
-    def _overwrite(self, rows: DataFrame, arranged: bool) -> None:
-        self._write(rows, arranged, overwrite="dynamic")
-
     def _clear(self, days: Iterable[Day | None]) -> None:
-        for day in set(days).intersection(self.days()):
-            no_rows(self.spark, self.schema).drop("event_date").write.mode("overwrite").parquet(self._folder(day).path)
+        """Overwrite these days with nothing. A partitioned write of no rows leaves no data file."""
+
+        def clear(day: Day | None) -> None:
+            writer = nothing.write.partitionBy("event_date").option("partitionOverwriteMode", "static")
+            writer.parquet(self._folder(day).path, mode="overwrite")
+
+        nothing = no_rows(self.spark, self.schema)
+        _in_parallel(clear, set(days).intersection(self.days()))
+
+    def _move_files(self, stage: DayTable) -> None:
+        moves = []
+        for day in stage.days():
+            source, target = stage._folder(day), self._folder(day)
+            whole_day = not target.exists()
+            moves += [(source, target)] if whole_day else [
+                (source / name, target / name) for name in source.data_files()
+            ]
+        _in_parallel(lambda move: move[0].move_to(move[1]), moves)
+
+    def _is_receiving(self, days: Collection[Day | None]) -> bool:
+        """Whether a staged batch still has files to move into one of these days."""
+        stages = map(self._stage, (self.root / _STAGING).names("append-"))
+        ready = [stage for stage in stages if (stage.root / _READY).exists()]
+        return any(stage._folder(day).data_files() for stage in ready for day in stage.days() if day in days)
+
+    def _create(self) -> None:
+        if (self.root.create() / _FILE_SINK_LOG).exists():
+            raise LayoutError(f"{self.path} belongs to a Spark file sink and is read-only; copy it to a new table")
 
     def _publish(self, stage: DayTable, days: set[Day | None]) -> None:
-        self._overwrite(stage._scan(None), arranged=True)
-        self._clear(days.difference(stage.days()))
+        if not (stage.root / _CLEARED).exists():
+            self._clear(days)
+            stage.root.write_text(_CLEARED)
+        self._move_files(stage)
         (stage.root / _READY).move_to(stage.root / _PUBLISHED)
         stage.root.discard()
 
@@ -206,3 +243,9 @@ class DayTable:
 
     def _folder(self, day: Day | None) -> Location:
         return self.root / f"{_FOLDER_PREFIX}{_UNDATED if day is None else day}"
+
+
+def _in_parallel(action: Callable, items: Collection) -> None:
+    """Storage answers slowly but to many at once. A failure is raised after the running actions have ended."""
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        list(pool.map(action, items))

@@ -53,13 +53,13 @@ def test_a_large_day_keeps_several_files(spark, lake):
     assert 1 < report["files_after"] <= 6
 
 
-@pytest.mark.parametrize("step", [(Location, "write_text"), (DayTable, "_overwrite"), (DayTable, "_clear")])
+@pytest.mark.parametrize("step", [(Location, "write_text"), (DayTable, "_clear"), (DayTable, "_move_files")])
 def test_an_interrupted_compaction_neither_loses_nor_doubles_rows(crowded_lake, monkeypatch, step):
     before = rows_of(crowded_lake.read())
     fail_on_call(monkeypatch, *step)
     with pytest.raises(OSError):
         maintenance.compact_files(crowded_lake)
-    if step[1] == "_overwrite":
+    if step[1] == "_clear":
         data_files(crowded_lake.path)[0].unlink()
     assert_same_rows(crowded_lake.read(), before)
     maintenance.compact_files(crowded_lake)
@@ -84,6 +84,49 @@ def test_a_rewrite_notices_rows_that_arrive_meanwhile(spark, crowded_lake):
     assert crowded_lake.read().count() == 13
 
 
+def test_a_compaction_that_breaks_off_between_two_files_is_read_whole(crowded_lake, monkeypatch):
+    before = rows_of(crowded_lake.read())
+    fail_on_call(monkeypatch, Location, "move_to", 2, when=lambda _, target: "event_date=" in target.path)
+    with pytest.raises(OSError):
+        maintenance.compact_files(crowded_lake)
+    assert_same_rows(crowded_lake.read(), before)
+    maintenance.compact_files(crowded_lake)
+    assert_same_rows(crowded_lake.read(), before)
+
+
+def test_a_rewrite_publishes_the_very_files_that_it_verified(crowded_lake):
+    def names(rows):
+        return [file.rpartition("/")[2] for file in rows.inputFiles()]
+
+    verified = []
+    crowded_lake.rewrite_days([DAY], lambda rows: rows, lambda staged: verified.extend(names(staged)))
+    assert verified and names(crowded_lake.read([DAY])) == verified
+
+
+def test_a_batch_that_arrives_while_a_rewrite_is_prepared_wins(spark, crowded_lake):
+    def arrive(_):
+        crowded_lake.move_in(crowded_lake.stage_once(frame(spark, [event()]), "batch"))
+
+    with pytest.raises(ConcurrentWrite):
+        crowded_lake.rewrite_days([DAY], lambda rows: rows, arrive)
+    assert crowded_lake.read().count() == 13
+
+
+def test_a_batch_that_arrives_while_a_rewrite_is_published_is_refused_and_kept(spark, crowded_lake, monkeypatch):
+    clear, staged = DayTable._clear, []
+
+    def arrive_first(table, days):
+        staged.append(table.stage_once(frame(spark, [event()]), "batch"))
+        with pytest.raises(ConcurrentWrite):
+            table.move_in(*staged)
+        clear(table, days)
+
+    monkeypatch.setattr(DayTable, "_clear", arrive_first)
+    maintenance.compact_files(crowded_lake)
+    crowded_lake.move_in(*staged)
+    assert crowded_lake.read().count() == 13
+
+
 def test_only_a_folder_made_by_the_same_object_is_discarded(spark, tmp_path):
     Location(spark, tmp_path).create().discard()
     Location(spark, tmp_path / "own").create().discard()
@@ -101,7 +144,7 @@ def test_a_folder_with_other_columns_is_no_lake(spark, tmp_path):
 def test_states_compact_in_stages_and_after_an_interruption(awkward, warehouse, monkeypatch):
     states = warehouse.states
     states.append(awkward.states())
-    fail_on_call(monkeypatch, DayTable, "_overwrite")
+    fail_on_call(monkeypatch, DayTable, "_move_files")
     with pytest.raises(OSError):
         maintenance.compact_states(states)
     states.append(awkward.states())
