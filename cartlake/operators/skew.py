@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 10_000
+# Up to this many keys are broadcast, as hashes of 8 bytes.
+MOST_BROADCAST_KEYS = 4_000_000
 
 # A key that is not among this many largest has less than that part of all rows.
 _MOST_HOT_KEYS = 10_000
@@ -55,5 +57,17 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_K
     return HotKeys(tuple(columns), tuple(row.key for row in largest))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `rows` whose key `columns` occur in `wanted`, and perhaps a few more.
+
+    If `wanted` is small, the others are dropped at the scan and never shuffled.
+    """
+    if wanted.count() > MOST_BROADCAST_KEYS:
+        return rows.join(wanted.select(*columns), list(columns), "left_semi")
+    alike = (F.col(name).cast(rows.schema[name].dataType) for name in columns)
+    hashes = F.broadcast(wanted.select(F.xxhash64(*alike).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*columns) == F.col("_wanted"), "left_semi")
+
+
 def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

@@ -1,8 +1,11 @@
 """Session settings, and running independent jobs side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,6 +33,9 @@ SETTINGS = JOB_SETTINGS | {
     "spark.ui.enabled": "false",
 }
 
+_preference_lock = Lock()
+_preference_holders: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Memory, connectors and storage credentials come from `spark-submit`."""
@@ -49,15 +55,25 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within this block, use `settings` wherever the session has no value of its own."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    """Within this block, use `settings` wherever the session has no value of its own.
+
+    Blocks may overlap in several threads. A setting stays until the last block that relies on it has ended.
+    """
+    with _preference_lock:
+        holders = _preference_holders.setdefault(spark, Counter())
+        held = [key for key in settings if holders[key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not holders[key]:
+                spark.conf.set(key, settings[key])
+        holders.update(held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _preference_lock:
+            holders.subtract(held)
+            for key in held:
+                if not holders[key]:
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -1,9 +1,15 @@
 """Pass each event id on only once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.streaming.runner import DEFAULT_TRIGGER, keeping_state, writer
+from cartlake.operators.layout import ROW_HASH, spread_days
+from cartlake.sources.day_table import by_day
+from cartlake.sources.lake import lake_table
+from cartlake.sources.scratch import cached
+from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, keeping_state, start_batches
+from cartlake.streaming.sinks import Appender
 
 
 def start_deduplication(
@@ -12,11 +18,19 @@ def start_deduplication(
     """Append the first row of every event id to the day folders at `path`.
 
     A repeat can come at any time and with any `event_ts`, so no watermark can tell when to forget an id. The ids
-    are kept on disk, and the checkpoint carries them across restarts.
+    are kept on disk, and the checkpoint carries them across restarts. Each batch is regrouped by day, so it adds few
+    files, and the folders are a plain lake that can be compacted.
     """
+    target = Appender(lake_table(events.sparkSession, path, events.schema))
+
+    def append(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            sizes = {day: found["count"] for day, found in by_day(rows.groupBy("event_date").count()).items()}
+            target.append(spread_days(rows.withColumn(ROW_HASH, F.xxhash64("event_id")), sizes), batch, arranged=True)
+
     firsts = _thin_out_repeats(events).dropDuplicates(["event_id"])
     with keeping_state(events.sparkSession):
-        return writer(firsts, checkpoint, trigger).format("parquet").partitionBy("event_date").start(str(path))
+        return start_batches(firsts, append, checkpoint, trigger)
 
 
 def _thin_out_repeats(events: DataFrame) -> DataFrame:

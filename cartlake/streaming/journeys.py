@@ -57,11 +57,8 @@ class UserSessions:
             return
         with cached(pieces):
             nearby = _near(pieces, "first_ts", 2 * self._gap, "session_start", "session_end")
-            known = (
-                self._sessions.read(before=batch.number, where=nearby)
-                .join(pieces, "user_id", "left_semi")
-                .withColumnsRenamed({"session_start": "first_ts", "session_end": "last_ts"})
-            )
+            known = self._sessions.read(before=batch.number, where=nearby, among=pieces.select("user_id"))
+            known = known.withColumnsRenamed({"session_start": "first_ts", "session_end": "last_ts"})
             placed = with_session_start(stack(pieces, known.withColumn("known", F.lit(True))), self._gap)
             swallowed = placed.where("known AND first_ts != session_start").selectExpr(
                 "user_id", "first_ts AS session_start", "last_ts AS session_end", f"true AS {REMOVED}"
@@ -93,7 +90,7 @@ class CartMatches:
         affected = self._sliced(fresh)
         if batch.number > 0:
             nearby = _near(fresh, "event_ts", slice_width(self._within) + self._within, "event_ts", "event_ts")
-            known = self._sliced(self._actions.read(where=nearby))
+            known = self._sliced(self._actions.read(where=nearby, among=fresh.select(*USER_PRODUCT)))
             affected = known.join(affected.select(*place).distinct(), place, "left_semi")
         latest_cart = F.max(time_of(CART)).over(Window.partitionBy(*place).orderBy("event_ts"))
         matches = (

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.functions.events import present
 from cartlake.functions.times import Day, on_days
 from cartlake.operators.messages import decode_events
+from cartlake.operators.totals import stack
 from cartlake.sources.day_table import by_day, days_of
 from cartlake.sources.scratch import cached
 from cartlake.streaming.runner import DEFAULT_TRIGGER, Batch, start_batches
@@ -34,6 +35,7 @@ class LateDays:
         self._missed = KeyedTable(spark, f"{path}/missed", missed, [*_EVENT, "batch_id"])
         self._days = KeyedTable(spark, f"{path}/days", days, ["event_date"])
         self._stored_events = stored_events
+        self._loaded_days: set[Day] = set()
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         events = decode_events(messages, ["event_id"], keep=["broker_ts"]).where(present("event_date"))
@@ -50,22 +52,27 @@ class LateDays:
         )
         with cached(arrived):
             counts = by_day(arrived.groupBy("event_date").agg(F.count("*").alias("ids")))
-            stored = self._stored_events(list(counts))
-            loaded_days = days_of(stored)
-            loaded = on_days(loaded_days)
-            missed = _not_stored(arrived.where(loaded), sum(counts[day].ids for day in loaded_days), stored)
+            if unknown := [day for day in counts if day not in self._loaded_days]:
+                self._loaded_days.update(days_of(self._stored_events(unknown)))
+            days = [day for day in counts if day in self._loaded_days]
+            loaded = on_days(days)
+            missed = _not_stored(arrived.where(loaded), sum(counts[day].ids for day in days), self._stored_events(days))
             self._missed.upsert(missed.withColumn("batch_id", F.lit(batch.number)), batch)
-        days = (
-            self._missed.read(where=loaded)
-            .groupBy("event_date")
-            .agg(
-                F.sum("messages").alias("missed_messages"),
-                F.count_distinct("event_id").alias("missed_events"),
-                F.min("first_arrival").alias("first_arrival"),
-                F.max("last_arrival").alias("last_arrival"),
-            )
+        missed = self._missed.changes(batch)
+        ids = missed.select(*_EVENT)
+        new_ids = ids.join(self._missed.read(batch.number, loaded, among=ids), _EVENT, "left_anti")
+        parts = stack(
+            self._days.read(batch.number, loaded),
+            missed.withColumnRenamed("messages", "missed_messages"),
+            new_ids.withColumn("missed_events", F.lit(1)),
         )
-        self._days.upsert(days, batch)
+        totals = parts.groupBy("event_date").agg(
+            F.sum("missed_messages").alias("missed_messages"),
+            F.sum("missed_events").alias("missed_events"),
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
+        self._days.upsert(totals, batch)
 
 
 def _not_stored(suspects: DataFrame, count: int, stored: DataFrame) -> DataFrame:
