@@ -10,7 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.errors import CountMismatch
+from cartlake.errors import CountMismatch, LayoutError
 from cartlake.functions.times import Day, day_range
 from cartlake.models import queries as model_queries
 from cartlake.operators.amplify import DEFAULT_MULTIPLIER
@@ -76,8 +76,9 @@ def generate(
 
 
 def publish(spark: SparkSession, *, outbox: str, topic: str) -> None:
-    """Send an outbox to the topic as JSON messages keyed by user."""
-    open_topic(spark, topic).publish(encode_events(spark.read.schema(OUTBOX_EVENTS).parquet(outbox)))
+    """Send an outbox to the topic as JSON messages keyed by user, and print how many were sent."""
+    messages = encode_events(spark.read.schema(OUTBOX_EVENTS).parquet(outbox))
+    _print_record({"messages": open_topic(spark, topic).publish(messages)})
 
 
 def snapshot(spark: SparkSession, *, topic: str, out: str) -> None:
@@ -180,7 +181,10 @@ def reload_stale(
     last_day: Day | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Reload the days whose row count is not what the lake would give now, which late events cause."""
+    """Reload the days whose row count is not what the lake would give now, which late events cause.
+
+    A day keeps the multiplier that it was loaded with; the one given here is for days that no load has written.
+    """
     days = _days(first_day, last_day)
     rows = LiveTables(spark, lake_path=lake, days=days).lake()
     _show_days(repair.reload_stale_days(rows, Warehouse.at(spark, warehouse, rows_per_file), multiplier, days))
@@ -194,6 +198,8 @@ def merge_late(
     If it breaks off, run it again and then repair-states, which finds a day that an event had already left.
     """
     target = Warehouse.at(spark, warehouse)
+    if amplified := sorted(day for day, multiplier in target.loads.multipliers().items() if multiplier > 1):
+        raise LayoutError(f"these days are amplified, so use reload-stale: {', '.join(amplified)}")
     rows = LiveTables(spark, lake_path=lake, days=_days(first_day, last_day)).lake()
     outcome, touched = repair.merge_late_events(rows, target.events)
     repair.rebuild_states(target.events.read(touched), target.states, touched)
@@ -214,7 +220,7 @@ def compact_states(
 
 
 def compact_lake(spark: SparkSession, *, lake: str, first_day: Day | None = None, last_day: Day | None = None) -> None:
-    """Rewrite the lake's many small files into few large ones. Pause the ingest meanwhile."""
+    """Rewrite the lake's many small files into few large ones. Leave out the days that still fill."""
     _show_days(maintenance.compact_lake(lake_table(spark, lake).existing(), _days(first_day, last_day)))
 
 

@@ -80,10 +80,10 @@ def backfill(
     last_day: str | date,
     multiplier: int = DEFAULT_MULTIPLIER,
 ) -> DataFrame:
-    """Load the days of a range that have no warehouse rows, and report on every day of the range."""
+    """Load the days of a range that have no warehouse rows or whose load broke off, and report on every day."""
     days = day_range(first_day, last_day)
     check_multiplier(multiplier)
-    status = dict.fromkeys(days_of(warehouse.events.read(days)), PRESENT)
+    status = dict.fromkeys(set(days_of(warehouse.events.read(days))) - warehouse.loads.unfinished(), PRESENT)
     missed = [day for day in days if day not in status]
     status |= {report.day: report.status for report in load_each_day(lake_rows, warehouse, missed, multiplier)}
     counts = ["lake_rows", "unloadable_rows", "raw_events", "agg_events"]

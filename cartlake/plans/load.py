@@ -133,9 +133,10 @@ def _replace_days(
     """Write both tables and read their totals back. The states come from the stored rows, not from the plan."""
     if not profiles:
         return {}
-    warehouse.events.replace_days(with_load_time(_amplified(lake_rows, profiles, multiplier)), arranged=True)
-    stored = warehouse.events.read(profiles)
-    warehouse.states.replace_days(build_states(stored))
+    with warehouse.loads.recording(profiles, multiplier):
+        warehouse.events.replace_days(with_load_time(_amplified(lake_rows, profiles, multiplier)), arranged=True)
+        stored = warehouse.events.read(profiles)
+        warehouse.states.replace_days(build_states(stored))
     return by_day(daily_totals(stored, warehouse.states.read(profiles)))
 
 

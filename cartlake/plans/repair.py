@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import CountMismatch
 from cartlake.functions.events import count_where, present
-from cartlake.functions.times import Day, on_days
+from cartlake.functions.times import Day, on_days, per_day
 from cartlake.operators.amplify import check_multiplier
 from cartlake.operators.conform import is_loadable, loadable_rows, with_load_time
 from cartlake.operators.layout import ROW_HASH, spread_days, with_row_hash
-from cartlake.operators.skew import find_hot_keys
+from cartlake.operators.skew import find_hot_keys, narrowed
 from cartlake.operators.states import build_states, event_words, finish_states
 from cartlake.operators.totals import add_up, stack
 from cartlake.plans.load import load_days
@@ -27,16 +27,22 @@ def reload_stale_days(
 ) -> DataFrame:
     """Reload the days whose row count is not what the lake would give, and show all days before and after.
 
-    Events keep arriving for days after their day was loaded, and only a reload brings them in. With `among`,
-    no other day is looked at.
+    Events keep arriving for days after their day was loaded, and only a reload brings them in. A day whose load
+    broke off is reloaded too. Each day keeps the multiplier of its last load; `multiplier` is for the days that no
+    load has written. With `among`, no other day is looked at.
     """
     check_multiplier(multiplier)
+    recorded = warehouse.loads.multipliers()
+    copies = F.coalesce(per_day(recorded), F.lit(multiplier)) if recorded else F.lit(multiplier)
     lake_rows = lake_rows if among is None else lake_rows.where(on_days(among))
-    due = lake_rows.where(is_loadable()).select("event_date", F.lit(multiplier).alias("due"))
+    due = lake_rows.where(is_loadable()).select("event_date", copies.alias("due"))
     before = materialize(add_up(["event_date"], _day_figures(warehouse.events.read(among), "_before"), due))
-    stale = (F.col("due") > 0) & (F.col("due") != F.col("rows_before"))
-    days = days_of(before.where(stale))
-    if short := [load for load in load_days(lake_rows, warehouse, days, multiplier) if load.stored != load.expected]:
+    stale = (F.col("due") > 0) & ((F.col("due") != F.col("rows_before")) | on_days(warehouse.loads.unfinished()))
+    days = {day: recorded.get(day, multiplier) for day in days_of(before.where(stale))}
+    loads = []
+    for own in set(days.values()):
+        loads += load_days(lake_rows, warehouse, [day for day in days if days[day] == own], own)
+    if short := [load for load in loads if load.stored != load.expected]:
         raise CountMismatch(f"reloaded days do not hold what was written: {short}")
     figures = ("rows", "dau", "revenue")
     untouched = {f"{name}_after": F.when(~stale, F.col(f"{name}_before")) for name in figures}
@@ -118,7 +124,7 @@ def _winners(lake_rows: DataFrame, stored_events: DataFrame) -> DataFrame:
     offers = loadable_rows(lake_rows).select("event_id", F.struct(*COORDINATES, content.alias("event")).alias("offer"))
     latest = F.max("offer")["event"]
     return (
-        stack(offers, stored_events.select("event_id", content.alias("stored")))
+        stack(offers, narrowed(stored_events, offers, ["event_id"]).select("event_id", content.alias("stored")))
         .groupBy("event_id")
         .agg(
             latest.alias("event"),

@@ -109,7 +109,7 @@ def stale_day_report(spark: SparkSession, data: Data) -> DataFrame:
     Tells a late event from a missed load or a doubled insert, and so which days to reload.
     """
     source = tables(spark, data)
-    return reconciliation.stale_day_report(source.lake(), source.warehouse())
+    return reconciliation.stale_day_report(source.lake(), source.warehouse(), source.multipliers())
 
 
 def event_mix_check(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,21 +1,22 @@
 """Do the stages agree? The lake against the warehouse, and the warehouse against its aggregate states."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.events import FUNNEL_STEPS, count_where, funnel_counts, is_type, purchase_revenue
+from cartlake.functions.events import FUNNEL_STEPS, count_where, funnel_counts, is_type, present, purchase_revenue
 from cartlake.functions.numbers import ratio
-from cartlake.functions.times import utc_date
+from cartlake.functions.times import Day, parse_iso_timestamp, per_day, utc_date
 from cartlake.operators.amplify import DEFAULT_MULTIPLIER, amplify
 from cartlake.operators.conform import is_loadable, loadable_rows, rejected_rows
 from cartlake.operators.idsets import united
 from cartlake.operators.states import ID_LISTS, STATE_KEY, SUMS, counted_events, event_words, finish_states, state_words
 from cartlake.operators.totals import add_up, stack
 from cartlake.schema import EVENT_FIELDS, EVENT_TYPE_PERCENT, EVENT_TYPES, MAX_PRICE, MIN_PRICE, PURCHASE
+from cartlake.sources.scratch import small_frame
 
 EXPECTED_CHECK = (MIN_PRICE + MAX_PRICE) / 2
 
@@ -32,9 +33,10 @@ def daily_totals(events: DataFrame, states: DataFrame) -> DataFrame:
 def raw_vs_aggregate_check(events: DataFrame, states: DataFrame, strict: bool = False) -> DataFrame:
     """Whether each day's counters add up to its rows. A day missing from one table shows only if `strict`."""
     days = daily_totals(events, states)
+    on_both_sides = (F.col("raw_events") > 0) & (F.col("state_rows") > 0)
     if not strict:
-        days = days.where((F.col("raw_events") > 0) & (F.col("state_rows") > 0))
-    ok = F.col("raw_events") == F.col("agg_events")
+        days = days.where(on_both_sides)
+    ok = on_both_sides & (F.col("raw_events") == F.col("agg_events"))
     return days.select("event_date", "raw_events", "agg_events", ok.alias("ok")).orderBy("event_date")
 
 
@@ -83,8 +85,14 @@ def aggregate_strict_check(events: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def stale_day_report(lake_rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Per day, how an unamplified warehouse differs from the lake's loadable rows, by counts and by event ids."""
+def stale_day_report(
+    lake_rows: DataFrame, events: DataFrame, multipliers: Mapping[Day, int] | None = None
+) -> DataFrame:
+    """Per day, how the warehouse differs from the lake's loadable rows, by counts and by event ids.
+
+    A day should hold each row as often as `multipliers` says, or once. The copies' own ids count as foreign.
+    """
+    copies = F.coalesce(per_day(multipliers), F.lit(1)) if multipliers else F.lit(1)
     in_lake, stored = F.col("lake_rows"), F.col("warehouse_rows")
     by_id = add_up(
         ["event_date", "event_id"],
@@ -95,7 +103,7 @@ def stale_day_report(lake_rows: DataFrame, events: DataFrame) -> DataFrame:
         F.when(stored == 0, "not_loaded")
         .when(in_lake == 0, "no_source")
         .when(F.col("missing_ids") > 0, "stale")
-        .when((in_lake != stored) | (F.col("foreign_ids") > 0), "mismatch")
+        .when((in_lake * copies != stored) | (F.col("foreign_ids") > in_lake * (copies - 1)), "mismatch")
         .otherwise("current")
     )
     return (
@@ -149,16 +157,25 @@ def amplification_check(lake_rows: DataFrame, multiplier: int = DEFAULT_MULTIPLI
 
 
 def delivery_audit(outbox: DataFrame, lake_rows: DataFrame) -> DataFrame:
-    """Per event field, the values that were sent and those stored in a lake that holds just these events.
+    """Per event field, the values that were sent against those stored in a lake that holds just these events.
 
-    The way is lossy by design: ids beyond 32 bits, prices that are not finite and unreadable times become null.
+    Values are matched by event id and content, each as often as it occurs, so a changed one is both lost and
+    unexpected. The way is lossy by design: ids beyond 32 bits, prices that are not finite and unreadable times
+    become null.
     """
 
-    def values(rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(*(F.count(field).alias(field) for field in EVENT_FIELDS)).unpivot([], None, "field_name", name)
-
-    counts = add_up(["field_name"], values(outbox, "sent_values"), values(lake_rows, "stored_values"))
-    return counts.withColumn("lost_values", F.col("sent_values") - F.col("stored_values"))
+    def values(rows: DataFrame, time: Column, name: str) -> DataFrame:
+        texts = {field: F.col(field).cast("string") for field in EVENT_FIELDS} | {"event_ts": time}
+        wide = rows.select(F.col("event_id").alias("event"), *(text.alias(field) for field, text in texts.items()))
+        return wide.unpivot("event", None, "field_name", "value").withColumn(name, present("value").cast("int"))
+
+    sent_time = F.coalesce(F.unix_micros(parse_iso_timestamp(F.col("event_ts"))).cast("string"), "event_ts")
+    stored = values(lake_rows, F.unix_micros("event_ts").cast("string"), "stored_values")
+    matched = add_up(["event", "field_name", "value"], values(outbox, sent_time, "sent_values"), stored)
+    surplus = F.col("stored_values") - F.col("sent_values")
+    gaps = {"lost_values": F.greatest(-surplus, F.lit(0)), "unexpected_values": F.greatest(surplus, F.lit(0))}
+    fields = small_frame(outbox.sparkSession, [(field,) for field in EVENT_FIELDS], field_name="string")
+    return add_up(["field_name"], fields, matched.withColumns(gaps).drop("event", "value"))
 
 
 def event_mix_check(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ ORDER BY ALL
 """
 
 RAW_VS_AGGREGATE_ALL_DAYS = f"""
-SELECT event_date, coalesce(raw, 0) AS raw_events, coalesce(agg, 0) AS agg_events, raw_events = agg_events AS ok
+SELECT event_date, coalesce(raw, 0) AS raw_events, coalesce(agg, 0) AS agg_events, coalesce(raw = agg, false) AS ok
 FROM (SELECT event_date, count(*) AS raw FROM warehouse_events GROUP BY ALL)
 FULL JOIN (SELECT event_date, {COUNTED} AS agg FROM aggregate_states GROUP BY ALL) USING (event_date)
 ORDER BY ALL

@@ -11,7 +11,7 @@ from cartlake.operators.idsets import holds, id_words, word_of
 from cartlake.operators.messages import decode_events, expected_json_type, is_event, value_bytes
 from cartlake.operators.totals import exact_quantiles
 from cartlake.schema import COORDINATES, EVENT_FIELDS
-from cartlake.sources.topic import last_offsets, per_partition
+from cartlake.sources.topic import last_offsets, per_partition, within_offsets
 
 ALLOWED_LATENESS = 3 * DAY
 
@@ -21,8 +21,11 @@ _FATES = ("ingested", "pending", "dropped", "lost")
 def topic_lake_audit(messages: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """Per partition, the messages that are in the lake, still pending, rightly dropped, or lost.
 
-    The lake takes part as words of offsets, and only messages that it has passed over are parsed.
+    The lake takes part as words of the offsets that the topic still spans, and only messages that it has passed
+    over are parsed.
     """
+    spans = messages.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
+    recent = lake_rows.where(within_offsets({partition: (first, last) for partition, first, last in spans}))
     lake_offset = per_partition(last_offsets(lake_rows))
     passed = F.coalesce(F.col("kafka_offset") <= lake_offset, F.lit(False))
     fate = (
@@ -34,7 +37,7 @@ def topic_lake_audit(messages: DataFrame, lake_rows: DataFrame) -> DataFrame:
     value = F.when(passed, F.col("msg_value")).alias("msg_value")
     return (
         messages.select(*COORDINATES, word_of("kafka_offset").alias("word"), value)
-        .join(id_words(lake_rows, ["kafka_partition"], "kafka_offset"), ["kafka_partition", "word"], "left")
+        .join(id_words(recent, ["kafka_partition"], "kafka_offset"), ["kafka_partition", "word"], "left")
         .groupBy("kafka_partition", fate.alias("fate"))
         .count()
         .groupBy("kafka_partition")
@@ -122,16 +125,24 @@ def arrival_lateness(messages: DataFrame) -> DataFrame:
 def day_completeness(messages: DataFrame) -> DataFrame:
     """Per event day, the share of its events that a load 0 to 3 days after its closing midnight would have seen.
 
-    This tells how long to wait before a day's figures are final, and so when to reload it.
+    This tells how long to wait before a day's figures are final, and so when to reload it. The shares are null unless
+    the day's `coverage` is `complete`: it is `expired` if it began before the topic's oldest message, and `open` if
+    its three days end after the newest.
     """
-    waited = F.datediff(utc_date("broker_ts"), "event_date")
-    shares = (
-        ratio(count_where(waited <= days), F.count("*")).alias(f"share_after_{days}d")
-        for days in range(ALLOWED_LATENESS // DAY + 1)
+    waited, longest = F.datediff(utc_date("broker_ts"), "event_date"), ALLOWED_LATENESS // DAY
+    oldest, newest = messages.agg(F.unix_micros(F.min("broker_ts")), F.unix_micros(F.max("broker_ts"))).first()
+    begin = F.unix_date("event_date").cast("long") * DAY
+    coverage = (
+        F.when(begin < F.lit(oldest), "expired")
+        .when(begin + DAY + ALLOWED_LATENESS > F.lit(newest), "open")
+        .otherwise("complete")
     )
+    observed = F.when(coverage == "complete", F.count("*"))
+    shares = (ratio(count_where(waited <= days), observed).alias(f"share_after_{days}d") for days in range(longest + 1))
     return (
         decode_events(messages, [], keep=["broker_ts"])
         .where(present("event_date"))
         .groupBy("event_date")
         .agg(F.count("*").alias("events"), *shares, F.max("broker_ts").alias("last_arrival"))
+        .withColumn("coverage", coverage)
     )

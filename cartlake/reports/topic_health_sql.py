@@ -99,8 +99,18 @@ SELECT
     event_date, count(*) AS events,
     avg((waited <= 0)::INT) AS share_after_0d, avg((waited <= 1)::INT) AS share_after_1d,
     avg((waited <= 2)::INT) AS share_after_2d, avg((waited <= 3)::INT) AS share_after_3d,
-    max(broker_ts) AS last_arrival
-FROM (SELECT *, (broker_ts AT TIME ZONE 'UTC')::DATE - event_date AS waited FROM {DECODED})
+    max(broker_ts) AS last_arrival, coverage
+FROM (
+    SELECT
+        *,
+        CASE
+            WHEN event_date < oldest AT TIME ZONE 'UTC' THEN 'expired'
+            WHEN event_date + 4 > newest AT TIME ZONE 'UTC' THEN 'open'
+            ELSE 'complete'
+        END AS coverage,
+        CASE WHEN coverage = 'complete' THEN (broker_ts AT TIME ZONE 'UTC')::DATE - event_date END AS waited
+    FROM {DECODED}, (SELECT min(broker_ts) AS oldest, max(broker_ts) AS newest FROM topic_messages)
+)
 WHERE event_date IS NOT NULL
-GROUP BY event_date
+GROUP BY event_date, coverage
 """

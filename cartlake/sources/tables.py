@@ -60,6 +60,10 @@ class Export:
         """The warehouse's unmerged aggregate states."""
         return self._read("aggregate_states", schema.AGGREGATE_STATES)
 
+    def multipliers(self) -> dict[Day, int]:
+        """No day of an export is amplified."""
+        return {}
+
     def runs(self) -> DataFrame:
         """The requested runs of the daily load."""
         return self._read("daily_runs", schema.DAILY_RUNS)
@@ -102,6 +106,9 @@ class LiveTables:
     def states(self) -> DataFrame:
         return self._warehouse().states.existing().read(self.days)
 
+    def multipliers(self) -> dict[Day, int]:
+        return self._warehouse().loads.multipliers()
+
     def _warehouse(self) -> Warehouse:
         return Warehouse.at(self.spark, _named(self.warehouse_root, "warehouse"))
 

@@ -27,7 +27,8 @@ DEFAULT_PARTITIONS = 3
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-_SEQUENCE_PIECE_BITS = 16
+_PIECE_MESSAGES = 65_536
+_MOST_PIECES = 4_096
 _LAST_OFFSET = 2**63 - 1
 
 # Producer settings: wait for all replicas, let the broker drop resent messages, batch for up to 50 ms.
@@ -53,8 +54,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages in bounded batches, from the earliest or from where a checkpoint left off."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send rows of `send_seq`, `msg_key` and `msg_value`. One key keeps to one partition, in order."""
+    def publish(self, messages: DataFrame) -> int:
+        """Send rows of `send_seq`, `msg_key` and `msg_value`, and count them. A key keeps its partition and order."""
 
     def backlog(self, positions: Mapping[int, int], stream_id: str) -> dict[int, int]:
         """Per partition, the messages that wait behind the given offset; no entry where that is unknown."""
@@ -112,14 +113,16 @@ class FolderTopic:
         Location(self.spark, self.path).create()
         return stream_files(self.spark, self.path, MESSAGES, self.batch_bytes)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append with consecutive offsets. Numbering and writing are spread over ranges of `send_seq`."""
+    def publish(self, messages: DataFrame) -> int:
+        """Append with consecutive offsets. Numbering and writing are spread over even ranges of `send_seq`."""
+        count = messages.count()
+        cuts = _sequence_cuts(messages, min(ceil(count / _PIECE_MESSAGES), _MOST_PIECES))
         routing = F.when(F.col("msg_key").isNull(), F.col("send_seq")).otherwise(F.xxhash64("msg_key"))
         numbered = with_running(
             messages.withColumn("kafka_partition", F.pmod(routing, F.lit(self.partitions)).cast("int")),
             ["kafka_partition"],
             ["send_seq"],
-            F.shiftright("send_seq", _SEQUENCE_PIECE_BITS),
+            F.expr(_range_number(cuts)),
             position=Running(F.sum, F.lit(1)),
         )
         last_offset = F.coalesce(per_partition(last_offsets(self.read())), F.lit(-1))
@@ -132,6 +135,7 @@ class FolderTopic:
         )
         writer = stored.select(*MESSAGES.names, "send_seq").sortWithinPartitions(*COORDINATES).write
         writer.mode("append").partitionBy("kafka_partition").parquet(self.path)
+        return count
 
     def backlog(self, positions: Mapping[int, int], stream_id: str) -> dict[int, int]:
         behind = within_offsets({partition: (offset + 1, _LAST_OFFSET) for partition, offset in positions.items()})
@@ -157,17 +161,22 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", self.batch_messages))
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame) -> int:
         """Send in consecutive batches, and within one each key from a single task. A retried task resends.
 
-        Kafka keeps order only per producer, so a busy key can be split in time but not over parallel tasks.
+        Kafka keeps order only per producer, so a busy key can be split in time but not over parallel tasks. There
+        are enough batches for the busiest key to have about `task_messages` in each.
         """
         options = self._options(topic=self.name, **_PRODUCER_OPTIONS)
         keyless = F.when(F.col("msg_key").isNull(), F.col("send_seq"))
-        for batch in _in_sequence(messages, self.batch_messages):
+        keyed = F.when(F.col("msg_key").isNotNull(), F.col("count"))
+        count, busiest = messages.groupBy("msg_key").count().agg(F.sum("count"), F.max(keyed)).first()
+        batches = max(ceil((count or 0) / self.batch_messages), ceil((busiest or 0) / self.task_messages))
+        for batch in _in_sequence(messages, batches):
             in_order = batch.repartition("msg_key", keyless).sortWithinPartitions("send_seq")
             records = in_order.selectExpr("msg_key AS key", "msg_value AS value")
             records.write.format(self.connector).mode("append").options(**options).save()
+        return count or 0
 
     def backlog(self, positions: Mapping[int, int], stream_id: str) -> dict[int, int]:
         """Measured against the end offsets that the stream saw at its previous trigger."""
@@ -198,13 +207,25 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options=dict(parse_qsl(options)))
 
 
-def _in_sequence(messages: DataFrame, size: int) -> Iterator[DataFrame]:
-    """All messages, in ascending ranges of `send_seq` that hold about `size` of them."""
-    batches, sequence = ceil(messages.count() / size), F.col("send_seq")
-    shares = [number / batches for number in range(1, batches)]
-    cuts = messages.agg(F.percentile_approx(sequence, shares)).first()[0] if shares else []
-    unsent = messages
-    for cut in cuts:
+def _sequence_cuts(messages: DataFrame, ranges: int) -> list[int]:
+    """The values of `send_seq` at which the messages part into so many even ranges, however sparse their numbers."""
+    shares = [number / ranges for number in range(1, ranges)]
+    return messages.agg(F.percentile_approx("send_seq", shares)).first()[0] if shares else []
+
+
+def _range_number(cuts: list[int], first: int = 0) -> str:
+    """SQL for the number of the range that a message lies in, as a binary search."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    below, above = _range_number(cuts[:middle], first), _range_number(cuts[middle + 1 :], first + middle + 1)
+    return f"if(send_seq <= {cuts[middle]:d}L, {below}, {above})"
+
+
+def _in_sequence(messages: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """All messages, in so many ascending ranges of `send_seq`."""
+    sequence, unsent = F.col("send_seq"), messages
+    for cut in _sequence_cuts(messages, batches):
         yield unsent.where(sequence <= cut)
         unsent = messages.where(sequence > cut)
     yield unsent

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from cartlake.schema import AGGREGATE_STATES, REJECTED_EVENTS, WAREHOUSE_EVENTS
 from cartlake.sources.day_table import DayTable
+from cartlake.sources.files import Location
+from cartlake.sources.load_log import LoadLog
 
 # The most events in one file, and their order within it, by which filters skip row groups.
 ROWS_PER_FILE = 100_000
@@ -16,11 +18,12 @@ EVENT_ORDER = ("event_type", "user_id")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Three day-partitioned tables, each created by the first write to it."""
+    """Three day-partitioned tables and the log of their loads, each created by the first write to it."""
 
     events: DayTable
     states: DayTable
     rejects: DayTable
+    loads: LoadLog
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> Warehouse:
@@ -29,6 +32,7 @@ class Warehouse:
             events=DayTable(spark, f"{root}/events", WAREHOUSE_EVENTS, EVENT_ORDER, rows_per_file),
             states=DayTable(spark, f"{root}/states", AGGREGATE_STATES, ("category",)),
             rejects=DayTable(spark, f"{root}/rejects", REJECTED_EVENTS),
+            loads=LoadLog(Location(spark, f"{root}/loads")),
         )
 
     @property

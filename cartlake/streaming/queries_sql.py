@@ -119,7 +119,7 @@ GROUP BY event_date
 """
 
 DELIVERED_VALUES = f"""
-SELECT *, sent_values - stored_values AS lost_values
+SELECT *, sent_values - stored_values AS lost_values, 0::BIGINT AS unexpected_values
 FROM (
     SELECT
         unnest(['event_id', 'user_id', 'product_id', 'category', 'price', 'event_type', 'event_ts']) AS field_name,

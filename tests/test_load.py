@@ -5,13 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake import commands
 from cartlake.common_sql import LOADABLE
-from cartlake.errors import CountMismatch, EmptyDay
-from cartlake.plans import daily
+from cartlake.errors import CountMismatch, EmptyDay, LayoutError
+from cartlake.plans import daily, repair
 from cartlake.plans.load import DayLoad, load_day, load_each_day
 from cartlake.plans.queries import LOAD_DAY, load_day_to_warehouse
+from cartlake.reports.queries import stale_day_report
 from cartlake.reports.reconciliation import daily_totals
 from cartlake.sources.day_table import DayTable, days_of
+from cartlake.sources.tables import LiveTables
 from cartlake.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, checks, data_files, event, fail_on_call, frame, rows_of, sql_rows
 
@@ -137,3 +140,31 @@ def test_a_backfill_equals_loading_day_by_day_and_a_second_changes_nothing(spark
 def test_a_backfill_checks_its_arguments(lake, warehouse, arguments):
     with pytest.raises(ValueError):
         daily.backfill(lake.read(), warehouse, *arguments)
+
+
+@pytest.mark.parametrize("job", ["backfill", "reload"])
+def test_a_load_that_broke_off_between_its_tables_is_finished_by_the_next_job(spark, warehouse, monkeypatch, job):
+    rows = frame(spark, [event(), event()])
+    fail_on_call(monkeypatch, DayTable, "replace_days", when=lambda table, *_, **__: table is warehouse.states)
+    with pytest.raises(OSError):
+        load_day(rows, warehouse, DAY)
+    assert totals(warehouse) == {DAY: (20, 0)}
+    if job == "backfill":
+        daily.backfill(rows, warehouse, DAY, DAY)
+    else:
+        repair.reload_stale_days(rows, warehouse)
+    assert totals(warehouse) == {DAY: (20, 20)} and not warehouse.loads.unfinished()
+
+
+def test_each_day_is_judged_by_the_multiplier_that_it_was_loaded_with(spark, lake, warehouse):
+    lake.append(frame(spark, [event(), event(event_ts=at(days=1))]))
+    for day, multiplier in {DAY: 1, NEXT_DAY: 10}.items():
+        load_day(lake.read(), warehouse, day, multiplier)
+    root = str(Path(warehouse.events.path).parent)
+    files = data_files(root)
+    commands.reload_stale(spark, lake=lake.path, warehouse=root)
+    assert data_files(root) == files
+    report = stale_day_report(spark, LiveTables(spark, lake_path=lake.path, warehouse_root=root))
+    assert rows_of(report.select("status")) == [("current",)] * 2
+    with pytest.raises(LayoutError, match=NEXT_DAY):
+        commands.merge_late(spark, lake=lake.path, warehouse=root)

@@ -6,10 +6,13 @@ import pytest
 
 from cartlake.operators.messages import decode_events
 from cartlake.plans import queries as plans
+from cartlake.plans import repair
 from cartlake.reports import queries as reports
 from cartlake.session import preferring
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Export, LiveTables
+from cartlake.streaming.runner import Batch
+from cartlake.streaming.sinks import KeyedTable
 from tests.support import at, event, frame, rows_of
 
 
@@ -106,3 +109,31 @@ def test_a_preference_yields_to_the_session_and_leaves_it_as_it_was(spark):
     with preferring(spark, {chosen: "3", free: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("8", None)
+
+
+def test_a_preference_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first = preferring(spark, {key: "5"})
+    first.__enter__()
+    with preferring(spark, {key: "5"}):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+
+
+def test_the_audit_reads_only_the_offsets_that_the_topic_spans(spark, exports, plan):
+    assert "GreaterThanOrEqual(kafka_offset" in plan(reports.topic_lake_audit(spark, exports["awkward"]))
+
+
+def test_a_merge_narrows_the_warehouse_to_the_offered_ids_at_the_scan(spark, exports, plan):
+    data = Export(spark, exports["awkward"])
+    assert "BroadcastHashJoin LeftSemi" in plan(repair._winners(data.lake(), data.warehouse()))
+
+
+def test_a_lookup_drops_other_keys_before_it_shuffles_the_history(spark, tmp_path, plan):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for number in range(2):
+        table.upsert(spark.range(100), Batch(spark.range(100), "stream", number))
+    found = table.read(among=spark.range(2).selectExpr("int(id) AS id"))
+    assert plan(found).index("+- Exchange") < plan(found).index("BroadcastHashJoin LeftSemi")
+    assert sorted(rows_of(found)) == [(0,), (1,)]
