@@ -37,12 +37,15 @@ def read_object(value: Column, kinds: Mapping[str, str]) -> Column:
     def converted(members: Column) -> Column:
         return F.struct(*(_member_as(members[name], kind).alias(name) for name, kind in kinds.items()))
 
+    def finite(fields: Column) -> Column:
+        return F.struct(*(_finite(fields[name], kind).alias(name) for name, kind in kinds.items()))
+
     def parse(text: Column, types: Mapping[str, str], finish: Callable[[Column], Column]) -> Column:
         struct = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
         return _parse(value, text, struct, first, lambda seal: seal[first], finish)
 
     all_text = dict.fromkeys(kinds, "string")
-    flawless = parse(utf8_text(value), kinds, lambda fields: fields)
+    flawless = parse(utf8_text(value), kinds, finite)
     return flawless if kinds == all_text else F.coalesce(flawless, parse(_marked(value), all_text, converted))
 
 
@@ -80,6 +83,11 @@ def _marked(value: Column) -> Column:
     return F.regexp_replace(utf8_text(value), r':\s*+"', f"$0{_STRING_MARK}")
 
 
+def _finite(value: Column, kind: str) -> Column:
+    """Null for a number beyond the range of a double, which the parser reads as infinite."""
+    return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
+
+
 def _member_as(member: Column, kind: str) -> Column:
     is_string = member.startswith(_STRING_MARK)
     if kind != "string":

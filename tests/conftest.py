@@ -18,14 +18,19 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("session"))
 
 
+class Exports(dict):
+    """Folders by name. The sample data is looked up only by the tests that use it."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"shop": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory):
-    return {
-        "shop": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
-        "awkward": write_awkward_export(tmp_path_factory.mktemp("awkward")),
-        "empty": write_empty_export(tmp_path_factory.mktemp("empty")),
-    }
+    return Exports(
+        awkward=write_awkward_export(tmp_path_factory.mktemp("awkward")),
+        empty=write_empty_export(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["shop", "awkward", "empty"])
