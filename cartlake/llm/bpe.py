@@ -17,6 +17,8 @@ from cartlake.llm.pair_merging import PairMerger
 from cartlake.llm.pretokenize import PreTokenizer
 from cartlake.llm.texts import BLOCK_BYTES, Texts, block_function
 
+_ENCODED = "token_ids array<int>, token_offsets array<int>"
+
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text") -> DataFrame:
     """Every row of `docs` with its `token_ids`, and as `token_offsets` the UTF-8 byte at which each token starts.
@@ -25,9 +27,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text
     256 single bytes. There are no special tokens. A null or empty text has no tokens, bytes that are not UTF-8 are
     read as U+FFFD, and a text of any length is encoded whole. Rows are independent, so repeated ones stay repeated.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must have a token for every single byte")
-    encoder = block_function(_Encoder(ranks), "token_ids array<int>, token_offsets array<int>", 3 * BLOCK_BYTES)
+    encoder = block_function(_Encoder(ranks), _ENCODED, 2 * BLOCK_BYTES)
     return with_fields(docs, encoder(F.make_valid_utf8(named(text_column))))
 
 
@@ -39,8 +39,22 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token
     return with_fields(rows, block_function(_Decoder(ranks), "decoded binary")(named(ids_column).cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text") -> DataFrame:
+    """`decode` of `encode`, with one Python worker per task in place of two."""
+    encoder, decoder = _Encoder(ranks), _Decoder(ranks)
+
+    def there_and_back(column: pa.Array) -> dict:
+        encoded = encoder(column)
+        return encoded | decoder(encoded["token_ids"])
+
+    both = block_function(there_and_back, f"{_ENCODED}, decoded binary", 2 * BLOCK_BYTES)
+    return with_fields(docs, both(F.make_valid_utf8(named(text_column))))
+
+
 class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary must have a token for every single byte")
         self._splitter = PreTokenizer()
         self._merger = PairMerger(ranks)
         self._token_bytes = np.diff(Texts.of(_tokens_by_id(ranks)).offsets)

@@ -67,13 +67,12 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
     """`docs` encoded and decoded again, with `n_tokens` and the SHA-256 of the ids and of the decoded bytes."""
-    ranks = production_ranks()
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, ranks), ranks).withColumns(digests)
+    return bpe.round_trip(docs, production_ranks()).withColumns(digests)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,5 +155,7 @@ def block_function(
                 found = kernel(*block)
                 values = [pc.cast(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(values, fields=arrow_fields)
+        # The worker outlives the task, and should not sit on its memory during other stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result)

@@ -81,7 +81,7 @@ def test_an_empty_table_and_an_incomplete_vocabulary(spark, ranks):
 
 def test_the_corpus_matches_the_library_without_a_shuffle(spark, ranks, corpus):
     result = queries.token_round_trip(spark, corpus)
-    assert "Exchange" not in physical_plan(result) and physical_plan(result).count("ArrowEvalPython") == 2
+    assert "Exchange" not in physical_plan(result) and physical_plan(result).count("ArrowEvalPython") == 1
     texts, library = pq.read_table(f"{corpus}/documents.parquet").sort_by("doc_id")["text"], library_encoder(ranks)
     for row, text in zip(rows_of(result), texts.to_pylist(), strict=True):
         ids = library.encode_ordinary(text)
