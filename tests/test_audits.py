@@ -4,7 +4,8 @@ from decimal import Decimal
 
 from cartlake import schema
 from cartlake.operators.states import build_states
-from cartlake.reports import reconciliation, topic_health
+from cartlake.reports import load_history, reconciliation, topic_health
+from cartlake.sources.scratch import small_frame
 from tests.support import assert_same_rows, at, event, frame, message, payload, rows_of
 
 
@@ -53,3 +54,22 @@ def test_rejected_purchases_are_missed_revenue(spark):
 def test_amplified_figures_are_multiples_of_the_source(spark):
     rows = frame(spark, [event(), event(), event(user_id=2, event_type="purchase")])
     assert rows_of(reconciliation.amplification_check(rows, 3).drop("event_date")) == [(3, 9, 2, 6, 100, 300, 0, True)]
+
+
+def test_only_a_later_insert_of_an_id_counts_as_reinserted(spark):
+    twice = event()
+    events = stored(spark, twice, twice, twice | {"loaded_at": at(days=2)}, event(loaded_at=at(days=2)))
+    assert rows_of(load_history.insert_history(events).drop("event_date")) == [(2, at(days=1), at(days=2), 4, 1)]
+
+
+def test_a_resent_purchase_overstates_revenue_by_its_cheaper_copy(spark):
+    resent, view = event(event_type="purchase", price=30), event()
+    events = stored(spark, resent, resent | {"price": 20}, event(event_type="purchase", price=50), view, view, view)
+    assert rows_of(load_history.repeated_event_impact(events).drop("event_date")) == [(2, 0, 1, 100, 20, 20.0)]
+
+
+def test_each_absent_day_gets_its_reason(spark):
+    runs = small_frame(spark, [(at(days=days).date(),) for days in (0, 1, 3)], target_day="date")
+    lake_rows = [event(event_ts=at(days=days)) for days in (0, 1, 2)]
+    found = load_history.run_coverage(runs, frame(spark, lake_rows), stored(spark, lake_rows[0])).orderBy("event_date")
+    assert [day.status for day in found.collect()] == ["loaded", "run_left_nothing", "never_run", "no_data"]

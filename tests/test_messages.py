@@ -131,3 +131,8 @@ def test_field_drift_counts_a_repeated_name_once_with_its_last_type(spark):
     drift = payload_field_drift(messages(spark, [b'{"price": 1, "x": null, "price": "1"}']))
     found = rows_of(drift.select("field_name", "json_type", "messages", "expected"))
     assert sorted(found) == [("price", "string", 1, False), ("x", "null", 1, False)]
+
+
+def test_a_price_beyond_a_double_is_null_whether_or_not_another_field_is_mistyped(spark):
+    values = [b'{"event_id":"a","price":1e999}', b'{"event_id":"a","price":1e999,"user_id":"5"}']
+    assert [row["price"] for row in decoded(spark, values).values()] == [None, None]

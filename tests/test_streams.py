@@ -14,6 +14,7 @@ from cartlake.functions.times import on_days
 from cartlake.operators.messages import decode_events, encode_events, value_bytes
 from cartlake.operators.states import STATE_KEY, finish_states
 from cartlake.plans.load import load_days
+from cartlake.plans.maintenance import compact_files
 from cartlake.reports.reconciliation import raw_vs_aggregate_check
 from cartlake.sources.files import Location
 from cartlake.sources.lake import lake_table
@@ -231,6 +232,7 @@ def test_deduplication_remembers_ids_across_a_crash(events, awkward, lake):
     parts = events.run_roughly(awkward, start)
     first_part = {row["event_id"]: number for number in (2, 1, 0) for row in parts[number]}
     firsts = [row for number, part in enumerate(parts) for row in part if first_part[row["event_id"]] == number]
+    assert max(files for _, files in rows_of(compact_files(lake))) <= len(parts)
     passed = lake.read().toArrow()
     assert_one_input_row_per_id(passed, "firsts", awkward, firsts=arrow_table(firsts, schema.LAKE_EVENTS))
 
