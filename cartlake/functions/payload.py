@@ -8,17 +8,36 @@ Left to itself, `from_json` accepts more than a sender may write and tells less
   name. Where types are in doubt, all members are therefore read as text, after a space has been put behind every
   quote that follows a colon. Such a quote either opens a member's string, which is thereby marked, or closes a
   string, where a space changes nothing.
+* A fraction that is read as text passes through a double, and so loses digits. Where that may have happened, the
+  numbers are put into quotes before the second reading, between tags made from the payload's hash.
 
 A "member" below is such marked text.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING_MARK = " "
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    "maxNestingDepth": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
+
+# Everything up to the next number outside a string, and that number if it is a well-formed value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+# What the parser makes of a value that may have held a fraction, an exponent or a negative zero.
+_MAYBE_REWRITTEN = r'\A(?:[\[{"]|0\z|-?[0-9]++\.)'
 
 
 def utf8_text(value: Column) -> Column:
@@ -30,23 +49,27 @@ def read_object(value: Column, kinds: Mapping[str, str]) -> Column:
     """A struct of the given names and SQL types if the bytes are one JSON object, else null.
 
     A number must be unquoted and fit its type, or it is null. A string field takes any other value as its JSON
-    text, and the first field must be one. Only a message with a fault is parsed a second time.
+    text, with the digits that were sent, and the first field must be one. Only a message with a fault, or with a
+    string field that looks like a fraction or a nested value, is parsed a second time.
     """
-    first = next(iter(kinds))
+    first, text = next(iter(kinds)), utf8_text(value)
+    tag = F.concat(F.lit("#"), F.xxhash64(value).cast("string"), F.lit("#"))
 
     def converted(members: Column) -> Column:
-        return F.struct(*(_member_as(members[name], kind).alias(name) for name, kind in kinds.items()))
+        return F.struct(*(_member_as(members[name], kind, tag).alias(name) for name, kind in kinds.items()))
 
-    def finite(fields: Column) -> Column:
-        return F.struct(*(_finite(fields[name], kind).alias(name) for name, kind in kinds.items()))
+    def unless_rewritten(fields: Column) -> Column:
+        doubts = (fields[name].rlike(_MAYBE_REWRITTEN) for name, kind in kinds.items() if kind == "string")
+        finite = F.struct(*(_finite(fields[name], kind).alias(name) for name, kind in kinds.items()))
+        return F.when(reduce(or_, doubts), None).otherwise(finite)
 
-    def parse(text: Column, types: Mapping[str, str], finish: Callable[[Column], Column]) -> Column:
+    def parse(source: Column, types: Mapping[str, str], finish: Callable[[Column], Column]) -> Column:
         struct = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
-        return _parse(value, text, struct, first, lambda seal: seal[first], finish)
+        return _parse(value, source, struct, first, lambda seal: seal[first], finish)
 
-    all_text = dict.fromkeys(kinds, "string")
-    flawless = parse(utf8_text(value), kinds, finite)
-    return flawless if kinds == all_text else F.coalesce(flawless, parse(_marked(value), all_text, converted))
+    quoted = F.concat(F.lit('$1"'), tag, F.lit("$2"), tag, F.lit('"'))
+    tagged = F.regexp_replace(_marked(value), F.lit(_NEXT_NUMBER), quoted)
+    return F.coalesce(parse(text, kinds, unless_rewritten), parse(tagged, dict.fromkeys(kinds, "string"), converted))
 
 
 def all_members(value: Column) -> Column:
@@ -88,11 +111,13 @@ def _finite(value: Column, kind: str) -> Column:
     return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
 
 
-def _member_as(member: Column, kind: str) -> Column:
-    is_string = member.startswith(_STRING_MARK)
+def _member_as(member: Column, kind: str, tag: Column) -> Column:
+    """The value of a member whose numbers each stand between two of `tag`."""
+    is_string, quote = member.startswith(_STRING_MARK), F.lit('"')
     if kind != "string":
-        return F.when(~is_string, member.try_cast(kind))
-    json_text = F.replace(member, F.lit(f':"{_STRING_MARK}'), F.lit(':"'))
+        return F.when(~is_string, _finite(F.replace(member, tag).try_cast(kind), kind))
+    unmarked = F.replace(member, F.lit(f':"{_STRING_MARK}'), F.lit(':"'))
+    json_text = reduce(F.replace, (F.concat(quote, tag), F.concat(tag, quote), tag), unmarked)
     return F.when(is_string, F.substr(member, F.lit(2))).otherwise(json_text)
 
 

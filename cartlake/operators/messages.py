@@ -48,8 +48,9 @@ def decode_events(
 
 
 def is_event() -> Column:
-    """Whether `decode_events` keeps the message."""
-    return payload.read_object(F.col("msg_value"), {"event_id": "string"})["event_id"].isNotNull()
+    """Whether `decode_events` keeps the message. Any text field can spoil it, by being nested over 1,000 deep."""
+    texts = {name: "string" for name in EVENT_FIELDS if name not in _NUMBER_FIELDS}
+    return payload.read_object(F.col("msg_value"), texts)["event_id"].isNotNull()
 
 
 def value_bytes() -> Column:

@@ -136,3 +136,38 @@ def test_field_drift_counts_a_repeated_name_once_with_its_last_type(spark):
 def test_a_price_beyond_a_double_is_null_whether_or_not_another_field_is_mistyped(spark):
     values = [b'{"event_id":"a","price":1e999}', b'{"event_id":"a","price":1e999,"user_id":"5"}']
     assert [row["price"] for row in decoded(spark, values).values()] == [None, None]
+
+
+def test_a_number_in_a_text_field_keeps_the_digits_that_were_sent(spark):
+    texts = [
+        *("12345678.5", "1e999", "12345678901234567890.1", "12345678901234567890.2", "1.50", "-0", "2E+3", "7"),
+        *("[1.50,-1e-7]", '{"a":1.10,"b":"2.50, \\"3.0]"}'),
+    ]
+    expected = {
+        f'{{"event_id": {text} , "user_id": {user}, "price": 1.50, "c\\u0061tegory":{text}}}'.encode(): text
+        for text in texts
+        for user in ("5", '"5"')
+    } | {b'{"event_id": "1.50", "price": 15e-1, "category": "1.50"}': "1.50"}
+    rows = decoded(spark, list(expected))
+    found = {value: (row["event_id"], row["category"], row["price"]) for value, row in rows.items()}
+    assert found == {value: (text, text, 1.5) for value, text in expected.items()}
+
+
+def test_a_malformed_number_still_spoils_a_message(spark):
+    members = ['"x": 01', '"x": 1.', '"x": -', '"x": 1e', '"x": +1', '"x": .5', '"x": 1 2', '1.5: "x"', '"x": {1.5}']
+    assert decoded(spark, [f'{{"event_id": 1.5, {member}}}'.encode() for member in members]) == {}
+
+
+def test_an_extra_field_is_ignored_however_deep_or_long_it_is(spark):
+    extras = ["[" * 20_000 + "]" * 20_000, '{"a":' * 1_100 + "1" + "}" * 1_100, "9" * 5_000, json.dumps("\\" * 50_000)]
+    values = [f'{{"x":{extra},"event_id":"a","user_id":{user}}}'.encode() for extra in extras for user in (5, '"5"')]
+    rows = decoded(spark, values)
+    assert [rows.get(value, {}).get("event_id") for value in values] == ["a"] * len(values)
+    assert dead_letters(messages(spark, values)).isEmpty()
+
+
+def test_a_text_field_too_deep_to_be_written_out_makes_a_dead_letter_and_stops_nothing(spark):
+    too_deep = b'{"event_id": "a", "category": ' + b"[" * 20_000 + b"]" * 20_000 + b"}"
+    sent = messages(spark, [too_deep, payload()])
+    assert decode_events(sent).count() == 1 and rows_of(dead_letters(sent).select("msg_value")) == [(too_deep,)]
+    assert {count for (count,) in rows_of(payload_field_drift(sent).select("messages"))} == {1}
