@@ -7,20 +7,23 @@ giants add to a pair is the number of bits that the two masks share. Should ther
 bits, the walk through each of the others is spread over many tasks.
 
 A partner that an item meets in giants only can be among its best k only if it is among the best k by that bit
-count. Items with equal masks tie on it, so the k + 1 smallest of each mask are all that have to be compared.
+count. Items with equal masks tie on it, so the k + 1 smallest of each mask are all that have to be compared. Such a
+partner must also reach the item's floor, the k-th best count that the walk has found. An item with fewer bits than
+its floor therefore looks no further, and one with fewer bits than every floor is offered to nobody.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.idsets import WORD_BITS, bit_of, united
 from cartlake.operators.skew import HotKeys, find_hot_keys
 from cartlake.operators.totals import stack, top_rows
-from cartlake.sources.scratch import materialize, materialize_measuring
+from cartlake.sources.scratch import materialize, materialize_measuring, no_rows
 
 GIANT_BASKET = 128
 
@@ -43,19 +46,16 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, giant_size: in
     )
     ordinary = members.where(giant_no < 0)
     wide = find_hot_keys(ordinary, ["basket"], giant_size) if len(giants) == WORD_BITS else HotKeys(("basket",), ())
-    meetings = _meetings(ordinary, items, min_shared, wide)
+    pairs = _meetings(ordinary, items, min_shared, wide).groupBy("item", "partner").agg(F.count("*").alias("shared"))
+    if giants:
+        in_giants = F.bit_count(F.col("item_mask").bitwiseAND(F.col("partner_mask")))
+        pairs = _with_both(pairs, items, "mask").withColumn("shared", F.col("shared") + in_giants)
+    best = _best(pairs.where(F.col("shared") >= min_shared).select("item", "partner", "shared"), "item", limit)
     if len(giants) >= min_shared:
-        meetings = stack(meetings, _best_in_giants(items, limit, min_shared))
-    pairs = (
-        meetings.groupBy("item", "partner")
-        .agg(F.count("basket").alias("shared"))
-        .join(items.toDF("item", "item_baskets", "item_mask"), "item")
-        .join(items.toDF("partner", "partner_baskets", "partner_mask"), "partner")
-        .withColumn("shared", F.col("shared") + _giants_in_common())
-        .where(F.col("shared") >= min_shared)
-        .drop("item_mask", "partner_mask")
-    )
-    return top_rows(pairs, ["item"], [F.desc("shared"), "partner"], limit)
+        best = materialize(best)
+        rivals = stack(best, _best_in_giants(items, _open_items(items, best, limit, min_shared), limit))
+        best = _best(rivals.groupBy("item", "partner").agg(F.max("shared").alias("shared")), "item", limit)
+    return _with_both(best, items, "baskets")
 
 
 def _giant_baskets(members: DataFrame, giant_size: int) -> list[int]:
@@ -71,33 +71,60 @@ def _meetings(members: DataFrame, items: DataFrame, min_shared: int, wide: HotKe
     return wide.salted(usable, spread_by="item").join(partners, wide.join_columns).where("item != partner")
 
 
-def _best_in_giants(items: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """Each item with its best partners by the giants alone.
+def _open_items(items: DataFrame, best: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """The `item`, `mask` and `floor` of those that are in enough giants for their `best` partners to change."""
+    last = best.where(F.col("place") == limit).select("item", F.col("shared").alias("floor"))
+    floors = items.select("item", "mask").join(last, "item", "left").fillna(min_shared, ["floor"])
+    return floors.where(F.bit_count("mask") >= F.col("floor"))
+
+
+def _best_in_giants(items: DataFrame, open_items: DataFrame, limit: int) -> DataFrame:
+    """Each of the `open_items` with its best partners by the giants alone, and the number of those `shared`.
 
     The distinct masks are cut into blocks. A task compares two blocks with array operations, and hands on only the
     best few of each mask, so pairs of masks never become rows.
     """
-    held = items.where(F.bit_count("mask") >= min_shared).select("item", "mask")
-    smallest, found = materialize_measuring(top_rows(held, ["mask"], ["item"], limit + 1), items=F.count("*"))
-    blocks = max(ceil((found["items"] or 0) / _BLOCK_ITEMS), 1)
-    blocked = smallest.withColumn("own", F.pmod(F.xxhash64("mask"), F.lit(blocks)))
-    tiled = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asking = tiled.where("place = 1").selectExpr("own AS left", "other AS right", "true AS asks", "item", "mask")
-    offered = tiled.selectExpr("other AS left", "own AS right", "false AS asks", "item", "mask")
-
-    def best_of_tile(tile: pa.Table) -> pa.Table:
-        asks, item, mask = (tile.sort_by("item")[name].to_numpy() for name in ("asks", "item", "mask"))
-        shared = np.bitwise_count((mask[asks, None] & mask[~asks]).view(np.uint64))
-        best = np.argsort(~shared, axis=1, kind="stable")[:, : limit + 1]
-        counts = np.take_along_axis(shared, best, axis=1).ravel().astype(np.int32)
-        columns = {"mask": np.repeat(mask[asks], best.shape[1]), "partner": item[~asks][best].ravel(), "shared": counts}
-        return pa.table(columns).filter(counts >= min_shared)
-
-    tiles = stack(asking, offered).repartition(2 * blocks, "left", "right").groupBy("left", "right")
-    rivals = tiles.applyInArrow(best_of_tile, "mask bigint, partner bigint, shared int")
-    best = top_rows(rivals, ["mask"], [F.desc("shared"), "partner"], limit + 1)
-    return held.join(best, "mask").where("item != partner").select("item", "partner")
-
-
-def _giants_in_common() -> Column:
-    return F.bit_count(F.col("item_mask").bitwiseAND(F.col("partner_mask")))
+    masks = open_items.groupBy("mask").agg(F.min("floor").alias("floor"))
+    asking, asked = materialize_measuring(masks, count=F.count("*"), floor=F.min("floor"))
+    if not asked["count"]:
+        return no_rows(items.sparkSession, items.select("item").schema)
+    held = items.where(F.bit_count("mask") >= asked["floor"]).select("item", "mask")
+    offered, offers = materialize_measuring(top_rows(held, ["mask"], ["item"], limit + 1), count=F.count("*"))
+    blocks = {"left": ceil(asked["count"] / _BLOCK_ITEMS), "right": ceil(offers["count"] / _BLOCK_ITEMS)}
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocked = rows.withColumn(own, F.pmod(F.xxhash64("mask"), F.lit(blocks[own])))
+        return blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+    tiled = stack(in_tiles(asking, "left", "right"), in_tiles(offered.drop("place"), "right", "left"))
+    tiles = tiled.repartition(sum(blocks.values()), *blocks).groupBy(*blocks)
+    rivals = tiles.applyInArrow(_tile_search(limit + 1), "mask bigint, partner bigint, shared bigint")
+    found = open_items.join(_best(rivals, "mask", limit + 1), "mask")
+    return found.where("item != partner AND shared >= floor").select("item", "partner", "shared")
+
+
+def _tile_search(count: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds for each row of a tile that has a `floor` the best `count` of the rows that have an `item`."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        asking, offered = tile.filter(tile["floor"].is_valid()), tile.filter(tile["item"].is_valid()).sort_by("item")
+        mask, floor = asking["mask"].to_numpy(), asking["floor"].to_numpy()
+        shared = np.bitwise_count((mask[:, None] & offered["mask"].to_numpy()).view(np.uint64))
+        best = np.argsort(~shared, axis=1, kind="stable")[:, :count]
+        counts = np.take_along_axis(shared, best, axis=1).astype(np.int64)
+        enough = counts >= floor[:, None]
+        partners = offered["item"].to_numpy()[best[enough]]
+        return pa.table({"mask": np.repeat(mask, enough.sum(axis=1)), "partner": partners, "shared": counts[enough]})
+
+    return search
+
+
+def _best(pairs: DataFrame, key: str, count: int) -> DataFrame:
+    return top_rows(pairs, [key], [F.desc("shared"), "partner"], count)
+
+
+def _with_both(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
+    """`pairs` with a column of `items` for each of their two ends, named `item_...` and `partner_...`."""
+    for end in ("item", "partner"):
+        pairs = pairs.join(items.select("item", column).toDF(end, f"{end}_{column}"), end)
+    return pairs

@@ -9,6 +9,7 @@ FP-growth builds a tree as deep as the longest basket, and overflows the stack o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.skew import paired
 from cartlake.operators.totals import stack
 from cartlake.sources.scratch import materialize, materialize_measuring
 
@@ -19,27 +20,36 @@ def frequent_sets(item_words: DataFrame, min_baskets: int) -> DataFrame:
     `item_words` holds the baskets of each `item` as `word` and `bits`.
     """
     candidates = item_words.withColumn("prefix", F.array().cast("array<bigint>"))
-    found = []
+    level, found = None, []
     while True:
         sizes = candidates.groupBy("prefix", "item").agg(F.sum(F.bit_count("bits")).alias("baskets"))
-        frequent, level = materialize_measuring(sizes.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
+        frequent, counted = materialize_measuring(sizes.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
         found.append(frequent.select(F.concat("prefix", F.array("item")).alias("items"), "baskets"))
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-        if (level["sets"] or 0) <= len(found):
+        if (counted["sets"] or 0) <= len(found):
             return stack(*found)
-        candidates = _extend(materialize(candidates.join(frequent, ["prefix", "item"], "left_semi")))
+        if level is None:
+            level = materialize(candidates.join(frequent, ["prefix", "item"], "left_semi"))
+        else:
+            level = materialize(_baskets_of(frequent, level))
+        siblings = paired(level, _as_added(level), ["prefix", "word"], spread_by="item")
+        candidates = _intersected(siblings.where("item < added"))
+
+
+def _baskets_of(sets: DataFrame, level: DataFrame) -> DataFrame:
+    """The words of `sets`, looked up from their two parents in `level`, so that siblings are not paired again."""
+    parents = sets.selectExpr(
+        "slice(prefix, 1, size(prefix) - 1) AS prefix", "element_at(prefix, -1) AS item", "item AS added"
+    )
+    return _intersected(level.join(parents, ["prefix", "item"]).join(_as_added(level), ["prefix", "word", "added"]))
+
+
+def _as_added(level: DataFrame) -> DataFrame:
+    return level.selectExpr("prefix", "word", "item AS added", "bits AS added_bits")
 
 
-def _extend(level: DataFrame) -> DataFrame:
-    siblings = level.selectExpr("prefix", "word", "item AS added", "bits AS added_bits")
+def _intersected(siblings: DataFrame) -> DataFrame:
     shared = F.col("bits").bitwiseAND(F.col("added_bits"))
-    return (
-        level.join(siblings, ["prefix", "word"])
-        .where((F.col("item") < F.col("added")) & (shared != 0))
-        .select(
-            F.concat("prefix", F.array("item")).alias("prefix"),
-            F.col("added").alias("item"),
-            "word",
-            shared.alias("bits"),
-        )
+    return siblings.where(shared != 0).select(
+        F.concat("prefix", F.array("item")).alias("prefix"), F.col("added").alias("item"), "word", shared.alias("bits")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 10_000
+# Pairing the rows of a key costs their square, so there a key is hot with fewer.
+WIDE_KEY_ROWS = 1_000
 # Up to this many keys are broadcast, as hashes of 8 bytes.
 MOST_BROADCAST_KEYS = 4_000_000
 
@@ -57,6 +59,20 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_K
     return HotKeys(tuple(columns), tuple(row.key for row in largest))
 
 
+def paired(left: DataFrame, right: DataFrame, columns: Sequence[str], spread_by: str) -> DataFrame:
+    """The inner join of two tables with several rows per key, where the pairs of a wide key are made by many tasks.
+
+    The number of those tasks is stated, because Spark would judge it by the few bytes that go into the join.
+    """
+    wide = find_hot_keys(left, columns, WIDE_KEY_ROWS)
+    if not wide.hashes:
+        return left.join(right, list(columns))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = wide.salted(left, spread_by).repartition(tasks, *wide.join_columns)
+    right = wide.repeated(right).repartition(tasks, *wide.join_columns)
+    return left.join(right, wide.join_columns).drop("_salt")
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `rows` whose key `columns` occur in `wanted`, and perhaps a few more.
 

@@ -7,6 +7,7 @@ from cartlake.functions.events import is_type, present, purchase_revenue
 from cartlake.functions.numbers import money_total, ratio, total
 from cartlake.functions.times import week_start
 from cartlake.operators.idsets import id_words, without
+from cartlake.operators.skew import paired
 from cartlake.operators.states import state_words
 from cartlake.operators.totals import add_up, exact_quantiles, overall
 from cartlake.schema import PURCHASE, REVENUE
@@ -56,15 +57,16 @@ def rolling_active_users(states: DataFrame) -> DataFrame:
 def category_audience_overlap(states: DataFrame) -> DataFrame:
     """The users that two categories share, for every two that share any.
 
-    Audiences are intersected word by word, 64 users at a time, so no user's categories are gathered.
+    Audiences are intersected word by word, 64 users at a time, so no user's categories are gathered. The word of an
+    account that has visited very many categories is spread over many tasks.
     """
     words = materialize(state_words(states, ["category"], ["users"]))
     sizes = words.groupBy("category").agg(F.sum(F.bit_count("users")))
     common = F.col("bits_a").bitwiseAND(F.col("bits_b"))
     union_size = F.col("users_a") + F.col("users_b") - F.col("shared_users")
+    sides = words.toDF("category_a", "word", "bits_a"), words.toDF("category_b", "word", "bits_b")
     return (
-        words.toDF("category_a", "word", "bits_a")
-        .join(words.toDF("category_b", "word", "bits_b"), "word")
+        paired(*sides, ["word"], spread_by="category_a")
         .where((F.col("category_a") < F.col("category_b")) & (common != 0))
         .groupBy("category_a", "category_b")
         .agg(F.sum(F.bit_count(common)).alias("shared_users"))

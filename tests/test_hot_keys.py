@@ -12,7 +12,7 @@ from cartlake.functions.times import MINUTE, time_slot
 from cartlake.operators import timeline
 from cartlake.operators.layout import spread_days, with_row_hash
 from cartlake.operators.running import Running, with_running
-from cartlake.operators.skew import find_hot_keys
+from cartlake.operators.skew import find_hot_keys, paired
 from cartlake.operators.states import STATE_KEY, build_states, finish_states, merge_states
 from cartlake.reports import behaviour, behaviour_sql
 from cartlake.schema import LAKE_EVENTS
@@ -95,6 +95,14 @@ def test_no_task_adds_up_all_events_of_a_busy_user(many_tasks):
     assert largest_task(counted) < 75_000
 
 
+def test_no_task_makes_all_pairs_of_a_wide_key(many_tasks):
+    rows = many_tasks.range(0, 3000, 1, 1).selectExpr("if(id < 2000, -1, id % 100) AS word", "id AS a")
+    pairs = paired(rows, rows.toDF("word", "b"), ["word"], spread_by="a")
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert pairs.columns == ["word", "a", "b"]
+    assert sum(per_task) == 2000**2 + 100 * 10**2 and max(per_task) < sum(per_task) / 8
+
+
 def test_a_busy_day_is_spread_evenly_and_a_quiet_one_stays_together(spark):
     day = "CASE WHEN id < 9000 THEN DATE'2026-10-05' WHEN id < 9100 THEN DATE'2026-10-06' END AS event_date"
     sizes = {"2026-10-05": 9000, "2026-10-06": 100, None: 900}

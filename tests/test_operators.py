@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import graph
+from cartlake.operators import cooccurrence, graph, skew
 from cartlake.operators.cooccurrence import top_partners
 from cartlake.operators.idsets import id_words
 from cartlake.operators.itemsets import frequent_sets
@@ -68,7 +68,27 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_giants(spark, gian
     assert_same_rows(found.select("item", "place", "partner", "shared"), expected)
 
 
-def test_frequent_sets_equal_counting_every_subset(spark):
+@pytest.mark.parametrize("catalogue", [3, 8])
+def test_an_item_whose_partners_the_giants_cannot_beat_is_not_compared(spark, monkeypatch, catalogue):
+    compare, compared = cooccurrence._best_in_giants, []
+
+    def watching(items, open_items, limit):
+        compared.extend(row.item for row in open_items.collect())
+        return compare(items, open_items, limit)
+
+    monkeypatch.setattr(cooccurrence, "_best_in_giants", watching)
+    baskets = [*combinations(range(3), 2), range(catalogue), range(catalogue)]
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = top_partners(small_frame(spark, members, basket="bigint", item="bigint"), 2, 2, giant_size=2)
+    only_in_giants = [(item, partner, 2) for item in range(3, catalogue) for partner in (0, 1)]
+    expected = [(*pair, 3) for pair in permutations(range(3), 2)] + only_in_giants
+    assert_same_rows(found.select("item", "partner", "shared"), expected)
+    assert sorted(compared) == list(range(3, catalogue))
+
+
+@pytest.mark.parametrize("wide_key_rows", [skew.WIDE_KEY_ROWS, 8])
+def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, wide_key_rows):
+    monkeypatch.setattr(skew, "WIDE_KEY_ROWS", wide_key_rows)
     draw = random.Random(6)
     baskets = [sorted(draw.sample(range(-2, 7), draw.randint(1, 6))) for _ in range(150)]
     counts = Counter(items for basket in baskets for size in range(1, 7) for items in combinations(basket, size))
