@@ -80,17 +80,28 @@ def backfill(
     last_day: str | date,
     multiplier: int = DEFAULT_MULTIPLIER,
 ) -> DataFrame:
-    """Load the days of a range that have no warehouse rows or whose load broke off, and report on every day."""
+    """Load the days of a range that have no warehouse rows or whose load broke off, and report on every day.
+
+    A day that was written is reported with the counts of its load. Only the other days are read for the report.
+    """
     days = day_range(first_day, last_day)
     check_multiplier(multiplier)
     status = dict.fromkeys(set(days_of(warehouse.events.read(days))) - warehouse.loads.unfinished(), PRESENT)
     missed = [day for day in days if day not in status]
-    status |= {report.day: report.status for report in load_each_day(lake_rows, warehouse, missed, multiplier)}
+    reports = load_each_day(lake_rows, warehouse, missed, multiplier)
+    status |= {report.day: report.status for report in reports}
+    counted = {
+        report.day: (report.day, report.lake_rows, report.rejected_rows, report.stored, report.counted)
+        for report in reports
+        if report.expected
+    }
+    others = [day for day in days if day not in counted]
     counts = ["lake_rows", "unloadable_rows", "raw_events", "agg_events"]
     figures = add_up(
         ["event_date"],
-        lake_profile(lake_rows.where(on_days(days))),
-        daily_totals(warehouse.events.read(days), warehouse.states.read(days)),
+        small_frame(warehouse.spark, list(counted.values()), event_date="date", **dict.fromkeys(counts, "bigint")),
+        lake_profile(lake_rows.where(on_days(others))),
+        daily_totals(warehouse.events.read(others), warehouse.states.read(others)),
     )
     return (
         small_frame(warehouse.spark, list(status.items()), event_date="date", status="string")

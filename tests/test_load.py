@@ -136,6 +136,13 @@ def test_a_backfill_equals_loading_day_by_day_and_a_second_changes_nothing(spark
     assert data_files(tmp_path / "together") == files
 
 
+def test_a_backfill_reports_on_the_days_it_wrote_without_reading_them_again(spark, lake, warehouse):
+    lake.append(frame(spark, [event(), event(), event(user_id=None)]))
+    report = daily.backfill(lake.read(), warehouse, DAY, DAY)
+    assert report.inputFiles() == []
+    assert rows_of(report.drop("event_date")) == [("loaded", 3, 1, 20, 20)]
+
+
 @pytest.mark.parametrize("arguments", [(NEXT_DAY, DAY, 10), ("yesterday", DAY, 10), (DAY, DAY, 0)])
 def test_a_backfill_checks_its_arguments(lake, warehouse, arguments):
     with pytest.raises(ValueError):
