@@ -29,7 +29,8 @@ def read_records(spark: SparkSession, path: str, where: Column | str = "true", *
     What `where` says about header columns is pushed down. Filters that are added to the result are not: Spark 4.1
     keeps one set of pushed filters for all uses of a loaded frame, so they would leak from one use into another.
 
-    A header that a record lacks is null. A folder without archives has no rows, and a damaged file fails the job.
+    A header that a record lacks is null. A folder without archives has no rows. A damaged file fails the job,
+    unless `on_damage="report"` turns the damage into a row. Its headers are null, and `where` applies to it too.
     """
     register(spark)
     records = spark.read.format("warc").options(**options).load(str(path))

@@ -64,6 +64,8 @@ class RecordReader:
         if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
             raise ValueError("this is not the start of a WARC record")
         self._block_length = int(headers["content-length"])
+        if self._block_length.bit_length() > 63:
+            raise ValueError("the record's length is impossible")
         return headers
 
     def read_block(self) -> bytes:

@@ -5,6 +5,8 @@ a record that fails them is never decoded. Options:
 
 - `extra_headers`: further header names, separated by commas, that become columns (`Page-ID` as `page_id`)
 - `payloads`: `false` leaves `http_head` and `payload` null and skips every block
+- `on_damage`: `fail`, the default, stops the job at a damaged file. `report` keeps the records before the damage, and
+  ends that file with a row that has only `file` and, in the added column `damage`, what is wrong and where
 - `partition_bytes`: small files are read together up to this size
 - `file_bytes`, `level`: when writing, the size at which a new file is begun, and the gzip level
 
@@ -74,7 +76,8 @@ class WarcDataSource(ds.DataSource):
         headers = (
             f"`{name}` {'long' if name == 'content_length' else 'string'}" for name in _header_columns(self.options)
         )
-        return ", ".join([*headers, "headers map<string, string>, http_head string, payload binary, file string"])
+        columns = [*headers, "headers map<string, string>, http_head string, payload binary, file string"]
+        return ", ".join([*columns, "damage string"] if _reports_damage(self.options) else columns)
 
     def reader(self, schema) -> ds.DataSourceReader:
         return WarcReader(self.options, to_arrow_schema(schema))
@@ -134,14 +137,22 @@ class WarcReader(ds.DataSourceReader):
             try:
                 yield from self._wanted(RecordReader(file, size), path)
             except (ValueError, zlib.error) as error:
-                raise ValueError(f"{path} is damaged before byte {file.tell()}: {error}") from error
+                damage = f"damaged before byte {file.tell()}: {error}"
+                if not _reports_damage(self._options):
+                    raise ValueError(f"{path} is {damage}") from error
+                report = dict.fromkeys(self._headers) | {"file": path, "damage": damage}
+                if self._passes(report):
+                    yield report
+
+    def _passes(self, row: dict) -> bool:
+        return all(_holds(test, row) for test in self._filters)
 
     def _wanted(self, records: RecordReader, path: str) -> Iterator[dict]:
         with_payloads = self._options.get("payloads", "true").lower() != "false"
         while (headers := records.next_headers()) is not None:
             row = {column: headers.get(header) for column, header in self._headers.items()}
             row |= {"content_length": int(row["content_length"]), "headers": headers, "file": path}
-            wanted = all(_holds(test, row) for test in self._filters)
+            wanted = self._passes(row)
             if not (wanted and with_payloads):
                 records.skip_block()
             elif (row["content_type"] or "").lower().startswith("application/http"):
@@ -196,6 +207,13 @@ def _header_columns(options: Mapping[str, str]) -> dict[str, str]:
     return HEADER_COLUMNS | {header.lower().replace("-", "_"): header for header in extra}
 
 
+def _reports_damage(options: Mapping[str, str]) -> bool:
+    choice = options.get("on_damage", "fail").lower()
+    if choice not in ("fail", "report"):
+        raise ValueError(f"on_damage must be 'fail' or 'report', not {choice!r}")
+    return choice == "report"
+
+
 def _holds(test: ds.Filter, row: dict) -> bool | None:
     """A filter's outcome in SQL's logic, where None is unknown."""
     if isinstance(test, ds.Not):

@@ -128,3 +128,25 @@ def test_the_corpus_pages_survive_the_round_trip(spark, corpus):
     pages = [tuple(page.values()) for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist()]
     index = queries.archived_pages(spark, corpus).drop("url").collect()
     assert sorted(map(tuple, index), key=repr) == expected_index(pages)
+
+
+def test_damage_fails_the_job_or_becomes_a_row_after_the_sound_records(spark, tmp_path):
+    # Two archives are cut off on purpose, one is no archive, and one states an impossible length.
+    archives = {
+        "sound.warc": LAYOUTS["plain"],
+        "cut.warc": LAYOUTS["plain"][:100_000],
+        "cut.warc.gz": LAYOUTS["members"][:100_000],
+        "noise.warc.gz": b"\x1f\x8b" + NOISE,
+        "huge.warc": b"WARC/1.0\r\nContent-Length: " + b"9" * 30 + b"\r\n\r\n",
+    }
+    for name, data in archives.items():
+        (tmp_path / name).write_bytes(data)
+    with pytest.raises(Exception, match="is damaged before byte"):
+        warc.read_records(spark, tmp_path).collect()
+
+    found = {name: [] for name in archives}
+    for row in warc.read_records(spark, tmp_path, on_damage="report").collect():
+        found[row.file.rpartition("/")[2]].append(row.damage.split()[0] if row.damage else bytes(row.payload))
+    cut, unreadable = [b"", "damaged"], ["damaged"]
+    assert list(found.values()) == [BLOCKS, cut, cut, unreadable, unreadable]
+    assert warc.read_records(spark, tmp_path, "record_type = 'resource'", on_damage="report").count() == len(BLOCKS) + 2
