@@ -5,6 +5,11 @@ but the last return the columns that they were given, whatever their names, and
 all. Texts of any length are processed whole.
 """
 
+import argparse
+import hashlib
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +18,9 @@ from cartlake.llm.columns import working_name
 from cartlake.llm.jaccard_join import JaccardJoin
 from cartlake.llm.mixing import Mix
 from cartlake.llm.quality import judge_quality
+from cartlake.llm.resumable import run_stages
 from cartlake.llm.surrogates import replace_personal_data
+from cartlake.session import build_session
 from cartlake.sources.scratch import materialize
 
 
@@ -64,6 +71,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, out: str) -> list[dict]:
+    """Like `run`, but keep each stage's table below `out`, and skip the stages that an earlier run finished there.
+
+    Returns per `stage` its `path` and `rows`. The corpus must not change between runs; another folder or another key
+    for the surrogates is refused.
+    """
+    key_check = hashlib.scrypt(queries.surrogate_key(spark).encode(), salt=sf_dir.encode(), n=2**14, r=8, p=1, dklen=8)
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    settings = {"corpus": sf_dir, "surrogate_key_check": key_check.hex()}
+    return run_stages(queries.read_table(spark, sf_dir, "documents"), stages, out, settings)
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print one JSON line per stage. The last names the table of tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="folder on shared storage for the tables of all stages")
+    options = parser.parse_args()
+    for stage in run_into(build_session("corpus-pipeline"), options.corpus, options.out):
+        print(json.dumps(stage))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole `row` out of the reach of their result columns."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
