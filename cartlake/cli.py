@@ -43,6 +43,15 @@ _OPTIONS = {
     "day": {"type": parse_day, "help": "YYYY-MM-DD"},
     "first_day": {"type": parse_day, "help": "YYYY-MM-DD"},
     "last_day": {"type": parse_day, "help": "YYYY-MM-DD, included"},
+    "first_kept": {"type": parse_day, "help": "YYYY-MM-DD, the oldest day that stays in any case"},
+    "quarantine": {"help": "folder of the expired lake rows that the warehouse cannot hold"},
+    "users": {"help": "Parquet table with the user_id of each user to erase"},
+    "unseen_since": {"type": parse_day, "help": "YYYY-MM-DD; erase the users last seen before this day"},
+    "database": {"help": "JDBC address that all executors can reach"},
+    "table": {"help": "table in the database, created if it is absent"},
+    "user": {"help": "database account"},
+    "password_file": {"help": "local file that holds the account's password"},
+    "connections": {"type": positive_number, "help": "connections that insert at once"},
     "cutoff": {"type": parse_day, "help": "first day that a model must not learn from"},
     "moment": {"type": datetime.fromisoformat, "help": "ISO time that the run belongs to, UTC unless it has a zone"},
     "multiplier": {"type": positive_number, "help": "warehouse rows per lake row"},

@@ -5,6 +5,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import UTC, datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from cartlake.functions.times import Day, day_range
 from cartlake.models import queries as model_queries
 from cartlake.operators.amplify import DEFAULT_MULTIPLIER
 from cartlake.operators.messages import decode_events, encode_events
-from cartlake.plans import daily, maintenance, repair
+from cartlake.plans import daily, erasure, expiry, maintenance, repair
+from cartlake.plans.database_export import export_days
 from cartlake.plans.load import FAILED, DayLoad, load_day
 from cartlake.reports import queries as report_queries
 from cartlake.schema import DEDUPLICATED_EVENTS, OUTBOX_EVENTS
 from cartlake.sources import synthetic
+from cartlake.sources.database import CONNECTIONS, DEFAULT_TABLE, DatabaseTable
 from cartlake.sources.day_table import days_of
 from cartlake.sources.lake import DEFAULT_VIEW, lake_table
 from cartlake.sources.scratch import materialize
@@ -224,6 +227,50 @@ def compact_lake(spark: SparkSession, *, lake: str, first_day: Day | None = None
     _show_days(maintenance.compact_lake(lake_table(spark, lake).existing(), _days(first_day, last_day)))
 
 
+def expire_lake(spark: SparkSession, *, lake: str, warehouse: str, quarantine: str, first_kept: Day) -> None:
+    """Drop the old lake days that the warehouse holds in full, after saving the rows that it cannot hold."""
+    source = LiveTables(spark, lake_path=lake, warehouse_root=warehouse)
+    _show_days(expiry.expire_days(source.lake_folders(), source.warehouse(), lake_table(spark, quarantine), first_kept))
+
+
+def erase_users(
+    spark: SparkSession,
+    *,
+    lake: str,
+    warehouse: str,
+    users: str | None = None,
+    unseen_since: Day | None = None,
+    quarantine: str | None = None,
+) -> None:
+    """Erase listed or lapsed users from the lake, the warehouse and its states, and check that none remains."""
+    if bool(users) == bool(unseen_since):
+        raise ValueError("give either --users or --unseen-since")
+    source = LiveTables(spark, lake_path=lake, warehouse_root=warehouse)
+    raw, events = source.lake_folders(), source.warehouse()
+    ids = spark.read.parquet(users) if users else erasure.lapsed_users(raw.read(), events, unseen_since)
+    others = [lake_table(spark, quarantine).existing()] if quarantine else []
+    _show_days(erasure.erase_users(ids, raw, Warehouse.at(spark, warehouse), others))
+
+
+def export_database(
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    database: str,
+    table: str = DEFAULT_TABLE,
+    user: str | None = None,
+    password_file: str | None = None,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+    connections: int = CONNECTIONS,
+) -> None:
+    """Replace days of a database table with the warehouse's events, and fail unless the counts agree."""
+    password = Path(password_file).read_text().rstrip("\r\n") if password_file else None
+    events = LiveTables(spark, warehouse_root=warehouse, days=_days(first_day, last_day)).warehouse()
+    for day in export_days(events, DatabaseTable(spark, database, table, user, password, connections)):
+        _print_record(asdict(day))
+
+
 def deduplicate_lake(spark: SparkSession, *, lake: str, out: str) -> None:
     """Write a new lake with one row per event id."""
     target = lake_table(spark, out, DEDUPLICATED_EVENTS)
@@ -329,6 +376,9 @@ COMMANDS = (
     repair_states,
     compact_states,
     compact_lake,
+    expire_lake,
+    erase_users,
+    export_database,
     deduplicate_lake,
     deduplicate_stream,
     insert_stream,

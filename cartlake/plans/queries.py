@@ -10,11 +10,13 @@ from cartlake.operators.amplify import amplify
 from cartlake.operators.conform import conform_rows
 from cartlake.operators.messages import encode_events
 from cartlake.operators.states import STATE_KEY, finish_states
-from cartlake.plans import daily, load, maintenance, repair
+from cartlake.plans import daily, erasure, expiry, load, maintenance, repair
+from cartlake.plans.database_export import export_days
 from cartlake.reports.load_history import run_coverage
 from cartlake.reports.metrics import day_metrics
 from cartlake.schema import DEDUPLICATED_EVENTS, EVENT_FIELDS
 from cartlake.session import side_by_side
+from cartlake.sources.database import DatabaseTable, embedded_database
 from cartlake.sources.lake import lake_table
 from cartlake.sources.scratch import work_path
 from cartlake.sources.tables import Export
@@ -24,6 +26,8 @@ from cartlake.sources.warehouse import Warehouse
 LOAD_DAY = "2026-10-05"
 BACKFILL_FIRST_DAY = "2026-09-05"
 BACKFILL_LAST_DAY = "2026-10-09"
+ERASURE_CUTOFF = "2026-10-01"
+FIRST_KEPT_DAY = "2026-09-24"
 
 log = logging.getLogger(__name__)
 
@@ -183,3 +187,35 @@ def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = lake_table(spark, work_path(spark, "lake"), DEDUPLICATED_EVENTS)
     return maintenance.deduplicate_lake(Export(spark, data_dir).lake(), target)
+
+
+def erase_users(spark: SparkSession, data_dir: str, cutoff: str = ERASURE_CUTOFF) -> DataFrame:
+    """Erase the users last seen before `cutoff` from the lake, the events and the states, and report each day.
+
+    Personal data must not outlive its purpose, and the three tables must still agree once it is gone.
+    """
+    data = Export(spark, data_dir)
+    users = erasure.lapsed_users(data.lake(), data.warehouse(), cutoff)
+    return erasure.erase_users(users, *side_by_side(spark, data.lake_folders, lambda: working_warehouse(data)))
+
+
+def expire_lake_days(spark: SparkSession, data_dir: str, first_kept: str = FIRST_KEPT_DAY) -> DataFrame:
+    """Drop the lake days before `first_kept` that the warehouse holds in full, and say what became of each day.
+
+    Bounds the lake's size without losing an event: rows that cannot be loaded go to a quarantine.
+    """
+    data, quarantine = Export(spark, data_dir), lake_table(spark, work_path(spark, "quarantine"))
+    return expiry.expire_days(data.lake_folders(), data.warehouse(), quarantine, first_kept)
+
+
+def export_warehouse_to_database(
+    spark: SparkSession, data_dir: str, target: DatabaseTable | None = None, repeated_day: str = LOAD_DAY
+) -> DataFrame:
+    """Export all warehouse days to a database table, then one of them again, and read the table back.
+
+    Shows that the database keeps every value and that a repeat doubles nothing. A cluster must name the `target`.
+    """
+    events, target = Export(spark, data_dir).warehouse(), target or DatabaseTable(spark, embedded_database(spark))
+    for days in (None, [repeated_day]):
+        log.info("%s", export_days(events, target, days))
+    return target.read()

@@ -13,7 +13,7 @@ from cartlake.common_sql import (
     TARGET_DAY,
     rounded,
 )
-from cartlake.plans.queries import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY
+from cartlake.plans.queries import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, ERASURE_CUTOFF, FIRST_KEPT_DAY
 
 TOPIC_SNAPSHOT = "SELECT kafka_partition, kafka_offset, TRY(decode(msg_value)) AS payload FROM topic_messages"
 
@@ -133,3 +133,71 @@ SELECT *, count(*) OVER (PARTITION BY event_id) AS copies
 FROM lake_events
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY kafka_partition, kafka_offset) = 1
 """
+
+DAYS_AFTER_ERASURE = f"""
+WITH erased AS (
+    SELECT user_id, true AS gone
+    FROM (SELECT user_id, event_date FROM lake_events UNION ALL SELECT user_id, event_date FROM warehouse_events)
+    WHERE user_id IS NOT NULL
+    GROUP BY user_id HAVING max(event_date) < DATE '{ERASURE_CUTOFF}'
+), lake AS (
+    SELECT * FROM lake_events LEFT JOIN erased USING (user_id)
+), stored AS (
+    SELECT * FROM warehouse_events LEFT JOIN erased USING (user_id)
+), rebuilt AS (
+    SELECT * FROM stored WHERE gone IS NULL AND event_date IN (SELECT event_date FROM stored WHERE gone)
+), thinned AS (
+    SELECT * FROM aggregate_states WHERE event_date NOT IN (SELECT event_date FROM stored WHERE gone)
+), listed AS (
+    SELECT event_date, user_id, 'user' AS kind FROM rebuilt
+    UNION ALL SELECT event_date, user_id, 'buyer' FROM rebuilt WHERE event_type = 'purchase'
+    UNION ALL SELECT event_date, unnest(user_ids), 'user' FROM thinned
+    UNION ALL SELECT event_date, unnest(buyer_ids), 'buyer' FROM thinned
+)
+SELECT
+    event_date,
+    count(*) FILTER (kind = 'lake' AND gone) AS lake_removed,
+    count(*) FILTER (kind = 'lake' AND gone IS NULL) AS lake_rows,
+    count(*) FILTER (kind = 'stored' AND gone) AS warehouse_removed,
+    count(*) FILTER (kind = 'stored' AND gone IS NULL) AS warehouse_rows,
+    count(DISTINCT user_id) FILTER (kind = 'user') AS dau,
+    count(DISTINCT user_id) FILTER (kind = 'buyer') AS buyers,
+    coalesce(sum(counted), 0)::BIGINT AS agg_events,
+    coalesce(sum(revenue), 0)::DECIMAL(38, 2) AS revenue
+FROM (
+    SELECT event_date, 'lake' AS kind, gone FROM lake
+    UNION ALL BY NAME SELECT event_date, 'stored' AS kind, gone FROM stored
+    UNION ALL BY NAME SELECT * FROM listed ANTI JOIN erased USING (user_id)
+    UNION ALL BY NAME SELECT event_date, view_count + cart_count + purchase_count AS counted, revenue FROM thinned
+    UNION ALL BY NAME
+    SELECT event_date, count(*) FILTER (event_type IN {KNOWN_TYPES}) AS counted, {REVENUE} AS revenue
+    FROM rebuilt GROUP BY event_date
+)
+GROUP BY event_date
+"""
+
+DAYS_AFTER_EXPIRY = f"""
+SELECT
+    event_date,
+    CASE
+        WHEN event_date IS NULL OR event_date >= DATE '{FIRST_KEPT_DAY}' THEN 'kept'
+        WHEN missing_ids > 0 THEN 'held'
+        ELSE 'expired'
+    END AS status,
+    missing_ids,
+    rows_before,
+    if(status = 'expired', 0, rows_before) AS rows_after,
+    if(status = 'expired', unloadable, 0) AS quarantined_rows
+FROM (
+    SELECT
+        event_date, count(*) AS rows_before, count(reason) AS unloadable,
+        count(DISTINCT event_id) FILTER (reason IS NULL AND stored IS NULL) AS missing_ids
+    FROM (SELECT event_date, event_id, {REJECT_REASON} AS reason FROM lake_events)
+    LEFT JOIN (SELECT DISTINCT event_date, event_id, true AS stored FROM warehouse_events) USING (event_date, event_id)
+    GROUP BY event_date
+)
+"""
+
+EXPORTED_EVENTS = """
+SELECT event_id, user_id, product_id, category, price, event_type, event_ts, event_date, loaded_at FROM warehouse_events
+"""
