@@ -69,8 +69,11 @@ class RecordReader:
         return headers
 
     def read_block(self) -> bytes:
-        """The content of the record whose headers were just read."""
-        return b"".join(self._block_pieces())
+        """The content of the record whose headers were just read. If it ends a gzip member, its checksum has held."""
+        block = b"".join(self._block_pieces())
+        while self._inflater and not self._pending.strip(b"\r\n"):
+            self._pending = self._inflate(_HEADER_STEP)
+        return block
 
     def skip_block(self) -> None:
         """Pass that content as cheaply as the file allows."""
@@ -105,17 +108,20 @@ class RecordReader:
         if not self._compressed:
             return self._file.read(most)
         while self._inflater or self._open_member():
-            deflated = self._inflater.unconsumed_tail or self._file.read(4 * _HEADER_STEP)
-            content = self._inflater.decompress(deflated, most)
-            if self._inflater.eof:
-                self._file.seek(-len(self._inflater.unused_data), 1)
-                self._inflater = None
-            elif not deflated and not content:
-                raise ValueError("the file ends within a record")
-            if content:
+            if content := self._inflate(most):
                 return content
         return b""
 
+    def _inflate(self, most: int) -> bytes:
+        deflated = self._inflater.unconsumed_tail or self._file.read(4 * _HEADER_STEP)
+        content = self._inflater.decompress(deflated, most)
+        if self._inflater.eof:
+            self._file.seek(-len(self._inflater.unused_data), 1)
+            self._inflater = None
+        elif not deflated and not content:
+            raise ValueError("the file ends within a record")
+        return content
+
     def _open_member(self) -> bool:
         start = self._file.tell()
         head = self._file.read(_SIZED_HEADER_BYTES)

@@ -73,6 +73,17 @@ def test_a_skipped_block_is_not_inflated():
         read_blocks(bytes(damaged), {0})
 
 
+def test_a_block_is_returned_only_after_its_checksum_was_read():
+    for length in range(8_050, 8_200):
+        # One bit of the payload is flipped on purpose.
+        damaged = bytearray(format_record({}, NOISE[:length], 0))
+        damaged[5_000] ^= 1
+        reader = RecordReader(io.BytesIO(damaged), len(damaged))
+        reader.next_headers()
+        with pytest.raises(zlib.error):
+            reader.read_block()
+
+
 def test_chunked_payloads_are_joined():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked"
     assert split_http(head + b"\r\n\r\n2;x\r\nab\r\nA\r\n0123456789\r\n0\r\n\r\n") == (head.decode(), b"ab0123456789")
