@@ -6,7 +6,8 @@ record is passed by a seek. Without it, its block is inflated in small pieces an
 
 import struct
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -38,28 +39,51 @@ def split_http(block: bytes) -> tuple[str | None, bytes]:
 
 
 class RecordReader:
-    """Reads a seekable file record by record: `next_headers`, then either `read_block` or `skip_block`."""
+    """Reads a seekable file record by record: take its headers, then either `read_block` or `skip_block`."""
 
     def __init__(self, file: BinaryIO, size: int):
         self._file, self._size = file, size
         self._compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         file.seek(0)
         self._pending = b""
-        self._inflater = self._member_end = None
+        self._inflater = self._member_start = self._member_end = None
+        # Where the current record starts in the file; None if that is in the middle of a gzip member.
+        self._record_start = None
         self._block_length = 0
 
+    def headers_between(self, start: int, end: int) -> Iterator[dict[str, str]]:
+        """The headers of the records whose first byte, or that of their gzip member, is in this range of the file.
+
+        Ranges that tile a file give each record once. A range begins at what looks like a record, and the range
+        before it, which knows the true start, checks that. If an archive within a payload has misled it, that is an
+        error and never a wrong record.
+        """
+        first = self._seeming_start(start, end) if start else 0
+        if first is None:
+            return
+        self._jump(first)
+        while (headers := self.next_headers()) is not None and (self._record_start or 0) < end:
+            yield headers
+        following = None if headers is None else self._record_start
+        if self._seeming_start(end, self._size) != following:
+            raise ValueError(f"a payload after byte {end} looks like a record, so this file cannot be split there")
+
     def next_headers(self) -> dict[str, str] | None:
         """The next record's headers by their lower-case names, or None at the end. Damage raises a ValueError."""
         head = bytearray(self._pending.lstrip(b"\r\n"))
-        searched = 0
+        searched, earlier_member, self._record_start = 0, self._member_start, None
         while (end := head.find(_BLANK_LINE, searched)) < 0:
             more = self._more(_HEADER_STEP)
+            if not head and self._member_start != earlier_member:
+                self._record_start = self._member_start
             if not more and not head:
                 return None
             if not more or len(head) > _LONGEST_HEADER:
                 raise ValueError("a record's header does not end")
             searched = max(len(head) - len(_BLANK_LINE), 0)
             head += more if head else more.lstrip(b"\r\n")
+        if not self._compressed:
+            self._record_start = self._file.tell() - len(head)
         headers, self._pending = _fields(head[:end]), bytes(head[end + len(_BLANK_LINE) :])
         if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
             raise ValueError("this is not the start of a WARC record")
@@ -90,7 +114,20 @@ class RecordReader:
         if position > self._size:
             raise ValueError("the file ends within a record")
         self._file.seek(position)
-        self._pending, self._inflater = b"", None
+        self._pending, self._inflater, self._member_start = b"", None, None
+
+    def _seeming_start(self, start: int, end: int) -> int | None:
+        """The first position in this range from which a record's headers can be read."""
+        mark = _GZIP_MAGIC if self._compressed else b"WARC/"
+        for position in range(start, end, _BLOCK_STEP):
+            self._file.seek(position)
+            window, at = self._file.read(min(_BLOCK_STEP, end - position) + len(mark) - 1), -1
+            while (at := window.find(mark, at + 1)) >= 0:
+                self._jump(position + at)
+                with suppress(ValueError, zlib.error):
+                    if self.next_headers() and self._record_start == position + at:
+                        return position + at
+        return None
 
     def _block_pieces(self):
         missing = self._block_length
@@ -127,7 +164,7 @@ class RecordReader:
         head = self._file.read(_SIZED_HEADER_BYTES)
         self._file.seek(start)
         length = int.from_bytes(head[len(_SIZED_MEMBER) :], "little") if head.startswith(_SIZED_MEMBER) else 0
-        self._member_end = start + length if length else None
+        self._member_start, self._member_end = start, start + length if length else None
         self._inflater = zlib.decompressobj(wbits=31) if head else None
         return bool(head)
 

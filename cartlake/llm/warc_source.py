@@ -1,13 +1,15 @@
 """The Spark data source `warc`, for folders of web archives on any file system that pyarrow opens.
 
-Reading plans partitions of whole files. Filters on header columns are decided on a record's header, and the block of
-a record that fails them is never decoded. Options:
+Reading plans partitions of whole files, and of ranges of very large ones. Filters on header columns are decided on a
+record's header, and the block of a record that fails them is never decoded. Options:
 
 - `extra_headers`: further header names, separated by commas, that become columns (`Page-ID` as `page_id`)
 - `payloads`: `false` leaves `http_head` and `payload` null and skips every block
 - `on_damage`: `fail`, the default, stops the job at a damaged file. `report` keeps the records before the damage, and
   ends that file with a row that has only `file` and, in the added column `damage`, what is wrong and where
 - `partition_bytes`: small files are read together up to this size
+- `split_bytes`: a larger file is read in ranges of this size, 2 GiB by default, unless damage is reported. If a cut
+  falls into a payload that is itself an archive, the job fails and needs a larger value
 - `file_bytes`, `level`: when writing, the size at which a new file is begun, and the gzip level
 
 Spark 4.1 keeps one set of pushed filters for all uses of a loaded frame, so load anew for each filter, or go through
@@ -59,6 +61,7 @@ _TESTS = {
 }
 
 _PARTITION_BYTES = 32 << 20
+_SPLIT_BYTES = 2 << 30
 _FILE_BYTES = 128 << 20
 # Opening a file counts as reading this much.
 _OPEN_COST = 4 << 20
@@ -88,6 +91,14 @@ class WarcDataSource(ds.DataSource):
         return _WarcWriter(self.options)
 
 
+@dataclass(frozen=True)
+class _FileRange:
+    path: str
+    file_size: int
+    start: int
+    length: int
+
+
 class WarcReader(ds.DataSourceReader):
     """Plans and reads the partitions of one scan."""
 
@@ -102,21 +113,21 @@ class WarcReader(ds.DataSourceReader):
         return [test for test in filters if not self._can_decide(test)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Lists of files with their sizes, the largest files first."""
+        """Lists of file ranges, the longest ranges first."""
         limit = int(self._options.get("partition_bytes", _PARTITION_BYTES))
         groups, filled = [[]], 0
-        for file in sorted(_archives(self._options["path"]), key=lambda file: (-file.size, file.path)):
-            if groups[-1] and filled + file.size > limit:
+        for part in sorted(self._ranges(), key=lambda part: (-part.length, part.path, part.start)):
+            if groups[-1] and filled + part.length > limit:
                 groups.append([])
                 filled = 0
-            groups[-1].append((file.path, file.size))
-            filled += file.size + _OPEN_COST
+            groups[-1].append(part)
+            filled += part.length + _OPEN_COST
         return [ds.InputPartition(group) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         """The wanted records in batches of bounded size."""
         rows, filled = [], 0
-        for row in chain.from_iterable(self._records(*file) for file in partition.value):
+        for row in chain.from_iterable(map(self._records, partition.value)):
             rows.append(row)
             filled += len(row.get("payload", b""))
             if filled >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -131,27 +142,38 @@ class WarcReader(ds.DataSourceReader):
         known = isinstance(test, (ds.IsNull, ds.IsNotNull, ds.EqualNullSafe, *_TESTS))
         return known and len(test.attribute) == 1 and test.attribute[0] in self._headers
 
-    def _records(self, path: str, size: int) -> Iterator[dict]:
+    def _ranges(self) -> Iterator[_FileRange]:
+        """A damaged range could not vouch for the start of the next, so files stay whole where damage is reported."""
+        longest = int(self._options.get("split_bytes", _SPLIT_BYTES))
+        if longest < 1:
+            raise ValueError("split_bytes must be at least 1")
+        for file in _archives(self._options["path"]):
+            step = max(file.size, 1) if _reports_damage(self._options) else longest
+            for start in range(0, file.size, step):
+                yield _FileRange(file.path, file.size, start, min(step, file.size - start))
+
+    def _records(self, part: _FileRange) -> Iterator[dict]:
         system, _ = _open(self._options["path"])
-        with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
+        with io.BufferedReader(system.open_input_file(part.path), 1 << 20) as file:
             try:
-                yield from self._wanted(RecordReader(file, size), path)
+                yield from self._wanted(RecordReader(file, part.file_size), part)
             except (ValueError, zlib.error) as error:
                 damage = f"damaged before byte {file.tell()}: {error}"
                 if not _reports_damage(self._options):
-                    raise ValueError(f"{path} is {damage}") from error
-                report = dict.fromkeys(self._headers) | {"file": path, "damage": damage}
+                    other_cause = "needs a larger split_bytes or " if part.length < part.file_size else ""
+                    raise ValueError(f"{part.path} {other_cause}is {damage}") from error
+                report = dict.fromkeys(self._headers) | {"file": part.path, "damage": damage}
                 if self._passes(report):
                     yield report
 
     def _passes(self, row: dict) -> bool:
         return all(_holds(test, row) for test in self._filters)
 
-    def _wanted(self, records: RecordReader, path: str) -> Iterator[dict]:
+    def _wanted(self, records: RecordReader, part: _FileRange) -> Iterator[dict]:
         with_payloads = self._options.get("payloads", "true").lower() != "false"
-        while (headers := records.next_headers()) is not None:
+        for headers in records.headers_between(part.start, part.start + part.length):
             row = {column: headers.get(header) for column, header in self._headers.items()}
-            row |= {"content_length": int(row["content_length"]), "headers": headers, "file": path}
+            row |= {"content_length": int(row["content_length"]), "headers": headers, "file": part.path}
             wanted = self._passes(row)
             if not (wanted and with_payloads):
                 records.skip_block()

@@ -64,6 +64,53 @@ def test_a_cut_off_file_is_an_error(layout, wanted):
         read_blocks(LAYOUTS[layout][:100_000], wanted)
 
 
+def read_in_ranges(data: bytes, length: int, skip: bool = False) -> list[list]:
+    ranges = []
+    for start in range(0, len(data), length):
+        reader = RecordReader(io.BytesIO(data), len(data))
+        found = reader.headers_between(start, min(start + length, len(data)))
+        ranges.append([reader.skip_block() if skip else reader.read_block() for _ in found])
+    return ranges
+
+
+PACKINGS = {
+    "plain": lambda blocks: b"".join(record("resource", block) for block in blocks),
+    "members": lambda blocks: b"".join(gzip.compress(record("resource", block)) for block in blocks),
+    "sized members": lambda blocks: b"".join(format_record({}, block, 1) for block in blocks),
+    "shared members": lambda blocks: gzip.compress(b"".join(record("resource", block) for block in blocks)),
+}
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_ranges_of_any_length_give_each_record_once(packing):
+    blocks = [b"", NOISE[:90] + b"\x1f\x8b\x08", b"WARC/1.0\r\n\r\n", b"last"]
+    data = PACKINGS[packing](blocks) * 2
+    for length in range(1, len(data) + 2):
+        assert sum(read_in_ranges(data, length), []) == blocks * 2
+        assert sum(map(len, read_in_ranges(data, length, skip=True))) == len(blocks) * 2
+    assert read_in_ranges(data, len(data) // 2) == [blocks, blocks]
+    assert sum(read_in_ranges(PACKINGS[packing](BLOCKS) * 2, 70_000), []) == BLOCKS * 2
+
+
+@pytest.mark.parametrize("pack", [lambda block: record("resource", block), lambda block: format_record({}, block, 0)])
+def test_a_cut_before_an_archive_within_a_payload_is_an_error(pack):
+    nested = NOISE[:2_000] + pack(b"inner")
+    data = pack(nested) + pack(b"next")
+    assert read_in_ranges(data, len(data)) == [[nested, b"next"]]
+    with pytest.raises(ValueError, match="cannot be split"):
+        read_in_ranges(data, 1_000)
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    blocks = [NOISE[start : start + 1_000] for start in range(0, len(NOISE), 1_000)]
+    (tmp_path / "large.warc.gz").write_bytes(PACKINGS["members"](blocks))
+    (tmp_path / "empty.warc.gz").touch()
+    records = warc.read_records(spark, tmp_path, "record_type = 'resource'", split_bytes=60_000, partition_bytes=1)
+    rows = records.select("payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted(bytes(row.payload) for row in rows) == sorted(blocks)
+    assert len({row.task for row in rows}) == 4
+
+
 def test_a_skipped_block_is_not_inflated():
     # The middle of the first record's deflate stream is wiped on purpose.
     damaged = bytearray(format_record({}, NOISE, 0) + format_record({}, b"fine", 1))
