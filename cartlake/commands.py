@@ -24,7 +24,7 @@ from cartlake.schema import DEDUPLICATED_EVENTS, OUTBOX_EVENTS
 from cartlake.sources import synthetic
 from cartlake.sources.database import CONNECTIONS, DEFAULT_TABLE, DatabaseTable
 from cartlake.sources.day_table import days_of
-from cartlake.sources.lake import DEFAULT_VIEW, lake_table
+from cartlake.sources.lake import DEFAULT_VIEW, lake_table, whole_days
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import LiveTables, tables
 from cartlake.sources.topic import open_topic
@@ -126,7 +126,7 @@ def load(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Replace one warehouse day with its amplified lake rows. Fails if the day is empty or does not reconcile."""
-    rows = LiveTables(spark, lake_path=lake, days=[day]).lake()
+    rows = whole_days(lake_table(spark, lake).existing(), [day])
     _print_load(load_day(rows, Warehouse.at(spark, warehouse, rows_per_file), day, multiplier))
 
 
@@ -166,7 +166,7 @@ def backfill(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Load the days of a range that the warehouse lacks. Fails at the end if any of them did."""
-    rows = LiveTables(spark, lake_path=lake, days=day_range(first_day, last_day)).lake()
+    rows = whole_days(lake_table(spark, lake).existing(), day_range(first_day, last_day))
     target = Warehouse.at(spark, warehouse, rows_per_file)
     outcome = materialize(daily.backfill(rows, target, first_day, last_day, multiplier))
     _show_days(outcome)
@@ -189,7 +189,7 @@ def reload_stale(
     A day keeps the multiplier that it was loaded with; the one given here is for days that no load has written.
     """
     days = _days(first_day, last_day)
-    rows = LiveTables(spark, lake_path=lake, days=days).lake()
+    rows = whole_days(lake_table(spark, lake).existing(), days)
     _show_days(repair.reload_stale_days(rows, Warehouse.at(spark, warehouse, rows_per_file), multiplier, days))
 
 

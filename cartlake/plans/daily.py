@@ -12,6 +12,7 @@ from cartlake.plans.load import FAILED, LOADED, SKIPPED, DayLoad, lake_profile,
 from cartlake.reports.metrics import day_metrics
 from cartlake.reports.reconciliation import daily_totals
 from cartlake.sources.day_table import DayTable, days_of
+from cartlake.sources.lake import whole_days
 from cartlake.sources.scratch import small_frame
 from cartlake.sources.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ def run_day(
     A day that the lake lacks is skipped, which is no error and writes nothing.
     """
     day = target_day(moment)
-    (report,) = load_each_day(lake.read([day]), warehouse, [day], multiplier, RETRIES, retry_delay)
+    (report,) = load_each_day(whole_days(lake, [day]), warehouse, [day], multiplier, RETRIES, retry_delay)
     return report, stored_metrics(warehouse, [day]).first().asDict() if report.status == LOADED else None
 
 

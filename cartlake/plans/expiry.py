@@ -12,6 +12,7 @@ from cartlake.operators.conform import is_loadable
 from cartlake.operators.totals import add_up, stack
 from cartlake.schema import COORDINATES
 from cartlake.sources.day_table import DayTable, by_day, days_of
+from cartlake.sources.lake import mark_expired
 from cartlake.sources.scratch import materialize
 
 KEPT, HELD, EXPIRED = "kept", "held", "expired"
@@ -22,6 +23,8 @@ def expire_days(lake: DayTable, events: DataFrame, quarantine: DayTable, first_k
 
     Their other rows are first saved, unchanged, in `quarantine`. A day with missing events is `held` until it has
     been reloaded; later days and undated rows are `kept`. Neither is rewritten. Returns a row for each lake day.
+
+    Loads pass an expired day by, or its late rows would replace the whole warehouse day. Merge those by event id.
     """
     is_old = F.col("event_date") < day_literal(parse_day(first_kept))
     if quarantine.root.path == lake.root.path:
@@ -65,6 +68,7 @@ def _drop(lake: DayTable, checked: Mapping[Day, int]) -> None:
     def nothing(stored: DataFrame) -> DataFrame:
         if {day: found["count"] for day, found in by_day(stored.groupBy("event_date").count()).items()} != checked:
             raise ConcurrentWrite(f"{lake.path} received rows for days that were due to expire; nothing was dropped")
+        mark_expired(lake, checked)
         return stored.limit(0)
 
     lake.rewrite_days(checked.keys(), nothing)

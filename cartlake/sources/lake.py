@@ -12,12 +12,27 @@ from cartlake.sources.day_table import DayTable
 
 DEFAULT_VIEW = "raw_events"
 
+_EXPIRED = "_expired"
+
 
 def lake_table(spark: SparkSession, path: str, schema: StructType = LAKE_EVENTS) -> DayTable:
     """The lake at `path`. Files are in message order, so a search by offset skips most of them."""
     return DayTable(spark, str(path), schema, order=COORDINATES)
 
 
+def mark_expired(lake: DayTable, days: Iterable[Day]) -> None:
+    """Record that whatever the lake holds of these days from now on is only a part of them."""
+    marks = lake.root / _EXPIRED
+    for day in set(days).difference(marks.names()):
+        marks.write_text(day)
+
+
+def whole_days(lake: DayTable, days: Iterable[Day | None] | None = None) -> DataFrame:
+    """The rows that may replace warehouse days: those of `days`, or of all days, but for late rows of expired ones."""
+    expired = (lake.root / _EXPIRED).names()
+    return lake.read(set(lake.days() if days is None else days).difference(expired) if expired else days)
+
+
 def register_lake(lake: DayTable, view: str = DEFAULT_VIEW, days: Iterable[Day] | None = None) -> DataFrame:
     """Check that the stored files have the lake's ten columns, and offer `days`, or all days, to SQL as `view`."""
     if lake.days():

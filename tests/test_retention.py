@@ -134,3 +134,15 @@ def test_a_row_that_arrives_after_the_check_stops_the_expiry(spark, aging, monke
     with pytest.raises(ConcurrentWrite):
         expiry.expire_days(*aging, CUTOFF)
     assert lake.read([str(OLDER.date())]).count() == 4
+
+
+def test_a_late_row_of_an_expired_day_does_not_replace_the_warehouse_day(spark, aging, warehouse, tmp_path):
+    lake, day = aging[0], str(OLDER.date())
+    expiry.expire_days(*aging, CUTOFF)
+    lake.append(frame(spark, [event(event_ts=OLDER)]))
+    files = data_files(warehouse.events.path)
+    paths = ["--lake", lake.path, "--warehouse", str(tmp_path / "warehouse")]
+    assert cli.main(["load", *paths, "--day", day]) == 1
+    assert cli.main(["daily-run", *paths, "--moment", OLD.isoformat()]) == 0
+    assert cli.main(["reload-stale", *paths, "--first-day", day, "--last-day", day]) == 0
+    assert data_files(warehouse.events.path) == files
