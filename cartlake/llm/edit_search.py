@@ -1,27 +1,50 @@
-"""Groups of texts that are a few edits apart: fingerprint bands propose pairs, and the edit distance verifies them."""
+"""Groups of texts that are edited copies of each other: bands propose pairs, and the edit distance verifies them."""
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import id_and_text, with_fields
 from cartlake.llm.components import connected_components
 from cartlake.llm.fingerprints import BAND_BITS, WALKS, bands, with_fingerprints
+from cartlake.llm.run_samples import RUN_BANDS, alike, sketch_rows, with_run_samples
 from cartlake.llm.texts import block_function
-from cartlake.llm.tiles import meetings, search_tiles
+from cartlake.llm.tiles import search_tiles
 from cartlake.sources.scratch import materialize
 
-MAX_EDITS = 16
+EDIT_PERCENT = 10
+LEAST_EDITS = 16
 
 _BLOCK_TEXTS = 512
+_PAIRS_AT_ONCE = 4096
+_COLUMNS_AT_ONCE = 128
+# Up to this many ids of candidates are sent to the texts. Beyond that, all texts are shuffled.
+_MOST_BROADCAST_IDS = 2_000_000
+
+
+@dataclass(frozen=True)
+class _Budget:
+    """The edits allowed between two texts: `percent` percent of the longer one, rounded down, and `least` at least."""
+
+    percent: int
+    least: int
+
+    def edits(self, length: np.ndarray | int, other: np.ndarray | int) -> np.ndarray:
+        return np.maximum(np.maximum(length, other, dtype=np.int64) * self.percent // 100, self.least)
+
+    def bridges(self, length: Column, other: Column) -> Column:
+        """Whether the edits suffice for the difference in length."""
+        gap = F.abs(length - other)
+        return (gap <= self.least) | (100 * gap <= self.percent * F.greatest(length, other))
 
 
 def edit_groups(
     docs: DataFrame,
-    max_edits: int = MAX_EDITS,
+    max_edits: int | None = None,
     walks: int = WALKS,
     band_bits: int = BAND_BITS,
     id_column: str = "doc_id",
@@ -29,82 +52,167 @@ def edit_groups(
 ) -> DataFrame:
     """Each row's id with `group_id`, the smallest id that it reaches by links.
 
-    Two texts link if they are equal, or share a band and are at most `max_edits` insertions, deletions and
-    replacements of code points apart. No link is false. One can be missed, the more likely the more edits it has and
-    the shorter the texts are; more `walks` or fewer `band_bits` miss less.
+    Two texts link if they are equal, or are candidates and few enough insertions, deletions and replacements of code
+    points apart: 10% of the longer one and 16 at least, or else a given `max_edits` whatever their length.
+
+    Candidates share a band of their fingerprints, or share a band of sampled runs and have sketches that are alike.
+    No link is false. One can be missed, above all if the edits are well over a tenth of a short text, or are so evenly
+    spaced that hardly a run of ten characters is left.
 
     Copies are searched as one text. The texts of a band are first verified against its first one only, and further
-    pairs are tried just where that has left them in different groups. So a family of near copies costs one check each.
+    pairs are tried just where that has left them in different groups. So a family of near copies costs few checks each.
 
     A null text counts as empty, and long texts count whole. Every row comes back, also a repeated one. Rows with
     the same id are in one group, and a row with a null id has a null group.
     """
-    rows = id_and_text(docs, id_column, text_column).fillna("").withColumn("digest", F.unhex(F.sha2("text", 256)))
-    distinct = rows.where("id IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("text").alias("text")
-    )
-    described = with_fingerprints(distinct, walks).withColumn("bands", bands(F.col("fingerprint"), band_bits))
-    texts = materialize(described.select("digest", "id", "text", F.length("text").alias("length"), "bands"))
-    members = texts.select("id", "length", "bands", F.explode("bands").alias("group"))
-
-    copies = rows.selectExpr("id AS a", "digest").join(texts.selectExpr("id AS b", "digest"), "digest").select("a", "b")
-    firsts = members.groupBy("group").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1")
-    stars = members.join(materialize(firsts), "group").selectExpr("id AS a", "b").where("a != b").distinct()
-    early = connected_components(copies.union(_verified(stars, texts, max_edits))).toDF("id", "component")
+    budget = _Budget(EDIT_PERCENT, LEAST_EDITS) if max_edits is None else _Budget(0, max_edits)
+    rows = id_and_text(docs, id_column, text_column).fillna("")
+    texts = rows.where("id IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
+    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    described = _described(digested, walks, band_bits)
+    sketches = described.select("id", F.posexplode("sketches").alias("scale", "sketch"))
+    members = _band_members(described)
+
+    copies = digested.selectExpr("id AS a", "digest").join(described.selectExpr("id AS b", "digest"), "digest")
+    links = copies.select("a", "b").union(_verified(_stars(members, sketches, budget), texts, budget))
+    early = connected_components(links).toDF("id", "component")
 
     members = members.join(early, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    divided = members.groupBy("group").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
-    members = members.join(materialize(divided), "group", "left_semi")
-    pairs = search_tiles(members, F.lit(1 / _BLOCK_TEXTS), partial(_open_pairs, max_edits), "a long, b long")
-    groups = connected_components(_verified(pairs, texts, max_edits).union(early)).toDF("id", "component")
+    # The one pair in a band of two has been tried already.
+    is_divided = (F.min("component") < F.max("component")) & (F.count("*") > 2)
+    divided = members.groupBy("group").agg(is_divided.alias("divided")).where("divided")
+    members = members.join(materialize(divided), "group", "left_semi").join(sketches, ["id", "scale"], "left")
+    pairs = search_tiles(members, F.lit(1 / _BLOCK_TEXTS), partial(_open_pairs, budget), "a long, b long")
+    groups = connected_components(_verified(pairs, texts, budget).union(early)).toDF("id", "component")
     grouped = rows.join(groups, "id", "left")
     return grouped.select(F.col("id").alias(id_column), F.coalesce("component", "id").alias("group_id"))
 
 
 def within_edits(one: str, other: str, max_edits: int) -> bool:
-    """Whether the edit distance is at most `max_edits`, from how far each diagonal gets with each number of edits."""
-    goal, reach = len(other) - len(one), {0: -1}
-    for edits in range(max_edits + 1):
-        spare, before, reach = max_edits - edits, reach, {}
-        for shift in range(max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other)) + 1):
-            at = max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1))
-            at = min(at, len(one), len(other) - shift)
-            reach[shift] = at + _common_length(one, at, other, at + shift)
-        if reach.get(goal) == len(one):
-            return True
-    return False
-
-
-def _common_length(one: str, at: int, other: str, other_at: int) -> int:
-    """For how many characters two texts agree from these positions, found by doubling and halving."""
-    length, stride, most = 0, 1, min(len(one) - at, len(other) - other_at)
+    """Whether the edit distance is at most `max_edits`, by bit vectors (Myers, 1999) over the diagonals within reach.
+
+    A column of the table is held as its value in the row `top` and the rows below that at which it rises or falls.
+    Values never fall along a diagonal, so the answer is no as soon as the one that leads to the end is too high.
+    """
+    if len(one) < len(other):
+        one, other = other, one
+    gap = len(one) - len(other)
+    if gap > max_edits:
+        return False
+    for _ in range(2):
+        same = _common_length(one, other)
+        one, other = one[same:][::-1], other[same:][::-1]
+    points, slack = _code_points(one), (max_edits - gap) // 2
+    top = bottom = value = rises = falls = 0
+    for start in range(0, len(other), _COLUMNS_AT_ONCE):
+        end = min(start + _COLUMNS_AT_ONCE, len(other))
+        passed, added = max(start - slack, 0) - top, min(end + gap + slack, len(one)) - bottom
+        rises |= ((1 << added) - 1) << (bottom - top)
+        value += _change(rises, falls, passed) + end - start
+        top, bottom = top + passed, bottom + added
+        rises, falls = _next_columns(points[top:bottom], other[start:end], rises >> passed, falls >> passed)
+        if value + _change(rises, falls, end + gap - top) > max_edits:
+            return False
+    return True
+
+
+def _next_columns(points: np.ndarray, piece: str, rises: int, falls: int) -> tuple[int, int]:
+    """The column with the rows `points`, moved on by the characters of `piece`."""
+    letters, rows = "".join(set(piece)), (1 << len(points)) - 1
+    packed = np.packbits(_code_points(letters)[:, None] == points, axis=1, bitorder="little")
+    matches = {letter: int.from_bytes(bits.tobytes(), "little") for letter, bits in zip(letters, packed)}
+    for letter in piece:
+        equal = matches[letter]
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains = (falls | (rows ^ (level | rises))) << 1 | 1
+        rises = ((rises & level) << 1 | (rows ^ (level | gains))) & rows
+        falls = gains & level & rows
+    return rises, falls
+
+
+def _change(rises: int, falls: int, rows: int) -> int:
+    """By how much a column's value changes over its first `rows` rows."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _common_length(one: str, other: str) -> int:
+    """For how many characters two texts agree from their start, found by doubling and halving."""
+    length, stride = 0, 1
     while stride:
-        if length + stride <= most and other.startswith(one[at + length : at + length + stride], other_at + length):
+        if length + stride <= len(one) and other.startswith(one[length : length + stride], length):
             length, stride = length + stride, stride * 2
         else:
             stride //= 2
     return length
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    def verify(ones: pa.Array, others: pa.Array) -> dict:
-        return {
-            "near": pa.array([within_edits(*pair, max_edits) for pair in zip(ones.to_pylist(), others.to_pylist())])
-        }
+def _described(texts: DataFrame, walks: int, band_bits: int) -> DataFrame:
+    """Per distinct text its first id, length, bands and sketches. The text itself is not shuffled."""
+    sampled = with_run_samples(with_fingerprints(texts, walks)).withColumns(
+        {"length": F.length("text").cast("long"), "bands": bands(F.col("fingerprint"), band_bits)}
+    )
+    kept = (F.first(name).alias(name) for name in ("length", "bands", "run_bands", "sketches"))
+    return materialize(sampled.groupBy("digest").agg(F.min("id").alias("id"), *kept))
+
+
+def _band_members(described: DataFrame) -> DataFrame:
+    """The texts of each band that has several, as a `group`. A band of runs has the number of its sketch as `scale`."""
+    of_walks = described.select("id", "length", F.explode("bands").alias("group"))
+    of_runs = described.select("id", "length", F.posexplode("run_bands").alias("band", "key")).selectExpr(
+        "id", "length", "shiftleft(bigint(band), 32) + key AS group", f"int(band DIV {RUN_BANDS}) AS scale"
+    )
+    members = of_runs.unionByName(of_walks, allowMissingColumns=True)
+    shared = materialize(members.groupBy("group").count().where("count > 1").select("group"))
+    return materialize(members.join(shared, "group", "left_semi"))
+
+
+def _stars(members: DataFrame, sketches: DataFrame, budget: _Budget) -> DataFrame:
+    """The candidates among the pairs of a text `a` and the first text `b` of one of its bands."""
 
-    readable = texts.select("id", F.make_valid_utf8("text"))
-    both = pairs.join(readable.toDF("a", "one"), "a").join(readable.toDF("b", "other"), "b")
+    def compare(ones: pa.Array, others: pa.Array) -> dict:
+        return {"alike": pa.array(alike(sketch_rows(ones), sketch_rows(others)))}
+
+    firsts = members.groupBy("group").agg(F.min("id").alias("b"), F.min_by("length", "id").alias("b_length"))
+    pairs = members.join(materialize(firsts), "group").where(budget.bridges(F.col("length"), F.col("b_length")))
+    pairs = materialize(pairs.selectExpr("id AS a", "b", "scale").where("a != b").distinct())
+    both = pairs.join(sketches.toDF("b", "scale", "other"), ["b", "scale"])
+    both = both.join(sketches.toDF("a", "scale", "one"), ["a", "scale"])
+    of_runs = with_fields(both, block_function(compare, "alike boolean")("one", "other")).where("alike")
+    return of_runs.select("a", "b").union(pairs.where("scale IS NULL").select("a", "b"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, budget: _Budget) -> DataFrame:
+    def is_near(one: str, other: str) -> bool:
+        return within_edits(one, other, int(budget.edits(len(one), len(other))))
+
+    def verify(ones: pa.Array, others: pa.Array) -> dict:
+        return {"near": pa.array(list(map(is_near, ones.to_pylist(), others.to_pylist())))}
+
+    pairs = materialize(pairs.distinct())
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if wanted.count() <= _MOST_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = materialize(texts.join(wanted, "id", "left_semi").distinct())
+    both = pairs.join(texts.toDF("b", "other"), "b").join(texts.toDF("a", "one"), "a")
     return with_fields(both, block_function(verify, "near boolean")("one", "other")).where("near").select("a", "b")
 
 
-def _open_pairs(max_edits: int, tile: pa.Table) -> pa.Table:
-    """The pairs from different groups whose lengths allow a link, each under the first band that it shares."""
-    ids, length, component = (tile[name].to_numpy() for name in ("id", "length", "component"))
-    keys = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    earlier = keys[:, : np.argmax(keys[0] == tile["group"][0].as_py())]
-    pairs = []
-    for row, others in meetings(tile):
-        others = others[(component[others] != component[row]) & (abs(length[others] - length[row]) <= max_edits)]
-        pairs += [(row, other) for other in others[(earlier[others] != earlier[row]).all(axis=1)].tolist()]
-    left, right = np.array(pairs, np.int64).reshape(-1, 2).T
-    return pa.table({"a": ids[left], "b": ids[right]})
+def _open_pairs(budget: _Budget, tile: pa.Table) -> pa.Table:
+    """The candidates of a tile that are from different groups and whose lengths allow a link."""
+    names = ("id", "length", "component", "block", "other_block")
+    ids, length, component, block, other = (tile[name].to_numpy() for name in names)
+    meet = np.tri(len(ids), k=-1, dtype=bool) if block[0] == other[0] else block[:, None] < block
+    left, right = np.nonzero(meet & (component[:, None] != component))
+    kept = abs(length[left] - length[right]) <= budget.edits(length[left], length[right])
+    if kept.any() and not tile["sketch"].null_count:
+        sketch, fitting = sketch_rows(tile["sketch"].combine_chunks()), np.flatnonzero(kept)
+        for start in range(0, len(fitting), _PAIRS_AT_ONCE):
+            some = fitting[start : start + _PAIRS_AT_ONCE]
+            kept[some] = alike(sketch[left[some]], sketch[right[some]])
+    ones, others = ids[left[kept]], ids[right[kept]]
+    return pa.table({"a": np.maximum(ones, others), "b": np.minimum(ones, others)})

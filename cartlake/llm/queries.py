@@ -90,7 +90,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edit_distance_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document the first one that it is connected to by copies with at most 16 edited characters each."""
+    """Per document the first one that it is connected to by copies with up to 10% or 16 characters edited each."""
     return edit_groups(read_table(spark, folder, "documents"))
 
 

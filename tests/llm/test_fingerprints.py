@@ -39,6 +39,16 @@ def test_verification_agrees_with_the_full_table(one, other, most):
     assert within_edits(one, other, most) == (edit_distance(one, other) <= most)
 
 
+def test_verification_of_longer_texts_turns_exactly_at_their_distance():
+    rng = random.Random(2)
+    for _ in range(60):
+        text = "".join(rng.choices(rng.choice(["ab", "abcdefgé😀"]), k=rng.randrange(150, 450)))
+        cut = rng.choice([0, 5, 140])
+        other = edited(rng, text[cut:] + rng.choice(["#" * 20, text[:cut]]), rng.randrange(1, 30))
+        distance = edit_distance(text, other)
+        assert within_edits(text, other, distance) and not within_edits(other, text, distance - 1)
+
+
 def test_a_fingerprint_depends_on_nothing_but_its_text(spark):
     texts = [*ODD_TEXTS[:6], "z" * 9_000, "some more words"]
     ids = [*range(2 * len(texts) - 1), None]
@@ -81,6 +91,27 @@ def test_groups_hold_every_verified_pair_that_shares_a_band_and_most_true_ones(s
     assert mean(groups[a] == groups[b] for a, b in near) >= 0.95
 
 
+def test_copies_with_scattered_edits_are_found_at_every_length(spark):
+    rng = random.Random(7)
+    # The texts and their corrupted copies are made up for the test.
+    texts = [" ".join(prose(rng, words)) for words in (15, 60, 300, 2_000, 8_000) for _ in range(3)]
+    texts.append("again " * 3_000)
+    copies = [edited(rng, text, max(len(text) * 8 // 100, 16)) for text in texts]
+    groups = rows_of(edit_groups(documents(spark, texts + copies)))
+    assert [row["group_id"] for row in groups] == [*range(len(texts))] * 2
+
+
+def test_a_tenth_of_the_longer_text_may_differ_and_no_more(spark):
+    rng = random.Random(8)
+    # The texts and their corrupted copies are made up for the test.
+    a, b, c, d, e = (" ".join(prose(rng, 400))[:2_000] for _ in range(5))
+    texts = [a, a[:1_800], b, b[:1_799], c, "#" * 200 + c[200:], d, "#" * 201 + d[201:]]
+    # The first of these has all runs of the two others in both halves, so it heads their bands, but links with neither.
+    texts += [f"{e} {e} {e}", e, e[200:]]
+    groups = rows_of(edit_groups(documents(spark, texts)))
+    assert [row["group_id"] for row in groups] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 9]
+
+
 def test_groups_of_odd_rows_and_of_none(spark):
     docs = documents(spark, [None, "", "copy", "copy", "copy", "copy"], ids=[1, 2, 3, 4, 4, None])
     groups = rows_of(edit_groups(with_clashes(docs, "bands", "group_id"), max_edits=1))
