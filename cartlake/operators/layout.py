@@ -3,7 +3,7 @@
 Hashing by day would give a busy day to one task, and no shuffle at all would leave a file per task and day.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -18,6 +18,8 @@ ROW_HASH = "_row_hash"
 # A writing task gets enough rows to be worth a file, and few enough to sort them in memory.
 _FEWEST_TASK_ROWS = 20_000
 _MOST_TASK_ROWS = 4_000_000
+# Ranges come out only about equal, so they leave room for the largest.
+_MOST_RANGE_ROWS = 2_000_000
 
 
 def with_row_hash(rows: DataFrame, *more: str) -> DataFrame:
@@ -32,16 +34,24 @@ def with_row_hash(rows: DataFrame, *more: str) -> DataFrame:
     return stored.withColumns({name: F.xxhash64(F.lit(name), *place) for name in (ROW_HASH, *more)})
 
 
-def spread_days(rows: DataFrame, sizes: Mapping[Day | None, int], tasks: int | None = None) -> DataFrame:
+def spread_days(
+    rows: DataFrame, sizes: Mapping[Day | None, int], tasks: int | None = None, order: Sequence[str] = ()
+) -> DataFrame:
     """Put the days end to end, each as long as its entry in `sizes`, and cut that line into `tasks` equal parts.
 
     A small day stays together and a large one fills as many tasks as it needs; `ROW_HASH` picks a row's place within
     its day. Without `tasks`, the sizes are taken as numbers of rows. They decide only the layout, so estimates will do.
+
+    With an `order`, a day is cut into ranges of these columns, so that neighbours share a task, and `ROW_HASH` parts
+    only the rows that tie. Spark reads the rows once more to find the cuts.
     """
     if not sizes:
         return rows
     length, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = tasks or max(ceil(length / _MOST_TASK_ROWS), min(ceil(length / _FEWEST_TASK_ROWS), cores))
+    most_rows = _MOST_RANGE_ROWS if order else _MOST_TASK_ROWS
+    tasks = tasks or max(ceil(length / most_rows), min(ceil(length / _FEWEST_TASK_ROWS), cores))
+    if order:
+        return rows.repartitionByRange(tasks, "event_date", *order, ROW_HASH)
     starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     place = per_day(starts) + F.pmod(ROW_HASH, per_day(sizes))
     return rows.repartitionById(tasks, F.call_function("div", place, F.lit(ceil(length / tasks))).cast("int"))

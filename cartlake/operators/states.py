@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import FUNNEL_STEPS, funnel_counts, is_type, purchase_revenue
 from cartlake.functions.numbers import money_total, total
-from cartlake.operators.idsets import WORD_BITS, bit_of, holds, id_words, united, word_of, word_sizes
+from cartlake.operators.idsets import bit_of, id_words, listed, united, word_of, word_sizes
 from cartlake.operators.totals import add_up, stack
 from cartlake.schema import AGGREGATE_STATES, PURCHASE
 
@@ -80,21 +80,15 @@ def _listed_ids(states: DataFrame, keys: Sequence[str], sets: Sequence[str]) ->
 
 
 def _as_states(words: DataFrame) -> DataFrame:
-    """Spell words out as id lists. Lists are slow to aggregate and to shuffle, so this comes last."""
-    block, place = [*STATE_KEY, "block"], F.col("place")
-    ids = {column: F.when(holds(name, place), F.col("word") * WORD_BITS + place) for name, column in ID_LISTS.items()}
-    # A word's first place carries its sums, whether or not it has an id.
-    sums = {column: F.when(place == 0, F.col(name)) for name, column in SUMS.items()}
+    """Gather each block's words, and only then spell them out: a row for each id would outgrow the task's memory."""
+    block = [*STATE_KEY, "block"]
     return (
         words.withColumn("block", F.shiftright("word", _BLOCK_BITS))
         .repartition(*block)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where((place == 0) | holds("users", place) | holds("buyers", place))
-        .withColumns(ids | sums)
         .groupBy(*block)
         .agg(
-            *(F.collect_list(column).alias(column) for column in ids),
-            *(total(SUMS[name]).alias(SUMS[name]) for name in FUNNEL_STEPS),
+            *(listed(name).alias(column) for name, column in ID_LISTS.items()),
+            *(total(name).alias(SUMS[name]) for name in FUNNEL_STEPS),
             money_total("revenue").alias("revenue"),
         )
         .select(*AGGREGATE_STATES.names)

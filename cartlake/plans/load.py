@@ -141,13 +141,14 @@ def _replace_days(
 
 
 def _amplified(lake_rows: DataFrame, profiles: Mapping[Day, Row], multiplier: int) -> DataFrame:
-    """The copies of the loadable rows, in tasks of equal size.
+    """The copies of the loadable rows, in tasks of about equal size.
 
     The source rows are shuffled and sorted before they are multiplied. The copies then never cross the network,
-    and reach the writer's sort in long runs.
+    and reach the writer's sort in long runs. Neighbouring users share a file however many tasks their day fills, so
+    their events combine before the shuffle that builds the states.
     """
     sizes = {day: _loadable_count(profile) * multiplier for day, profile in sorted(profiles.items())}
-    sources = spread_days(with_seeds(loadable_rows(lake_rows).drop(*COORDINATES)), sizes)
+    sources = spread_days(with_seeds(loadable_rows(lake_rows).drop(*COORDINATES)), sizes, order=EVENT_ORDER)
     step = user_step(per_day({day: profile.largest_user for day, profile in profiles.items()}))
     return make_copies(sources.sortWithinPartitions("event_date", *EVENT_ORDER), multiplier, step)
 

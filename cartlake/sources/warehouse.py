@@ -29,8 +29,8 @@ class Warehouse:
     def at(cls, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> Warehouse:
         """The warehouse under `root`. Raise `rows_per_file` once days hold billions of events."""
         return cls(
-            events=DayTable(spark, f"{root}/events", WAREHOUSE_EVENTS, EVENT_ORDER, rows_per_file),
-            states=DayTable(spark, f"{root}/states", AGGREGATE_STATES, ("category",)),
+            events=DayTable(spark, f"{root}/events", WAREHOUSE_EVENTS, EVENT_ORDER, rows_per_file, packed=True),
+            states=DayTable(spark, f"{root}/states", AGGREGATE_STATES, ("category",), packed=True),
             rejects=DayTable(spark, f"{root}/rejects", REJECTED_EVENTS),
             loads=LoadLog(Location(spark, f"{root}/loads")),
         )

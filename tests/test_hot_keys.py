@@ -18,7 +18,7 @@ from cartlake.reports import behaviour, behaviour_sql
 from cartlake.schema import LAKE_EVENTS
 from cartlake.sources.tables import Export
 from tests.exports import HOT_USER, awkward_events, write_empty_export
-from tests.support import arrow_table, assert_matches_sql, at, event, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, event, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +121,15 @@ def test_the_state_of_a_busy_day_and_category_comes_in_bounded_rows(spark):
     ((*_, users, buyers, views, carts, purchases, revenue),) = rows_of(finish_states(merged, STATE_KEY))
     assert (users, buyers, views, carts, purchases) == (200_000, 50_000, 300_000, 0, 100_000)
     assert revenue == -9_999_999_999_000
+
+
+def test_states_list_every_id_without_a_row_for_each(spark, capsys):
+    users = [-(2**63), -65, -1, *range(0, 700, 3), *range(1024, 1088), 2**63 - 1]
+    rows = [event(user_id=user) for user in [*users, None]] + [event(user_id=63, event_type="purchase")]
+    states = build_states(frame(spark, rows))
+    lists = sorted(rows_of(states.select("user_ids", "buyer_ids", "view_count")))
+    assert [user for ids, _, _ in lists for user in ids] == users
+    assert [buyer for _, ids, _ in lists for buyer in ids] == [63]
+    assert sum(views for *_, views in lists) == len(users) + 1
+    states.explain()
+    assert "Generate" not in capsys.readouterr().out

@@ -1,3 +1,4 @@
+from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -69,6 +70,20 @@ def test_files_are_bounded_and_sorted(spark, tmp_path):
     assert all(len(keys) <= 70 and keys == sorted(keys) for keys in files)
 
 
+def test_a_stored_event_takes_less_room_than_the_digits_of_its_id(spark, warehouse):
+    report = load_day(frame(spark, [event(user_id=user) for user in range(1000)]), warehouse, DAY)
+    assert sum(file.stat().st_size for file in data_files(warehouse.events.path)) < 32 * report.stored
+
+
+def test_a_busy_day_is_cut_between_users_and_only_a_hot_user_fills_several_files(spark, warehouse):
+    users = [0] * 5000 + [*range(1, 501)] * 6
+    load_day(frame(spark, [event(user_id=user) for user in users]), warehouse, DAY)
+    files = [pq.read_table(file)["user_id"].to_pylist() for file in data_files(warehouse.events.path)]
+    files_of = Counter(user for file in files for user in set(file))
+    assert files_of[0] > 1 and max(map(len, files)) < 1.4 * 10 * len(users) / len(files)
+    assert sum(files_of[user] > 1 for user in range(1, 501)) < len(files)
+
+
 def test_a_day_without_loadable_rows_changes_nothing(spark, warehouse):
     load_day(frame(spark, [event()]), warehouse, DAY)
     with pytest.raises(EmptyDay):
